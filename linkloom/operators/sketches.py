@@ -38,12 +38,14 @@ def frequent_words(lines: DataFrame, share: float = 0.001) -> DataFrame:
     error = share / 4
     slots = math.ceil(_SLOTS_PER_UNIT_ERROR / error)
     listed_from = share - error
+    # The last merge is grouped by a constant because combining no sketches at all fails in Spark.
     return (
         word_occurrences(lines)
         .withColumn("merge_group", F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS)))
         .groupBy("merge_group")
         .agg(F.expr(f"approx_top_k_accumulate(word, {slots}) AS sketch"), F.count("*").alias("n"))
-        .selectExpr(f"approx_top_k_combine(sketch, {slots}) AS sketch", "sum(n) AS total_words")
+        .groupBy(F.lit(True))
+        .agg(F.expr(f"approx_top_k_combine(sketch, {slots}) sketch"), F.expr("sum(n) total_words"))
         .selectExpr(f"inline(approx_top_k_estimate(sketch, {slots}))", "total_words")
         .where(F.col("count") >= F.col("total_words") * listed_from)
         .selectExpr("item AS word", "count AS estimate", "total_words")

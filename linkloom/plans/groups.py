@@ -109,5 +109,5 @@ def stream_group_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_daily_modularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the declared groups against each day's edges as they arrive; returns the history."""
-    job = DailyModularity(spark, scratch_path(spark, "daily"), declared_groups(spark, data_dir))
+    job = DailyModularity(spark, scratch_path(spark, "daily"), _vertices(spark, data_dir))
     return job.backfill(as_row_stream(load_table(spark, data_dir, "graph_edges")))

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 # Declared schemas spare a pass over file footers, and streams cannot start without one.
 SCHEMAS = {
@@ -37,6 +39,6 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def literal_table(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
     """A few rows of bookkeeping, or none, as one partition that needs no Python worker."""
     row_type = StructType.fromDDL(schema)
-    literals = [F.struct(*map(F.lit, row)).cast(row_type) for row in rows]
-    table = F.array(*literals).cast(f"array<{row_type.simpleString()}>")
+    text = json.dumps([dict(zip(row_type.names, row)) for row in rows], default=str)
+    table = F.from_json(F.lit(text), ArrayType(row_type), {"mode": "FAILFAST"})
     return spark.range(1, numPartitions=1).select(F.inline(table))

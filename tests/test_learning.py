@@ -1,0 +1,85 @@
+"""The models, scored on held-out truth against simple rules."""
+
+from collections import Counter
+from datetime import timedelta
+from statistics import fmean
+
+from linkloom.plans import learning
+from tests import brute_force
+from tests.support import as_dict
+
+
+def contacts(tables):
+    edges = tables.sql("SELECT src, dst, weight FROM graph_edges WHERE weight > 0")
+    return brute_force.adjacency(edges)
+
+
+def heaviest(votes):
+    return max(votes, key=lambda choice: (votes[choice], choice), default=None)
+
+
+def test_groups_are_predicted_about_as_well_as_by_a_vote_or_better(tables):
+    truth, network = as_dict(tables.sql("FROM graph_vertices")), contacts(tables)
+    training = {v: group for v, group in truth.items() if group is not None and v % 5}
+    rows = tables.rows(learning.group_prediction)
+
+    def vote(vertex):
+        votes = Counter()
+        for other in network.get(vertex, {}).keys() & training.keys():
+            votes[training[other]] += network[vertex][other]
+        return heaviest(votes)
+
+    predicted = as_dict(rows)
+    assert predicted.keys() == truth.keys() - training.keys()
+    assert set(predicted.values()) <= {None, *training.values()}
+    assert all(held_out == (truth[vertex] is not None) for vertex, _, held_out in rows)
+    held_out = [vertex for vertex, _, is_held_out in rows if is_held_out]
+    hits = sum(predicted[vertex] == truth[vertex] for vertex in held_out)
+    by_vote = sum(vote(vertex) == truth[vertex] for vertex in held_out)
+    print(f"{hits} hits, and {by_vote} by vote, of {len(held_out)}")
+    assert hits >= 0.9 * by_vote - 3
+
+
+def test_ages_are_estimated_about_as_well_as_by_a_weighted_mean_or_better(tables):
+    truth, network = as_dict(tables.sql("SELECT person_id, age FROM people")), contacts(tables)
+    training = {person: age for person, age in truth.items() if 1 <= age <= 120 and person % 5}
+    rows = tables.rows(learning.age_estimate)
+
+    def weighted_mean(person):
+        known = list(network.get(person, {}).keys() & training.keys())
+        if not known:
+            return fmean(training.values())
+        weights = [network[person][other] for other in known]
+        return sum(training[other] * w for other, w in zip(known, weights)) / sum(weights)
+
+    estimated = as_dict(rows)
+    assert estimated.keys() == truth.keys() - training.keys()
+    assert all(1 <= age <= 120 and held == (1 <= truth[p] <= 120) for p, age, held in rows)
+    held_out = [person for person, _, is_held_out in rows if is_held_out]
+    error = sum(abs(estimated[person] - truth[person]) for person in held_out)
+    plain_error = sum(abs(weighted_mean(person) - truth[person]) for person in held_out)
+    print(f"total error {error:.0f}, and {plain_error:.0f} by the mean, over {len(held_out)}")
+    assert error <= 1.1 * plain_error + 0.5 * len(held_out)
+
+
+def test_contacts_are_suggested_about_as_well_as_by_shared_neighbours_or_better(tables):
+    meetings = tables.sql(
+        "SELECT src, dst, seen_at FROM graph_edges"
+        " WHERE weight > 0 AND src <> dst AND seen_at IS NOT NULL"
+    )
+    cutoff = max((at - timedelta(days=7) for *_, at in meetings), default=None)
+    near = brute_force.neighbour_sets((a, b, 1) for a, b, at in meetings if at < cutoff)
+    later = brute_force.neighbour_sets((a, b, 1) for a, b, at in meetings if at >= cutoff)
+    suggested = as_dict(tables.rows(learning.link_prediction))
+
+    def most_shared(vertex):
+        circles = (near[friend] for friend in near[vertex] if len(near[friend]) <= 100)
+        known = near[vertex] | {vertex}
+        return heaviest(Counter(other for circle in circles for other in circle - known))
+
+    assert suggested.keys() == near.keys()
+    assert all(other in near and other not in {v, *near[v]} for v, other in suggested.items())
+    hits = sum(suggested[vertex] in later.get(vertex, ()) for vertex in near)
+    plain_hits = sum(most_shared(vertex) in later.get(vertex, ()) for vertex in near)
+    print(f"{hits} hits, and {plain_hits} by shared neighbours, of {len(near)}")
+    assert hits >= 0.9 * plain_hits - 10
