@@ -25,9 +25,9 @@ def revise_communities(
 ) -> DataFrame:
     """The labels that are new or different once ``new_edges``, already in ``edges``, are counted.
 
-    The members of a community that no new edge touches are folded into one fixed vertex, so the
-    iterations run on a graph about as large as the change. Touched vertices may move, and
-    communities that hold one may merge; labels are kept wherever possible.
+    The members of a community that no new edge touches are folded into one fixed vertex, which
+    keeps the label, so the iterations run on a graph about as large as the change. Touched vertices
+    start alone again: they can return, move or break away together, and their communities can merge.
     """
     touched = new_edges.selectExpr("explode(array(src, dst)) AS vertex_id", "true AS movable")
     vertices = snapshot(
@@ -45,7 +45,7 @@ def revise_communities(
     graph = WeightedGraph.build(
         between_communities(edges, folded), kept.select("vertex_id", "movable")
     )
-    start = kept.selectExpr("vertex_id", "before AS community")
+    start = kept.where("NOT movable").selectExpr("vertex_id", "before AS community")
     revised = snapshot(best_communities(list(run_levels(graph, settings, start)))).frame
     return (
         follow_labels(folded, revised)

@@ -46,10 +46,9 @@ class MergedTable:
         live = self._live(before)
         if not live:
             return literal_table(self.spark, [], self.schema)
-        rows = self._scan(live)
-        if keys is not None:
-            rows = rows.join(keys, keys.columns, "left_semi").select(rows.columns)
-        return self._folded(rows) if len(live) > 1 else rows
+        stored = self._scan(live)
+        rows = stored if keys is None else stored.join(keys, keys.columns, "left_semi")
+        return (self._folded(rows) if len(live) > 1 else rows).select(stored.columns)
 
     def read_batch(self, batch_id: int) -> DataFrame:
         """What one merged batch added."""
