@@ -81,7 +81,9 @@ def _pagerank(spark: SparkSession, args: Namespace) -> None:
 
 
 def _louvain(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Find the communities of an edge list. Run it again to continue after a stop."""
+    """Find the communities of an edge list, saving every level."""
+    if not args.resume:
+        require_absent(spark, args.output)
     run = LouvainRun(spark, args.output, LouvainSettings(args.min_progress, args.allowed_stalls))
     run.run(args.input, args.stop_after_level)
     return louvain.history(run.finished_levels())
@@ -156,6 +158,7 @@ def build_parser() -> ArgumentParser:
     communities.add_argument("--min-progress", type=int, default=LouvainSettings.min_progress)
     communities.add_argument("--allowed-stalls", type=int, default=LouvainSettings.allowed_stalls)
     communities.add_argument("--stop-after-level", type=int)
+    communities.add_argument("--resume", action="store_true", help="continue a stopped run")
 
     sql = add("tweet-sql", _tweet_sql, writes=False)
     sql.add_argument("request", help="SQL text, such as 'SELECT id FROM tweet'")

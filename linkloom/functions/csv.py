@@ -24,7 +24,7 @@ def is_integer_line(line: Column | str) -> Column:
 def integer_cells(line: Column | str) -> Column:
     """The cells of an integer line as ``array<int>``; a value beyond 32 bits becomes null."""
     digits = F.replace(F.ltrim(line, F.lit(BYTE_ORDER_MARK)), F.lit('"'))
-    return F.transform(F.split(digits, ","), lambda cell: cell.try_cast("int"))
+    return F.split(digits, ",").try_cast("array<int>")
 
 
 def quoted_line(cells: Column) -> Column:

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from linkloom.jobs.graph_files import read_links
 from linkloom.operators.crawl import CRAWLED_PAGE_SCHEMA, newest_crawls
+from linkloom.operators.graph.convergence import converged_page_rank
 from linkloom.operators.graph.pagerank import (
     LinkGraph,
     RankSettings,
-    converged_page_rank,
     page_rank,
     rank_step,
     sources_at_one,

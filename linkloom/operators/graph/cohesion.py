@@ -5,11 +5,20 @@ Direction, weights, repeats and loops are ignored, and only vertices with a neig
 
 from __future__ import annotations
 
+from functools import partial
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkloom.operators.graph.components import with_components
 from linkloom.operators.graph.edges import both_directions, neighbour_pairs, triplets
-from linkloom.operators.graph.iteration import STEPS_PER_SNAPSHOT, advance, cached_arcs
+from linkloom.operators.graph.iteration import (
+    SNAPSHOTS_BEFORE_SHORTCUTS,
+    STEPS_PER_SNAPSHOT,
+    advance,
+    cached_arcs,
+)
 from linkloom.operators.joins import lookup_join
 from linkloom.operators.records import sum_columns
 from linkloom.sources.scratch import Snapshot, snapshot
@@ -54,6 +63,26 @@ def count_triangles(edges: DataFrame) -> DataFrame:
     )
 
 
+def _unravel(pairs: DataFrame, estimates: DataFrame) -> DataFrame:
+    """Lower at once the estimates that would otherwise fall one after another, as along a chain.
+
+    A vertex with just enough neighbours for its estimate falls as soon as an equal neighbour does.
+    So a connected set of such vertices falls as a whole if one of them already has too few.
+    """
+    ends = triplets(pairs, estimates.selectExpr("src AS vertex_id", "core"))
+    spare = snapshot(
+        ends.selectExpr(
+            "stack(2, src, src_core, dst_core, dst, dst_core, src_core) AS (vertex_id, core, other)"
+        )
+        .groupBy("vertex_id", "core")
+        .agg(F.expr("count_if(other >= core) - core AS spare"))
+    ).frame
+    tight = spare.where("spare <= 0")
+    tight_pairs = triplets(pairs, tight.drop("spare")).where("src_core = dst_core")
+    fates = with_components(tight_pairs, spare, F.expr("min(spare) < 0 AS falls"))
+    return fates.selectExpr("vertex_id AS src", "IF(falls, core - 1, core) AS core")
+
+
 def core_numbers(edges: DataFrame) -> DataFrame:
     """The largest k for which each vertex lies in a set whose members all have k neighbours in it.
 
@@ -77,12 +106,13 @@ def core_numbers(edges: DataFrame) -> DataFrame:
             ranked = histogram.selectExpr("dst AS src", "core", "is_own", f"{at_least} AS at_least")
             return ranked.groupBy("src").agg(h_index, previous)
 
-        state, fallen = counts.frame.toDF("src", "core"), True
-        while fallen:
-            state = advance(
-                state, [lower] * STEPS_PER_SNAPSHOT, fallen=F.expr("count_if(core < previous)")
-            )
-            fallen = state.metrics["fallen"]
+        state, fallen = counts.frame.toDF("src", "core"), F.expr("count_if(core < previous)")
+        for snapshots in count(1):
+            state = advance(state, [lower] * STEPS_PER_SNAPSHOT, fallen=fallen)
+            if not state.metrics["fallen"]:
+                break
+            if snapshots % SNAPSHOTS_BEFORE_SHORTCUTS == 0:
+                state = advance(state, [partial(_unravel, pairs.frame)])
     return state.frame.selectExpr("src AS vertex_id", "CAST(core AS INT) AS core")
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.operators.graph.edges import both_directions, neighbour_pairs
+from linkloom.operators.graph.edges import both_directions, neighbour_pairs, vertex_ids
 from linkloom.operators.graph.groupings import (
     between_communities,
     compose_labels,
@@ -42,38 +42,33 @@ def _contraction(pairs: DataFrame, seed: int) -> DataFrame:
     return labels.frame
 
 
-def _with_component(edges: DataFrame, vertices: DataFrame) -> DataFrame:
-    """Add ``component`` and ``members`` to a table that holds each vertex exactly once."""
+def with_components(edges: DataFrame, vertices: DataFrame, *totals: Column) -> DataFrame:
+    """Attach aggregates of each connected component to a table that holds every vertex once."""
     pairs, steps = snapshot(neighbour_pairs(edges)), []
     while pairs.rows:
         steps.append(_contraction(pairs.frame, seed=len(steps)))
-        larger, pairs = pairs, snapshot(neighbour_pairs(between_communities(pairs.frame, steps[-1])))
-        larger.discard()
-    pairs.discard()
+        contracted = snapshot(neighbour_pairs(between_communities(pairs.frame, steps[-1])))
+        pairs.discard()
+        pairs = contracted
 
     mark = F.col("vertex_id")
     if steps:
-        vertices = vertices.join(compose_labels(steps).toDF("vertex_id", "_mark"), "vertex_id", "left")
-        mark = F.coalesce("_mark", mark)
+        marks = compose_labels(steps).toDF("vertex_id", "_mark")
+        vertices, mark = vertices.join(marks, "vertex_id", "left"), F.coalesce("_mark", mark)
     marked = snapshot(vertices.withColumn("_mark", mark)).frame
-    totals = F.expr("min(vertex_id) AS component"), F.expr("count(1) AS members")
     return with_group_totals(marked, "_mark", *totals).drop("_mark")
 
 
 def connected_components(edges: DataFrame, vertices: DataFrame | None = None) -> DataFrame:
     """Each vertex's ``component``, named by its smallest id, and that component's ``members``."""
-    ids = edges.selectExpr("explode(array(src, dst)) AS vertex_id")
-    if vertices is not None:
-        ids = ids.unionByName(vertices.select("vertex_id"))
-    return _with_component(edges, ids.distinct())
+    totals = F.expr("min(vertex_id) AS component"), F.expr("count(1) AS members")
+    return with_components(edges, vertex_ids(edges, vertices), *totals)
 
 
 def split_communities(edges: DataFrame, labels: DataFrame) -> DataFrame:
     """Each vertex's connected ``piece`` of its community, and how many ``pieces`` that has."""
     inner = with_communities(edges, labels).where("src_community = dst_community")
     vertices = labelled_vertices(edges, labels).select("vertex_id", "community")
-    pieces = snapshot(
-        _with_component(inner, vertices).selectExpr("vertex_id", "community", "component AS piece")
-    ).frame
+    pieces = snapshot(with_components(inner, vertices, F.expr("min(vertex_id) AS piece"))).frame
     count = F.expr("count_if(piece = vertex_id) AS pieces")
-    return with_group_totals(pieces, "community", count).select(*pieces.columns, "pieces")
+    return with_group_totals(pieces, "community", count)

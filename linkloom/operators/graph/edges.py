@@ -20,6 +20,11 @@ def merge_parallel_edges(edges: DataFrame) -> DataFrame:
     )
 
 
+def undirected(edges: DataFrame) -> DataFrame:
+    """The merged edges alone, without the count of rows behind each."""
+    return merge_parallel_edges(edges).drop("merged_rows")
+
+
 def neighbour_pairs(edges: DataFrame) -> DataFrame:
     """The distinct pairs of different vertices that an edge joins, ``src < dst``, without weights."""
     return (
@@ -37,6 +42,12 @@ def both_directions(edges: DataFrame) -> DataFrame:
     )
 
 
+def vertex_ids(edges: DataFrame, vertices: DataFrame | None = None) -> DataFrame:
+    """The ``vertex_id`` of every edge end and of any further vertices, once each."""
+    ids = edges.selectExpr("explode(array(src, dst)) AS vertex_id")
+    return (ids if vertices is None else ids.unionByName(vertices.select("vertex_id"))).distinct()
+
+
 def _sum_per_vertex(ends: DataFrame, vertices: DataFrame | None) -> DataFrame:
     """Sum the columns of ``ends`` per vertex. A union brings in ``vertices``, sparing a join."""
     totals = [F.expr(f"nvl(sum({name}), 0) AS {name}") for name in ends.columns[1:]]
@@ -49,7 +60,7 @@ def _sum_per_vertex(ends: DataFrame, vertices: DataFrame | None) -> DataFrame:
 def weighted_degrees(edges: DataFrame, vertices: DataFrame | None = None) -> DataFrame:
     """The ``in_weight`` and ``out_weight`` of each vertex, with any columns of ``vertices``."""
     ends = edges.selectExpr(
-        "inline(array(struct(dst, weight, 0L), struct(src AS dst, 0L AS weight, weight + 0L)))"
+        "stack(2, dst, bigint(weight), 0L, src, 0L, bigint(weight))"
         " AS (vertex_id, in_weight, out_weight)"
     )
     return _sum_per_vertex(ends, vertices)

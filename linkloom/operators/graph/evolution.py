@@ -1,4 +1,4 @@
-"""Communities over time: revise them as edges arrive, and trace them from period to period."""
+"""Find communities week by week, and trace them from one week to the next."""
 
 from __future__ import annotations
 
@@ -7,9 +7,8 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.operators.graph.groupings import between_communities, follow_labels
-from linkloom.operators.graph.local_moving import LouvainSettings, WeightedGraph
-from linkloom.operators.graph.louvain import QUICK, best_communities, detect_communities, run_levels
+from linkloom.operators.graph.local_moving import LouvainSettings
+from linkloom.operators.graph.louvain import QUICK, detect_communities
 from linkloom.operators.joins import lookup_join
 from linkloom.sources.scratch import snapshot
 
@@ -17,43 +16,6 @@ from linkloom.sources.scratch import snapshot
 _SCALE_PRECISION = 100
 
 
-def revise_communities(
-    edges: DataFrame,
-    labels: DataFrame,
-    new_edges: DataFrame,
-    settings: LouvainSettings = QUICK,
-) -> DataFrame:
-    """The labels that are new or different once ``new_edges``, already in ``edges``, are counted.
-
-    The members of a community that no new edge touches are folded into one fixed vertex, which
-    keeps the label, so the iterations run on a graph about as large as the change. Touched vertices
-    start alone again: they can return, move or break away together, and their communities can merge.
-    """
-    touched = new_edges.selectExpr("explode(array(src, dst)) AS vertex_id", "true AS movable")
-    vertices = snapshot(
-        touched.unionByName(labels, allowMissingColumns=True)
-        .groupBy("vertex_id")
-        .agg(F.expr("max(community) AS before"), F.expr("count(movable) > 0 AS movable"))
-    ).frame
-    stand_ins = vertices.where("NOT movable").groupBy("before").agg(F.expr("min(vertex_id) AS rest"))
-    folded = snapshot(
-        lookup_join(vertices, stand_ins, "before", "left").selectExpr(
-            "vertex_id", "IF(movable, vertex_id, rest) AS community", "before", "movable"
-        )
-    ).frame
-    kept = folded.where("vertex_id = community")
-    graph = WeightedGraph.build(
-        between_communities(edges, folded), kept.select("vertex_id", "movable")
-    )
-    start = kept.where("NOT movable").selectExpr("vertex_id", "before AS community")
-    revised = snapshot(best_communities(list(run_levels(graph, settings, start)))).frame
-    return (
-        follow_labels(folded, revised)
-        .where("community IS DISTINCT FROM before")
-        .select("vertex_id", "community")
-    )
-
-
 def weekly_communities(
     edges: DataFrame, time: str, settings: LouvainSettings = QUICK
 ) -> DataFrame:

@@ -8,12 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.communities import exact_square, modularity_gain
-from linkloom.operators.graph.edges import (
-    both_directions,
-    merge_parallel_edges,
-    triplets,
-    vertex_weights,
-)
+from linkloom.operators.graph.edges import both_directions, triplets, undirected, vertex_weights
 from linkloom.operators.joins import fits_broadcast, lookup_join, with_group_totals
 from linkloom.operators.records import sum_columns
 from linkloom.sources.scratch import snapshot
@@ -83,9 +78,7 @@ def community_totals(edges: DataFrame, labels: DataFrame) -> DataFrame:
     """Every vertex with its community's ``members`` and their summed degree, ``sigma_tot``."""
     vertices = snapshot(labelled_vertices(edges, labels)).frame
     totals = F.expr("count(1) AS members"), F.expr("sum(degree) AS sigma_tot")
-    return with_group_totals(vertices, "community", *totals).select(
-        *vertices.columns, "members", "sigma_tot"
-    )
+    return with_group_totals(vertices, "community", *totals)
 
 
 def community_ties(edges: DataFrame, labels: DataFrame) -> DataFrame:
@@ -154,13 +147,12 @@ def compress(edges: DataFrame, labels: DataFrame) -> DataFrame:
     """
     # A null label marks a community that only the edges know of; it needs a loop too.
     relabelled = triplets(edges, labels).selectExpr(
-        "stack(3, nvl(src_community, src), nvl(dst_community, dst), weight + 0L,"
+        "stack(3, nvl(src_community, src), nvl(dst_community, dst), bigint(weight),"
         " nvl2(src_community, NULL, src), src, 0L,"
         " nvl2(dst_community, NULL, dst), dst, 0L) AS (src, dst, weight)"
     )
     loops = labels.selectExpr("community AS src", "community AS dst", "0L AS weight")
-    merged = merge_parallel_edges(relabelled.where("src IS NOT NULL").unionByName(loops))
-    return merged.drop("merged_rows")
+    return undirected(relabelled.where("src IS NOT NULL").unionByName(loops))
 
 
 def profile_communities(edges: DataFrame, labels: DataFrame, values: DataFrame) -> DataFrame:

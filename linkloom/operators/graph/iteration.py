@@ -15,11 +15,14 @@ from linkloom.sources.scratch import Snapshot, snapshot
 
 STEPS_PER_SNAPSHOT = 5
 
+# A loop that needs more snapshots than this is probably creeping along chains, one vertex per step.
+SNAPSHOTS_BEFORE_SHORTCUTS = 6
+
 # Vertex state is broadcast only up to this many rows, however well its table compresses.
 _MAX_BROADCAST_VERTICES = 1_000_000
 
 # A task is worth starting for the first number of arcs, and should not get more than the second.
-_MIN_TASK_ARCS = 20_000
+_MIN_TASK_ARCS = 50_000
 _MAX_TASK_ARCS = 4_000_000
 
 Step = Callable[[DataFrame], DataFrame]

@@ -1,10 +1,8 @@
-"""PageRank over weighted, directed edges: fixed-length, personalised or run to a proven accuracy."""
+"""PageRank over weighted, directed edges, for a fixed number of iterations."""
 
 from __future__ import annotations
 
-import logging
-import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -13,15 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from linkloom.operators.graph.edges import triplets, weighted_degrees
-from linkloom.operators.graph.iteration import STEPS_PER_SNAPSHOT, Step, advance, cached_arcs
+from linkloom.operators.graph.iteration import Step, advance, cached_arcs
 from linkloom.operators.joins import lookup_join
 from linkloom.operators.records import sum_columns
 from linkloom.sources.scratch import Snapshot, snapshot
 
-_log = logging.getLogger(__name__)
-
-_MIN_TOLERANCE = 1e-10
-
 
 @dataclass(frozen=True)
 class RankSettings:
@@ -72,8 +66,9 @@ class LinkGraph:
             "src_number AS src", "dst_number AS dst", "weight / src_out_weight AS share"
         )
 
-    def named(self, ranks: DataFrame) -> DataFrame:
-        """Join ranks, keyed by vertex number in ``src``, back to the vertices."""
+    def finish(self, ranks: DataFrame) -> DataFrame:
+        """Free the edges, and join the final ranks, keyed by number in ``src``, to the vertices."""
+        self.edges.discard()
         by_number = ranks.selectExpr("src AS number", "rank")
         return self.vertices.frame.join(by_number, "number").drop("number")
 
@@ -83,11 +78,14 @@ def _has_numbers(edges: DataFrame) -> bool:
 
 
 @contextmanager
-def rank_step(graph: LinkGraph, settings: RankSettings, trusted: Column | None) -> Iterator[Step]:
+def rank_step(
+    graph: LinkGraph, settings: RankSettings, trusted: Column | None, history: Sequence[str] = ()
+) -> Iterator[Step]:
     """One PageRank iteration, as a function on tables of vertex number ``src`` and ``rank``.
 
     If ``trusted`` is given, every vertex gets an arc to itself that carries no rank. That keeps it
     in the table without an outer join, and tells the aggregate whether it earns the reset share.
+    The same arc hands on the ranks of earlier iterations, under the names in ``history``.
     """
     arcs = graph.shares().withColumn("trusted", F.lit(trusted is None))
     if trusted is not None:
@@ -99,9 +97,17 @@ def rank_step(graph: LinkGraph, settings: RankSettings, trusted: Column | None)
     rank = F.expr(
         f"IF(max(trusted), {settings.reset}D, 0) + {settings.damping}D * sum(rank * share) AS rank"
     )
-    previous = F.expr("max(IF(src = dst, rank, NULL)) AS previous")
+    handed_on = {
+        newer: F.expr(f"max(IF(src = dst, {newer}, NULL)) AS {older}")
+        for newer, older in zip(["rank", *history], history)
+    }
     with cached_arcs(arcs, graph.edges.rows + graph.vertices.rows, graph.vertices) as cached:
-        yield lambda ranks: cached.with_source(ranks).groupBy(receiver).agg(rank, previous)
+
+        def step(ranks: DataFrame) -> DataFrame:
+            earlier = [handed_on[name] for name in handed_on if name in ranks.columns]
+            return cached.with_source(ranks).groupBy(receiver).agg(rank, *earlier)
+
+        yield step
 
 
 def sources_at_one(graph: LinkGraph) -> DataFrame:
@@ -139,71 +145,5 @@ def page_rank(
             F.expr("number AS src"), F.when(trusted, 1.0).otherwise(0.0).alias("rank")
         )
     with rank_step(graph, settings, trusted) as step:
-        return graph.named(advance(start, [step] * settings.iterations).frame)
-
-
-def _error_bound(vertex_count: int, settings: RankSettings) -> Column:
-    """Aggregate: a bound on the relative error of every rank, from the last iteration's changes.
-
-    The error solves the PageRank equation with those changes in place of the reset share. Changes
-    within a fraction of the reset share therefore leave errors within that fraction of each rank.
-    Changes within a fraction of the ranks themselves grow by at most the mean length of the walks
-    that make up a rank, which is logarithmic in the size of the graph.
-    """
-    escape = 1 - settings.damping
-    walk = math.log(max(vertex_count, 1) / escape) / -math.log(settings.damping) + 1 / escape + 1
-    return F.expr(
-        f"least(max(abs(rank - previous)) / {settings.reset}D,"
-        f" max(abs(rank - previous) / rank) * {walk}D)"
-    )
-
-
-def _converge(
-    edges: DataFrame, earlier: DataFrame | None, tolerance: float, settings: RankSettings
-) -> tuple[DataFrame, float]:
-    if tolerance < _MIN_TOLERANCE:
-        raise ValueError(f"double precision cannot prove a tolerance below {_MIN_TOLERANCE}")
-    known = None if earlier is None else earlier.selectExpr("vertex_id", "rank AS earlier_rank")
-    graph = LinkGraph.build(edges)
-    state = graph.vertices.frame
-    if known is None:
-        state = state.selectExpr("number AS src", "1D AS rank")
-    else:
-        state = state.join(known, "vertex_id", "left").selectExpr(
-            "number AS src", f"greatest(earlier_rank, {settings.reset}D) AS rank"
-        )
-    metrics = {"error": _error_bound(graph.vertices.rows, settings), "total": F.sum("rank")}
-    with rank_step(graph, settings, F.lit(True)) as step:
-        error = math.inf
-        while error > tolerance / (1 + tolerance):
-            state = advance(state, [step] * STEPS_PER_SNAPSHOT, **metrics)
-            error = state.metrics["error"] or 0.0
-            _log.info("ranks are within %.2g of their limit", error)
-    return graph.named(state.frame).select("vertex_id", "rank"), state.metrics["total"] or 1.0
-
-
-def converged_page_rank(
-    edges: DataFrame,
-    earlier: DataFrame | None = None,
-    tolerance: float = 0.001,
-    settings: RankSettings = RankSettings(),
-) -> DataFrame:
-    """Solve ``rank = reset + damping * received`` to within a relative tolerance for every vertex.
-
-    Args:
-        earlier: ``vertex_id`` and ``rank`` from a similar graph. Starting there saves iterations.
-    """
-    return _converge(edges, earlier, tolerance, settings)[0]
-
-
-def visit_probabilities(
-    edges: DataFrame, tolerance: float = 0.001, damping: float = 0.85
-) -> DataFrame:
-    """PageRank as probabilities, where a dead end passes its rank evenly to all vertices.
-
-    Passing it on only scales the solution of :func:`converged_page_rank`, so one division at the
-    end replaces a global sum in every iteration. The division can double the error.
-    """
-    settings = RankSettings(damping=damping, reset=1 - damping)
-    ranks, total = _converge(edges, None, tolerance / (2 + tolerance), settings)
-    return ranks.withColumn("rank", F.col("rank") / total)
+        ranks = advance(start, [step] * settings.iterations)
+    return graph.finish(ranks.frame)

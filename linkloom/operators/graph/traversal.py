@@ -3,54 +3,93 @@
 from __future__ import annotations
 
 from functools import reduce
+from itertools import count, islice
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.operators.graph.iteration import STEPS_PER_SNAPSHOT, advance, cached_arcs
-from linkloom.operators.joins import lookup_join, with_group_totals
-from linkloom.sources.scratch import snapshot
+from linkloom.operators.graph.edges import vertex_ids
+from linkloom.operators.graph.iteration import (
+    SNAPSHOTS_BEFORE_SHORTCUTS,
+    STEPS_PER_SNAPSHOT,
+    advance,
+    cached_arcs,
+)
+from linkloom.operators.joins import lookup_join
+from linkloom.sources.scratch import Snapshot, snapshot
+
+
+def _search(
+    reached: Snapshot, arcs: Snapshot, vertices: Snapshot, most_snapshots: int | None = None
+) -> Snapshot:
+    """Extend the ``best`` routes that are ``fresh`` along arcs of some ``length``, until none is.
+
+    Only improved routes travel on. An arc of length 0 to itself lets a vertex hold its new route
+    from step to step, so that all routes are merged and stored only every few steps.
+    """
+    stays = vertices.frame.selectExpr("vertex_id AS src", "vertex_id AS dst", "0 AS length")
+    offer = F.expr("min(struct(struct(best.depth + length AS depth, best.origin) best, length > 0))")
+    keep_better = F.expr("min(struct(best, fresh)) AS route")
+
+    with cached_arcs(arcs.frame.unionByName(stays), arcs.rows + vertices.rows, vertices) as cached:
+
+        def explore(known: DataFrame) -> DataFrame:
+            found, to_beat = known.where("fresh"), known.selectExpr("src", "best AS to_beat")
+            for _ in range(STEPS_PER_SNAPSHOT):
+                found = (
+                    cached.with_source(found)
+                    .groupBy("dst")
+                    .agg(offer.alias("offer"))
+                    .select("dst", "offer.*")
+                    .toDF("src", "best", "fresh")
+                    .join(to_beat, "src", "left")
+                    .where("to_beat IS NULL OR best < to_beat")
+                    .drop("to_beat")
+                )
+            routes = known.withColumn("fresh", F.lit(False)).unionByName(found)
+            return routes.groupBy("src").agg(keep_better).select("src", "route.*")
+
+        for _ in islice(count(), most_snapshots):
+            reached = advance(reached, [explore], fresh=F.count_if("fresh"))
+            if not reached.metrics["fresh"]:
+                break
+    return reached
+
+
+def _chain_shortcuts(links: DataFrame, vertices: DataFrame) -> DataFrame:
+    """An arc to each vertex with a single referrer, from where its chain of such vertices starts."""
+    referrers = links.groupBy("dst").agg(F.expr("IF(count(1) = 1, min(src), NULL)"))
+    forest = vertices.toDF("node").join(referrers.toDF("node", "parent"), "node", "left")
+    chains = trace_roots(forest).where("depth > 1")
+    return chains.selectExpr("root AS src", "node AS dst", "depth AS length")
 
 
 def nearest_origins(edges: DataFrame, is_origin: Column) -> DataFrame:
     """Each vertex's ``depth`` along directed edges from the nearest ``origin``, the least on a tie.
 
-    Both are null for a vertex that no origin leads to.
+    Both are null for a vertex that no origin leads to. A search that turns out to be long is given
+    shortcuts, with which it crosses a chain of any length in one step.
 
     Args:
         is_origin: A condition on ``vertex_id``.
     """
-    links = snapshot(edges.select("src", "dst").distinct())
-    vertices = snapshot(links.frame.selectExpr("explode(array(src, dst)) AS vertex_id").distinct())
-    stays = vertices.frame.selectExpr("vertex_id AS src", "vertex_id AS dst", "0 AS length")
-    arcs = links.frame.where("src != dst").selectExpr("*", "1 AS length").unionByName(stays)
-    nearest = F.expr("min(struct(depth + length AS depth, origin)) AS nearest")
-
-    reached = snapshot(
-        vertices.frame.where(is_origin).selectExpr(
-            "vertex_id AS src", "0 AS depth", "vertex_id AS origin"
-        )
+    pairs = snapshot(edges.selectExpr("src", "dst", "1 AS length").distinct())
+    vertices = snapshot(vertex_ids(pairs.frame))
+    origins = vertices.frame.where(is_origin).selectExpr(
+        "vertex_id AS src", "struct(0 AS depth, vertex_id AS origin) AS best", "true AS fresh"
     )
-    with cached_arcs(arcs, links.rows + vertices.rows, vertices) as cached:
-        depth, frontier_size = 0, reached.rows
-
-        def explore(known: DataFrame) -> DataFrame:
-            found = known.where(f"depth = {depth}")
-            for _ in range(hops):
-                offers = cached.with_source(found).groupBy("dst").agg(nearest)
-                found = offers.selectExpr("dst AS src", "nearest.*").join(known, "src", "left_anti")
-            return known.unionByName(found)
-
-        while frontier_size:
-            hops = STEPS_PER_SNAPSHOT
-            reached = advance(reached, [explore], frontier=F.expr(f"count_if(depth = {depth + hops})"))
-            depth, frontier_size = depth + hops, reached.metrics["frontier"]
-    depths = reached.frame.withColumnRenamed("src", "vertex_id")
+    reached = _search(snapshot(origins), pairs, vertices, SNAPSHOTS_BEFORE_SHORTCUTS)
+    if reached.metrics["fresh"]:
+        links = pairs.frame.where("src != dst")
+        with_shortcuts = snapshot(links.unionByName(_chain_shortcuts(links, vertices.frame)))
+        all_fresh = advance(reached, [lambda routes: routes.withColumn("fresh", F.lit(True))])
+        reached = _search(all_fresh, with_shortcuts, vertices)
+    depths = reached.frame.selectExpr("src AS vertex_id", "best.*")
     return vertices.frame.join(depths, "vertex_id", "left")
 
 
 def trace_roots(nodes: DataFrame) -> DataFrame:
-    """Follow each ``node`` through its ``parent`` to a ``root``; adds ``depth`` and ``tree_size``.
+    """Follow each ``node`` through its ``parent`` to its ``root``, at some ``depth``.
 
     A node is a root if its parent is null or no node. Every step lets a node jump to wherever its
     ancestor has got, so a chain of length n takes log n steps. A step in which no node arrives
@@ -80,8 +119,6 @@ def trace_roots(nodes: DataFrame) -> DataFrame:
             ),
             arrivals=arrivals,
         )
-    traced = reduce(DataFrame.unionByName, done, latest.frame).selectExpr(
-        "node", "IF(arrived, ancestor, NULL) AS root", "CAST(IF(arrived, depth, NULL) AS INT) depth"
+    return reduce(DataFrame.unionByName, done, latest.frame).selectExpr(
+        "node", "IF(arrived, ancestor, NULL) AS root", "int(IF(arrived, depth, NULL)) AS depth"
     )
-    sized = with_group_totals(traced, "root", F.expr("count(1) AS tree_size"))
-    return sized.select("node", "root", "depth", "tree_size")

@@ -19,7 +19,8 @@ def _with_cells(lines: DataFrame) -> DataFrame:
 
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Add each line's ``cells`` and its ``status``: good if every cell plus one fits 32 bits."""
-    can_grow = F.forall("cells", lambda cell: cell.isNotNull() & (cell < INT_MAX))
+    # The search gives null, and so no good line, if a cell was too large to be read at all.
+    can_grow = ~F.array_contains("cells", INT_MAX)
     status = (
         F.when(F.col("line").isin("", BYTE_ORDER_MARK), BLANK)
         .when(F.isnull("cells"), MALFORMED)

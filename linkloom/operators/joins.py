@@ -119,4 +119,5 @@ def with_group_totals(rows: DataFrame, key: str, *totals: Column) -> DataFrame:
 
     Rows with a null key get nulls. ``rows`` is read more than once, so it should be stored.
     """
-    return lookup_join(rows, rows.groupBy(key).agg(*totals), key, "left")
+    per_group = rows.groupBy(key).agg(*totals)
+    return lookup_join(rows, per_group, key, "left").select(*rows.columns, *per_group.columns[1:])

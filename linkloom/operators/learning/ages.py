@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.people import OLDEST_AGE, YOUNGEST_AGE
-from linkloom.operators.graph.edges import merge_parallel_edges, triplets
+from linkloom.operators.graph.edges import triplets, undirected
 from linkloom.operators.joins import with_group_totals
 from linkloom.operators.learning.ranker import MIN_EXAMPLES, feature_vector, linear_score
 from linkloom.sources.scratch import snapshot
@@ -29,7 +29,7 @@ _FEATURES = (
 
 def _describe_contacts(edges: DataFrame, known: DataFrame, overall: float) -> DataFrame:
     """The features of every vertex, and its own ``age`` if known, which never enters them."""
-    contacts = merge_parallel_edges(edges.where("src != dst")).drop("merged_rows")
+    contacts = undirected(edges.where("src != dst"))
     arcs = snapshot(triplets(contacts, known)).frame.selectExpr(
         "stack(2, src, src_age, dst, dst_age, dst, dst_age, src, src_age)"
         " AS (contact, contact_age, vertex_id, age)",

@@ -13,7 +13,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.operators.graph.edges import both_directions, triplets
+from linkloom.operators.graph.edges import both_directions, triplets, vertex_ids
 from linkloom.operators.joins import lookup_join
 from linkloom.operators.learning.ranker import best_candidate, fit_ranker
 from linkloom.operators.ranking import with_position
@@ -22,7 +22,7 @@ from linkloom.sources.scratch import snapshot
 # A vertex with more neighbours than this is a celebrity.
 ORDINARY_NEIGHBOURS = 100
 
-_FEATURES = ("ln(1 + shared)", "sqrt(closeness)", "ln(popularity)", "pow(ln(popularity), 2)")
+_FEATURES = ("ln(1 + shared)", "int(shared = 0)", "sqrt(closeness)", "ln(popularity)")
 
 
 def _most_popular_strangers(arcs: DataFrame, ranking: DataFrame) -> DataFrame:
@@ -121,5 +121,4 @@ def suggest_contacts(
 
     contacts = pairs.selectExpr("src", "dst", "meetings AS weight")
     best = _candidates(contacts).groupBy("vertex_id").agg(best_candidate(score).alias("suggested_id"))
-    vertices = contacts.selectExpr("explode(array(src, dst)) AS vertex_id").distinct()
-    return vertices.join(best, "vertex_id", "left")
+    return vertex_ids(contacts).join(best, "vertex_id", "left")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
@@ -10,7 +11,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.sources.scratch import snapshot
+from linkloom.sources.scratch import scratch_scope, snapshot
 
 _log = logging.getLogger(__name__)
 
@@ -35,31 +36,36 @@ def best_candidate(score: Column, value: str = "candidate") -> Column:
     return F.max_by(value, F.struct(score, "candidate"))
 
 
+def _fit_logistic(examples: DataFrame, features: Sequence[str]) -> Column:
+    """Examples that agree to one decimal are counted first, so the solver's passes stay small."""
+    cell = {f"x{n}": F.round(F.expr(feature), 1) for n, feature in enumerate(features)}
+    training = (
+        examples.withColumns(cell)
+        .groupBy(*cell, "is_hit")
+        .count()
+        .select(feature_vector(list(cell)), F.expr("double(is_hit) AS label"), "count")
+    )
+    model = LogisticRegression(weightCol="count", regParam=1e-4, tol=1e-5, maxIter=40).fit(training)
+    # Coarse scores keep ties between candidates from hanging on the order of a sum.
+    return F.floor(linear_score(features, model.coefficients.toArray().round(4)) * 1e9 + 0.5)
+
+
 def fit_ranker(examples: DataFrame, features: Sequence[str], plain_rule: Column) -> Column:
     """Fit a logistic model of ``is_hit``, and return its score if it beats a plain rule.
 
     ``examples`` has one row per ``vertex_id`` and ``candidate``. The model must pick the right
-    candidate for more of those vertices than ``plain_rule`` does; otherwise that rule is returned.
+    candidate for more of those vertices than ``plain_rule`` does, by more than chance would explain;
+    otherwise that rule is returned.
     """
-    stored = snapshot(examples, hits=F.count_if("is_hit"))
-    try:
-        hits = stored.metrics["hits"]
-        if min(hits, stored.rows - hits) < MIN_EXAMPLES:
+    with scratch_scope(examples.sparkSession):
+        stored = snapshot(examples, hits=F.count_if("is_hit"))
+        if min(stored.metrics["hits"], stored.rows - stored.metrics["hits"]) < MIN_EXAMPLES:
             return plain_rule
-        training = stored.frame.select(feature_vector(features), F.expr("double(is_hit) AS label"))
-        model = LogisticRegression(maxIter=15, regParam=1e-4, tol=1e-4).fit(training)
-        # Coarse scores keep ties between candidates from hanging on the order of a sum.
-        learned = F.round(linear_score(features, model.coefficients.toArray().round(6)), 9)
-        outcome = (
-            stored.frame.groupBy("vertex_id")
-            .agg(
-                best_candidate(learned, "is_hit").alias("learned"),
-                best_candidate(plain_rule, "is_hit").alias("plain"),
-            )
-            .selectExpr("count_if(learned) AS learned", "count_if(plain) AS plain")
-            .first()
+        learned = _fit_logistic(stored.frame, features)
+        picks = stored.frame.groupBy("vertex_id").agg(
+            best_candidate(learned, "is_hit").alias("learned"),
+            best_candidate(plain_rule, "is_hit").alias("plain"),
         )
-        _log.info("hits in training: %d by the model, %d by the plain rule", *outcome)
-        return learned if outcome.learned > outcome.plain else plain_rule
-    finally:
-        stored.discard()
+        hits, plain_hits = picks.selectExpr("count_if(learned)", "count_if(plain)").first()
+    _log.info("hits in training: %d by the model, %d by the plain rule", hits, plain_hits)
+    return learned if hits > plain_hits + math.sqrt(plain_hits) / 2 else plain_rule

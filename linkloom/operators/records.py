@@ -33,7 +33,9 @@ def merge_count_maps(rows: DataFrame, by: str, counts: str, key: str = "key") ->
 
     The entries are summed as rows, so the maps of a large group never meet in one task.
     """
-    return sum_columns(rows.select(by, F.explode(counts).alias(key, "n")), by, key)
+    # For a plain explode Spark adds a filter on size, which would compute every map twice.
+    entries = rows.select(by, F.explode_outer(counts).alias(key, "n")).where(F.isnotnull(key))
+    return sum_columns(entries, by, key)
 
 
 def as_count_maps(

@@ -77,14 +77,14 @@ def mention_links(tweets: DataFrame) -> DataFrame:
 def hashtag_count_maps(tweets: DataFrame) -> DataFrame:
     """For each tweet with an author and hashtags, the map ``counts`` of how often it holds each."""
     tagged = tweets.where("user_id IS NOT NULL AND size(hashtags) > 0")
+    # In a sorted list each tag is one run, whose length is the distance between two run ends.
+    run_ends = "filter(sequence(1, size(tags)), n -> NOT get(tags, n - 1) <=> get(tags, n))"
+    entries = "transform(ends, (n, run) -> struct(tags[n - 1], n - nvl(get(ends, run - 1), 0)))"
     return (
         distinct_tweets(tagged, "user_id", "hashtags")
-        .selectExpr("user_id", "hashtags", "array_distinct(array_compact(hashtags)) AS tags")
-        .selectExpr(
-            "user_id",
-            "map_from_arrays(tags, transform(tags, tag ->"
-            " size(hashtags) - size(array_remove(hashtags, tag)))) AS counts",
-        )
+        .selectExpr("user_id", "sort_array(array_compact(hashtags)) AS tags")
+        .selectExpr("*", f"{run_ends} AS ends")
+        .selectExpr("user_id", f"map_from_entries({entries}) AS counts")
     )
 
 
@@ -96,7 +96,7 @@ def hashtag_links(tweets: DataFrame) -> DataFrame:
     """
     tag_sets = (
         distinct_tweets(tweets.where("size(hashtags) > 1"), "hashtags")
-        .groupBy(F.expr("array_sort(array_distinct(array_compact(hashtags))) AS tags"))
+        .groupBy(F.expr("sort_array(array_distinct(array_compact(hashtags))) AS tags"))
         .agg(F.expr("count(1) AS weight"))
     )
     blocks = tag_sets.selectExpr(

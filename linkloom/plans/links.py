@@ -15,7 +15,8 @@ from linkloom.operators.crawl import (
     site_links,
     top_pages,
 )
-from linkloom.operators.graph.pagerank import page_rank, visit_probabilities
+from linkloom.operators.graph.convergence import visit_probabilities
+from linkloom.operators.graph.pagerank import page_rank
 from linkloom.operators.graph.traversal import nearest_origins
 from linkloom.plans.inputs import page_links
 from linkloom.sources.adjacency_lists import parse_adjacency_lists

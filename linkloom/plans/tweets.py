@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from linkloom.jobs.tweets import TweetArchive, ask_about_tweets, discover_schema, ingest_feed
 from linkloom.operators.graph.louvain import detect_communities
 from linkloom.operators.graph.pagerank import page_rank
 from linkloom.operators.graph.traversal import trace_roots
+from linkloom.operators.joins import with_group_totals
 from linkloom.operators.records import as_count_maps, merge_count_maps
 from linkloom.operators.text import most_frequent
 from linkloom.operators.tweets import (
@@ -75,7 +77,8 @@ def mention_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
 def reply_threads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace each tweet to the start of its thread, with its depth and the thread's size."""
     replies = distinct_tweets(_tweets(spark, data_dir), "reply_to_id").toDF("node", "parent")
-    return trace_roots(replies).toDF("tweet_id", "root_id", "depth", "thread_size")
+    threads = trace_roots(replies).toDF("tweet_id", "root_id", "depth")
+    return with_group_totals(threads, "root_id", F.count("*").alias("thread_size"))
 
 
 def hashtag_communities(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,9 @@ _SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     # Recording the call site of every expression slows down loops that build many plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Loops and micro-batches repeat their plans; these let them reuse the generated classes.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

@@ -36,7 +36,9 @@ def malformed_adjacency_lines(lines: DataFrame) -> DataFrame:
 
 def listed_links(lists: DataFrame) -> DataFrame:
     """One edge of weight 1 for each target of each list, repeats and self-links included."""
-    return lists.selectExpr("page AS src", "explode(targets) AS dst", "1L AS weight")
+    # For a plain explode Spark adds a filter on size, which would split every line twice.
+    links = lists.selectExpr("page AS src", "explode_outer(targets) AS dst", "1L AS weight")
+    return links.where("dst IS NOT NULL")
 
 
 def adjacency_line(page: str, targets: Column) -> Column:

@@ -44,12 +44,14 @@ class MergedTable:
                 fold, so the rest of the table is scanned but not shuffled.
         """
         live = self._live(before)
-        if not live:
-            return literal_table(self.spark, [], self.schema)
         stored = self._scan(live)
         rows = stored if keys is None else stored.join(keys, keys.columns, "left_semi")
         return (self._folded(rows) if len(live) > 1 else rows).select(stored.columns)
 
+    def read_unfolded(self, before: int | None = None) -> DataFrame:
+        """The stored rows, several per key, for a reader that aggregates them anyway."""
+        return self._scan(self._live(before))
+
     def read_batch(self, batch_id: int) -> DataFrame:
         """What one merged batch added."""
         return self._scan([(batch_id, _BATCH)])
@@ -60,18 +62,13 @@ class MergedTable:
 
     def merge(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Merge a batch. Ids must rise; a batch whose id is not new is a replay and is ignored."""
-        expected = self.next_batch_id()
-        if batch_id is None:
-            batch_id = expected
-        if batch_id < expected:
-            return
-        self._write(self._folded(rows), batch_id, _BATCH)
+        self._add(self._folded(rows), batch_id, _BATCH)
         if self.fold and len(self._live()) > self.compact_after:
             self.compact()
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make these rows the whole table."""
-        self._write(rows, self.next_batch_id(), _BASE)
+    def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Make these rows the whole table. A replayed id is ignored, as in :meth:`merge`."""
+        self._add(rows, batch_id, _BASE)
 
     def compact(self) -> None:
         """Fold everything into one base with one stored row per key, making reads plain scans."""
@@ -94,8 +91,15 @@ class MergedTable:
         return f"{self.path}/{kind}-{batch_id:010d}"
 
     def _scan(self, parts: list[tuple[int, str]]) -> DataFrame:
+        if not parts:
+            return literal_table(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(*(self._folder(*part) for part in parts))
 
+    def _add(self, rows: DataFrame, batch_id: int | None, kind: str) -> None:
+        expected = self.next_batch_id()
+        if batch_id is None or batch_id >= expected:
+            self._write(rows, expected if batch_id is None else batch_id, kind)
+
     def _write(self, rows: DataFrame, batch_id: int, kind: str) -> None:
         folder = self._folder(batch_id, kind)
         if files.needs_writing(self.spark, folder):

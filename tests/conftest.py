@@ -1,6 +1,7 @@
 """One Spark session for all tests, and the sets of tables that the queries are tried on."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -11,7 +12,7 @@ from tests import awkward_tables
 from tests.support import AS_IF_LARGE, Tables, session_settings
 
 # Clocks in this zone jump on 10 March 2024, which would show any dependence on the session's zone.
-_ZONE_WITH_A_GAP = {"spark.sql.session.timeZone": "America/New_York"}
+ZONE_WITH_A_GAP = {"spark.sql.session.timeZone": "America/New_York"}
 
 
 def pytest_addoption(parser):
@@ -20,7 +21,11 @@ def pytest_addoption(parser):
 
 @pytest.fixture(scope="session")
 def session():
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "6g",
+        "spark.buffer.pageSize": "1m",
+    }
     spark = build_session("linkloom-tests", "local[*]", settings)
     spark.sparkContext.setLogLevel("ERROR")
     return spark
@@ -39,22 +44,55 @@ def as_if_large(spark):
 
 
 @pytest.fixture(scope="session")
-def table_folders(request, tmp_path_factory):
-    awkward, empty = tmp_path_factory.mktemp("awkward"), tmp_path_factory.mktemp("empty")
-    awkward_tables.write(awkward, awkward_tables.ROWS)
+def sample(request, session):
+    return Tables(session, Path(os.environ["TEST_DATA_DIR"], request.config.getoption("--sample")))
+
+
+@pytest.fixture(scope="session")
+def awkward(session, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("awkward")
+    awkward_tables.write(folder, awkward_tables.ROWS)
+    return Tables(session, folder)
+
+
+@pytest.fixture(scope="session")
+def table_sets(session, sample, awkward, tmp_path_factory):
+    """The sample, empty tables, and the awkward tables processed as if they were large."""
+    strained = session.newSession()
+    for key, value in (AS_IF_LARGE | ZONE_WITH_A_GAP).items():
+        strained.conf.set(key, value)
+    empty = tmp_path_factory.mktemp("empty")
     awkward_tables.write(empty, {})
-    sample = Path(os.environ["TEST_DATA_DIR"], request.config.getoption("--sample"))
-    return {"sample": sample, "awkward": awkward, "empty": empty}
+    return {
+        "sample": sample,
+        "awkward": Tables(strained, awkward.folder),
+        "empty": Tables(session, empty),
+    }
 
 
 @pytest.fixture(params=["sample", "awkward", "empty"])
-def tables(request, session, table_folders, spark):
-    """Each set of tables in turn. The awkward one is processed as if it were large."""
-    settings = {**AS_IF_LARGE, **_ZONE_WITH_A_GAP} if request.param == "awkward" else {}
-    with session_settings(spark, settings):
-        yield Tables(spark, table_folders[request.param])
+def tables(request, table_sets):
+    return table_sets[request.param]
+
+
+@pytest.fixture(scope="session")
+def answers(request, table_sets):
+    """Start the queries of all selected tests, a few at a time: small ones leave most cores idle."""
+
+    def answer(query, tables):
+        with scratch_scope(tables.spark):
+            return tables.run(query).collect()
+
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {
+        test: pool.submit(answer, chosen["query"], table_sets[chosen["tables"]])
+        for test in request.session.items
+        if "rows" in test.fixturenames and (chosen := test.callspec.params)
+    }
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.fixture
-def sample(session, table_folders, spark):
-    return Tables(spark, table_folders["sample"])
+def rows(request, query, tables, answers):
+    """What the test's query returns on the test's tables."""
+    return answers[request.node].result()

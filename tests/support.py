@@ -5,6 +5,7 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
+import pytest
 
 from linkloom.operators.joins import HOT_KEY_ROWS
 from linkloom.sources.tables import SCHEMAS, literal_table
@@ -27,13 +28,15 @@ class Tables:
     def run(self, query):
         return query(self.spark, self.folder)
 
-    def rows(self, query):
-        return rows_of(self.run(query))
-
     def sql(self, text):
         return self.database.sql(text).fetchall()
 
 
+def checks(*queries):
+    """Name the queries whose result a test receives as ``rows``."""
+    return pytest.mark.parametrize("query", queries, ids=lambda query: query.__name__)
+
+
 @contextmanager
 def session_settings(spark, settings):
     """Change some settings for the length of a block."""

@@ -70,7 +70,7 @@ def test_strict_mode_fails_without_leaving_output(run, tmp_path, capsys, command
 
 
 @pytest.mark.parametrize(
-    "command", ["word-count", "increment-csv", "suffix-pairs", "load-edges", "pagerank"]
+    "command", ["word-count", "increment-csv", "suffix-pairs", "load-edges", "pagerank", "louvain"]
 )
 def test_an_existing_output_is_left_alone(run, tmp_path, capsys, command):
     text_file(tmp_path / "out", "earlier result")

@@ -7,11 +7,9 @@ from pyspark.sql import functions as F
 
 from linkloom.operators.graph.cohesion import core_numbers, count_triangles
 from linkloom.operators.graph.components import connected_components
-from linkloom.operators.graph.evolution import (
-    revise_communities,
-    trace_communities,
-    weekly_communities,
-)
+from linkloom.operators.graph.evolution import trace_communities, weekly_communities
+from linkloom.operators.graph.groupings import compress
+from linkloom.operators.graph.revision import revise_communities
 from linkloom.operators.graph.traversal import nearest_origins, trace_roots
 from linkloom.operators.learning.ages import estimate_ages
 from linkloom.operators.learning.contacts import suggest_contacts
@@ -37,23 +35,25 @@ def test_a_long_thread_is_traced_and_a_ring_has_no_root(spark):
     traced = {node: rest for node, *rest in rows_of(trace_roots(thread.union(ring)))}
 
     assert traced == {
-        **{node: [1, node - 1, 1000] for node in range(1, 1001)},
-        **{node: [None, None, None] for node in range(-100, 0)},
+        **{node: [1, node - 1] for node in range(1, 1001)},
+        **{node: [None, None] for node in range(-100, 0)},
     }
 
 
-def test_depth_follows_direction_and_prefers_the_least_origin(spark):
-    edges = [*((n, n + 1, 1) for n in range(1, 30)), (0, 2, 1), (40, 1, 1), (17, 3, 1)]
+def test_depth_follows_long_chains_and_prefers_the_least_origin(spark):
+    chain_of_pages = [(n, n + 1) for n in range(1, 2000)]
+    crossings = [(0, 2), (4000, 1), (17, 3), (100, 1500), (1600, 900), (1700, 1800)]
+    edges = [(*pair, 1) for pair in chain_of_pages + crossings]
     found = nearest_origins(edge_table(spark, edges), F.col("vertex_id") < 2)
-    expected = {**brute_force.nearest_origins(edges, [0, 1]), 40: (None, None)}
+    expected = {**brute_force.nearest_origins(edges, [0, 1]), 4000: (None, None)}
 
     assert {vertex: tuple(rest) for vertex, *rest in rows_of(found)} == expected
 
 
 def test_a_tail_unravels_but_a_ring_and_a_clique_do_not(spark):
-    tail = [(n, n + 1) for n in range(4, 20)]
-    ring = [(100 + n, 100 + (n + 1) % 9) for n in range(9)]
-    edges = [(*pair, 1) for pair in (*combinations(range(5), 2), *tail, *ring, (0, 100))]
+    tail = [(n, n + 1) for n in range(4, 1000)]
+    ring = [(2000 + n, 2000 + (n + 1) % 90) for n in range(90)]
+    edges = [(*pair, 1) for pair in (*combinations(range(5), 2), *tail, *ring, (100, 2000))]
 
     assert as_dict(core_numbers(edge_table(spark, edges))) == brute_force.core_numbers(edges)
 
@@ -68,13 +68,13 @@ def test_new_edges_revise_only_the_communities_they_touch(spark):
     old = [pair for first in (0, 10, 20) for pair in combinations(range(first, first + 4), 2)]
     new = [(99, 0), (99, 1), (13, 20, 9), (13, 21, 9), (50, 51)]
     labels = {vertex: vertex // 10 * 10 + 1 for pair in old for vertex in pair}
-    changed = revise_communities(
-        edge_table(spark, old + new),
-        literal_table(spark, list(labels.items()), LABELS),
-        edge_table(spark, new),
-    )
-    after = labels | as_dict(changed)
+    edges, before = edge_table(spark, old), literal_table(spark, list(labels.items()), LABELS)
+    revision = revise_communities(edges, before, compress(edges, before), edge_table(spark, new))
+    after = labels | as_dict(revision.changed_labels)
 
+    revised = literal_table(spark, list(after.items()), LABELS)
+    from_scratch = compress(edge_table(spark, old + new), revised)
+    assert sorted(rows_of(revision.community_edges)) == sorted(rows_of(from_scratch))
     assert after[99] == after[0] == after[3] == 1
     assert after[10] == after[11] == after[12] == 11
     assert after[13] == after[20] == after[21] != 11

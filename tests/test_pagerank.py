@@ -4,7 +4,8 @@ import pytest
 from pytest import approx
 
 from linkloom.jobs.pagerank import CrawlIndex, RestartableRanking, rank_pages
-from linkloom.operators.graph.pagerank import RankSettings, converged_page_rank, page_rank
+from linkloom.operators.graph.convergence import converged_page_rank
+from linkloom.operators.graph.pagerank import RankSettings, page_rank
 from linkloom.sources.tables import SCHEMAS, literal_table
 from tests import brute_force
 from tests.support import as_dict, edge_table, file_stamps, rows_of, text_file, written_lines

@@ -11,7 +11,7 @@ from linkloom.plans.graph_sql import LISTED_EDGES
 from linkloom.plans.links_sql import LINK_COUNTS, NEWEST_CRAWLS, PAGE_RANKS
 from linkloom.plans.text_sql import WORD_COUNTS
 from tests import brute_force
-from tests.support import as_dict, assert_same_rows
+from tests.support import as_dict, assert_same_rows, checks
 
 # Enough plain PageRank iterations for an error far below any tolerance tested.
 CONVERGED = 200
@@ -38,47 +38,53 @@ def listed_graph(tables):
     return brute_force.adjacency(tables.sql(LISTED_EDGES))
 
 
-def test_local_moving(tables):
+@checks(communities.louvain_local_moving)
+def test_local_moving(tables, rows):
     network = whole_graph(tables)
     labels, _ = brute_force.local_moving(network)
     totals = brute_force.community_degrees(network, labels)
 
     assert_same_rows(
-        tables.rows(communities.louvain_local_moving),
+        rows,
         [(vertex, label, totals[label]) for vertex, label in labels.items()],
     )
 
 
-def test_warm_start(tables):
+@checks(communities.louvain_warm_start)
+def test_warm_start(tables, rows):
     start = declared_labels(tables)
     labels, _ = brute_force.local_moving(whole_graph(tables), start)
 
     assert_same_rows(
-        tables.rows(communities.louvain_warm_start),
+        rows,
         [(vertex, label, label != start[vertex]) for vertex, label in labels.items()],
     )
 
 
-def test_final_communities(tables):
+@checks(communities.louvain_communities)
+def test_final_communities(tables, rows):
     expected = brute_force.best_level(whole_graph(tables)).of_original
-    assert as_dict(tables.rows(communities.louvain_communities)) == expected
+    assert as_dict(rows) == expected
 
 
-def test_communities_after_a_restart(tables):
+@checks(communities.louvain_resume)
+def test_communities_after_a_restart(tables, rows):
     expected = brute_force.best_level(listed_graph(tables)).of_original
-    assert as_dict(tables.rows(communities.louvain_resume)) == expected
+    assert as_dict(rows) == expected
 
 
-def test_hierarchy(tables):
+@checks(communities.louvain_hierarchy)
+def test_hierarchy(tables, rows):
     levels = brute_force.louvain(brute_force.adjacency(interactions(tables)))
 
     assert_same_rows(
-        tables.rows(communities.louvain_hierarchy),
+        rows,
         [(v, n, label) for n, level in enumerate(levels) for v, label in level.of_original.items()],
     )
 
 
-def test_saved_levels(tables):
+@checks(communities.louvain_levels)
+def test_saved_levels(tables, rows):
     expected = []
     for number, level in enumerate(brute_force.louvain(listed_graph(tables))):
         totals = brute_force.community_degrees(level.graph, level.labels)
@@ -86,36 +92,39 @@ def test_saved_levels(tables):
             label = level.labels[v]
             expected.append((number, v, label, totals[label], near[v], near.total() - near[v]))
 
-    assert_same_rows(tables.rows(communities.louvain_levels), expected)
+    assert_same_rows(rows, expected)
 
 
-def test_quality_history(tables):
+@checks(communities.louvain_quality_history)
+def test_quality_history(tables, rows):
     expected = [
         (n, float(level.modularity), level.passes, len(level.graph), len(set(level.labels.values())))
         for n, level in enumerate(brute_force.louvain(listed_graph(tables)))
     ]
-    assert_same_rows(tables.rows(communities.louvain_quality_history), expected)
+    assert_same_rows(rows, expected)
 
 
-def test_hashtag_communities(tables):
+@checks(tweets.hashtag_communities)
+def test_hashtag_communities(tables, rows):
     lists = tables.sql("SELECT DISTINCT ON (tweet_id) coalesce(hashtags, []) FROM tweets")
     edges = [(*p, 1) for (tags,) in lists for p in combinations(set(tags) - {None}, 2)]
     expected = brute_force.best_level(brute_force.adjacency(edges)).of_original
 
-    assert as_dict(tables.rows(tweets.hashtag_communities)) == expected
+    assert as_dict(rows) == expected
 
 
-def test_streamed_communities_come_close_to_a_run_from_scratch(tables):
+@checks(communities.stream_communities)
+def test_streamed_communities_come_close_to_a_run_from_scratch(tables, rows):
     network = brute_force.adjacency(interactions(tables))
-    labels = as_dict(tables.rows(communities.stream_communities))
+    labels = as_dict(rows)
 
     assert labels.keys() == network.keys()
     from_scratch = brute_force.best_level(network).modularity
     assert brute_force.modularity(network, labels) >= 0.9 * from_scratch
 
 
-def test_weekly_communities_cover_each_week_and_link_up(tables):
-    rows = tables.run(communities.community_evolution).collect()
+@checks(communities.community_evolution)
+def test_weekly_communities_cover_each_week_and_link_up(tables, rows):
     active = tables.sql(
         """SELECT date_trunc('week', seen_at)::DATE, count(DISTINCT vertex)
            FROM (SELECT seen_at, unnest([src, dst]) AS vertex FROM graph_edges WHERE weight > 0)
@@ -134,23 +143,25 @@ def test_weekly_communities_cover_each_week_and_link_up(tables):
     assert len(known) == len(rows)
 
 
-def test_page_communities_cover_all_pages_and_list_their_best(tables):
+@checks(links.page_community_leaders)
+def test_page_communities_cover_all_pages_and_list_their_best(tables, rows):
     ranks = brute_force.page_rank(tables.sql(LINK_COUNTS))
     by_community = defaultdict(list)
-    for row in tables.run(links.page_community_leaders).orderBy("place").collect():
+    for row in sorted(rows, key=lambda row: row.place):
         by_community[row.community].append(row)
 
-    for rows in by_community.values():
-        assert [row.place for row in rows] == [1, 2, 3][: rows[0].pages]
-        assert [row.rank for row in rows] == approx(sorted((ranks[r.page] for r in rows))[::-1])
-    leaders = [rows[0] for rows in by_community.values()]
+    for best in by_community.values():
+        assert [row.place for row in best] == [1, 2, 3][: best[0].pages]
+        assert [row.rank for row in best] == approx(sorted(ranks[row.page] for row in best)[::-1])
+    leaders = [best[0] for best in by_community.values()]
     assert sum(row.pages for row in leaders) == len(ranks)
     assert sum(row.total_rank for row in leaders) == approx(sum(ranks.values()))
     assert max((row.rank for row in leaders), default=0) == approx(max(ranks.values(), default=0))
     assert len(leaders) <= len(ranks) / 4
 
 
-def test_converged_ranks_are_probabilities(tables):
+@checks(links.pagerank_converged)
+def test_converged_ranks_are_probabilities(tables, rows):
     edges = tables.sql(LINK_COUNTS)
     pages = {end for edge in edges for end in edge[:2]}
     out_links = Counter()
@@ -164,21 +175,22 @@ def test_converged_ranks_are_probabilities(tables):
             following[dst] += 0.85 * ranks[src] * count / out_links[src]
         ranks = following
 
-    assert as_dict(tables.rows(links.pagerank_converged)) == approx(ranks, rel=0.001)
+    assert as_dict(rows) == approx(ranks, rel=0.001)
 
 
-def test_refreshed_ranks_are_those_of_the_newest_crawls(tables):
+@checks(links.pagerank_refresh)
+def test_refreshed_ranks_are_those_of_the_newest_crawls(tables, rows):
     edges = [(page, t, 1) for page, _, targets, _ in tables.sql(NEWEST_CRAWLS) for t in targets]
     expected = brute_force.page_rank(edges, iterations=CONVERGED)
 
-    assert as_dict(tables.rows(links.pagerank_refresh)) == approx(expected, rel=0.001)
+    assert as_dict(rows) == approx(expected, rel=0.001)
 
 
-def test_top_pages_per_site(tables):
+@checks(links.top_pages_per_site)
+def test_top_pages_per_site(tables, rows):
     ranks, by_site = as_dict(tables.sql(PAGE_RANKS)), defaultdict(list)
     for page in sorted(ranks, key=ranks.get, reverse=True):
         by_site[page.split("/")[0]].append(ranks[page])
-    rows = tables.rows(links.top_pages_per_site)
 
     assert_same_rows(
         [(site, place, rank) for site, place, _, rank in rows],
@@ -188,12 +200,12 @@ def test_top_pages_per_site(tables):
     assert len({row[2] for row in rows}) == len(rows)
 
 
-def test_group_leaders(tables):
+@checks(groups.community_leaders)
+def test_group_leaders(tables, rows):
     declared = group_of(tables)
     ranks, members = brute_force.page_rank(interactions(tables), declared), defaultdict(list)
     for vertex, group in declared.items():
         members[group].append(ranks[vertex])
-    rows = tables.rows(groups.community_leaders)
 
     assert_same_rows(
         [row[:3] for row in rows],
@@ -202,68 +214,74 @@ def test_group_leaders(tables):
     assert all(declared[v] == group and ranks[v] == approx(best) for group, _, best, v in rows)
 
 
-def test_link_depth(tables):
+@checks(links.link_depth)
+def test_link_depth(tables, rows):
     edges = tables.sql(LINK_COUNTS)
     pages = {end for edge in edges for end in edge[:2]}
     nearest = brute_force.nearest_origins(edges, [page for page in pages if page.endswith("/")])
 
     assert_same_rows(
-        tables.rows(links.link_depth), [(page, *nearest.get(page, (None, None))) for page in pages]
+        rows, [(page, *nearest.get(page, (None, None))) for page in pages]
     )
 
 
-def test_connected_components(tables):
+@checks(graph.connected_components)
+def test_connected_components(tables, rows):
     component = brute_force.components(whole_graph(tables))
     sizes = Counter(component.values())
 
     assert_same_rows(
-        tables.rows(graph.connected_components), [(v, c, sizes[c]) for v, c in component.items()]
+        rows, [(v, c, sizes[c]) for v, c in component.items()]
     )
 
 
-def test_pieces_of_communities(tables):
+@checks(groups.community_split_disconnected)
+def test_pieces_of_communities(tables, rows):
     labels = declared_labels(tables)
     inner = [edge for edge in interactions(tables) if labels[edge[0]] == labels[edge[1]]]
     piece = brute_force.components(brute_force.adjacency(inner, labels))
     pieces = Counter(labels[first] for first in set(piece.values()))
 
     assert_same_rows(
-        tables.rows(groups.community_split_disconnected),
+        rows,
         [(vertex, label, piece[vertex], pieces[label]) for vertex, label in labels.items()],
     )
 
 
-def test_core_numbers(tables):
-    assert as_dict(tables.rows(graph.core_numbers)) == brute_force.core_numbers(interactions(tables))
+@checks(graph.core_numbers)
+def test_core_numbers(tables, rows):
+    assert as_dict(rows) == brute_force.core_numbers(interactions(tables))
 
 
-def test_schema_inference(tables):
+@checks(tweets.tweet_schema_inference)
+def test_schema_inference(tables, rows):
     lines = [line for (line,) in tables.sql("SELECT line FROM tweet_lines")]
-    assert_same_rows(tables.rows(tweets.tweet_schema_inference), brute_force.json_leaves(lines))
+    assert_same_rows(rows, brute_force.json_leaves(lines))
 
 
-def test_names_preview(tables):
+@checks(records.people_names_preview)
+def test_names_preview(tables, rows):
     names = Counter(tables.sql("SELECT name FROM people"))
-    shown = Counter(tables.rows(records.people_names_preview))
+    shown = Counter(rows)
 
     assert shown <= names
     assert shown.total() == min(2, names.total())
 
 
-def test_vocabulary_estimate(tables):
+@checks(text.approx_vocabulary_size)
+def test_vocabulary_estimate(tables, rows):
     words = defaultdict(list)
     for name, line in tables.sql("SELECT file_name, line FROM text_lines"):
         words[name.split("/")[0]] += line.encode().split()
-    rows = tables.rows(text.approx_vocabulary_size)
 
     assert as_dict(rows) == {folder: len(found) for folder, found in words.items() if found}
     assert all(n == approx(len(set(words[folder])), rel=0.05, abs=2) for folder, _, n in rows)
 
 
-def test_frequent_word_estimates(tables):
+@checks(text.approx_frequent_words)
+def test_frequent_word_estimates(tables, rows):
     counts = as_dict(tables.sql(WORD_COUNTS))
     total = sum(counts.values())
-    rows = tables.rows(text.approx_frequent_words)
 
     assert {word for word, n in counts.items() if n >= total / 1000} <= as_dict(rows).keys()
     for word, estimate, total_words in rows:
@@ -271,9 +289,10 @@ def test_frequent_word_estimates(tables):
         assert total_words == total
 
 
-def test_degree_quantiles(tables):
+@checks(graph.approx_degree_quantiles)
+def test_degree_quantiles(tables, rows):
     degrees = sorted(near.total() for near in brute_force.adjacency(interactions(tables)).values())
-    estimates = as_dict(tables.rows(graph.approx_degree_quantiles))
+    estimates = as_dict(rows)
 
     assert sorted(estimates) == ([100, 500, 900, 990, 999] if degrees else [])
     for permille, degree in estimates.items():
@@ -281,9 +300,9 @@ def test_degree_quantiles(tables):
         assert degree in degrees[max(math.ceil(place - slack) - 1, 0) : int(place + slack)]
 
 
-def test_two_step_reach(tables):
+@checks(graph.approx_two_step_reach)
+def test_two_step_reach(tables, rows):
     near = brute_force.neighbour_sets(interactions(tables))
-    rows = tables.rows(graph.approx_two_step_reach)
 
     assert as_dict(rows) == {vertex: len(found) for vertex, found in near.items()}
     pairs = [(reach, len(near[v].union(*(near[u] for u in near[v])))) for v, _, reach in rows]

@@ -6,7 +6,7 @@ from statistics import fmean
 
 from linkloom.plans import learning
 from tests import brute_force
-from tests.support import as_dict
+from tests.support import as_dict, checks
 
 
 def contacts(tables):
@@ -18,10 +18,10 @@ def heaviest(votes):
     return max(votes, key=lambda choice: (votes[choice], choice), default=None)
 
 
-def test_groups_are_predicted_about_as_well_as_by_a_vote_or_better(tables):
+@checks(learning.group_prediction)
+def test_groups_are_predicted_about_as_well_as_by_a_vote_or_better(tables, rows):
     truth, network = as_dict(tables.sql("FROM graph_vertices")), contacts(tables)
     training = {v: group for v, group in truth.items() if group is not None and v % 5}
-    rows = tables.rows(learning.group_prediction)
 
     def vote(vertex):
         votes = Counter()
@@ -40,10 +40,10 @@ def test_groups_are_predicted_about_as_well_as_by_a_vote_or_better(tables):
     assert hits >= 0.9 * by_vote - 3
 
 
-def test_ages_are_estimated_about_as_well_as_by_a_weighted_mean_or_better(tables):
+@checks(learning.age_estimate)
+def test_ages_are_estimated_about_as_well_as_by_a_weighted_mean_or_better(tables, rows):
     truth, network = as_dict(tables.sql("SELECT person_id, age FROM people")), contacts(tables)
     training = {person: age for person, age in truth.items() if 1 <= age <= 120 and person % 5}
-    rows = tables.rows(learning.age_estimate)
 
     def weighted_mean(person):
         known = list(network.get(person, {}).keys() & training.keys())
@@ -62,7 +62,8 @@ def test_ages_are_estimated_about_as_well_as_by_a_weighted_mean_or_better(tables
     assert error <= 1.1 * plain_error + 0.5 * len(held_out)
 
 
-def test_contacts_are_suggested_about_as_well_as_by_shared_neighbours_or_better(tables):
+@checks(learning.link_prediction)
+def test_contacts_are_suggested_about_as_well_as_by_shared_neighbours_or_better(tables, rows):
     meetings = tables.sql(
         "SELECT src, dst, seen_at FROM graph_edges"
         " WHERE weight > 0 AND src <> dst AND seen_at IS NOT NULL"
@@ -70,7 +71,7 @@ def test_contacts_are_suggested_about_as_well_as_by_shared_neighbours_or_better(
     cutoff = max((at - timedelta(days=7) for *_, at in meetings), default=None)
     near = brute_force.neighbour_sets((a, b, 1) for a, b, at in meetings if at < cutoff)
     later = brute_force.neighbour_sets((a, b, 1) for a, b, at in meetings if at >= cutoff)
-    suggested = as_dict(tables.rows(learning.link_prediction))
+    suggested = as_dict(rows)
 
     def most_shared(vertex):
         circles = (near[friend] for friend in near[vertex] if len(near[friend]) <= 100)

@@ -1,7 +1,5 @@
 """Every query whose result SQL can state, compared with that SQL on each set of tables."""
 
-import pytest
-
 from linkloom.plans import (
     communities,
     communities_sql,
@@ -18,7 +16,7 @@ from linkloom.plans import (
     tweets,
     tweets_sql,
 )
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, checks
 
 STATED_IN_SQL = {
     text.word_count: text_sql.WORD_COUNT_LINES,
@@ -81,10 +79,9 @@ STATED_IN_SQL = {
 }
 
 
-@pytest.mark.parametrize("query", STATED_IN_SQL, ids=lambda query: query.__name__)
-def test_query_matches_its_sql(tables, query):
-    result = tables.run(query)
+@checks(*STATED_IN_SQL)
+def test_query_matches_its_sql(tables, query, rows):
     expected = tables.database.sql(STATED_IN_SQL[query])
 
-    assert result.columns == expected.columns
-    assert_same_rows(rows_of(result), expected.fetchall())
+    assert all(list(row.asDict()) == expected.columns for row in rows[:1])
+    assert_same_rows(rows, expected.fetchall())

@@ -13,12 +13,7 @@ from linkloom.streaming.graph import Communities, DailyModularity, EdgeMerge, Gr
 from linkloom.streaming.text import BlankLineMonitor, CsvIncrement, WordCounts
 from linkloom.streaming.tweets import HashtagWindows, TweetIngest
 from tests.awkward_tables import feed_line
-from tests.support import Tables, as_dict, assert_same_rows, edge_table, rows_of, written_lines
-
-
-@pytest.fixture
-def awkward(spark, table_folders):
-    return Tables(spark, table_folders["awkward"])
+from tests.support import as_dict, assert_same_rows, edge_table, rows_of, written_lines
 
 
 def feed(spark, *lines):
