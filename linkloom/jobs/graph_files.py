@@ -66,7 +66,7 @@ def load_edge_list(
 
 
 def export_backlinks(links: DataFrame, output: str, sources_per_line: int = 1000) -> DataFrame:
-    """Write the reversed graph as adjacency lists; returns each ``page``, ``piece`` and ``line``."""
+    """Write the reversed graph as adjacency lists; returns ``page``, ``piece`` and ``line``."""
     require_absent(links.sparkSession, output)
     lines = snapshot(backlink_lines(links, sources_per_line)).frame
     write_lines(lines, output)

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from linkloom.operators.integer_csv import increment_lines
+from linkloom.operators.records import increment_columns
+from linkloom.sources.csv import read_csv, write_quoted_csv
 from linkloom.sources.files import require_absent
 from linkloom.sources.quarantine import set_aside_lines
 from linkloom.sources.scratch import snapshot
@@ -32,6 +34,17 @@ def increment_csv(
     return good
 
 
+def increment_csv_table(spark: SparkSession, source: str, output: str, schema: str) -> DataFrame:
+    """Add one to every cell of CSV whose integer columns are known; returns a scan of the output.
+
+    This is faster than :func:`increment_csv`. Empty cells stay empty, and a bad one fails the job.
+    """
+    require_absent(spark, output)
+    incremented = increment_columns(read_csv(spark, source, schema))
+    write_quoted_csv(incremented, output)
+    return read_csv(spark, output, incremented.schema.toDDL())
+
+
 def suffix_stored_pairs(spark: SparkSession, source: str, output: str, suffix: str) -> DataFrame:
     """Read SequenceFiles and write ``(key,value<suffix>)`` lines; returns the pairs and lines."""
     require_absent(spark, output)

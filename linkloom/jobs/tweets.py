@@ -32,7 +32,8 @@ def discover_schema(spark: SparkSession, source: TextFiles, output: str) -> Data
     require_absent(spark, output)
     schema = json_lines.infer_schema(source.read(spark))
     json_lines.save_schema(spark, schema, output)
-    return literal_table(spark, list(json_lines.leaf_paths(schema)), "path STRING, data_type STRING")
+    leaves = list(json_lines.leaf_paths(schema))
+    return literal_table(spark, leaves, "path STRING, data_type STRING")
 
 
 def _last_deliveries(feed: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Operators over a web crawl: ``lists`` have a ``page`` and its ``targets``; ``links`` are edges."""
+"""Operators over a crawl: ``lists`` have a ``page`` and its ``targets``; ``links`` are edges."""
 
 from __future__ import annotations
 

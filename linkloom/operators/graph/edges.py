@@ -14,7 +14,7 @@ def usable_edges(rows: DataFrame, *keep: str) -> DataFrame:
 
 
 def merge_parallel_edges(edges: DataFrame) -> DataFrame:
-    """One edge per unordered pair, ``src <= dst``, with the summed weight and its ``merged_rows``."""
+    """One edge per unordered pair, ``src <= dst``, with the summed weight and ``merged_rows``."""
     return edges.groupBy(F.expr("least(src, dst) AS src"), F.expr("greatest(src, dst) AS dst")).agg(
         F.expr("sum(weight) AS weight"), F.expr("count(1) AS merged_rows")
     )
@@ -26,7 +26,7 @@ def undirected(edges: DataFrame) -> DataFrame:
 
 
 def neighbour_pairs(edges: DataFrame) -> DataFrame:
-    """The distinct pairs of different vertices that an edge joins, ``src < dst``, without weights."""
+    """The distinct pairs of different vertices that an edge joins, with ``src < dst``."""
     return (
         edges.where("src != dst")
         .selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst")
@@ -121,7 +121,7 @@ def triplets(edges: DataFrame, *attributes: DataFrame) -> DataFrame:
 
 
 def neighbour_attributes(edges: DataFrame, attributes: DataFrame) -> DataFrame:
-    """For each ``vertex_id``, a row per edge to another vertex, with that neighbour's attributes."""
+    """For each ``vertex_id``, a row per edge to another vertex, with that vertex's attributes."""
     arcs = both_directions(edges.where("src != dst"))
     known = lookup_join(arcs, attributes.withColumnRenamed("vertex_id", "src"), "src")
     return known.withColumnsRenamed({"dst": "vertex_id", "src": "neighbour"})

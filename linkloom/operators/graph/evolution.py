@@ -19,7 +19,7 @@ _SCALE_PRECISION = 100
 def weekly_communities(
     edges: DataFrame, time: str, settings: LouvainSettings = QUICK
 ) -> DataFrame:
-    """The ``community`` of each ``vertex_id`` in each ``week``, from Monday, in which it has an edge.
+    """The ``community`` of each ``vertex_id`` in each ``week`` (from Monday) that it is active.
 
     All weeks run together as separate parts of one graph, so more weeks take no more iterations.
     With the weeks scaled to equal weight and the resolution set to their number, each vertex faces
@@ -46,9 +46,10 @@ def weekly_communities(
 
 
 def _strongest_match(matches: DataFrame, side: str, other: str) -> DataFrame:
-    """For each community on one side: its number of matches, the strongest, and that one's count."""
+    """For each community on one side: how many matches, the strongest, and how many it has."""
     own = matches.groupBy(side).agg(
-        F.expr("count(1) AS matches"), F.expr(f"max_by({other}, struct(shared, {other})) AS {other}")
+        F.expr("count(1) AS matches"),
+        F.expr(f"max_by({other}, struct(shared, {other})) AS {other}"),
     )
     theirs = matches.groupBy(other).agg(F.expr("count(1) AS their_matches"))
     return lookup_join(own, theirs, other)

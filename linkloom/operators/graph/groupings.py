@@ -89,6 +89,22 @@ def community_ties(edges: DataFrame, labels: DataFrame) -> DataFrame:
     return sum_columns(ties, "vertex_id", "community")
 
 
+def participation(edges: DataFrame, labels: DataFrame) -> DataFrame:
+    """How evenly each vertex spreads its weight over the ``communities`` around it.
+
+    ``participation`` is the chance that two units of its weight lead to different communities: 0
+    for a vertex deep inside one, and near 1 for a bridge between many.
+    """
+    return (
+        community_ties(edges, labels)
+        .groupBy("vertex_id")
+        .agg(
+            F.expr("count(1) AS communities"),
+            F.expr("1 - sum(pow(weight, 2)) / pow(sum(weight), 2) AS participation"),
+        )
+    )
+
+
 def modularity_gains(edges: DataFrame, labels: DataFrame) -> DataFrame:
     """The exact ``gain`` of each vertex in each community around it, and which ``is_current``."""
     vertices = snapshot(labelled_vertices(edges, labels), total=F.expr("nvl(sum(degree), 0)"))

@@ -1,4 +1,4 @@
-"""What iterative graph algorithms share: arcs that stay in place, and state that is stored often."""
+"""What graph loops share: arcs that stay in place, and state that is stored often."""
 
 from __future__ import annotations
 

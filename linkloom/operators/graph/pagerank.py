@@ -55,7 +55,7 @@ class LinkGraph:
         return cls(snapshot(named.withColumn("number", number)), merged)
 
     def shares(self) -> DataFrame:
-        """Arcs between vertex numbers, with the ``share`` of its source's rank that each carries."""
+        """Arcs between vertex numbers, each with its ``share`` of the source's rank."""
         edges, vertices = self.edges.frame.where("dst IS NOT NULL"), self.vertices.frame
         if _has_numbers(edges):
             sources = vertices.selectExpr("vertex_id AS src", "out_weight")
@@ -111,7 +111,7 @@ def rank_step(
 
 
 def sources_at_one(graph: LinkGraph) -> DataFrame:
-    """The start of a run in which vertices may drop out: rank 1 for each vertex with an out-link."""
+    """The start of a run in which vertices may drop out: rank 1 for those with an out-link."""
     return graph.vertices.frame.where("out_weight > 0").selectExpr("number AS src", "1D AS rank")
 
 
@@ -129,8 +129,9 @@ def page_rank(
 
     Args:
         keep_all: Keep every vertex instead, with at least the reset share.
-        trusted: A condition on ``vertex_id`` or a column of ``vertices``. Only vertices that meet it
-            start at 1 and get the reset share, so ranks measure closeness to them. Keeps all.
+        trusted: A condition on ``vertex_id`` or a column of ``vertices``. Only those who meet it
+            start at 1 and get the reset share, so ranks measure closeness to them. It implies
+            ``keep_all``.
 
     Returns:
         ``vertex_id``, ``in_weight``, ``out_weight``, the columns of ``vertices`` and ``rank``.

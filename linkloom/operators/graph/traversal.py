@@ -28,7 +28,8 @@ def _search(
     from step to step, so that all routes are merged and stored only every few steps.
     """
     stays = vertices.frame.selectExpr("vertex_id AS src", "vertex_id AS dst", "0 AS length")
-    offer = F.expr("min(struct(struct(best.depth + length AS depth, best.origin) best, length > 0))")
+    extended = "struct(best.depth + length AS depth, best.origin)"
+    offer = F.expr(f"min(struct({extended} AS best, length > 0 AS fresh)) AS offer")
     keep_better = F.expr("min(struct(best, fresh)) AS route")
 
     with cached_arcs(arcs.frame.unionByName(stays), arcs.rows + vertices.rows, vertices) as cached:
@@ -39,9 +40,8 @@ def _search(
                 found = (
                     cached.with_source(found)
                     .groupBy("dst")
-                    .agg(offer.alias("offer"))
-                    .select("dst", "offer.*")
-                    .toDF("src", "best", "fresh")
+                    .agg(offer)
+                    .selectExpr("dst AS src", "offer.*")
                     .join(to_beat, "src", "left")
                     .where("to_beat IS NULL OR best < to_beat")
                     .drop("to_beat")
@@ -57,7 +57,7 @@ def _search(
 
 
 def _chain_shortcuts(links: DataFrame, vertices: DataFrame) -> DataFrame:
-    """An arc to each vertex with a single referrer, from where its chain of such vertices starts."""
+    """An arc to each vertex with a single referrer, from where the chain of such starts."""
     referrers = links.groupBy("dst").agg(F.expr("IF(count(1) = 1, min(src), NULL)"))
     forest = vertices.toDF("node").join(referrers.toDF("node", "parent"), "node", "left")
     chains = trace_roots(forest).where("depth > 1")

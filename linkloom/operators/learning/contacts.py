@@ -35,8 +35,9 @@ def _most_popular_strangers(arcs: DataFrame, ranking: DataFrame) -> DataFrame:
         .selectExpr("src AS vertex_id", "dst_position AS position")
         .unionByName(ranking.selectExpr("vertex_id", "explode(array(-1L, position)) AS position"))
     )
+    with_the_next = "stack(2, position, true, position + 1, false) AS (position, held)"
     first_free = snapshot(
-        held.selectExpr("vertex_id", "stack(2, position, true, position + 1, false) (position, held)")
+        held.selectExpr("vertex_id", with_the_next)
         .groupBy("vertex_id", "position")
         .agg(F.expr("bool_or(held) AS held"))
         .where("NOT held")
@@ -58,10 +59,11 @@ def _candidates(contacts: DataFrame) -> DataFrame:
     ranking = snapshot(with_position(counts, [], ["order", "vertex_id"]).drop("order")).frame
     arcs = snapshot(triplets(both_directions(contacts), ranking)).frame
 
+    member = "struct(dst, dst_neighbours, weight / sqrt(src_degree) AS tie)"
     circles = (
         arcs.where(f"src_neighbours BETWEEN 2 AND {ORDINARY_NEIGHBOURS}")
         .groupBy("src")
-        .agg(F.expr("collect_list(struct(dst, dst_neighbours, weight / sqrt(src_degree) tie)) circle"))
+        .agg(F.expr(f"collect_list({member}) AS circle"))
     )
     introduced = (
         circles.selectExpr("circle", "explode(circle) AS member")
@@ -120,5 +122,6 @@ def suggest_contacts(
     score = fit_ranker(examples.fillna({"is_hit": False}), _FEATURES, plain_rule=F.col("shared"))
 
     contacts = pairs.selectExpr("src", "dst", "meetings AS weight")
-    best = _candidates(contacts).groupBy("vertex_id").agg(best_candidate(score).alias("suggested_id"))
+    suggestion = best_candidate(score).alias("suggested_id")
+    best = _candidates(contacts).groupBy("vertex_id").agg(suggestion)
     return vertex_ids(contacts).join(best, "vertex_id", "left")

@@ -11,8 +11,8 @@ from linkloom.operators.joins import lookup_join
 from linkloom.operators.learning.ranker import best_candidate, fit_ranker
 from linkloom.sources.scratch import snapshot
 
-# How strongly, through how many neighbours and through how devoted ones a vertex is tied to a group,
-# and how easily that happens by chance because the group has many edges.
+# A vertex's tie to a group: its weight, how many members it runs through, and what share of their
+# edges it takes up. The group's degree tells how easily such a tie arises by chance.
 _FEATURES = ("ln(weight)", "ln(neighbours)", "ln(devotion)", "ln(group_degree)")
 
 

@@ -25,7 +25,9 @@ def feature_vector(features: Sequence[str]) -> Column:
     return array_to_vector(F.expr(f"array({doubles})")).alias("features")
 
 
-def linear_score(features: Sequence[str], weights: Sequence[float], intercept: float = 0.0) -> Column:
+def linear_score(
+    features: Sequence[str], weights: Sequence[float], intercept: float = 0.0
+) -> Column:
     """A fitted linear model as a plain expression, so that applying it stays in generated code."""
     terms = [f"{float(weight)}D * ({feature})" for feature, weight in zip(features, weights)]
     return F.expr(" + ".join([f"{float(intercept)}D", *terms]))
@@ -54,8 +56,8 @@ def fit_ranker(examples: DataFrame, features: Sequence[str], plain_rule: Column)
     """Fit a logistic model of ``is_hit``, and return its score if it beats a plain rule.
 
     ``examples`` has one row per ``vertex_id`` and ``candidate``. The model must pick the right
-    candidate for more of those vertices than ``plain_rule`` does, by more than chance would explain;
-    otherwise that rule is returned.
+    candidate for clearly more of those vertices than ``plain_rule`` does; otherwise that rule is
+    returned.
     """
     with scratch_scope(examples.sparkSession):
         stored = snapshot(examples, hits=F.count_if("is_hit"))

@@ -1,4 +1,4 @@
-"""Approximate statistics whose memory and shuffle do not grow with the number of distinct values."""
+"""Approximate statistics whose memory and shuffle do not grow with the variety of the data."""
 
 from __future__ import annotations
 
@@ -55,7 +55,7 @@ def frequent_words(lines: DataFrame, share: float = 0.001) -> DataFrame:
 def quantiles(
     rows: DataFrame, value: str, permilles: Sequence[int], rank_error: float = 0.0001
 ) -> DataFrame:
-    """For each ``permille``, a value whose rank is within ``rank_error`` of it; none without rows."""
+    """For each ``permille``, a value whose rank is within ``rank_error`` of it, if any."""
     fractions = [permille / 1000 for permille in permilles]
     estimates = F.percentile_approx(value, fractions, math.ceil(1 / rank_error))
     return rows.agg(estimates.alias(value)).select(

@@ -1,4 +1,4 @@
-"""Queries on the structure of the graph in ``graph_edges``, and on the edge list in ``edge_lines``."""
+"""Queries on the structure of ``graph_edges``, and on the edge list in ``edge_lines``."""
 
 from __future__ import annotations
 

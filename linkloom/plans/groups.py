@@ -39,6 +39,11 @@ def neighbour_community_weights(spark: SparkSession, data_dir: str) -> DataFrame
     return groupings.community_ties(*_grouped_graph(spark, data_dir))
 
 
+def community_bridges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell the vertices that connect many communities from those that keep to one."""
+    return groupings.participation(*_grouped_graph(spark, data_dir))
+
+
 def modularity_gain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score, as an exact integer, what each vertex would bring to each community around it."""
     return groupings.modularity_gains(*_grouped_graph(spark, data_dir))
@@ -95,7 +100,7 @@ def partition_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vertex_group_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the pending updates to a stored copy of the vertices, and tell what each one changed."""
+    """Apply the pending updates to a stored copy of the vertices, and tell what they changed."""
     memberships = MembershipTable(spark, scratch_path(spark, "memberships"))
     memberships.start_from(_vertices(spark, data_dir))
     return memberships.apply(_updates(spark, data_dir))

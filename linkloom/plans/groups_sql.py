@@ -7,6 +7,12 @@ WITH {GRAPH}
 SELECT src AS vertex_id, community, sum(weight)::BIGINT AS weight
 FROM arcs JOIN vertices ON vertices.vertex_id = dst WHERE src <> dst GROUP BY src, community"""
 
+PARTICIPATION = f"""
+SELECT vertex_id, count(*) AS communities, 1 - sum(share * share) AS participation
+FROM (SELECT vertex_id, weight / sum(weight) OVER (PARTITION BY vertex_id) AS share
+      FROM ({COMMUNITY_TIES}))
+GROUP BY vertex_id"""
+
 COMMUNITY_TOTALS = f"""
 WITH {GRAPH}
 SELECT vertex_id, community, degree, count(*) OVER own AS members,

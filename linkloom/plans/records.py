@@ -1,4 +1,4 @@
-"""Queries over ``kv_pairs``, ``csv_lines`` and ``people``."""
+"""Queries over plain records: key-value pairs, integer CSV and people."""
 
 from __future__ import annotations
 
@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linkloom.functions.json import record_json
 from linkloom.functions.numbers import square
-from linkloom.jobs.records import increment_csv, store_and_suffix_pairs
+from linkloom.jobs.records import increment_csv, increment_csv_table, store_and_suffix_pairs
 from linkloom.operators.integer_csv import column_summaries, validation_report
 from linkloom.operators.records import summarise_integers
 from linkloom.operators.sql import ask_about_people
+from linkloom.sources.csv import write_quoted_csv
 from linkloom.sources.replay import as_row_stream, as_text_files
 from linkloom.sources.scratch import scratch_path
 from linkloom.sources.tables import load_table
@@ -49,6 +50,14 @@ def csv_increment(spark: SparkSession, data_dir: str) -> DataFrame:
     return increment_csv(spark, source, f"{folder}/output", f"{folder}/quarantine")
 
 
+def csv_table_increment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the integer columns of ``people`` as quoted CSV, and add one to every cell."""
+    folder = scratch_path(spark, "csv")
+    table = load_table(spark, data_dir, "people").select("person_id", "age")
+    write_quoted_csv(table, f"{folder}/export")
+    return increment_csv_table(spark, f"{folder}/export", f"{folder}/output", table.schema.toDDL())
+
+
 def csv_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each file how many lines a strict increment would refuse, why, and the first."""
     return validation_report(load_table(spark, data_dir, "csv_lines"), "file_name")

@@ -1,4 +1,4 @@
-"""Queries over ``text_lines``. Words are split at ASCII white space and otherwise kept as they are."""
+"""Queries over ``text_lines``. Words are split at ASCII white space and otherwise verbatim."""
 
 from __future__ import annotations
 

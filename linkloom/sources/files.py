@@ -58,7 +58,7 @@ def finished_folders(spark: SparkSession, parent: str) -> list[str]:
 
 
 def set_aside(spark: SparkSession, folder: str) -> None:
-    """Free the name of a folder that a stopped run left behind, keeping its files for inspection."""
+    """Free the name of a folder that a stopped run left behind, but keep its files."""
     if exists(spark, folder):
         parent, _, name = folder.rstrip("/").rpartition("/")
         kept_as = f"{parent or '.'}/_unfinished-{name}-{uuid.uuid4().hex[:8]}"

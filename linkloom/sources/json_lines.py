@@ -42,7 +42,7 @@ def infer_schema(lines: DataFrame) -> T.StructType:
 
 
 def leaf_paths(data_type: T.DataType, path: str | None = None) -> Iterator[tuple[str, str]]:
-    """Each leaf of a schema as a path such as ``entities[].text``, with the name of its JSON type."""
+    """Each leaf of a schema as a path such as ``entities[].text``, with its JSON type."""
     if isinstance(data_type, T.StructType):
         for field in data_type:
             name = field.name if path is None else f"{path}.{field.name}"

@@ -60,7 +60,7 @@ class BlankLineMonitor(StreamingJob):
 
 
 class CsvIncrement(StreamingJob):
-    """Appends each ``line`` of integer CSV, incremented, to ``output``, or as is to ``quarantine``."""
+    """Appends each CSV ``line`` to ``output``, incremented, or unchanged to ``quarantine``."""
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)

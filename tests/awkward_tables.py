@@ -62,8 +62,9 @@ CSV_LINES = [
     ("good.csv", f"{INT_MIN},{INT_MAX - 1},{'0' * 50}3"),
     ("wide.csv", ",".join(['"1"', "-2"] * 10_000)),
     *(("range.csv", line) for line in (f"1,{INT_MAX}", str(INT_MIN - 1), "9" * 60)),
-    *(("bad.csv", line) for line in ("", MARK, MARK * 2 + "1", " ", "a,b", "1.5", "1,", ",1", "1 ")),
-    *(("bad.csv", line) for line in ('"1', '""1""', '"1,2"', "1\n", "1\r", "1\t2", "+", "٣", "1e3")),
+    *(("bad.csv", line) for line in ("", MARK, MARK * 2 + "1", " ", "1 ")),
+    *(("bad.csv", line) for line in ("a,b", "1.5", "1e3", "1,", ",1")),
+    *(("bad.csv", line) for line in ('"1', '""1""', '"1,2"', "1\n", "1\r", "1\t2", "+", "٣")),
 ]
 
 KV_PAIRS = [
@@ -76,7 +77,8 @@ KV_PAIRS = [
 PEOPLE = [
     *((1, 'quote " slash / back \\', 30), (2, "\b\t\n\f\r\x00\x1f\x7f", 1), (3, None, 120)),
     *((4, "", 121), (5, " é😀\N{LINE SEPARATOR} ", 41), (6, "twin", 0), (7, "twin", INT_MAX)),
-    *((10, "ten", 33), (11, "eleven", 18), (-7, "minus", -1), (500, "no vertex", 50), (900, "x", 7)),
+    *((10, "ten", 33), (11, "eleven", 18), (-7, "minus", -1)),
+    *((500, "no vertex", 50), (900, "x", 7)),
 ]
 
 TWEET_LINES = [
@@ -87,7 +89,8 @@ TWEET_LINES = [
     feed_line(2, retweetCount=80, createdAt="Mar 10, 2024 12:00:00 AM"),
     feed_line(LONG_MAX, user="gone", text=5, createdAt="Mar 10, 2024 12:00:01 PM"),
     feed_line(LONG_MIN, user={"id": "1", "screenName": 7, "lang": ["en"]}, retweetCount=1.0),
-    feed_line(-1, createdAt="2024-03-27T10:11:12Z", inReplyToStatusId=BIG_ID, place={"at": [[1.5]]}),
+    feed_line(-1, createdAt="2024-03-27T10:11:12Z", inReplyToStatusId=BIG_ID),
+    feed_line(-2, place={"at": [[1.5]]}),
     *(feed_line(bad_id) for bad_id in (None, "12", 1.0, 2**63, True, [1])),
     feed_line(50)[:-9],
     feed_line(51) + " and more",

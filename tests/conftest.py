@@ -77,7 +77,7 @@ def tables(request, table_sets):
 
 @pytest.fixture(scope="session")
 def answers(request, table_sets):
-    """Start the queries of all selected tests, a few at a time: small ones leave most cores idle."""
+    """Start the queries of all selected tests, a few at a time: one alone leaves cores idle."""
 
     def answer(query, tables):
         with scratch_scope(tables.spark):

@@ -11,7 +11,7 @@ from linkloom.operators.joins import HOT_KEY_ROWS
 from linkloom.sources.tables import SCHEMAS, literal_table
 from linkloom.sources.text import TextFiles
 
-# Makes small inputs take the paths that large ones do: nothing is broadcast, and busy keys are split.
+# Makes small inputs take the paths of large ones: nothing is broadcast, and busy keys are split.
 AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_KEY_ROWS: "4"}
 
 

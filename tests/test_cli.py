@@ -53,7 +53,7 @@ def test_increment_csv(run, tmp_path):
         ("load-edges", "1 \t2\n\t\n # note\n1 2 0\n", [(1, 2, 1)], [" # note", "1 2 0"]),
     ],
 )
-def test_loaders_quarantine_malformed_lines(spark, run, tmp_path, command, content, table, malformed):
+def test_loaders_set_bad_lines_aside(spark, run, tmp_path, command, content, table, malformed):
     assert run(command, content, "--quarantine", f"{tmp_path}/bad") == 0
     assert rows_of(spark.read.parquet(f"{tmp_path}/out")) == table
     assert written_lines(tmp_path / "bad") == malformed

@@ -3,7 +3,6 @@
 from datetime import datetime
 
 import pandas as pd
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from linkloom.functions.communities import modularity_gain, state_text
@@ -45,8 +44,8 @@ def test_integer_mean_truncates_toward_zero_and_survives_huge_sums(spark):
 
 def test_only_one_complete_strict_object_is_an_object(spark):
     objects = ["{}", ' {"a": [1, {"b": null}]}\r', '{"a": 1, "a": 2}']
-    others = ["", "null", "[{}]", "{}{}", "{},{}", "{}]", "{} x", '{"a": 1', "{'a': 1}", '{"a": 1,}']
-    others += ['{"a": NaN}', '{"a": 01}', '{"a": "\t"}', '{},{"_line_hash": 0}]']
+    others = ["", "null", "[{}]", "{}{}", "{},{}", "{}]", "{} x", '{"a": 1', "{'a': 1}"]
+    others += ['{"a": 1,}', '{"a": NaN}', '{"a": 01}', '{"a": "\t"}', '{},{"_line_hash": 0}]']
 
     assert evaluate(spark, is_object("value"), objects + others) == {
         line: line in objects for line in objects + others
@@ -60,7 +59,8 @@ def test_fields_of_another_json_type_are_null(spark):
         '{"n": "1", "s": 1, "inner": {"b": "true"}}': (None, None, (None,)),
         '{"inner": [true], "n": 1.0, "s": ""}': (None, "", (None,)),
     }
-    assert evaluate(spark, typed_fields(parse_object("value", schema), schema), expected) == expected
+    typed = typed_fields(parse_object("value", schema), schema)
+    assert evaluate(spark, typed, expected) == expected
 
 
 def test_records_render_in_field_order_with_nulls(spark):
@@ -76,8 +76,9 @@ def test_feed_times(spark):
         "Mar 7, 2024 4:05:09 PM": datetime(2024, 3, 7, 16, 5, 9),
         "Feb 29, 2024 12:00:00 AM": datetime(2024, 2, 29),
         "Dec 31, 1999 12:59:59 PM": datetime(1999, 12, 31, 12, 59, 59),
+        "": None,
         **dict.fromkeys(["Feb 29, 2023 1:00:00 AM", "Mar 7, 2024 13:05:09 PM", "2024-03-07", None]),
-        **dict.fromkeys(["Mar 7, 2024 4:05:60 PM", "Mar 7, 2024 4:05:09 PM\n", "March 7, 2024", ""]),
+        **dict.fromkeys(["Mar 7, 2024 4:05:60 PM", "Mar 7, 2024 4:05:09 PM\n", "March 7, 2024"]),
     }
     assert evaluate(spark, parse_feed_time("value"), expected) == expected
 

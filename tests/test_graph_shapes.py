@@ -61,7 +61,8 @@ def test_a_tail_unravels_but_a_ring_and_a_clique_do_not(spark):
 def test_triangles_around_a_large_hub(spark):
     spokes = spark.range(50_001).selectExpr("25000L AS src", "id AS dst", "1L AS weight")
     counts = count_triangles(spokes.union(chain(spark, 50_000)))
-    assert rows_of(counts.where("vertex_id = 25000").drop("clustering")) == [(25000, 50_000, 49_998)]
+    hub = counts.where("vertex_id = 25000").first()
+    assert (hub.neighbours, hub.triangles) == (50_000, 49_998)
 
 
 def test_new_edges_revise_only_the_communities_they_touch(spark):
@@ -104,7 +105,7 @@ def test_every_kind_of_community_event(spark):
         "2024-03-04": ([1, 2, 3], [10, 11], [12, 13, 14], [20, 21, 22, 23, 24], [30, 31]),
         "2024-03-11": ([2, 3, 4], [11, 10, 12, 13, 14], [21, 20], [22, 23, 24], [40, 41]),
     }
-    rows = [(week, v, group[0]) for week, groups in weeks.items() for group in groups for v in group]
+    rows = [(week, v, group[0]) for week in weeks for group in weeks[week] for v in group]
     traced = trace_communities(literal_table(spark, rows, f"week DATE, {LABELS}"))
 
     assert sorted(rows_of(traced.drop("week", "members"))) == [
@@ -123,7 +124,8 @@ def test_every_kind_of_community_event(spark):
 
 def test_no_contact_is_suggested_to_someone_who_knows_everybody(spark):
     rows = [(0, leaf, 1, "2024-03-04 00:00:00") for leaf in range(1, 150)]
-    suggested = as_dict(suggest_contacts(literal_table(spark, rows, SCHEMAS["graph_edges"]), "seen_at"))
+    edges = literal_table(spark, rows, SCHEMAS["graph_edges"])
+    suggested = as_dict(suggest_contacts(edges, "seen_at"))
 
     assert suggested.pop(0) is None
     assert all(other not in (None, 0, leaf) for leaf, other in suggested.items())

@@ -98,7 +98,7 @@ def test_saved_levels(tables, rows):
 @checks(communities.louvain_quality_history)
 def test_quality_history(tables, rows):
     expected = [
-        (n, float(level.modularity), level.passes, len(level.graph), len(set(level.labels.values())))
+        (n, float(level.modularity), level.passes, len(level.graph), len({*level.labels.values()}))
         for n, level in enumerate(brute_force.louvain(listed_graph(tables)))
     ]
     assert_same_rows(rows, expected)
@@ -113,6 +113,16 @@ def test_hashtag_communities(tables, rows):
     assert as_dict(rows) == expected
 
 
+@checks(communities.louvain_connected_communities)
+def test_quick_communities_are_connected_and_nearly_as_good(tables, rows):
+    network, labels = whole_graph(tables), as_dict(rows)
+    inner = [edge for edge in interactions(tables) if labels[edge[0]] == labels[edge[1]]]
+
+    assert labels == brute_force.components(brute_force.adjacency(inner, network))
+    thorough = brute_force.best_level(network).modularity
+    assert brute_force.modularity(network, labels) >= 0.95 * thorough
+
+
 @checks(communities.stream_communities)
 def test_streamed_communities_come_close_to_a_run_from_scratch(tables, rows):
     network = brute_force.adjacency(interactions(tables))

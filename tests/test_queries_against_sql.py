@@ -32,6 +32,7 @@ STATED_IN_SQL = {
     records.square_values: records_sql.SQUARES,
     records.sequence_file_round_trip: records_sql.SUFFIXED_PAIRS,
     records.csv_increment: records_sql.INCREMENTED_LINES,
+    records.csv_table_increment: records_sql.INCREMENTED_TABLE,
     records.csv_validation_report: records_sql.CSV_VALIDATION,
     records.csv_column_means: records_sql.CSV_COLUMN_MEANS,
     records.stream_csv_increment: records_sql.INCREMENTED_OR_QUARANTINED_LINES,
@@ -64,6 +65,7 @@ STATED_IN_SQL = {
     graph.triangle_counts: graph_sql.TRIANGLE_COUNTS,
     graph.stream_edge_merge: graph_sql.DIRECTED_EDGE_SIGHTINGS,
     groups.neighbour_community_weights: groups_sql.COMMUNITY_TIES,
+    groups.community_bridges: groups_sql.PARTICIPATION,
     groups.modularity_gain: groups_sql.MODULARITY_GAINS,
     groups.community_totals: groups_sql.COMMUNITY_TOTALS,
     groups.partition_modularity: groups_sql.MODULARITY,

@@ -33,7 +33,7 @@ def test_ingest_divides_by_day_and_quarantines_non_empty_lines(spark, tmp_path):
 def test_later_feeds_refresh_only_the_retweet_count(spark, tmp_path):
     archive = TweetArchive(spark, str(tmp_path))
     archive.merge_feed(feed(spark, feed_line(1, text="first"), feed_line(2, retweetCount=5)))
-    later = feed(spark, feed_line(1, text="edited", retweetCount=9), feed_line(2, retweetCount=None))
+    later = feed(spark, feed_line(1, text="new", retweetCount=9), feed_line(2, retweetCount=None))
     archive.merge_feed(later)
     once = rows_of(archive.read())
     archive.merge_feed(later)
