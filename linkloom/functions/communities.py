@@ -17,17 +17,24 @@ def exact_square(weight: str) -> Column:
     return F.expr(f"{wide} * {wide}")
 
 
-def modularity_gain(total_weight: int, resolution: int = 1) -> Column:
+def modularity_gain(
+    total_weight: int,
+    resolution: int = 1,
+    weight: str = "weight",
+    degree: str = "degree",
+    is_current: str = "is_current",
+) -> Column:
     """What a vertex brings to a community, scaled to an exact integer so that ties are exact.
 
-    Reads ``weight`` (from the vertex to the community's other members), the vertex's ``degree``,
-    the community's ``sigma_tot`` and ``is_current``. The arithmetic is 64-bit while the graph's
-    total weight proves that safe, and decimal beyond.
+    Reads the ``weight`` from the vertex to the community's other members, the vertex's ``degree``,
+    whether the community ``is_current``, and its total degree ``sigma_tot``. The arithmetic is
+    64-bit while the graph's total weight proves that safe, and decimal beyond.
     """
     exact = "BIGINT" if resolution * total_weight**2 <= LONG_MAX else "DECIMAL(19,0)"
+    others = f"(sigma_tot - IF({is_current}, {degree}, 0))"
     return F.expr(
-        f"CAST(weight AS {exact}) * {total_weight}"
-        f" - CAST(degree AS {exact}) * (sigma_tot - IF(is_current, degree, 0)) * {resolution}"
+        f"CAST({weight} AS {exact}) * {total_weight}"
+        f" - CAST({degree} AS {exact}) * {others} * {resolution}"
     )
 
 

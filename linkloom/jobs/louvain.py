@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from linkloom.functions.communities import state_text
 from linkloom.jobs.graph_files import read_edges
 from linkloom.operators.graph import louvain
-from linkloom.operators.graph.local_moving import LouvainSettings, WeightedGraph
+from linkloom.operators.graph.local_moving import LouvainSettings
 from linkloom.operators.graph.louvain import ComputedLevel, Level
+from linkloom.operators.graph.weighted_graph import WeightedGraph
 from linkloom.sources import files
 from linkloom.sources.tables import literal_table
 from linkloom.sources.text import TextFiles, write_pairs

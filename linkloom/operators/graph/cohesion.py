@@ -1,32 +1,22 @@
-"""How tightly vertices are knit in: triangles, cores and two-step reach.
+"""What surrounds each vertex: its triangles, and how far it reaches in two steps.
 
 Direction, weights, repeats and loops are ignored, and only vertices with a neighbour get a row.
 """
 
 from __future__ import annotations
 
-from functools import partial
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.operators.graph.components import with_components
-from linkloom.operators.graph.edges import both_directions, neighbour_pairs, triplets
-from linkloom.operators.graph.iteration import (
-    SNAPSHOTS_BEFORE_SHORTCUTS,
-    STEPS_PER_SNAPSHOT,
-    advance,
-    cached_arcs,
+from linkloom.operators.graph.edges import (
+    both_directions,
+    neighbour_counts,
+    neighbour_pairs,
+    triplets,
 )
 from linkloom.operators.joins import lookup_join
 from linkloom.operators.records import sum_columns
-from linkloom.sources.scratch import Snapshot, snapshot
-
-
-def _neighbour_counts(pairs: DataFrame) -> Snapshot:
-    ends = pairs.selectExpr("explode(array(src, dst)) AS vertex_id")
-    return snapshot(ends.groupBy("vertex_id").agg(F.expr("count(1) AS neighbours")))
+from linkloom.sources.scratch import snapshot
 
 
 def count_triangles(edges: DataFrame) -> DataFrame:
@@ -37,7 +27,7 @@ def count_triangles(edges: DataFrame) -> DataFrame:
     found once, by intersecting those short lists along an edge; pairs are never listed.
     """
     pairs = snapshot(neighbour_pairs(edges)).frame
-    counts = _neighbour_counts(pairs).frame
+    counts = snapshot(neighbour_counts(pairs)).frame
     upward = "struct(src_neighbours AS n, src AS id) < struct(dst_neighbours AS n, dst AS id)"
     lists = snapshot(
         triplets(pairs, counts)
@@ -63,59 +53,6 @@ def count_triangles(edges: DataFrame) -> DataFrame:
     )
 
 
-def _unravel(pairs: DataFrame, estimates: DataFrame) -> DataFrame:
-    """Lower at once the estimates that would otherwise fall one after another, as along a chain.
-
-    A vertex with just enough neighbours for its estimate falls as soon as an equal neighbour does.
-    So a connected set of such vertices falls as a whole if one of them already has too few.
-    """
-    ends = triplets(pairs, estimates.selectExpr("src AS vertex_id", "core"))
-    spare = snapshot(
-        ends.selectExpr(
-            "stack(2, src, src_core, dst_core, dst, dst_core, src_core) AS (vertex_id, core, other)"
-        )
-        .groupBy("vertex_id", "core")
-        .agg(F.expr("count_if(other >= core) - core AS spare"))
-    ).frame
-    tight = spare.where("spare <= 0")
-    tight_pairs = triplets(pairs, tight.drop("spare")).where("src_core = dst_core")
-    fates = with_components(tight_pairs, spare, F.expr("min(spare) < 0 AS falls"))
-    return fates.selectExpr("vertex_id AS src", "IF(falls, core - 1, core) AS core")
-
-
-def core_numbers(edges: DataFrame) -> DataFrame:
-    """The largest k for which each vertex lies in a set whose members all have k neighbours in it.
-
-    Estimates start at the degree and are replaced by the h-index of the neighbours' estimates until
-    none falls, which finds all cores at once (Montresor, De Pellegrini and Miorandi, "Distributed
-    k-core decomposition"). Equal estimates are counted first, so a hub sorts only distinct values.
-    """
-    pairs = snapshot(neighbour_pairs(edges))
-    counts = _neighbour_counts(pairs.frame)
-    own = counts.frame.selectExpr("vertex_id AS src", "vertex_id AS dst")
-    arcs = both_directions(pairs.frame).unionByName(own)
-    tally = F.expr("count_if(src != dst) AS n"), F.expr("max(src = dst) AS is_own")
-    at_least = "sum(n) OVER (PARTITION BY dst ORDER BY core DESC ROWS UNBOUNDED PRECEDING)"
-    h_index = F.expr("max(least(core, at_least)) AS core")
-    previous = F.expr("max(IF(is_own, core, NULL)) AS previous")
-
-    with cached_arcs(arcs, 2 * pairs.rows + counts.rows, counts) as cached:
-
-        def lower(estimates: DataFrame) -> DataFrame:
-            histogram = cached.with_source(estimates).groupBy("dst", "core").agg(*tally)
-            ranked = histogram.selectExpr("dst AS src", "core", "is_own", f"{at_least} AS at_least")
-            return ranked.groupBy("src").agg(h_index, previous)
-
-        state, fallen = counts.frame.toDF("src", "core"), F.expr("count_if(core < previous)")
-        for snapshots in count(1):
-            state = advance(state, [lower] * STEPS_PER_SNAPSHOT, fallen=fallen)
-            if not state.metrics["fallen"]:
-                break
-            if snapshots % SNAPSHOTS_BEFORE_SHORTCUTS == 0:
-                state = advance(state, [partial(_unravel, pairs.frame)])
-    return state.frame.selectExpr("src AS vertex_id", "CAST(core AS INT) AS core")
-
-
 def two_step_reach(edges: DataFrame, precision: int = 11) -> DataFrame:
     """Each vertex's exact ``neighbours`` and its estimated ``reach`` within two steps, itself too.
 

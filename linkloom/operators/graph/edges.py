@@ -34,6 +34,12 @@ def neighbour_pairs(edges: DataFrame) -> DataFrame:
     )
 
 
+def neighbour_counts(pairs: DataFrame) -> DataFrame:
+    """The number of ``neighbours`` of each vertex, from the result of :func:`neighbour_pairs`."""
+    ends = pairs.selectExpr("explode(array(src, dst)) AS vertex_id")
+    return ends.groupBy("vertex_id").agg(F.expr("count(1) AS neighbours"))
+
+
 def both_directions(edges: DataFrame) -> DataFrame:
     """Two arcs per edge, loops included, from a single scan."""
     others = [name for name in edges.columns if name not in ("src", "dst")]

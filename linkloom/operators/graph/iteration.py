@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +25,11 @@ _MAX_BROADCAST_VERTICES = 1_000_000
 _MIN_TASK_ARCS = 50_000
 _MAX_TASK_ARCS = 4_000_000
 
+# Revisiting only part of a graph takes extra stages. They pay off once less than this share of the
+# vertices changes, if a full step would shuffle the arcs or go through more than this many.
+_NARROW_BELOW_SHARE = 0.15
+_NARROW_ABOVE_ARCS = 2_000_000
+
 Step = Callable[[DataFrame], DataFrame]
 
 
@@ -40,6 +45,8 @@ class CachedArcs:
 
     arcs: DataFrame
     hubs: HotKeys | None
+    arc_count: int
+    vertex_count: int
 
     @property
     def few_vertices(self) -> bool:
@@ -53,6 +60,23 @@ class CachedArcs:
         copies = self.hubs.replicate(state, "src").hint("merge")
         return self.arcs.join(copies, self.hubs.join_columns("src")).drop(SHARD)
 
+    def pays_to_narrow(self, changed: int) -> bool:
+        """Whether so few vertices have ``changed`` that the next step should use :meth:`into`."""
+        is_costly = not self.few_vertices or self.arc_count > _NARROW_ABOVE_ARCS
+        return is_costly and changed < _NARROW_BELOW_SHARE * self.vertex_count
+
+    def into(self, receivers: DataFrame) -> CachedArcs:
+        """Of arcs that run both ways, those into some vertices, keyed by ``dst``.
+
+        Further columns of ``receivers`` are added to the arcs, or replace theirs.
+        """
+        bare = replace(self, arcs=self.arcs.drop(*set(receivers.columns) - {"dst"}))
+        if self.hubs is None:
+            return replace(self, arcs=bare.arcs.join(F.broadcast(receivers), "dst"))
+        leaving = bare.with_source(receivers.withColumnRenamed("dst", "src"))
+        mirrored = leaving.withColumns({"src": F.col("dst"), "dst": F.col("src")})
+        return replace(self, arcs=self.hubs.scatter(mirrored, "src"))
+
 
 @contextmanager
 def cached_arcs(arcs: DataFrame, arc_count: int, vertices: Snapshot) -> Iterator[CachedArcs]:
@@ -79,7 +103,7 @@ def cached_arcs(arcs: DataFrame, arc_count: int, vertices: Snapshot) -> Iterator
         cleanup.callback(laid_out.unpersist)
         # The planner learns how a cached table is partitioned only once it has been filled.
         laid_out.persist().write.format("noop").mode("append").save()
-        yield CachedArcs(laid_out, hubs)
+        yield CachedArcs(laid_out, hubs, arc_count, vertices.rows)
 
 
 def advance(

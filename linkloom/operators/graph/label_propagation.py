@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from linkloom.operators.graph.edges import both_directions
 from linkloom.operators.graph.iteration import advance, cached_arcs
-from linkloom.operators.graph.local_moving import WeightedGraph
+from linkloom.operators.graph.weighted_graph import WeightedGraph
 
 
 def propagate_labels(
@@ -23,7 +23,7 @@ def propagate_labels(
     votes = F.expr("sum(weight) AS weight")
     winner = F.expr("max(struct(weight, community)).community AS community")
 
-    with cached_arcs(arcs, 2 * graph.edges.rows + graph.vertices.rows, graph.vertices) as cached:
+    with cached_arcs(arcs, graph.arc_count, graph.vertices) as cached:
 
         def vote(labels: DataFrame) -> DataFrame:
             ties = cached.with_source(labels).groupBy("dst", "community").agg(votes)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.operators.graph.edges import neighbour_attributes
-from linkloom.operators.graph.local_moving import WeightedGraph
+from linkloom.operators.graph.weighted_graph import WeightedGraph
 from linkloom.operators.joins import lookup_join
 from linkloom.operators.learning.ranker import best_candidate, fit_ranker
 from linkloom.sources.scratch import snapshot

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from linkloom.functions.people import is_plausible_age
 from linkloom.jobs.graph_files import load_edge_list
-from linkloom.operators.graph import cohesion, components, edges
+from linkloom.operators.graph import cohesion, components, cores, edges
 from linkloom.operators.graph.groupings import with_communities
 from linkloom.operators.sketches import quantiles
 from linkloom.plans.inputs import ages, declared_groups, interactions, listed_vertices
@@ -77,7 +77,7 @@ def triangle_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def core_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell the dense core of the graph from its fringe."""
-    return cohesion.core_numbers(interactions(spark, data_dir))
+    return cores.core_numbers(interactions(spark, data_dir))
 
 
 def approx_degree_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

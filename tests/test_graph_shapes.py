@@ -5,8 +5,9 @@ from itertools import combinations
 
 from pyspark.sql import functions as F
 
-from linkloom.operators.graph.cohesion import core_numbers, count_triangles
+from linkloom.operators.graph.cohesion import count_triangles
 from linkloom.operators.graph.components import connected_components
+from linkloom.operators.graph.cores import core_numbers
 from linkloom.operators.graph.evolution import trace_communities, weekly_communities
 from linkloom.operators.graph.groupings import compress
 from linkloom.operators.graph.revision import revise_communities
@@ -58,6 +59,14 @@ def test_a_tail_unravels_but_a_ring_and_a_clique_do_not(spark):
     assert as_dict(core_numbers(edge_table(spark, edges))) == brute_force.core_numbers(edges)
 
 
+def test_cores_are_exact_when_only_shaken_vertices_are_revisited(spark, as_if_large):
+    strip = [(n, n + step) for n in range(5, 17) for step in (1, 2)]
+    ring = [(100 + n, 100 + (n + 1) % 40) for n in range(40)]
+    edges = [(*pair, 1) for pair in (*combinations(range(7), 2), *strip, *ring, (0, 100))]
+
+    assert as_dict(core_numbers(edge_table(spark, edges))) == brute_force.core_numbers(edges)
+
+
 def test_triangles_around_a_large_hub(spark):
     spokes = spark.range(50_001).selectExpr("25000L AS src", "id AS dst", "1L AS weight")
     counts = count_triangles(spokes.union(chain(spark, 50_000)))

@@ -9,14 +9,23 @@ from pytest import approx
 
 from linkloom.jobs.louvain import LouvainRun
 from linkloom.operators.graph import groupings, louvain
-from linkloom.operators.graph.local_moving import (
-    LouvainSettings,
-    WeightedGraph,
-    level_is_over,
-    move_vertices,
-)
+from linkloom.operators.graph.cycles import Cycles, cycle_arcs, first_state
+from linkloom.operators.graph.iteration import cached_arcs
+from linkloom.operators.graph.local_moving import LouvainSettings, level_is_over, move_vertices
+from linkloom.operators.graph.weighted_graph import WeightedGraph
+from linkloom.sources.scratch import snapshot
 from linkloom.sources.tables import literal_table
-from tests.support import as_dict, edge_table, file_stamps, rows_of, text_file, written_lines
+from tests import brute_force
+from tests.support import (
+    AS_IF_LARGE,
+    as_dict,
+    edge_table,
+    file_stamps,
+    rows_of,
+    session_settings,
+    text_file,
+    written_lines,
+)
 
 
 def clique(first, size):
@@ -91,6 +100,29 @@ def test_when_a_level_ends(moves, settings, is_over):
     assert level_is_over(moves, 100, LouvainSettings(**settings)) == is_over
 
 
+@pytest.mark.parametrize("settings", [{}, AS_IF_LARGE], ids=["broadcast", "shuffled"])
+def test_screening_skips_vertices_and_changes_no_move(spark, settings):
+    chance = random.Random(7)
+    pairs = [p for p in combinations(range(120), 2) if chance.random() < 0.7 ** (p[1] - p[0])]
+    edges = [(*pair, chance.randint(1, 3)) for pair in pairs + [(0, n) for n in range(0, 120, 3)]]
+    network = brute_force.adjacency(edges)
+    expected = brute_force.move_cycle(network, {vertex: vertex for vertex in network}, min)
+    graph = WeightedGraph.build(edge_table(spark, edges))
+
+    with (
+        session_settings(spark, settings),
+        cached_arcs(cycle_arcs(graph), graph.arc_count, graph.vertices) as arcs,
+    ):
+        cycles = Cycles(arcs, graph.total_weight, resolution=1)
+        state = snapshot(cycles.move_all(first_state(graph, None), "<")).frame
+        for direction, allowed in [(">", max), ("<", min)] * 3:
+            screened = snapshot(cycles.screen(state)).frame
+            state = snapshot(cycles.move_unsettled(screened, direction)).frame
+            expected = brute_force.move_cycle(network, expected, allowed)
+            assert as_dict(state) == expected
+    assert screened.where("settled").count() > len(network) / 3
+
+
 def test_a_compressed_graph_has_the_modularity_of_its_grouping(spark):
     edges = edge_table(spark, SIX_CLIQUES)
     labels = literal_table(spark, list(SIX_LABELS.items()), "vertex_id BIGINT, community BIGINT")
