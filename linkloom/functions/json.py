@@ -10,7 +10,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, LongType, StructField, StructType, VariantType
 
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    # Frees Spark's default name for this column, which a record may use for a field of its own.
+    "columnNameOfCorruptRecord": "_unparsed_line",
+}
 
 _SEAL = "_line_hash"
 

@@ -105,6 +105,7 @@ class Cycles:
         return decided.union(settled.select(decided.columns))
 
     def _with_totals(self, state: DataFrame) -> DataFrame:
+        """A window gathers each community in one task, so it serves only a small state."""
         if self._arcs.few_vertices:
             return state.selectExpr("*", "sum(own_degree) OVER (PARTITION BY community) sigma_tot")
         return with_group_totals(state, "community", F.expr("sum(own_degree) AS sigma_tot"))

@@ -32,7 +32,7 @@ INCREMENTED_LINES = f"WITH {_CSV} SELECT line_id, output FROM csv WHERE good"
 INCREMENTED_OR_QUARANTINED_LINES = f"""
 WITH {_CSV} SELECT line_id, good AS accepted, if(good, output, line) AS written FROM csv"""
 
-INCREMENTED_TABLE = "SELECT person_id + 1 AS person_id, age + 1 AS age FROM people"
+INCREMENTED_TABLE = "SELECT person_id + 1 AS person_id, age::BIGINT + 1 AS age FROM people"
 
 CSV_VALIDATION = f"""
 WITH {_CSV}

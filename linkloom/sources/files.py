@@ -50,11 +50,12 @@ def is_finished(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/_SUCCESS")
 
 
-def finished_folders(spark: SparkSession, parent: str) -> list[str]:
-    """Names of the committed folders directly inside a folder."""
-    file_system, pattern = locate(spark, f"{parent}/*/_SUCCESS")
-    markers = file_system.globStatus(pattern) or []
-    return sorted(marker.getPath().getParent().getName() for marker in markers)
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of what lies directly inside a folder; none if there is no such folder."""
+    file_system, location = locate(spark, folder)
+    if not file_system.exists(location):
+        return []
+    return [entry.getPath().getName() for entry in file_system.listStatus(location)]
 
 
 def set_aside(spark: SparkSession, folder: str) -> None:

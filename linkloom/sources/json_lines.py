@@ -13,8 +13,9 @@ from linkloom.functions.json import STRICT_JSON, is_object, parse_object, typed_
 from linkloom.sources.tables import literal_table
 from linkloom.sources.text import write_lines
 
-# An empty string that is a value: not the end of an escaped quote, and not a field name.
-_EMPTY_STRING_VALUE = r'(?<!\\)""(?!\s*:)'
+# Two quotes are an empty string unless the first is escaped.
+_EMPTY_STRING = r'(?<!\\)""'
+_EMPTY_STAND_IN = '"_empty_string_"'
 
 # Spark infers a decimal only for whole numbers beyond 64 bits.
 _TYPE_NAMES = {
@@ -28,17 +29,17 @@ _TYPE_NAMES = {
 def infer_schema(lines: DataFrame) -> T.StructType:
     """Infer the nested schema of all lines that are complete objects, rare fields included.
 
-    This is Spark's own distributed inference. It takes an empty string for a missing value, so
-    those are filled in first and count as the strings they are.
+    This is Spark's own distributed inference. It ignores empty strings, as values and as field
+    names, so a stand-in takes their place meanwhile.
     """
     spark = lines.sparkSession
     records = lines.where(is_object("line")).select(
-        F.regexp_replace("line", _EMPTY_STRING_VALUE, '"-"')
+        F.regexp_replace("line", _EMPTY_STRING, _EMPTY_STAND_IN)
     )
     # Only the JVM reader accepts a column of strings; the Python one would pipe it through workers.
     strings = getattr(records._jdf, "as")(spark._jvm.org.apache.spark.sql.Encoders.STRING())
     inferred = spark.read.options(**STRICT_JSON)._jreader.json(strings).schema()
-    return T.StructType.fromJson(json.loads(inferred.json()))
+    return T.StructType.fromJson(json.loads(inferred.json().replace(_EMPTY_STAND_IN, '""')))
 
 
 def leaf_paths(data_type: T.DataType, path: str | None = None) -> Iterator[tuple[str, str]]:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +13,9 @@ from linkloom.sources.tables import literal_table
 _BATCH = "batch"
 _BASE = "base"
 
+# A stored folder: its batch id, and which of those two kinds it is.
+_Part = tuple[int, str]
+
 
 @dataclass(frozen=True)
 class MergedTable:
@@ -58,7 +61,7 @@ class MergedTable:
 
     def next_batch_id(self) -> int:
         """The lowest id that has not been merged yet; 0 for a new table."""
-        return max((batch_id for batch_id, _ in self._finished()), default=-1) + 1
+        return next((batch_id + 1 for batch_id, _ in self._finished()), 0)
 
     def merge(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Merge a batch. Ids must rise; a batch whose id is not new is a replay and is ignored."""
@@ -72,9 +75,8 @@ class MergedTable:
 
     def compact(self) -> None:
         """Fold everything into one base with one stored row per key, making reads plain scans."""
-        live = self._live()
-        if len(live) > 1:
-            self._write(self.read(), live[-1][0], _BASE)
+        if len(self._live()) > 1:
+            self._write(self.read(), self.next_batch_id() - 1, _BASE)
 
     def superseded(self) -> list[str]:
         """Folders that neither a reader nor a replay of the last batch needs any more.
@@ -90,7 +92,7 @@ class MergedTable:
     def _folder(self, batch_id: int, kind: str) -> str:
         return f"{self.path}/{kind}-{batch_id:010d}"
 
-    def _scan(self, parts: list[tuple[int, str]]) -> DataFrame:
+    def _scan(self, parts: list[_Part]) -> DataFrame:
         if not parts:
             return literal_table(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(*(self._folder(*part) for part in parts))
@@ -105,11 +107,19 @@ class MergedTable:
         if files.needs_writing(self.spark, folder):
             files.marked_writer(rows).parquet(folder)
 
-    def _finished(self) -> list[tuple[int, str]]:
-        names = (name.partition("-") for name in files.finished_folders(self.spark, self.path))
-        return sorted((int(number), kind) for kind, _, number in names if kind in (_BATCH, _BASE))
-
-    def _live(self, before: int | None = None) -> list[tuple[int, str]]:
-        parts = [part for part in self._finished() if before is None or part[0] < before]
-        base = max((batch_id for batch_id, kind in parts if kind == _BASE), default=-1)
-        return [part for part in parts if part[0] > base or part == (base, _BASE)]
+    def _finished(self) -> Iterator[_Part]:
+        """Committed parts from the newest back. A base comes before the last batch it holds."""
+        names = (name.partition("-") for name in files.names_in(self.spark, self.path))
+        parts = [(int(number), kind) for kind, _, number in names if kind in (_BATCH, _BASE)]
+        for part in sorted(parts, key=lambda part: (-part[0], part[1] != _BASE)):
+            if files.is_finished(self.spark, self._folder(*part)):
+                yield part
+
+    def _live(self, before: int | None = None) -> list[_Part]:
+        live = []
+        for batch_id, kind in self._finished():
+            if before is None or batch_id < before:
+                live.append((batch_id, kind))
+                if kind == _BASE:
+                    break
+        return live

@@ -14,6 +14,9 @@ from tests.support import AS_IF_LARGE, Tables, session_settings
 # Clocks in this zone jump on 10 March 2024, which would show any dependence on the session's zone.
 ZONE_WITH_A_GAP = {"spark.sql.session.timeZone": "America/New_York"}
 
+# On tiny inputs the optimising compiler uses as much CPU time as all the work together.
+SHORT_RUN_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 def pytest_addoption(parser):
     parser.addoption("--sample", default="sf0.001", help="folder of tables under TEST_DATA_DIR")
@@ -24,6 +27,7 @@ def session():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": SHORT_RUN_JVM,
         "spark.buffer.pageSize": "1m",
     }
     spark = build_session("linkloom-tests", "local[*]", settings)

@@ -8,6 +8,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
+from linkloom.jobs.tweets import ask_about_tweets, discover_schema
 from linkloom.operators.records import increment_columns, sum_columns
 from linkloom.sources import json_lines
 from linkloom.sources.csv import read_csv, write_quoted_csv
@@ -16,6 +17,7 @@ from linkloom.sources.replay import as_text_files
 from linkloom.sources.scratch import scratch_path, scratch_scope, snapshot
 from linkloom.sources.sequence_files import read_sequence_files, write_sequence_files
 from linkloom.sources.tables import literal_table
+from tests import brute_force
 from tests.support import as_dict, file_stamps, rows_of, text_file, written_lines
 
 
@@ -68,6 +70,17 @@ def test_a_stored_schema_can_be_reused(spark, tmp_path):
     assert list(json_lines.leaf_paths(schema)) == [("a.b[]", "double"), ("rare", "boolean")]
 
 
+def test_unusual_field_names_do_not_stop_a_read(spark, tmp_path):
+    records = [
+        '{"id": 1, "a": 1, "A": {"b": 1, "B": "x"}, "x.y": 2, "`": 3, "": 4}',
+        '{"id": 2, "_corrupt_record": 5, "line": 6, "keys": 7}',
+    ]
+    source = text_file(tmp_path, "\n".join(records))
+    assert rows_of(ask_about_tweets(spark, source, "SELECT id FROM tweet")) == [(1,), (2,)]
+    leaves = discover_schema(spark, source, f"{tmp_path}/schema")
+    assert sorted(rows_of(leaves)) == sorted(brute_force.json_leaves(records))
+
+
 def folder_of(stored):
     return Path(urlparse(stored.frame.inputFiles()[0]).path).parent
 
