@@ -5,15 +5,17 @@ from __future__ import annotations
 import inspect
 import logging
 import sys
-from argparse import ArgumentParser, Namespace
+from argparse import Action, ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from linkloom.functions.text import WHITE_SPACE
 from linkloom.jobs import graph_files, records, text, tweets
 from linkloom.jobs.louvain import LouvainRun
-from linkloom.jobs.pagerank import RestartableRanking, rank_pages
+from linkloom.jobs.memberships import MembershipTable
+from linkloom.jobs.pagerank import CrawlIndex, RestartableRanking, rank_pages
 from linkloom.operators.graph import louvain
 from linkloom.operators.graph.local_moving import LouvainSettings
 from linkloom.operators.graph.pagerank import RankSettings
@@ -27,6 +29,7 @@ from linkloom.sources.text import TextFiles
 from linkloom.streaming.catalog import STREAMS, open_stream
 
 Command = Callable[[SparkSession, Namespace], DataFrame | None]
+AddCommand = Callable[..., ArgumentParser]
 
 
 def _word_count(spark: SparkSession, args: Namespace) -> None:
@@ -52,7 +55,7 @@ def _increment_csv(spark: SparkSession, args: Namespace) -> None:
 
 def _suffix_pairs(spark: SparkSession, args: Namespace) -> None:
     """Write SequenceFiles of text keys and integer values as (key,value) lines."""
-    records.suffix_stored_pairs(spark, args.input.path, args.output, args.suffix)
+    records.suffix_stored_pairs(spark, args.input, args.output, args.suffix)
 
 
 def _load_links(spark: SparkSession, args: Namespace) -> None:
@@ -100,9 +103,34 @@ def _infer_schema(spark: SparkSession, args: Namespace) -> DataFrame:
     return tweets.discover_schema(spark, args.input, args.output)
 
 
+def _ingest_tweets(spark: SparkSession, args: Namespace) -> None:
+    """Turn a Parquet table of feed lines into a table of tweets, divided by day."""
+    tweets.ingest_feed(spark.read.parquet(args.input), args.output, args.quarantine)
+
+
+def _merge_tweets(spark: SparkSession, args: Namespace) -> None:
+    """Merge a Parquet table of feed lines into a stored archive of tweets."""
+    tweets.TweetArchive(spark, args.output).merge_feed(spark.read.parquet(args.input))
+
+
+def _update_groups(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Merge a Parquet table of group changes into a stored table of vertices."""
+    outcomes = MembershipTable(spark, args.output).apply(spark.read.parquet(args.input))
+    return outcomes.groupBy("outcome").count()
+
+
+def _refresh_ranks(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Merge a Parquet table of crawled lines into a stored crawl, and refresh its ranks."""
+    index = CrawlIndex(spark, args.output)
+    index.merge(spark.read.parquet(args.input))
+    return index.refresh_ranks(args.tolerance).orderBy("rank", ascending=False)
+
+
 def _stream(spark: SparkSession, args: Namespace) -> DataFrame:
     """Fold the files that arrive in a folder into stored tables."""
-    job, stream = open_stream(spark, args.job, args.input.path, args.output, args.vertices)
+    job, stream = open_stream(
+        spark, args.job, args.input, args.output, args.vertices, args.files_per_batch
+    )
     job.start(stream, args.every).awaitTermination()
     return job.result()
 
@@ -114,29 +142,30 @@ def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     return write_table(result, args.save) if args.save else result
 
 
-def build_parser() -> ArgumentParser:
-    """The parser for all subcommands. Each stores the function that runs it as ``command``."""
-    parser = ArgumentParser(prog="linkloom", description="Text, record and graph jobs on Spark.")
-    parser.add_argument("--master", help="Spark master; by default that of spark-submit")
-    parser.add_argument("--show", type=int, default=20, help="how many result rows to print")
-    subcommands = parser.add_subparsers(required=True, metavar="COMMAND")
-
-    def add(name: str, command: Command, reads: bool = True, writes: bool = True) -> ArgumentParser:
-        about = inspect.getdoc(command)
-        subparser = subcommands.add_parser(name, help=about, description=about)
-        subparser.set_defaults(command=command)
-        if reads:
-            subparser.add_argument("input", type=TextFiles, help="file, folder or glob to read")
-        if writes:
-            subparser.add_argument("output", help="folder to write")
-        return subparser
+def _add_command(
+    subcommands: Action,
+    name: str,
+    command: Command,
+    reads: type | None = TextFiles,
+    writes: bool = True,
+) -> ArgumentParser:
+    about = inspect.getdoc(command)
+    parser = subcommands.add_parser(name, help=about, description=about)
+    parser.set_defaults(command=command)
+    if reads:
+        parser.add_argument("input", type=reads, help="file, folder or glob to read")
+    if writes:
+        parser.add_argument("output", help="folder to write")
+    return parser
+
 
+def _add_file_commands(add: AddCommand) -> None:
     add("word-count", _word_count).add_argument(
         "--separator", default=WHITE_SPACE, help="regular expression between words"
     )
     add("blank-lines", _blank_lines, writes=False)
     add("drop-blank-lines", _drop_blank_lines)
-    add("suffix-pairs", _suffix_pairs).add_argument("--suffix", default="")
+    add("suffix-pairs", _suffix_pairs, reads=str).add_argument("--suffix", default="")
     for validating in (
         add("increment-csv", _increment_csv),
         add("load-links", _load_links),
@@ -144,6 +173,14 @@ def build_parser() -> ArgumentParser:
     ):
         validating.add_argument("--quarantine", help="folder for malformed lines")
         validating.add_argument("--strict", action="store_true", help="fail on a malformed line")
+
+    sql = add("tweet-sql", _tweet_sql, writes=False)
+    sql.add_argument("request", help="SQL text, such as 'SELECT id FROM tweet'")
+    sql.add_argument("--schema", help="folder written by infer-schema, to skip inference")
+    add("infer-schema", _infer_schema)
+
+
+def _add_graph_commands(add: AddCommand) -> None:
     add("backlinks", _backlinks)
 
     ranking = add("pagerank", _pagerank)
@@ -160,20 +197,36 @@ def build_parser() -> ArgumentParser:
     communities.add_argument("--stop-after-level", type=int)
     communities.add_argument("--resume", action="store_true", help="continue a stopped run")
 
-    sql = add("tweet-sql", _tweet_sql, writes=False)
-    sql.add_argument("request", help="SQL text, such as 'SELECT id FROM tweet'")
-    sql.add_argument("--schema", help="folder written by infer-schema, to skip inference")
-    add("infer-schema", _infer_schema)
 
-    stream = add("stream", _stream)
+def _add_table_commands(add: AddCommand) -> None:
+    ingest = add("ingest-tweets", _ingest_tweets, reads=str)
+    ingest.add_argument("--quarantine", help="folder for lines that hold no tweet")
+    add("merge-tweets", _merge_tweets, reads=str)
+    add("update-groups", _update_groups, reads=str)
+    refresh = add("refresh-ranks", _refresh_ranks, reads=str)
+    refresh.add_argument("--tolerance", type=float, default=0.001, help="relative error of a rank")
+
+    stream = add("stream", _stream, reads=str)
     stream.add_argument("--job", required=True, choices=STREAMS)
     stream.add_argument("--every", help="such as '1 minute'; by default, stop when up to date")
+    stream.add_argument("--files-per-batch", type=int)
     stream.add_argument("--vertices", help="Parquet table of vertex_id and group_id")
 
-    query = add("query", _query, reads=False, writes=False)
+    query = add("query", _query, reads=None, writes=False)
     query.add_argument("name", choices=named_queries(), metavar="NAME", help="one of %(choices)s")
     query.add_argument("data_dir")
     query.add_argument("--save", help="folder to write the whole result to, as Parquet")
+
+
+def build_parser() -> ArgumentParser:
+    """The parser for all subcommands. Each stores the function that runs it as ``command``."""
+    parser = ArgumentParser(prog="linkloom", description="Text, record and graph jobs on Spark.")
+    parser.add_argument("--master", help="Spark master; by default that of spark-submit")
+    parser.add_argument("--show", type=int, default=20, help="how many result rows to print")
+    add = partial(_add_command, parser.add_subparsers(required=True, metavar="COMMAND"))
+    _add_file_commands(add)
+    _add_graph_commands(add)
+    _add_table_commands(add)
     return parser
 
 

@@ -21,7 +21,7 @@ class MembershipTable:
 
     def start_from(self, vertices: DataFrame) -> None:
         """Fill a new table with ``vertex_id`` and ``group_id``. Does nothing to an existing one."""
-        self.table.merge(as_memberships(vertices), batch_id=0)
+        self.table.start_from(as_memberships(vertices))
 
     def apply(self, updates: DataFrame) -> DataFrame:
         """Merge updates; returns every vertex with its ``group_id`` and the ``outcome`` for it."""

@@ -50,9 +50,9 @@ def _extrapolated(step: Step, products: list[list[float]], reset: float) -> Step
     This is reduced rank extrapolation. It removes the slowest parts of the error, which saves about
     a third of the passes over the edges.
     """
-    weights = np.linalg.lstsq(np.array(products), np.ones(len(products)), rcond=1e-12)[0]
-    if not weights.sum() > 0:
-        return step
+    # The slight ridge keeps the system solvable when the changes are all but parallel.
+    system = np.array(products) / np.trace(products) + 1e-12 * np.eye(len(products))
+    weights = np.linalg.solve(system, np.ones(len(products)))
     blend = " + ".join(f"{w}D * {name}" for w, name in zip(weights / weights.sum(), _RECENT))
     return lambda ranks: step(ranks.selectExpr("src", f"greatest({blend}, {reset}D) AS rank"))
 

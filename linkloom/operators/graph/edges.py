@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.operators.joins import lookup_join
+from linkloom.operators.joins import fits_broadcast, lookup_join
 
 
 def usable_edges(rows: DataFrame, *keep: str) -> DataFrame:
@@ -115,8 +117,11 @@ def graph_totals(rows: DataFrame, vertices: DataFrame) -> DataFrame:
 def triplets(edges: DataFrame, *attributes: DataFrame) -> DataFrame:
     """Attach tables keyed by ``vertex_id`` to both ends of each edge, as ``src_*`` and ``dst_*``.
 
-    An end without a row gets nulls, so no edge is lost or multiplied.
+    An end without a row gets nulls, so no edge is lost or multiplied. Large tables are joined to
+    each other first, so the edges are shuffled only once per end.
     """
+    if len(attributes) > 1 and not all(map(fits_broadcast, attributes)):
+        attributes = (reduce(lambda a, b: a.join(b, "vertex_id", "full"), attributes),)
     joined = edges
     for end in ("src", "dst"):
         for table in attributes:

@@ -63,8 +63,17 @@ class MergedTable:
         """The lowest id that has not been merged yet; 0 for a new table."""
         return next((batch_id + 1 for batch_id, _ in self._finished()), 0)
 
+    def start_from(self, rows: DataFrame) -> None:
+        """Fill a new table, as batch 0. Does nothing to a table that has any batch."""
+        if self.next_batch_id() == 0:
+            self.merge(rows)
+
     def merge(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Merge a batch. Ids must rise; a batch whose id is not new is a replay and is ignored."""
+        """Merge a batch. Ids must rise; one that repeats the last id is a replay and is ignored.
+
+        Raises:
+            ValueError: For a still older id, as from a stream that has lost its checkpoint.
+        """
         self._add(self._folded(rows), batch_id, _BATCH)
         if self.fold and len(self._live()) > self.compact_after:
             self.compact()
@@ -99,8 +108,12 @@ class MergedTable:
 
     def _add(self, rows: DataFrame, batch_id: int | None, kind: str) -> None:
         expected = self.next_batch_id()
-        if batch_id is None or batch_id >= expected:
-            self._write(rows, expected if batch_id is None else batch_id, kind)
+        if batch_id is None:
+            batch_id = expected
+        if batch_id < expected - 1:
+            raise ValueError(f"{self.path} is at batch {expected - 1}, but was given {batch_id}")
+        if batch_id >= expected:
+            self._write(rows, batch_id, kind)
 
     def _write(self, rows: DataFrame, batch_id: int, kind: str) -> None:
         folder = self._folder(batch_id, kind)

@@ -27,7 +27,12 @@ STREAMS: dict[str, tuple[type[StreamingJob], str | None]] = {
 
 
 def open_stream(
-    spark: SparkSession, name: str, inbox: str, folder: str, vertices: str | None = None
+    spark: SparkSession,
+    name: str,
+    inbox: str,
+    folder: str,
+    vertices: str | None = None,
+    files_per_batch: int | None = None,
 ) -> tuple[StreamingJob, DataFrame]:
     """A named job that keeps its state in ``folder``, and the stream of the files in ``inbox``.
 
@@ -36,9 +41,9 @@ def open_stream(
     """
     job_type, table = STREAMS[name]
     if table is None:
-        stream = TextFiles(inbox).read_stream(spark)
+        stream = TextFiles(inbox).read_stream(spark, files_per_batch)
     else:
-        stream = read_parquet_stream(spark, inbox, SCHEMAS[table])
+        stream = read_parquet_stream(spark, inbox, SCHEMAS[table], files_per_batch)
     if job_type not in (DailyModularity, GroupSizes):
         return job_type(spark, folder), stream
     if vertices is None:

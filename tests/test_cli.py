@@ -3,8 +3,10 @@
 import pytest
 
 from linkloom.cli import main
+from linkloom.jobs.tweets import TweetArchive
+from linkloom.plans.tweets_sql import LAST_DELIVERIES
 from linkloom.sources.sequence_files import write_sequence_files
-from linkloom.sources.tables import literal_table
+from linkloom.sources.tables import SCHEMAS, literal_table
 from tests.support import as_dict, file_stamps, rows_of, text_file, written_lines
 
 
@@ -121,6 +123,30 @@ def test_a_stream_picks_up_where_it_stopped(spark, tmp_path, capsys):
         assert printed_rows(capsys) == [["a", expected]]
 
 
+def test_a_feed_can_be_ingested_or_merged(spark, awkward, tmp_path):
+    feed = f"{awkward.folder}/tweet_lines.parquet"
+    assert main(["ingest-tweets", feed, f"{tmp_path}/table"]) == 0
+    assert main(["merge-tweets", feed, f"{tmp_path}/archive"]) == 0
+
+    expected = len(awkward.sql(LAST_DELIVERIES))
+    assert spark.read.parquet(f"{tmp_path}/table").count() == expected
+    assert TweetArchive(spark, f"{tmp_path}/archive").read().count() == expected
+
+
+def test_update_groups_reports_the_outcomes(spark, awkward, tmp_path, capsys):
+    for outcome in ("inserted", "kept"):
+        updates = f"{awkward.folder}/vertex_updates.parquet"
+        assert main(["update-groups", updates, f"{tmp_path}/table"]) == 0
+        assert printed_rows(capsys) == [[outcome, "7"]]
+
+
+def test_refresh_ranks_shows_the_best_pages(spark, tmp_path, capsys):
+    literal_table(spark, [(1, None, "a:a")], SCHEMAS["link_lines"]).write.parquet(f"{tmp_path}/new")
+    assert main(["refresh-ranks", f"{tmp_path}/new", f"{tmp_path}/crawl"]) == 0
+    [[page, rank]] = printed_rows(capsys)
+    assert (page, float(rank)) == ("a", pytest.approx(1.0, rel=1e-6))
+
+
 def test_a_query_can_be_saved(spark, sample, tmp_path):
     assert main(["query", "square_values", sample.folder, "--save", f"{tmp_path}/out"]) == 0
     assert [(spark.read.parquet(f"{tmp_path}/out").count(),)] == sample.sql(

@@ -57,9 +57,10 @@ def test_group_totals_equal_a_window(as_if_large, skewed):
     assert_same_rows(rows_of(totals), rows_of(expected))
 
 
-def test_the_arcs_of_a_hub_are_split_and_not_shuffled_again(spark, as_if_large, skewed):
+@pytest.mark.parametrize("arc_count", [ROWS, 10**8], ids=["usual partitions", "more partitions"])
+def test_the_arcs_of_a_hub_are_split_and_not_shuffled_again(spark, as_if_large, skewed, arc_count):
     vertices = snapshot(spark.range(ROWS).toDF("src"))
-    with cached_arcs(skewed.toDF("src", "dst"), ROWS, vertices) as cached:
+    with cached_arcs(skewed.toDF("src", "dst"), arc_count, vertices) as cached:
         joined = cached.with_source(vertices.frame)
         above_the_cache = physical_plan(joined).split("InMemoryTableScan")[0]
 

@@ -139,6 +139,11 @@ class TestMergedTable:
         assert as_dict(table.read()) == {"a": 3, "b": 1}
         assert file_stamps(table.path) == before
 
+    def test_ids_that_start_over_are_refused(self, table):
+        table.merge(self.counts(table, a=1), 5)
+        with pytest.raises(ValueError, match="is at batch 5"):
+            table.merge(self.counts(table, a=1), 0)
+
     def test_a_half_written_batch_is_invisible_and_can_be_redone(self, table):
         table.merge(self.counts(table, a=1))
         table.merge(self.counts(table, a=100))
