@@ -114,6 +114,18 @@ def test_scratch_on_a_cluster_is_in_the_shared_folder_and_never_local():
         scratch_path(cluster_session({}), "x")
 
 
+def test_a_local_session_without_the_setting_gets_a_temporary_folder():
+    chosen = []
+    context = SimpleNamespace(
+        master="local[2]",
+        setCheckpointDir=chosen.append,
+        getCheckpointDir=lambda: next(iter(chosen), None),
+    )
+    path = scratch_path(SimpleNamespace(conf={}, sparkContext=context), "x")
+
+    assert path.startswith(chosen[0]) and Path(chosen[0]).is_dir()
+
+
 class TestMergedTable:
     SCHEMA = "word STRING, n BIGINT"
 
