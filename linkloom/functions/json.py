@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, LongType, StructField, StructType, VariantType
+from pyspark.sql.types import DataType, StructField, StructType, VariantType
 
 STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -34,25 +34,29 @@ def _with_variant_leaves(schema: StructType) -> StructType:
     )
 
 
-def parse_object(line: Column | str, schema: StructType) -> Column:
-    """Parse a line that is exactly one JSON object; null for any other line.
+def is_object(line: Column | str) -> Column:
+    """Whether a line is exactly one complete JSON object.
 
-    The leaves of the result are variants, which remember their JSON type; pass it to
-    :func:`typed_fields`. The line is parsed as the first element of an array whose second element
-    holds the line's own hash, so a parse that ends anywhere but at the end of the line shows.
+    The line is scanned as the first element of an array whose second element holds the line's own
+    hash, so a scan that ends anywhere but at the end of the line shows. None of the line's fields
+    is asked for, because Spark recovers from a syntax error inside a field that it converts.
     """
     line_hash = F.xxhash64(line)
     sealed = F.concat(
         F.lit("["), line, F.lit(f',{{"{_SEAL}":'), line_hash.cast("string"), F.lit("}]")
     )
-    element = _with_variant_leaves(schema).add(_SEAL, LongType())
+    elements = F.from_json(sealed, f"ARRAY<STRUCT<{_SEAL}: BIGINT>>", STRICT_JSON)
+    opens_object = F.regexp_like(line, F.lit(r"\A\s*+\{"))
+    return opens_object & F.get(elements, 1)[_SEAL].eqNullSafe(line_hash)
+
 
-    def first_if_sealed(values: Column) -> Column:
-        return F.when(F.get(values, 1)[_SEAL] == line_hash, F.get(values, 0))
+def parse_object(line: Column | str, schema: StructType) -> Column:
+    """Parse a line that is exactly one JSON object; null for any other line.
 
-    # The one-element transform names the parsed array, so that the line is parsed once.
-    parsed = F.from_json(sealed, ArrayType(element), STRICT_JSON)
-    return F.get(F.transform(F.array(parsed), first_if_sealed), 0)
+    The leaves of the result are variants, which remember their JSON type; pass it to
+    :func:`typed_fields`.
+    """
+    return F.when(is_object(line), F.from_json(line, _with_variant_leaves(schema), STRICT_JSON))
 
 
 def typed_fields(parsed: Column, declared: DataType) -> Column:
@@ -68,11 +72,6 @@ def typed_fields(parsed: Column, declared: DataType) -> Column:
     return F.when(has_declared_type, parsed.cast(declared))
 
 
-def is_object(line: Column | str) -> Column:
-    """Whether a line is exactly one complete JSON object."""
-    return parse_object(line, StructType()).isNotNull()
-
-
 def record_json(*fields: str) -> Column:
     """Render columns as one compact JSON object in the given order, nulls included."""
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})

@@ -52,6 +52,12 @@ def test_only_one_complete_strict_object_is_an_object(spark):
     }
 
 
+def test_a_syntax_error_inside_a_declared_field_rejects_the_line(spark):
+    schema = StructType.fromDDL("n BIGINT, s STRING, inner STRUCT<b: BOOLEAN>")
+    broken = ['{"s": "open\t, "n": 1}', '{"n": 1, "inner": {4, "b": true}}']
+    assert evaluate(spark, parse_object("value", schema), broken) == dict.fromkeys(broken)
+
+
 def test_fields_of_another_json_type_are_null(spark):
     schema = StructType.fromDDL("n BIGINT, s STRING, inner STRUCT<b: BOOLEAN>")
     expected = {

@@ -44,6 +44,7 @@ def test_edge_scans_skip_unusable_rows_and_unused_columns(sample):
     assert "ReadSchema: struct<src:bigint,dst:bigint,weight:bigint>" in plan
 
 
-def test_a_feed_line_is_parsed_once(spark, sample):
+def test_a_feed_line_is_checked_once_and_parsed_once(spark, sample):
     tweets = accepted_tweets(parse_feed(load_table(spark, sample.folder, "tweet_lines")))
-    assert physical_plan(tweets).count("from_json") == 1
+    calls = re.findall(r"from_json\((ArrayType|StructField)", physical_plan(tweets))
+    assert calls == ["ArrayType", "StructField"]
