@@ -53,9 +53,9 @@ class QualityRules:
     min_words: int = 20
     max_repeat_percent: int = 30
     repeat_window: int = 8
-    max_char_distance: float = 0.25
+    max_char_distance: float = 0.3
     min_judged_chars: int = 80
-    max_word_distance: float = 0.25
+    max_word_distance: float = 0.18
     min_judged_words: int = 30
     noise_allowance: float = 1.5
 
