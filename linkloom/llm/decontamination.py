@@ -24,8 +24,8 @@ from linkloom.sources.scratch import Snapshot, snapshot
 # Signature values beyond those that may be missing. More of them turn away more chance hits.
 _SPARE_VALUES = 3
 
-# An index of up to this many rows, of four numbers each, is broadcast. A larger one is joined.
-_MAX_BROADCAST_VALUES = 2_000_000
+# Signature values and text keys have a fixed size. Up to this many of them are broadcast.
+_MAX_BROADCAST_ROWS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -53,6 +53,11 @@ class Containment:
         return F.ceil(size * self.min_share - 1e-9)
 
 
+def _join_side(table: Snapshot) -> DataFrame:
+    """Choose how narrow rows meet the corpus by their count, not by how well they compress."""
+    return table.frame.hint("broadcast" if table.rows <= _MAX_BROADCAST_ROWS else "merge")
+
+
 def _item_shingles(items: DataFrame, rule: Containment) -> DataFrame:
     distinct = items.select("item_id", "text").distinct()
     shingled = distinct.select(
@@ -100,10 +105,8 @@ def _candidates(texts: DataFrame, signatures: Snapshot, rule: Containment) -> Da
         .select("text_key", "ceiling", F.explode("shingles").alias("shingle"))
         .where("shingle <= ceiling")
     )
-    is_small = signatures.rows <= _MAX_BROADCAST_VALUES
-    index = F.broadcast(signatures.frame) if is_small else signatures.frame.hint("merge")
     return snapshot(
-        sketches.join(index, "shingle")
+        sketches.join(_join_side(signatures), "shingle")
         .groupBy("text_key", "item", "min_hits")
         .agg(F.count_distinct("shingle").alias("hits"))
         .where("hits >= min_hits")
@@ -117,7 +120,7 @@ def _contaminated_texts(docs: DataFrame, items: DataFrame, rule: Containment) ->
     with releasing_shuffles(docs.sparkSession):
         shingles = _item_shingles(items, rule)
         candidates = _candidates(texts, _signatures(shingles, rule), rule)
-        suspects = snapshot(candidates.select("text_key").distinct()).frame
+        suspects = _join_side(snapshot(candidates.select("text_key").distinct()))
         held = (
             texts.join(suspects, "text_key", "left_semi")
             .distinct()
@@ -160,5 +163,6 @@ def drop_contaminated(
     docs: DataFrame, items: DataFrame, rule: Containment = Containment()
 ) -> DataFrame:
     """The rows that :func:`find_contamination` finds clean, with all their columns."""
-    found = _contaminated_texts(docs, items, rule).select("text_key")
-    return docs.select(packed_row(), text_key()).join(found, "text_key", "left_anti").select("row.*")
+    found = _join_side(snapshot(_contaminated_texts(docs, items, rule).select("text_key")))
+    rows = docs.select(packed_row(), text_key())
+    return rows.join(found, "text_key", "left_anti").select("row.*")
