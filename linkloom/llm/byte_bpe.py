@@ -8,7 +8,6 @@ dictionary, and merges the rare ones in place with the same expression. Texts ar
 from __future__ import annotations
 
 import base64
-import zlib
 from dataclasses import dataclass
 from functools import partial
 
@@ -23,7 +22,7 @@ from pyspark.sql import functions as F
 
 from linkloom.llm import words
 from linkloom.llm.corpus import decodable_text, releasing_shuffles
-from linkloom.llm.expressions import bind, literal
+from linkloom.llm.expressions import bind, literal, literal_map, look_up
 from linkloom.llm.words import Batches, Words
 from linkloom.sources.scratch import snapshot
 
@@ -36,15 +35,12 @@ LONGEST_FOLDED_WORD = 256
 
 _NO_RANK = 2**31 - 1
 
-# Spark searches a map from end to end, so the ranks are dealt into this many small maps.
-_RANK_BUCKETS = 1 << 14
-
 
 def _split(texts: pa.Array) -> Words:
     """Cut texts into the matches of the pattern, which only distinct stretches have to meet."""
     stretches = words.cut(texts)
     find = regex.compile(SPLIT_PATTERN).findall
-    matches = [find(stretch) for stretch in stretches.distinct.cast(pa.string()).to_pylist()]
+    matches = [find(stretch) for stretch in words.as_strings(stretches.distinct)]
     parts = pa.array(matches, pa.list_(pa.string()))
     coded = parts.values.cast(pa.binary()).dictionary_encode()
     spelled = stretches.spell(pa.ListArray.from_arrays(parts.offsets, coded.indices))
@@ -62,7 +58,7 @@ def _merge_long_words(shared: dict, long_words: pa.Array) -> pa.ListArray:
         shared["merger"] = tiktoken.Encoding(
             "one word", pat_str="(?s).+", mergeable_ranks=shared["ranks"], special_tokens={}
         )
-    ids = [shared["merger"].encode_ordinary(word.decode()) for word in long_words.to_pylist()]
+    ids = [shared["merger"].encode_ordinary(word) for word in words.as_strings(long_words)]
     return pa.array(ids, pa.list_(pa.int32()))
 
 
@@ -89,7 +85,7 @@ def _look_up(shared: Broadcast, batches: Batches) -> Batches:
         )
 
 
-def _fold_merges(word: Column, buckets: Column) -> Column:
+def _fold_merges(word: Column, ranks: Column) -> Column:
     """The ids of a word: merge its lowest-ranked pair, leftmost first, until no pair has a rank.
 
     The state holds the ``parts`` in hexadecimal after a leading null, and in ``pairs`` the rank of
@@ -97,9 +93,7 @@ def _fold_merges(word: Column, buckets: Column) -> Column:
     """
 
     def rank(*parts: Column) -> Column:
-        piece = F.concat(*parts)
-        bucket = buckets[(F.crc32(piece.cast("binary")) % _RANK_BUCKETS).cast("int")]
-        return F.nvl(bucket[piece], F.lit(_NO_RANK))
+        return F.coalesce(look_up(ranks, F.concat(*parts)), F.lit(_NO_RANK))
 
     def state_of(parts: Column, pairs: Column) -> Column:
         return F.struct(parts.alias("parts"), pairs.alias("pairs"))
@@ -154,11 +148,8 @@ class ByteBpe:
 
     def merge(self, word: Column) -> Column:
         """The ids of one word, given as binary."""
-        buckets = [{} for _ in range(_RANK_BUCKETS)]
-        for piece, rank in self.ranks.items():
-            key = piece.hex().upper()
-            buckets[zlib.crc32(key.encode()) % _RANK_BUCKETS][key] = rank
-        return bind(literal(buckets, "ARRAY<MAP<STRING, INT>>"), partial(_fold_merges, word))
+        ranks = literal_map({piece.hex().upper(): rank for piece, rank in self.ranks.items()}, "INT")
+        return bind(ranks, partial(_fold_merges, word))
 
     def decode(self, ids: Column) -> Column:
         """The bytes that a list of ids stands for. Null gives null, and an unknown id fails."""

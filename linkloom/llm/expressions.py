@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import json
 import operator
-from collections.abc import Callable
+import zlib
+from collections.abc import Callable, Mapping
 from typing import Any
 
 from pyspark.sql import Column
@@ -21,6 +22,22 @@ def literal(value: Any, sql_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), sql_type)
 
 
+def literal_map(entries: Mapping[str, Any], value_type: str) -> Column:
+    """A large constant map for :func:`look_up`.
+
+    Spark searches a map from end to end, so the entries are dealt into many small maps.
+    """
+    buckets = [{} for _ in range(len(entries) // 3 + 1)]
+    for key, value in entries.items():
+        buckets[zlib.crc32(key.encode()) % len(buckets)][key] = value
+    return literal(buckets, f"ARRAY<MAP<STRING, {value_type}>>")
+
+
+def look_up(buckets: Column, key: Column) -> Column:
+    """The value of a key in a :func:`literal_map`, or null."""
+    return buckets[(F.crc32(key.cast("binary")) % F.size(buckets)).cast("int")][key]
+
+
 def array_sum(numbers: Column) -> Column:
     """The sum of an array, as a double."""
     return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)

@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import math
 import string
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import lru_cache, partial
 
 import numpy as np
@@ -21,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkloom.llm.corpus import decodable_text
+from linkloom.llm.expressions import bind, literal_map, look_up
 from linkloom.llm.weak_supervision import sigmoid
 from linkloom.sources.scratch import snapshot
 
@@ -60,16 +62,24 @@ def apply_rules(pages: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
         F.regexp_extract(decodable_text("url"), "://([^/?#]*)([^?#]*)", group) for group in (1, 2)
     )
     host = F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
-
-    def if_fitting(rule: UrlRule) -> Column:
-        on_host = (F.col("host") == rule.host) | F.col("host").endswith(f".{rule.host}")
-        outcome = F.lit([str(rule), rule.verdict])
-        return F.when(on_host & F.col("path").startswith(rule.path), outcome)
-
-    longest_first = sorted(rules, key=lambda rule: -len(str(rule)))
-    fitting = F.coalesce(*map(if_fitting, longest_first), F.lit(None).cast("ARRAY<STRING>"))
-    return pages.select("page_id", host.alias("host"), path.alias("path")).withColumns(
-        {"rule": fitting[0], "verdict": fitting[1]}
+    by_host = defaultdict(list)
+    for rank, rule in enumerate(sorted(rules, key=lambda rule: -len(str(rule)))):
+        by_host[rule.host].append({"rank": rank, "rule": str(rule), **asdict(rule)})
+    most_labels = 1 + max((name.count(".") for name in by_host), default=0)
+
+    def longest_fitting(table: Column) -> Column:
+        def of_parent(labels: Column) -> Column:
+            parent = F.call_function("substring_index", F.col("host"), F.lit("."), -labels)
+            return F.coalesce(look_up(table, parent), F.array())
+
+        on_host = F.flatten(F.transform(F.sequence(F.lit(1), F.lit(most_labels)), of_parent))
+        return F.array_min(F.filter(on_host, lambda rule: F.col("path").startswith(rule["path"])))
+
+    table = literal_map(by_host, "ARRAY<STRUCT<rank INT, path STRING, rule STRING, verdict STRING>>")
+    return (
+        pages.select("page_id", host.alias("host"), path.alias("path"))
+        .withColumn("fitting", F.explode(F.array(bind(table, longest_fitting))))
+        .select("page_id", "host", "path", "fitting.rule", "fitting.verdict")
     )
 
 

@@ -78,6 +78,11 @@ def bytes_of(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def as_strings(words: pa.Array) -> list[str]:
+    """UTF-8 values as Python strings, many times faster than ``to_pylist``."""
+    return words.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
+
+
 def word_ends(data: np.ndarray) -> np.ndarray:
     """Positions in UTF-8 that a word-based pre-tokenizer never looks across.
 
