@@ -72,7 +72,7 @@ def _count(shared: Broadcast, batches: Batches) -> Batches:
         normal = pa.array(map(normaliser.normalize, block["text"].to_pylist()), pa.string())
         split = words.cut(pc.replace_substring(normal, _SPACE_MARK, " "), find_cuts)
         needs_merging = words.positions_in(whole, split.distinct) < 0
-        rest = split.distinct.filter(needs_merging).cast(pa.string()).to_pylist()
+        rest = words.as_strings(split.distinct.filter(needs_merging))
         counts = np.ones(len(split.distinct), np.int64)
         counts[needs_merging] = list(map(len, merger.encode(rest, num_threads=1)))
         yield pa.record_batch(

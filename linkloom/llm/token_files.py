@@ -54,7 +54,7 @@ def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array, cache: dict) -> pa.Li
     positions = words.positions_in(known, block.distinct)
     new = block.distinct.filter(positions < 0)
     positions[positions < 0] = len(known) + np.arange(len(new))
-    ids = pa.concat_arrays([ids, _encode_words(tokenizer, new.cast(pa.string()).to_pylist())])
+    ids = pa.concat_arrays([ids, _encode_words(tokenizer, words.as_strings(new))])
     if known.nbytes + new.nbytes + ids.nbytes <= _CACHE_BYTES:
         cache["words"] = pa.concat_arrays([known, new]), ids
     return block.spell(ids.take(positions))
