@@ -19,7 +19,7 @@ from linkloom.sources.scratch import snapshot
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are too short, repetitive or unlike their language, nulls included."""
+    """Drop the documents that are null, too short, repetitive or unlike their language."""
     return drop_low_quality(docs, language_profiles(docs))
 
 

@@ -124,7 +124,8 @@ def _fold_merges(word: Column, ranks: Column) -> Column:
 
     places = F.sequence(F.lit(0), F.length(word))
     single_bytes = F.transform(places, lambda i: F.when(i > 0, F.hex(F.substring(word, i, 1))))
-    folded = F.aggregate(F.sequence(F.lit(2), F.length(word)), bind(single_bytes, start), step, finish)
+    most_merges = F.sequence(F.lit(2), F.length(word))
+    folded = F.aggregate(most_merges, bind(single_bytes, start), step, finish)
     whole = rank(F.hex(word))
     return F.when(whole < _NO_RANK, F.array(whole)).otherwise(folded)
 
@@ -148,8 +149,8 @@ class ByteBpe:
 
     def merge(self, word: Column) -> Column:
         """The ids of one word, given as binary."""
-        ranks = literal_map({piece.hex().upper(): rank for piece, rank in self.ranks.items()}, "INT")
-        return bind(ranks, partial(_fold_merges, word))
+        ranks = {piece.hex().upper(): rank for piece, rank in self.ranks.items()}
+        return bind(literal_map(ranks, "INT"), partial(_fold_merges, word))
 
     def decode(self, ids: Column) -> Column:
         """The bytes that a list of ids stands for. Null gives null, and an unknown id fails."""

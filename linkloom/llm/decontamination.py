@@ -32,8 +32,8 @@ _MAX_BROADCAST_ROWS = 1_000_000
 class Containment:
     """A document holds an item if it has ``min_share`` of the item's distinct shingles.
 
-    A shingle is ``shingle_words`` consecutive runs of letters or digits, in lower case. An item with
-    fewer words than that has no shingle, and is never found.
+    A shingle is ``shingle_words`` consecutive runs of letters or digits, in lower case. An item
+    with fewer words than that has no shingle, and is never found.
     """
 
     shingle_words: int = 5
@@ -65,8 +65,8 @@ def _item_shingles(items: DataFrame, rule: Containment) -> DataFrame:
         "item_id",
         F.explode(F.array(F.array_distinct(rule.shingles()))).alias("shingles"),
     )
-    sized = shingled.withColumn("size", F.size("shingles"))
-    return snapshot(sized.select("item", "item_id", "size", F.explode("shingles").alias("shingle"))).frame
+    each = F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")
+    return snapshot(shingled.select("item", "item_id", *each)).frame
 
 
 def _signatures(shingles: DataFrame, rule: Containment) -> Snapshot:
@@ -146,8 +146,8 @@ def find_contamination(
     """Tell for the ``doc_id`` of every row whether it is ``contaminated`` by one of the ``items``.
 
     ``items`` has an ``item_id`` and a ``text``. ``item_ids`` lists those found, once each, and
-    ``containment`` is the highest share among them, or null. An item with a null id contaminates but
-    is not listed. Null and empty texts hold nothing and are found nowhere.
+    ``containment`` is the highest share among them, or null. An item with a null id contaminates
+    but is not listed. Null and empty texts hold nothing and are found nowhere.
     """
     found = _contaminated_texts(docs, items, rule)
     rows = snapshot(docs.select("doc_id", text_key())).frame

@@ -2,9 +2,9 @@
 
 Texts that agree in a band share a bucket. Each is first compared with its bucket's leader, the most
 typical member, which settles a group of copies of any size in linear time. Then whoever is left
-outside a bucket's main group is compared with the whole bucket, in tiles of bounded size. So any two
-similar texts that share a bucket end up in one group, with no cap, and pairs are never listed: a
-tile returns only the links that join two groups.
+outside a bucket's main group is compared with the whole bucket, in tiles of bounded size. So any
+two similar texts that share a bucket end up in one group, with no cap, and pairs are never listed:
+a tile returns only the links that join two groups.
 """
 
 from __future__ import annotations
@@ -81,9 +81,7 @@ def _part(parts: str) -> Column:
 
 def _followers(vectors: DataFrame, tile_shingles: int) -> DataFrame:
     """The members of each bucket, other than its ``leader``, that some member is in reach of."""
-    members = vectors.select(
-        "text_key", "weight", "reach", "rarity", "size", F.posexplode("bands").alias("band", "bucket")
-    )
+    members = vectors.select("*", F.posexplode("bands").alias("band", "bucket"))
     buckets = snapshot(
         members.groupBy("bucket")
         .agg(
@@ -147,9 +145,8 @@ def _seats_for_outsiders(followers: DataFrame, links: DataFrame, tile_shingles:
     as_probe = "IF(is_outsider, sequence(y * width, (y + 1) * width - 1), array())"
     return (
         labelled.join(unsettled, "bucket")
-        .withColumns(
-            {"x": _part("width"), "y": _part("height"), "is_outsider": F.expr("label != main_label")}
-        )
+        .withColumns({"x": _part("width"), "y": _part("height")})
+        .withColumn("is_outsider", F.expr("label != main_label"))
         .withColumn("cell", F.expr(f"explode(array_union({as_target}, {as_probe}))"))
         .selectExpr(
             "bucket",
@@ -191,7 +188,8 @@ def _group_texts(
             F.expr("sum(copies) AS group_size"),
         )
         keeper = "struct(first.doc_id AS doc_id, first.vertex_id AS text_key) AS keeper"
-        return rows, snapshot(groups.selectExpr("vertex_id AS text_key", keeper, "group_size")).frame
+        groups = groups.selectExpr("vertex_id AS text_key", keeper, "group_size")
+        return rows, snapshot(groups).frame
 
 
 def find_near_duplicates(
@@ -224,4 +222,5 @@ def drop_near_duplicates(
     keepers = groups.where("text_key = keeper.text_key").select("keeper")
     rows = docs.select(packed_row(), F.struct("doc_id", text_key()).alias("keeper"))
     rows = rows.withColumn("tie", F.xxhash64(F.to_json(F.col("row").dropFields("text"))))
-    return earliest_per_key(rows, "keeper", "tie").join(keepers, "keeper", "left_semi").select("row.*")
+    distinct = earliest_per_key(rows, "keeper", "tie")
+    return distinct.join(keepers, "keeper", "left_semi").select("row.*")

@@ -108,7 +108,8 @@ def accept_spans(
         F.transform("candidates", judged),
         lambda span: span["is_base"] | (span["probability"] > min_probability),
     )
-    return proposed.select("doc_id", bind(sorted_by(accepted, order), _without_nested).alias("spans"))
+    spans = bind(sorted_by(accepted, order), _without_nested)
+    return proposed.select("doc_id", spans.alias("spans"))
 
 
 def find_personal_data(docs: DataFrame, min_probability: float = 0.5) -> DataFrame:

@@ -17,14 +17,15 @@ from linkloom.llm.expressions import array_sum
 # Common given names and family names in English, German, French and Spanish.
 GIVEN_NAMES = """
     alice ana andreas anna antonio barbara camille carlos carmen charles claire daniel david
-    elizabeth emily emma francisco george hans isabel james javier jean jennifer john josé juan julia
-    laura linda louis lucía lukas manuel maria maría marie mary michael michel nathalie nicolas
-    patricia paul peter pierre richard robert sabine sarah sophie stefan susan thomas ursula william
+    elizabeth emily emma francisco george hans isabel james javier jean jennifer john josé juan
+    julia laura linda louis lucía lukas manuel maria maría marie mary michael michel nathalie
+    nicolas patricia paul peter pierre richard robert sabine sarah sophie stefan susan thomas ursula
+    william
 """.split()
 FAMILY_NAMES = """
-    anderson becker bernard brown davis dubois dupont durand fernández fischer garcia garcía gonzález
-    hoffmann johnson jones laurent lefebvre lópez martin martínez meyer miller moreau müller pérez
-    petit rodríguez sánchez schmidt schneider smith taylor wagner weber williams wilson
+    anderson becker bernard brown davis dubois dupont durand fernández fischer garcia garcía
+    gonzález hoffmann johnson jones laurent lefebvre lópez martin martínez meyer miller moreau
+    müller pérez petit rodríguez sánchez schmidt schneider smith taylor wagner weber williams wilson
 """.split()
 
 # Words that make a capitalised phrase the name of a place, a body or a work.

@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -133,8 +134,8 @@ def jensen_shannon_distance(first: Column, second: Column) -> Column:
 def language_profiles(docs: DataFrame, common_words: int = 16) -> DataFrame:
     """Count the histograms of every ``lang`` over all of ``docs``, and store them.
 
-    The documents may be trusted ones, or the corpus itself if most of it is sound. Those with a null
-    language form one of their own.
+    The documents may be trusted ones, or the corpus itself if most of it is sound. Those with a
+    null language form one of their own.
     """
     texts = docs.select(_language(), whole_text().alias("text"))
     with releasing_shuffles(docs.sparkSession):
@@ -190,27 +191,25 @@ def _judged(docs: DataFrame, profiles: DataFrame, rules: QualityRules) -> DataFr
             word_distance.alias("word_distance"),
         )
 
-    def diverges(distance: str, histogram: str, size: str, least: int, limit: float) -> Column:
+    def diverges(distance: str, histogram: str, size: str, limit: float) -> Column:
         by_chance = F.try_divide(F.array_size(histogram) - 1, 8 * math.log(2) * F.col(size))
         beyond = F.col(distance) ** 2 > limit**2 + rules.noise_allowance * by_chance
-        return (F.col(size) >= least) & F.nvl(beyond, F.lit(False))
+        return F.nvl(beyond, F.lit(False))
 
-    odd_characters = diverges(
-        "char_distance", "class_counts", "word_chars", rules.min_judged_chars, rules.max_char_distance
-    )
-    odd_words = diverges(
-        "word_distance", "word_counts", "n_words", rules.min_judged_words, rules.max_word_distance
-    )
+    odd_chars = diverges("char_distance", "class_counts", "word_chars", rules.max_char_distance)
+    odd_chars &= F.col("word_chars") >= rules.min_judged_chars
+    odd_words = diverges("word_distance", "word_counts", "n_words", rules.max_word_distance)
+    odd_words &= F.col("n_words") >= rules.min_judged_words
     base_failed = (F.col("n_words") < rules.min_words) | (
         100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     )
     measured = bind(
-        _words(text), lambda words: bind(_class_counts(text), lambda counts: measures(words, counts))
+        _words(text), lambda words: bind(_class_counts(text), partial(measures, words))
     )
     return (
         lookup_join(docs.select(packed_row(), _language()), profiles, "lang", "left")
         .select("*", F.inline(F.array(measured)))
-        .withColumns({"base_failed": base_failed, "kept": ~(base_failed | odd_characters | odd_words)})
+        .withColumns({"base_failed": base_failed, "kept": ~(base_failed | odd_chars | odd_words)})
         .drop(*profiles.columns)
     )
 
@@ -220,8 +219,8 @@ def judge_quality(
 ) -> DataFrame:
     """The ``doc_id`` of every row with its counts, ``base_failed``, ``kept`` and both distances.
 
-    The counts are ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` (lines with a word that
-    equal an earlier one) and ``n_repeat_words``. A null or empty text has zero counts and null
+    The counts are ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` (lines with a word
+    that equal an earlier one) and ``n_repeat_words``. A null or empty text has zero counts and null
     distances, and fails. In a language without a profile, only the base rules apply.
     """
     judged = _judged(docs.select("doc_id", "text", "lang"), profiles, rules)

@@ -29,7 +29,7 @@ _ENTRY = "blob STRING, rule_version STRING, spans ARRAY<STRUCT<kind: STRING, sta
 
 @dataclass(frozen=True)
 class SecretRule:
-    """A Java regex whose matches count if their ``group`` has at least ``min_length`` characters."""
+    """A Java regex whose matches count if their ``group`` has ``min_length`` characters."""
 
     kind: str
     pattern: str
@@ -114,7 +114,8 @@ class SecretLedger:
             return F.when(unseen, F.struct(version.alias("rule_version"), spans.alias("spans")))
 
         entries = F.array_compact(F.array(*map(entry_if_unseen, self.rules)))
-        batch, written = observed(blobs.join(seen, "blob", "left").select("blob", F.inline(entries)))
+        scanned = blobs.join(seen, "blob", "left").select("blob", F.inline(entries))
+        batch, written = observed(scanned)
         with releasing_shuffles(self.spark):
             files.marked_writer(batch).parquet(f"{self.path}/batch-{uuid.uuid4().hex}")
         return written.get["rows"]

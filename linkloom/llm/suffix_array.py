@@ -33,13 +33,13 @@ def _double_prefixes(ranked: DataFrame, keys: Sequence[str]) -> dict[int, Snapsh
     along = Window.partitionBy("sequence").orderBy("offset")
     levels, spent, span = {}, [], 1
     while True:
-        blocks = [F.lead("rank", k * span, _END).over(along).alias(key) for k, key in enumerate(keys)]
+        ranks = (F.lead("rank", k * span, _END).over(along) for k in range(len(keys)))
+        blocks = [rank.alias(key) for rank, key in zip(ranks, keys)]
         level = levels[span] = snapshot(ranked.select("sequence", "offset", "remaining", *blocks))
         span *= len(keys)
         is_tied = F.expr(f"count(1) > 1 AND max(remaining) > {span} AS tied")
-        names = snapshot(
-            numbered(level.frame.groupBy(*keys).agg(is_tied), "rank", *keys), ties=F.count_if("tied")
-        )
+        prefixes = level.frame.groupBy(*keys).agg(is_tied)
+        names = snapshot(numbered(prefixes, "rank", *keys), ties=F.count_if("tied"))
         spent.append(names)
         if not names.metrics["ties"]:
             break
@@ -78,17 +78,15 @@ def suffix_array(sequences: DataFrame, doublings: int = 2) -> Snapshot:
     # Each shorter block length settles one more digit of the common length.
     for span in shorter:
         for side in ("own", "other"):
-            ranks = levels[span].frame.select(
-                "sequence", F.expr("bigint(offset) AS offset"), F.array(*keys).alias(f"{side}_ranks")
-            )
-            mismatch = {"sequence": F.col(f"{side}.sequence"), "offset": F.expr(f"{side}.offset + lcp")}
-            pairs = pairs.withColumns(mismatch).join(ranks, list(mismatch), "left")
+            blocks = F.array(*keys).alias(f"{side}_ranks")
+            ranks = levels[span].frame.select("sequence", F.expr("bigint(offset) offset"), blocks)
+            rest = {"sequence": F.col(f"{side}.sequence"), "offset": F.expr(f"{side}.offset + lcp")}
+            pairs = pairs.withColumns(rest).join(ranks, list(rest), "left")
         gained = span * _equal_blocks(F.col("own_ranks"), F.col("other_ranks"))
         pairs = pairs.select("position", "own", "other", (F.col("lcp") + gained).alias("lcp"))
 
-    suffixes = snapshot(
-        pairs.selectExpr("position", "own.sequence", "own.offset", "least(lcp, own.remaining) AS lcp")
-    )
+    lcp = "least(lcp, own.remaining) AS lcp"
+    suffixes = snapshot(pairs.selectExpr("position", "own.sequence", "own.offset", lcp))
     for level in levels.values():
         level.discard()
     return suffixes

@@ -1,9 +1,9 @@
 """Judge URLs by rules, and those that no rule fits by how much they read like the ruled ones.
 
-One character Markov model is counted from accepted addresses and one from rejected ones. Their order
-varies: Witten-Bell smoothing trusts a long context as far as it has been seen, and falls back on
-shorter ones. A URL's score is the difference of its two log-likelihoods per character, which Platt
-scaling on held-out addresses turns into the probability that it would be accepted.
+One character Markov model is counted from accepted addresses and one from rejected ones. Their
+order varies: Witten-Bell smoothing trusts a long context as far as it has been seen, and falls back
+on shorter ones. A URL's score is the difference of its two log-likelihoods per character, which
+Platt scaling on held-out addresses turns into the probability that it would be accepted.
 """
 
 from __future__ import annotations
@@ -31,6 +31,7 @@ ALLOW, BLOCK = "allow", "block"
 _BEGIN, _END = "\x02", "\x03"
 _UNSEEN_CHARACTER = 1 / 256
 _FOLDS = 5
+_RULE_LIST = "ARRAY<STRUCT<rank: INT, path: STRING, rule: STRING, verdict: STRING>>"
 
 # Scores are calibrated in bins of this width. They span a few dozen nats at most.
 _SCORE_BIN = 0.005
@@ -75,7 +76,7 @@ def apply_rules(pages: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
         on_host = F.flatten(F.transform(F.sequence(F.lit(1), F.lit(most_labels)), of_parent))
         return F.array_min(F.filter(on_host, lambda rule: F.col("path").startswith(rule["path"])))
 
-    table = literal_map(by_host, "ARRAY<STRUCT<rank INT, path STRING, rule STRING, verdict STRING>>")
+    table = literal_map(by_host, _RULE_LIST)
     return (
         pages.select("page_id", host.alias("host"), path.alias("path"))
         .withColumn("fitting", F.explode(F.array(bind(table, longest_fitting))))
@@ -114,7 +115,8 @@ class MarkovPair:
             .select("accepted", F.explode(endings).alias("gram"), "count")
             .groupBy("accepted", "gram")
             .agg(F.sum("count").alias("count"))
-            .withColumns({"seen": F.sum("count").over(context), "kinds": F.count("*").over(context)})
+            .withColumn("seen", F.sum("count").over(context))
+            .withColumn("kinds", F.count("*").over(context))
             .orderBy(F.desc("seen"), F.length("gram"), "gram", "accepted")
             .limit(max_grams)
         )
@@ -129,7 +131,8 @@ class MarkovPair:
         tables, order = self.tables, self.order
 
         def scores(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            accepted, rejected = (partial(_log_probability, *tables.value[k]) for k in (True, False))
+            accepted = partial(_log_probability, *tables.value[True])
+            rejected = partial(_log_probability, *tables.value[False])
             gain = lru_cache(maxsize=1 << 18)(lambda gram: accepted(gram) - rejected(gram))
 
             def mean_gain(text: str) -> float:
@@ -151,8 +154,8 @@ def _platt_scaling(scored: DataFrame) -> tuple[float, float]:
     inputs, ridge = np.column_stack([bins * _SCORE_BIN, np.ones_like(bins)]), 1e-3
 
     def loss(weights: np.ndarray) -> float:
-        log_odds = inputs @ weights
-        return counts @ (np.logaddexp(0, log_odds) - targets * log_odds) + ridge * weights @ weights / 2
+        log_odds, penalty = inputs @ weights, ridge * weights @ weights / 2
+        return counts @ (np.logaddexp(0, log_odds) - targets * log_odds) + penalty
 
     weights = np.zeros(2)
     for _ in range(50):

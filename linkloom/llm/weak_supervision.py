@@ -1,8 +1,8 @@
 """Train a classifier from the votes of imperfect labelers, without labelled examples.
 
-An example has a ``kind``, the ``votes`` of all labelers (1, -1, or 0 to abstain) and the slots of its
-hashed ``features``. Expectation-maximisation estimates from the labelers' agreement how often each
-is right (Dawid and Skene), and the resulting soft labels train a logistic regression.
+An example has a ``kind``, the ``votes`` of all labelers (1, -1, or 0 to abstain) and the slots of
+its hashed ``features``. Expectation-maximisation estimates from the labelers' agreement how often
+each is right (Dawid and Skene), and the resulting soft labels train a logistic regression.
 """
 
 from __future__ import annotations
@@ -40,7 +40,7 @@ def _log_odds(probability: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class LabelModel:
-    """The chance that each labeler's vote is right, and that an example of each kind is positive."""
+    """How often each labeler is right, and how often an example of each kind is positive."""
 
     reliabilities: np.ndarray
     base_rates: np.ndarray
@@ -50,7 +50,9 @@ class LabelModel:
         return sigmoid(_log_odds(self.base_rates)[kinds] + votes @ _log_odds(self.reliabilities))
 
     @classmethod
-    def fit(cls, kinds: np.ndarray, votes: np.ndarray, counts: np.ndarray, n_kinds: int) -> LabelModel:
+    def fit(
+        cls, kinds: np.ndarray, votes: np.ndarray, counts: np.ndarray, n_kinds: int
+    ) -> LabelModel:
         """Run expectation-maximisation on the distinct patterns of votes and their counts."""
         model = cls(np.full(votes.shape[1], _PRIOR_RELIABILITY), np.full(n_kinds, 0.5))
         cast, per_kind = counts @ np.abs(votes), np.bincount(kinds, counts, n_kinds)
@@ -135,4 +137,5 @@ def fit_classifier(
     sample = top_per_group(drawn, ["kind"], ["draw"], examples_per_kind).toArrow().sort_by("draw")
     votes = _matrix(sample["votes"], n_labelers).astype(float)
     targets = labels.soft_labels(sample["kind"].to_numpy(), votes)
-    return Classifier(labels, *np.split(_regression(votes, sample["features"], targets), [n_labelers]))
+    weights = _regression(votes, sample["features"], targets)
+    return Classifier(labels, *np.split(weights, [n_labelers]))

@@ -43,9 +43,10 @@ class Similarity:
         threshold: The least weighted Jaccard similarity: the sum of the smaller weights of all
             shingles over the sum of the larger.
         shingle_words: The lower-cased words in a shingle. A shorter text is one shingle.
-        idf_smoothing: A shingle weighs its count times ``ln(1 + 1 / (share + idf_smoothing))``, where
-            ``share`` is the part of the distinct texts that hold it. Boilerplate is discounted, but
-            the few shingles that an edit makes do not weigh ever more as the corpus grows.
+        idf_smoothing: A shingle weighs its count times ``ln(1 + 1 / (share + idf_smoothing))``,
+            where ``share`` is the part of the distinct texts that hold it. Boilerplate is
+            discounted, but the few shingles that an edit makes do not weigh ever more as the corpus
+            grows.
         bands: A pair of similarity ``s`` is missed with probability ``(1 - s ** rows) ** bands``:
             less than 0.0001 at the threshold, by default.
         rows: The samples in a band.
@@ -214,7 +215,9 @@ def _vectors(n_texts: int, similarity: Similarity, batches: Batches) -> Batches:
             yield _block_vectors(texts.values, answers.values, n_texts, similarity)
 
 
-def signed_vectors(docs: DataFrame, n_texts: int, n_bytes: int, similarity: Similarity) -> DataFrame:
+def signed_vectors(
+    docs: DataFrame, n_texts: int, n_bytes: int, similarity: Similarity
+) -> DataFrame:
     """The vector and the ``bands`` of each distinct text that could have a near duplicate.
 
     What only one text holds overlaps with nothing, which bounds the ``weight`` of any similar text
@@ -240,7 +243,9 @@ def signed_vectors(docs: DataFrame, n_texts: int, n_bytes: int, similarity: Simi
             "receiver BIGINT, shingles ARRAY<BIGINT>, counts ARRAY<INT>, block BIGINT",
         )
         .groupBy("receiver")
-        .applyInArrow(_answer_shared, "receiver BIGINT, shingles ARRAY<BIGINT>, counts ARRAY<BIGINT>")
+        .applyInArrow(
+            _answer_shared, "receiver BIGINT, shingles ARRAY<BIGINT>, counts ARRAY<BIGINT>"
+        )
         .groupBy(F.col("receiver").alias("block"))
         .agg(F.expr("collect_list(struct(shingles, counts)) AS answers"))
     )
