@@ -14,7 +14,7 @@ from linkloom.functions.communities import modularity_gain
 from linkloom.operators.graph.edges import both_directions
 from linkloom.operators.graph.iteration import CachedArcs
 from linkloom.operators.graph.weighted_graph import WeightedGraph
-from linkloom.operators.joins import lookup_join, with_group_totals
+from linkloom.operators.joins import hot_groups, lookup_join
 
 # The directions in which the two cycles of a pass allow moves, as comparisons of labels.
 DIRECTIONS = ("<", ">")
@@ -105,10 +105,17 @@ class Cycles:
         return decided.union(settled.select(decided.columns))
 
     def _with_totals(self, state: DataFrame) -> DataFrame:
-        """A window gathers each community in one task, so it serves only a small state."""
+        """Sum each community in a window, except the few that are too large for one task.
+
+        One aggregate both finds those and gives their totals, and their members go their own ways.
+        """
         if self._arcs.few_vertices:
             return state.selectExpr("*", "sum(own_degree) OVER (PARTITION BY community) sigma_tot")
-        return with_group_totals(state, "community", F.expr("sum(own_degree) AS sigma_tot"))
+        crowded = hot_groups(state, "community", F.expr("sum(own_degree) AS crowd_total"))
+        summed = "sum(own_degree) OVER (PARTITION BY community, nvl2(crowd_total, src, NULL))"
+        return state.join(F.broadcast(crowded), "community", "left").selectExpr(
+            *state.columns, f"nvl(crowd_total, {summed}) AS sigma_tot"
+        )
 
     def _decide(self, messages: DataFrame, direction: str) -> DataFrame:
         moves = f"best.gain > 0 AND best.community {direction} previous"

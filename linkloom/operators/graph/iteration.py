@@ -10,7 +10,13 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.operators.joins import SHARD, HotKeys, fits_broadcast, shuffle_partitions
+from linkloom.operators.joins import (
+    SHARD,
+    HotKeys,
+    fits_broadcast,
+    hot_key_rows,
+    shuffle_partitions,
+)
 from linkloom.sources.scratch import Snapshot, snapshot
 
 STEPS_PER_SNAPSHOT = 5
@@ -26,9 +32,9 @@ _MIN_TASK_ARCS = 50_000
 _MAX_TASK_ARCS = 4_000_000
 
 # Revisiting only part of a graph takes extra stages. They pay off once less than this share of the
-# vertices changes, if a full step would shuffle the arcs or go through more than this many.
+# vertices changes, if a full step would go through this many times the rows of a hot key.
 _NARROW_BELOW_SHARE = 0.15
-_NARROW_ABOVE_ARCS = 2_000_000
+_NARROW_ABOVE_HOT_KEYS = 20
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -62,7 +68,7 @@ class CachedArcs:
 
     def pays_to_narrow(self, changed: int) -> bool:
         """Whether so few vertices have ``changed`` that the next step should use :meth:`into`."""
-        is_costly = not self.few_vertices or self.arc_count > _NARROW_ABOVE_ARCS
+        is_costly = self.arc_count > _NARROW_ABOVE_HOT_KEYS * hot_key_rows(self.arcs.sparkSession)
         return is_costly and changed < _NARROW_BELOW_SHARE * self.vertex_count
 
     def into(self, receivers: DataFrame) -> CachedArcs:

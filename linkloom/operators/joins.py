@@ -13,32 +13,59 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
-from linkloom.sources.scratch import snapshot
+from linkloom.sources.scratch import decoded_bytes, snapshot
 
 HOT_KEY_ROWS = "spark.linkloom.hotKeyRows"
 SHARD = "_shard"
 
 _DEFAULT_HOT_KEY_ROWS = 100_000
 
-# Bounds the broadcast list of hot keys at 12 bytes each. A key that misses the list is still joined
-# in full, and holds less than one part in this many of the rows.
+# Bounds the broadcast list of hot keys. A key that misses the list is still joined in full, and
+# holds less than one part in this many of the rows.
 _MAX_HOT_KEYS = 50_000
 
+# The session's limit is meant for compressed files. In memory, a table may be this much larger.
+_DECODED_ALLOWANCE = 8
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's number of shuffle partitions."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def hot_key_rows(spark: SparkSession) -> int:
+    """The most rows of one key that are left to a single task."""
+    return int(spark.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
+
+
+def _broadcast_limit(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def _looks_small(table: DataFrame) -> bool:
+    """Whether the planner's estimate, for a scan the size of the files, is within the limit."""
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(size)) <= _broadcast_limit(table.sparkSession)
+
+
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a table's size is within ``spark.sql.autoBroadcastJoinThreshold``.
+    """Whether a table suits ``spark.sql.autoBroadcastJoinThreshold``, both stored and decoded.
 
-    The size is that of the stored files for a scan, and errs upward for joins and aggregates.
     Snapshot a table that was made by exploding arrays before asking.
     """
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= limit
+    room = _DECODED_ALLOWANCE * _broadcast_limit(table.sparkSession)
+    return _looks_small(table) and decoded_bytes(table) <= room
+
+
+def hot_groups(rows: DataFrame, key: Column | str, *totals: Column) -> DataFrame:
+    """The ``_rows`` and further totals of a bounded number of keys too frequent for one task."""
+    return (
+        rows.groupBy(key)
+        .agg(F.expr("count(1) AS _rows"), *totals)
+        .where(f"_rows > {hot_key_rows(rows.sparkSession)}")
+        .orderBy(F.desc("_rows"))
+        .limit(_MAX_HOT_KEYS)
+    )
 
 
 @dataclass(frozen=True)
@@ -51,19 +78,9 @@ class HotKeys:
     def find(cls, rows: DataFrame, key: str) -> HotKeys:
         """Count the keys of a table in one narrow, pre-aggregated pass."""
         spark = rows.sparkSession
-        shard_rows = int(spark.conf.get(HOT_KEY_ROWS, str(_DEFAULT_HOT_KEY_ROWS)))
-        most_shards = 4 * shuffle_partitions(spark)
-        hot = snapshot(
-            rows.groupBy(F.xxhash64(key).alias("_key_hash"))
-            .count()
-            .where(F.col("count") > shard_rows)
-            .orderBy(F.desc("count"))
-            .limit(_MAX_HOT_KEYS)
-            .selectExpr(
-                "_key_hash",
-                f"CAST(least(ceil(count / {shard_rows}), {most_shards}) AS INT) AS _shards",
-            )
-        )
+        shards = f"least(ceil(_rows / {hot_key_rows(spark)}), {4 * shuffle_partitions(spark)})"
+        counts = hot_groups(rows, F.xxhash64(key).alias("_key_hash"))
+        hot = snapshot(counts.selectExpr("_key_hash", f"int({shards}) AS _shards"))
         if hot.rows:
             return cls(hot.frame)
         hot.discard()
@@ -110,8 +127,11 @@ def lookup_join(
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), key, how)
     hot = HotKeys.find(rows if keys_from is None else keys_from, key)
-    joined = hot.scatter(rows, key).join(hot.replicate(lookup, key), hot.join_columns(key), how)
-    return joined.drop(SHARD)
+    copies = hot.replicate(lookup, key)
+    if _looks_small(lookup):
+        # Left to itself, the planner would trust the small files and broadcast it.
+        copies = copies.hint("merge")
+    return hot.scatter(rows, key).join(copies, hot.join_columns(key), how).drop(SHARD)
 
 
 def with_group_totals(rows: DataFrame, key: str, *totals: Column) -> DataFrame:

@@ -15,15 +15,27 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
+from functools import cache
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from linkloom.functions.sizes import total_row_bytes
 from linkloom.sources import files
 
 _scope = ContextVar("scratch_folder", default=f"linkloom-{uuid.uuid4().hex}")
 
+# The decoded size of each snapshot that still exists, by name.
+_decoded_sizes: dict[str, int] = {}
+
+
+@cache
+def _local_folder() -> str:
+    folder = tempfile.mkdtemp(prefix="linkloom-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return f"file:{folder}"
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -32,10 +44,7 @@ def _shared_folder(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    folder = tempfile.mkdtemp(prefix="linkloom-")
-    atexit.register(shutil.rmtree, folder, ignore_errors=True)
-    context.setCheckpointDir(folder)
-    return context.getCheckpointDir()
+    return _local_folder()
 
 
 def _new_name(label: str) -> str:
@@ -45,6 +54,8 @@ def _new_name(label: str) -> str:
 def _remove_own(spark: SparkSession, name: str) -> None:
     file_system, location = files.locate(spark, f"{_shared_folder(spark)}/{name}")
     file_system.delete(location, True)
+    for known in [known for known in list(_decoded_sizes) if known.startswith(name)]:
+        _decoded_sizes.pop(known, None)
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -100,7 +111,20 @@ def snapshot(rows: DataFrame, **metrics: Column) -> Snapshot:
     """Store a DataFrame in scratch space, computing the given aggregates in the same pass."""
     spark, name = rows.sparkSession, _new_name("table")
     path = f"{_shared_folder(spark)}/{name}"
-    measured, observation = observed(rows, **metrics)
+    measured, observation = observed(rows, bytes=total_row_bytes(rows.schema), **metrics)
     measured.write.option(files.MARK_SUCCESS, "false").parquet(path)
     stored = spark.read.schema(rows.schema).parquet(path)
-    return Snapshot(stored, observation.get, name)
+    result = Snapshot(stored, observation.get, name)
+    _decoded_sizes[name] = result.metrics["bytes"]
+    return result
+
+
+def decoded_bytes(table: DataFrame) -> int:
+    """About how much memory a table's rows take, however well its files are compressed.
+
+    A table that reads only snapshots is taken to be no larger than they. Any other is scanned.
+    """
+    names = {"/".join(path.split("/")[-3:-1]) for path in table.inputFiles()}
+    if names and all(name in _decoded_sizes for name in names):
+        return sum(_decoded_sizes[name] for name in names)
+    return table.coalesce(1).agg(total_row_bytes(table.schema)).first()[0]
