@@ -2,19 +2,54 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import math
+import re
+from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import takewhile
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from linkloom.sources import files
 from linkloom.sources.tables import literal_table
 
-_BATCH = "batch"
-_BASE = "base"
+_SECTION = "section"
+_PART_NAME = re.compile(r"(batch|base)-(\d+)|tier(\d+)-(\d+)-(\d+)")
 
-# A stored folder: its batch id, and which of those two kinds it is.
-_Part = tuple[int, str]
+
+class _Part(NamedTuple):
+    """A folder that holds the batches from ``first`` to ``last``. A base has no ``tier``."""
+
+    first: int
+    last: int
+    tier: int | None
+
+    @classmethod
+    def batch(cls, batch_id: int) -> _Part:
+        return cls(batch_id, batch_id, 0)
+
+    @classmethod
+    def base(cls, batch_id: int) -> _Part:
+        return cls(-1, batch_id, None)
+
+    @classmethod
+    def parse(cls, match: re.Match) -> _Part:
+        kind, batch_id, tier, first, last = match.groups()
+        if kind:
+            return cls.batch(int(batch_id)) if kind == "batch" else cls.base(int(batch_id))
+        return cls(int(first), int(last), int(tier))
+
+    def __str__(self) -> str:
+        if self.tier:
+            return f"tier{self.tier}-{self.first:010d}-{self.last:010d}"
+        return f"{'base' if self.tier is None else 'batch'}-{self.last:010d}"
+
+
+def key_bucket(key: str, buckets: int = 32) -> str:
+    """SQL that deals the values of a key evenly into sections."""
+    return f"pmod(xxhash64({key}), {buckets})"
 
 
 @dataclass(frozen=True)
@@ -22,32 +57,36 @@ class MergedTable:
     """A table whose rows are the fold of all batches merged into it, for one writer at a time.
 
     A merge writes one new folder, ``batch-N``, so it costs as much as the batch and not as much as
-    the table. Now and then the batches are folded into a ``base-N``. Readers see the newest base
-    and the batches after it, and only folders whose write was committed. Nothing is changed in
-    place, so a stop at any moment leaves the earlier table readable.
+    the table. Folders that pile up are folded into one of the next tier, so a row is rewritten only
+    logarithmically often, and a ``base-N`` only on request. Readers see the fewest committed
+    folders that cover all batches. Nothing is changed in place, so a stop leaves the earlier table
+    readable.
 
     Attributes:
         schema: The columns, in DDL form.
         fold: Reduces rows to one per key. It must give the same answer however the rows are
             grouped into batches. Without it the table only appends.
-        compact_after: How many batches may pile up before they are folded into a new base.
+        compact_after: How many folders of one tier may pile up before they are folded.
+        section: SQL for a non-null integer that follows from a key, such as its day or its bucket.
+            Folders are divided by it, and a read for some keys opens only their sections.
     """
 
     spark: SparkSession
     path: str
     schema: str
     fold: Callable[[DataFrame], DataFrame] | None = None
-    compact_after: int = 16
+    compact_after: int = 8
+    section: str | None = None
 
     def read(self, keys: DataFrame | None = None, before: int | None = None) -> DataFrame:
         """The current table, or the table as it was ``before`` a batch.
 
         Args:
             keys: Read only the rows that match these key columns. They are picked out ahead of the
-                fold, so the rest of the table is scanned but not shuffled.
+                fold.
         """
         live = self._live(before)
-        stored = self._scan(live)
+        stored = self._scan(live, keys)
         rows = stored if keys is None else stored.join(keys, keys.columns, "left_semi")
         return (self._folded(rows) if len(live) > 1 else rows).select(stored.columns)
 
@@ -57,16 +96,16 @@ class MergedTable:
 
     def read_batch(self, batch_id: int) -> DataFrame:
         """What one merged batch added."""
-        return self._scan([(batch_id, _BATCH)])
+        return self._scan([_Part.batch(batch_id)])
 
     def next_batch_id(self) -> int:
         """The lowest id that has not been merged yet; 0 for a new table."""
-        return next((batch_id + 1 for batch_id, _ in self._finished()), 0)
+        return next((part.last + 1 for part in self._parts() if self._is_finished(part)), 0)
 
     def start_from(self, rows: DataFrame) -> None:
         """Fill a new table, as batch 0. Does nothing to a table that has any batch."""
         if self.next_batch_id() == 0:
-            self.merge(rows)
+            self.replace(self._folded(rows))
 
     def merge(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Merge a batch. Ids must rise; one that repeats the last id is a replay and is ignored.
@@ -74,18 +113,19 @@ class MergedTable:
         Raises:
             ValueError: For a still older id, as from a stream that has lost its checkpoint.
         """
-        self._add(self._folded(rows), batch_id, _BATCH)
-        if self.fold and len(self._live()) > self.compact_after:
-            self.compact()
+        self._add(self._folded(rows), batch_id, _Part.batch)
+        while len(pile := self._newest_tier()) > max(self.compact_after, 1):
+            folded = _Part(pile[-1].first, pile[0].last, pile[0].tier + 1)
+            self._write(self._folded(self._scan(pile)), folded)
 
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Make these rows the whole table. A replayed id is ignored, as in :meth:`merge`."""
-        self._add(rows, batch_id, _BASE)
+        self._add(rows, batch_id, _Part.base)
 
     def compact(self) -> None:
         """Fold everything into one base with one stored row per key, making reads plain scans."""
-        if len(self._live()) > 1:
-            self._write(self.read(), self.next_batch_id() - 1, _BASE)
+        if len(live := self._live()) > 1:
+            self._write(self.read(), _Part.base(live[0].last))
 
     def superseded(self) -> list[str]:
         """Folders that neither a reader nor a replay of the last batch needs any more.
@@ -93,46 +133,61 @@ class MergedTable:
         The table never deletes; these are for the owner's retention policy.
         """
         needed = {*self._live(), *self._live(before=self.next_batch_id() - 1)}
-        return [self._folder(*part) for part in self._finished() if part not in needed]
+        spare = (part for part in self._parts() if part not in needed)
+        return [self._folder(part) for part in spare if self._is_finished(part)]
 
     def _folded(self, rows: DataFrame) -> DataFrame:
         return self.fold(rows) if self.fold else rows
 
-    def _folder(self, batch_id: int, kind: str) -> str:
-        return f"{self.path}/{kind}-{batch_id:010d}"
-
-    def _scan(self, parts: list[_Part]) -> DataFrame:
-        if not parts:
+    def _folder(self, part: _Part) -> str:
+        return f"{self.path}/{part}"
+
+    def _is_finished(self, part: _Part) -> bool:
+        return files.is_finished(self.spark, self._folder(part))
+
+    def _scan(self, parts: list[_Part], keys: DataFrame | None = None) -> DataFrame:
+        folders = list(map(self._folder, parts))
+        if folders and self.section and keys is not None:
+            sections = keys.selectExpr(self.section).distinct().collect()
+            wanted = {f"{_SECTION}={number}" for (number,) in sections}
+            folders = [
+                f"{folder}/{name}"
+                for folder in folders
+                for name in wanted.intersection(files.names_in(self.spark, folder))
+            ]
+        if not folders:
             return literal_table(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*(self._folder(*part) for part in parts))
+        return self.spark.read.schema(self.schema).parquet(*folders, recursiveFileLookup=True)
 
-    def _add(self, rows: DataFrame, batch_id: int | None, kind: str) -> None:
+    def _add(self, rows: DataFrame, batch_id: int | None, kind: Callable[[int], _Part]) -> None:
         expected = self.next_batch_id()
         if batch_id is None:
             batch_id = expected
         if batch_id < expected - 1:
             raise ValueError(f"{self.path} is at batch {expected - 1}, but was given {batch_id}")
         if batch_id >= expected:
-            self._write(rows, batch_id, kind)
+            self._write(rows, kind(batch_id))
 
-    def _write(self, rows: DataFrame, batch_id: int, kind: str) -> None:
-        folder = self._folder(batch_id, kind)
+    def _write(self, rows: DataFrame, part: _Part) -> None:
+        folder, divided_by = self._folder(part), _SECTION if self.section else None
+        if self.section:
+            rows = rows.withColumn(_SECTION, F.expr(self.section)).hint("rebalance", _SECTION)
         if files.needs_writing(self.spark, folder):
-            files.marked_writer(rows).parquet(folder)
+            files.marked_writer(rows).parquet(folder, partitionBy=divided_by)
 
-    def _finished(self) -> Iterator[_Part]:
-        """Committed parts from the newest back. A base comes before the last batch it holds."""
-        names = (name.partition("-") for name in files.names_in(self.spark, self.path))
-        parts = [(int(number), kind) for kind, _, number in names if kind in (_BATCH, _BASE)]
-        for part in sorted(parts, key=lambda part: (-part[0], part[1] != _BASE)):
-            if files.is_finished(self.spark, self._folder(*part)):
-                yield part
+    def _parts(self) -> list[_Part]:
+        """All parts, committed or not, from the newest back and the widest first."""
+        matches = filter(None, map(_PART_NAME.fullmatch, files.names_in(self.spark, self.path)))
+        return sorted(map(_Part.parse, matches), key=lambda part: (-part.last, part.first))
 
     def _live(self, before: int | None = None) -> list[_Part]:
-        live = []
-        for batch_id, kind in self._finished():
-            if before is None or batch_id < before:
-                live.append((batch_id, kind))
-                if kind == _BASE:
-                    break
+        live, covered_from = [], math.inf if before is None else before
+        for part in self._parts():
+            if part.last < covered_from and self._is_finished(part):
+                live.append(part)
+                covered_from = part.first
         return live
+
+    def _newest_tier(self) -> list[_Part]:
+        live = self._live()
+        return list(takewhile(lambda part: part.tier == live[0].tier, live))

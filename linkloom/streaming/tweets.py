@@ -42,8 +42,9 @@ class TweetIngest(StreamingJob):
 class HashtagWindows(StreamingJob):
     """Counts distinct tweets per hashtag in sliding windows of the time they were created.
 
-    Repeats are found against a stored table of ids. Unlike streaming deduplication, that lets each
-    task drop its own copies first, so one tweet repeated without end cannot overload a partition.
+    Repeats are found against a stored table of ids, of which a batch opens only its own days.
+    Unlike streaming deduplication, that lets each task drop its own copies first, so one tweet
+    repeated without end cannot overload a partition.
     """
 
     def __init__(
@@ -52,7 +53,9 @@ class HashtagWindows(StreamingJob):
         super().__init__(spark, folder)
         self.length = length
         self.slide = slide
-        self.seen = self._table("seen", "tweet_id BIGINT", DataFrame.distinct)
+        self.seen = self._table(
+            "seen", "day DATE, tweet_id BIGINT", DataFrame.distinct, section="unix_date(day)"
+        )
         self.windows = self._table(
             "windows",
             "window_start TIMESTAMP_NTZ, hashtag STRING, n BIGINT",
@@ -62,7 +65,7 @@ class HashtagWindows(StreamingJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         tagged = batch.where("created_at IS NOT NULL AND size(hashtags) > 0")
         tweets = snapshot(tagged.select("tweet_id", "created_at", "hashtags").distinct())
-        ids = tweets.frame.select("tweet_id")
+        ids = tweets.frame.selectExpr("CAST(created_at AS DATE) AS day", "tweet_id")
         fresh = tweets.frame.join(self.seen.read(ids, before=batch_id), "tweet_id", "left_anti")
         in_windows = fresh.select(
             F.window("created_at", self.length, self.slide), "hashtags"
