@@ -27,7 +27,7 @@ def read_links(
 ) -> DataFrame:
     """Validate adjacency lists, and return one edge of weight 1 per listed link."""
     lines = source.read(spark)
-    set_aside_lines(malformed_adjacency_lines(lines), quarantine, strict, source.line_sep)
+    set_aside_lines(malformed_adjacency_lines(lines), quarantine, strict)
     return listed_links(parse_adjacency_lists(lines))
 
 
@@ -36,7 +36,7 @@ def read_edges(
 ) -> DataFrame:
     """Validate an edge list, and return one edge per line."""
     lines = source.read(spark)
-    set_aside_lines(malformed_edge_lines(lines), quarantine, strict, source.line_sep)
+    set_aside_lines(malformed_edge_lines(lines), quarantine, strict)
     return parse_edge_list(lines)
 
 

@@ -28,7 +28,7 @@ def increment_csv(
     """
     require_absent(spark, output, quarantine)
     checked = increment_lines(source.read(spark))
-    set_aside_lines(checked.where("NOT accepted"), quarantine, strict, source.line_sep)
+    set_aside_lines(checked.where("NOT accepted"), quarantine, strict)
     good = checked.where("accepted").drop("line", "accepted")
     write_lines(good.selectExpr("output AS line"), output)
     return good

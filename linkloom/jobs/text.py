@@ -39,6 +39,6 @@ def drop_blank_lines(spark: SparkSession, source: TextFiles, output: str) -> Lin
     """Copy the lines that are not empty, counting both kinds in the same single pass."""
     require_absent(spark, output)
     lines, observation = observed(source.read(spark), blank=F.count_if(is_blank("line")))
-    write_lines(lines.where(~is_blank("line")), output, source.line_sep)
+    write_lines(lines.where(~is_blank("line")), output)
     seen = observation.get
     return LineCounts(seen["blank"], seen["rows"] - seen["blank"])

@@ -16,12 +16,7 @@ class MalformedInputError(ValueError):
     """A job in strict mode met lines that it cannot use."""
 
 
-def set_aside_lines(
-    malformed: DataFrame,
-    quarantine: str | None,
-    strict: bool = False,
-    line_sep: str | None = None,
-) -> int:
+def set_aside_lines(malformed: DataFrame, quarantine: str | None, strict: bool = False) -> int:
     """Count and report malformed lines, writing them unchanged to ``quarantine`` if given.
 
     Jobs call this before they write their output, so a strict failure leaves none behind.
@@ -31,7 +26,7 @@ def set_aside_lines(
     """
     if quarantine:
         counted, observation = observed(malformed.select("line"))
-        write_lines(counted, quarantine, line_sep)
+        write_lines(counted, quarantine)
         count = observation.get["rows"]
     else:
         count = malformed.count()

@@ -45,9 +45,9 @@ class TextFiles:
         )
 
 
-def write_lines(rows: DataFrame, path: str, line_sep: str | None = None) -> None:
-    """Write the column ``line`` to a new text folder. Fails if the folder exists."""
-    marked_writer(rows.select("line")).text(path, lineSep=line_sep)
+def write_lines(rows: DataFrame, path: str) -> None:
+    """Write the column ``line``, each with a line feed, to a folder. Fails if that exists."""
+    marked_writer(rows.select("line")).text(path)
 
 
 def write_pairs(rows: DataFrame, key: str, value: str, path: str, suffix: str = "") -> DataFrame:
