@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import asdict
 from fractions import Fraction
 from functools import reduce
 from itertools import count, takewhile
@@ -11,13 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linkloom.functions.communities import state_text
 from linkloom.jobs.graph_files import read_edges
+from linkloom.jobs.restarts import pin_settings
 from linkloom.operators.graph import louvain
 from linkloom.operators.graph.local_moving import LouvainSettings
 from linkloom.operators.graph.louvain import ComputedLevel, Level
 from linkloom.operators.graph.weighted_graph import WeightedGraph
 from linkloom.sources import files
 from linkloom.sources.tables import literal_table
-from linkloom.sources.text import TextFiles, write_pairs
+from linkloom.sources.text import TextFiles, write_lines, write_pairs
 
 # The tables of a level, in the order written. The modularity is an exact fraction, so a restarted
 # run decides as an uninterrupted one does.
@@ -38,6 +40,16 @@ def write_history(levels: Sequence[Level], path: str) -> DataFrame:
     return history
 
 
+def run_single_level(
+    graph: WeightedGraph, summary: str, start: DataFrame | None = None
+) -> ComputedLevel:
+    """Run local moving once, and store its ``modularity`` and ``passes`` at ``summary``."""
+    files.require_absent(graph.edges.frame.sparkSession, summary)
+    level = louvain.run_level(graph, start=start)
+    files.write_table(louvain.history([level]), summary)
+    return level
+
+
 class LouvainRun:
     """A run whose whole state is its output folder.
 
@@ -54,8 +66,15 @@ class LouvainRun:
         self.settings = settings
 
     def run(self, source: TextFiles | None = None, stop_after_level: int | None = None) -> None:
-        """Start the run, or continue it. The ``source`` is read only if no level is finished."""
+        """Start the run, or continue it. The ``source`` is read only if no level is finished.
+
+        Raises:
+            SettingsMismatchError: If the folder was begun with other settings.
+        """
         levels = self.finished_levels()
+        if source is None and not levels:
+            raise FileNotFoundError(f"no finished level in {self.folder}, and no input was given")
+        pin_settings(self.spark, self.folder, asdict(self.settings))
         if louvain.needs_another_level(levels, self.settings):
             if stop_after_level is not None and stop_after_level < len(levels):
                 return
@@ -92,9 +111,12 @@ class LouvainRun:
         states = self._read(level, "vertices").withColumn("state", state_text())
         write_pairs(states, "vertex_id", "state", output)
 
-    def _load(self, source: TextFiles | None) -> WeightedGraph:
-        if source is None:
-            raise FileNotFoundError(f"no finished level in {self.folder}, and no input was given")
+    def export_edges(self, level: int, output: str) -> None:
+        """Write a level's edges as a weighted edge list, which can be loaded again."""
+        line = "concat_ws(chr(9), src, dst, weight) AS line"
+        write_lines(self._read(level, "edges").selectExpr(line), output)
+
+    def _load(self, source: TextFiles) -> WeightedGraph:
         return WeightedGraph.build(read_edges(self.spark, source))
 
     def _path(self, number: int, table: str) -> str:

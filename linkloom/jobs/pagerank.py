@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import logging
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.jobs.graph_files import read_links
+from linkloom.jobs.restarts import pin_settings
 from linkloom.operators.crawl import CRAWLED_PAGE_SCHEMA, newest_crawls
 from linkloom.operators.graph.convergence import converged_page_rank
 from linkloom.operators.graph.pagerank import (
@@ -63,9 +65,15 @@ class RestartableRanking:
         return count
 
     def run(self, links: DataFrame, stop_after: int | None = None) -> None:
-        """Make the iterations that are still missing, or only those up to ``stop_after``."""
-        done = self.finished_iterations()
-        last = min(self.settings.iterations, stop_after or self.settings.iterations)
+        """Make the iterations that are still missing, or only those up to ``stop_after``.
+
+        Raises:
+            SettingsMismatchError: If the folder was begun with other settings.
+        """
+        pin_settings(self.spark, self.folder, asdict(self.settings))
+        done, last = self.finished_iterations(), self.settings.iterations
+        if stop_after is not None:
+            last = min(last, stop_after)
         if done < last:
             self._iterate(LinkGraph.build(links), done, last)
         final = f"{self.folder}/ranks"

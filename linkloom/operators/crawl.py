@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.text import first_segment
-from linkloom.operators.graph.louvain import QUICK, detect_communities
+from linkloom.operators.graph.louvain import detect_communities
 from linkloom.operators.graph.pagerank import page_rank
 from linkloom.operators.ranking import top_per_group, with_position
 from linkloom.operators.records import sum_columns
@@ -81,7 +81,7 @@ def community_leading_pages(links: DataFrame, limit: int = 3) -> DataFrame:
     """Find communities of pages, and list each one's size, total rank and best pages."""
     merged = snapshot(sum_columns(links, "src", "dst")).frame
     ranked = snapshot(
-        detect_communities(merged, settings=QUICK)
+        detect_communities(merged)
         .join(page_rank(merged, keep_all=True), "vertex_id")
         .selectExpr("community", "vertex_id AS page", "rank")
     ).frame

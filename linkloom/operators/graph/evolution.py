@@ -2,48 +2,55 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.operators.graph.local_moving import LouvainSettings
-from linkloom.operators.graph.louvain import QUICK, detect_communities
+from linkloom.operators.graph.louvain import detect_communities
 from linkloom.operators.joins import lookup_join
+from linkloom.operators.records import sum_columns
 from linkloom.sources.scratch import snapshot
+from linkloom.sources.tables import literal_table
 
-# Weeks are scaled to equal total weight, to within half a part in this many.
-_SCALE_PRECISION = 100
+_WEEKS_AT_ONCE = 4
 
 
 def weekly_communities(
-    edges: DataFrame, time: str, settings: LouvainSettings = QUICK
+    edges: DataFrame, time: str, settings: LouvainSettings = LouvainSettings()
 ) -> DataFrame:
     """The ``community`` of each ``vertex_id`` in each ``week`` (from Monday) that it is active.
 
-    All weeks run together as separate parts of one graph, so more weeks take no more iterations.
-    With the weeks scaled to equal weight and the resolution set to their number, each vertex faces
-    the gains that it would in its week alone. Edges without a time are in no week.
+    Each week is a Louvain run of its own, so adding a week changes no other. The edges are read
+    once and stored in order of week, and a few runs share the cluster at a time. Edges without a
+    time are in no week.
     """
     day = f"CAST({time} AS DATE)"
     dated = edges.where(f"{time} IS NOT NULL").selectExpr(
         f"date_sub({day}, weekday({day})) AS week", "src", "dst", "weight"
     )
-    weeks = snapshot(
-        dated.groupBy("week").agg(F.expr("sum(weight) AS week_weight")),
-        heaviest=F.expr("nvl(max(week_weight), 0)"),
-    )
-    target = _SCALE_PRECISION * weeks.metrics["heaviest"]
-    side_by_side = lookup_join(dated, weeks.frame, "week").selectExpr(
-        "struct(week, src AS id) AS src",
-        "struct(week, dst AS id) AS dst",
-        f"weight * CAST(round({target} / week_weight) AS BIGINT) AS weight",
-    )
-    together = replace(settings, resolution=settings.resolution * max(weeks.rows, 1))
-    return detect_communities(side_by_side, settings=together).selectExpr(
-        "vertex_id.week AS week", "vertex_id.id AS vertex_id", "community.id AS community"
+    stored = snapshot(
+        sum_columns(dated, "week", "src", "dst").sortWithinPartitions("week"),
+        weeks=F.expr("array_join(collect_set(string(week)), ' ')"),
     )
 
+    def communities_of(week: date) -> DataFrame:
+        labels = detect_communities(stored.frame.where(F.col("week") == week), settings=settings)
+        return snapshot(labels.select(F.lit(week).alias("week"), "vertex_id", "community")).frame
+
+    weeks = map(date.fromisoformat, stored.metrics["weeks"].split())
+    with ThreadPoolExecutor(_WEEKS_AT_ONCE) as pool:
+        runs = [pool.submit(copy_context().run, communities_of, week) for week in weeks]
+    stored.discard()
+    id_type = edges.schema["src"].dataType.simpleString()
+    schema = f"week DATE, vertex_id {id_type}, community {id_type}"
+    none = literal_table(edges.sparkSession, [], schema)
+    return reduce(DataFrame.union, (run.result() for run in runs), none)
+
 
 def _strongest_match(matches: DataFrame, side: str, other: str) -> DataFrame:
     """For each community on one side: how many matches, the strongest, and how many it has."""

@@ -30,4 +30,6 @@ def propagate_labels(
             return ties.groupBy("dst").agg(winner).toDF("src", "community")
 
         start = own.selectExpr("src", "src AS community")
-        return advance(start, [vote] * iterations).frame.toDF("vertex_id", "community")
+        labels = advance(start, [vote] * iterations)
+    graph.discard()
+    return labels.frame.toDF("vertex_id", "community")

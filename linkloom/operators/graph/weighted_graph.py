@@ -66,3 +66,8 @@ class WeightedGraph:
         else:
             communities = labels.selectExpr("community AS vertex_id")
         return WeightedGraph.build(between_communities(self.edges.frame, labels), communities)
+
+    def discard(self) -> None:
+        """Remove the stored tables, once nothing will read them again."""
+        self.edges.discard()
+        self.vertices.discard()

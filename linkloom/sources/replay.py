@@ -84,12 +84,24 @@ def _new_inbox(spark: SparkSession) -> str:
     return inbox
 
 
+def _replay_rows(assigned: DataFrame, deliveries: int) -> Replay:
+    spark, schema = assigned.sparkSession, assigned.drop(_DELIVERY).schema
+    waiting, inbox = scratch_path(spark, "waiting"), _new_inbox(spark)
+    assigned.write.parquet(waiting, partitionBy=_DELIVERY)
+    return Replay(read_parquet_stream(spark, inbox, schema), waiting, inbox, deliveries)
+
+
 def as_row_stream(rows: DataFrame, deliveries: int = DELIVERIES) -> Replay:
     """Replay a table as a stream of Parquet files."""
-    spark = rows.sparkSession
-    waiting, inbox = scratch_path(spark, "waiting"), _new_inbox(spark)
-    _dealt_out(rows, deliveries).write.parquet(waiting, partitionBy=_DELIVERY)
-    return Replay(read_parquet_stream(spark, inbox, rows.schema), waiting, inbox, deliveries)
+    return _replay_rows(_dealt_out(rows, deliveries), deliveries)
+
+
+def as_daily_stream(rows: DataFrame, time: str, live_days: int) -> Replay:
+    """Replay the last ``live_days`` one by one, after a backlog of the older and undated rows."""
+    day = f"unix_date(CAST({time} AS DATE))"
+    backlog_until = rows.selectExpr(f"nvl(max({day}), 0)").first()[0] - live_days
+    delivery = F.expr(f"greatest({day} - ({backlog_until}), 0)")
+    return _replay_rows(rows.withColumn(_DELIVERY, delivery), live_days + 1)
 
 
 def as_text_stream(lines: DataFrame, deliveries: int = DELIVERIES) -> Replay:
