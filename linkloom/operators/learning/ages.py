@@ -2,30 +2,29 @@
 
 from __future__ import annotations
 
-import logging
-
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.people import OLDEST_AGE, YOUNGEST_AGE
 from linkloom.operators.graph.edges import triplets, undirected
 from linkloom.operators.joins import with_group_totals
-from linkloom.operators.learning.ranker import MIN_EXAMPLES, feature_vector, linear_score
+from linkloom.operators.learning.ranker import linear_score
 from linkloom.sources.scratch import snapshot
 
-_log = logging.getLogger(__name__)
-
-# Mean ages of the contacts by weight, by head and with busy people discounted, and of the second
-# circle. The last feature lets the model lean on the second circle when contacts are few.
+# How other means differ from the contacts' weighted one: by head, with busy people discounted, of
+# the second circle and of everyone. The last lets the second circle count more if contacts are few.
 _FEATURES = (
-    "by_weight",
-    "by_head",
-    "by_closeness",
-    "second_circle",
+    "by_head - by_weight",
+    "by_closeness - by_weight",
+    "second_circle - by_weight",
+    "overall - by_weight",
     "(second_circle - by_closeness) / (1 + known_contacts)",
 )
 
+# The ridge penalty weighs as much as fifteen examples whose features are off by twenty years.
+_PENALTY = 15 * 20**2
+
 
 def _describe_contacts(edges: DataFrame, known: DataFrame, overall: float) -> DataFrame:
     """The features of every vertex, and its own ``age`` if known, which never enters them."""
@@ -57,20 +56,17 @@ def _describe_contacts(edges: DataFrame, known: DataFrame, overall: float) -> Da
         mean("contact_age", "1").alias("by_head"),
         mean("contact_age", "sqrt(weight) * closeness").alias("by_closeness"),
         mean("circle_age", "sqrt(weight) * closeness").alias("second_circle"),
+        F.lit(overall).alias("overall"),
     )
 
 
 def _fit(examples: DataFrame) -> Column:
-    """A ridge regression on the features, unless the plain weighted mean errs less."""
-    training = examples.select(feature_vector(_FEATURES), F.expr("double(known_age) AS label"))
-    model = LinearRegression(solver="normal", regParam=0.01).fit(training)
-    learned = linear_score(_FEATURES, model.coefficients, model.intercept)
-    errors = examples.agg(
-        F.avg(F.abs(learned - F.col("known_age"))).alias("learned"),
-        F.expr("avg(abs(by_weight - known_age)) AS plain"),
-    ).first()
-    _log.info("mean error in training: %.2f by the model, %.2f by the weighted mean", *errors)
-    return learned if errors.learned < errors.plain else F.col("by_weight")
+    """A ridge regression that corrects the weighted mean, the more the more examples it has."""
+    terms = [F.expr(term) for term in (*_FEATURES, "known_age - by_weight")]
+    sums = examples.agg(*(F.sum(row * column) for row in terms[:-1] for column in terms)).first()
+    moments = np.array([total or 0.0 for total in sums]).reshape(len(_FEATURES), -1)
+    weights = np.linalg.solve(moments[:, :-1] + _PENALTY * np.eye(len(_FEATURES)), moments[:, -1])
+    return F.col("by_weight") + linear_score(_FEATURES, weights)
 
 
 def estimate_ages(edges: DataFrame, known: DataFrame, targets: DataFrame) -> DataFrame:
@@ -83,10 +79,8 @@ def estimate_ages(edges: DataFrame, known: DataFrame, targets: DataFrame) -> Dat
     overall = known.agg(F.avg("age")).first()[0]
     if overall is None:
         return targets.withColumn("estimated_age", F.lit(None).cast("double"))
-    described = snapshot(_describe_contacts(edges, known, overall), examples=F.count("known_age"))
-    estimate = F.col("by_weight")
-    if described.metrics["examples"] >= MIN_EXAMPLES:
-        estimate = _fit(described.frame.where("known_age IS NOT NULL"))
+    described = snapshot(_describe_contacts(edges, known, overall))
+    estimate = _fit(described.frame.where("known_age IS NOT NULL"))
     estimate = F.greatest(F.coalesce(estimate, F.lit(overall)), F.lit(YOUNGEST_AGE))
     return targets.join(described.frame, "vertex_id", "left").select(
         *targets.columns, F.least(estimate, F.lit(OLDEST_AGE)).alias("estimated_age")

@@ -1,9 +1,9 @@
 """Suggest one new contact for every vertex, by learning which pairs became contacts before.
 
-Every vertex that is not yet a neighbour is eligible. The model scores a pair by the ordinary
-neighbours it shares and by the candidate's popularity; having a celebrity in common says nothing.
-So all candidates that share no ordinary neighbour with a vertex differ in popularity alone, and the
-best of them is found exactly, without listing the pairs around a hub.
+The model scores a pair by the candidate's popularity and by all the neighbours it shares, each
+discounted by its degree. Candidates are put forward in three ways, none of which lists the pairs
+around a hub: an ordinary neighbour introduces its whole circle, a hub offers its closest member
+that is still a stranger, and the most popular stranger of all is always considered.
 """
 
 from __future__ import annotations
@@ -19,37 +19,86 @@ from linkloom.operators.learning.ranker import best_candidate, fit_ranker
 from linkloom.operators.ranking import with_position
 from linkloom.sources.scratch import snapshot
 
-# A vertex with more neighbours than this is a celebrity.
-ORDINARY_NEIGHBOURS = 100
+# A vertex with more neighbours than this is a hub.
+_HUB_NEIGHBOURS = 100
 
-_FEATURES = ("ln(1 + shared)", "int(shared = 0)", "sqrt(closeness)", "ln(popularity)")
+_FEATURES = ("ln(1 + shared)", "sqrt(allocation)", "sqrt(closeness)", "ln(popularity)")
 
 
-def _most_popular_strangers(arcs: DataFrame, ranking: DataFrame) -> DataFrame:
-    """For each vertex, the first ``position`` in the ranking that neither it nor a neighbour holds.
-
-    With n neighbours that position is at most n + 1, so later ones need not be looked at.
-    """
-    held = (
-        arcs.where("dst_position <= src_neighbours")
-        .selectExpr("src AS vertex_id", "dst_position AS position")
-        .unionByName(ranking.selectExpr("vertex_id", "explode(array(-1L, position)) AS position"))
-    )
+def _first_free(held: DataFrame, *keys: str) -> DataFrame:
+    """For each key, the first ``position`` after those that it holds, which start at -1."""
     with_the_next = "stack(2, position, true, position + 1, false) AS (position, held)"
-    first_free = snapshot(
-        held.selectExpr("vertex_id", with_the_next)
-        .groupBy("vertex_id", "position")
+    return snapshot(
+        held.selectExpr(*keys, with_the_next)
+        .groupBy(*keys, "position")
         .agg(F.expr("bool_or(held) AS held"))
         .where("NOT held")
-        .groupBy("vertex_id")
+        .groupBy(*keys)
         .agg(F.expr("min(position) AS position"))
     ).frame
-    holders = ranking.selectExpr("position", "vertex_id AS candidate", "neighbours AS popularity")
-    return lookup_join(first_free, holders, "position").drop("position")
 
 
-def _candidates(contacts: DataFrame) -> DataFrame:
-    """One row per ``vertex_id`` and ``candidate`` that could be its best, with the evidence."""
+def _most_popular_strangers(arcs: DataFrame, ranking: DataFrame) -> DataFrame:
+    """Pair each vertex with the first in the ranking that is neither it nor a neighbour.
+
+    With n neighbours that position is at most n + 1, so later ones need not be looked at.
+    """
+    own = ranking.selectExpr("vertex_id AS src", "explode(array(-1L, position)) AS position")
+    held = arcs.where("dst_position <= src_neighbours").select("src", "dst_position")
+    holders = ranking.selectExpr("position", "vertex_id AS dst")
+    return lookup_join(_first_free(own.union(held), "src"), holders, "position").drop("position")
+
+
+def _shared_hubs(pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """A row for each pair and ``hub`` of both its ends, with their ``src_seat`` and ``dst_seat``.
+
+    The hubs of the end with fewer neighbours are looked up at the other end.
+    """
+    forward = "src_neighbours <= dst_neighbours"
+    ends = f"IF({forward}, src, dst) AS quiet", f"IF({forward}, dst, src) AS busy"
+    return (
+        pairs.selectExpr("*", *ends)
+        .join(members.toDF("hub", "quiet", "quiet_seat"), "quiet")
+        .join(members.toDF("hub", "busy", "busy_seat"), ["hub", "busy"])
+        .selectExpr(
+            "hub",
+            "src",
+            "dst",
+            f"IF({forward}, quiet_seat, busy_seat) AS src_seat",
+            f"IF({forward}, busy_seat, quiet_seat) AS dst_seat",
+        )
+    )
+
+
+def _offers_of_hubs(arcs: DataFrame, members: DataFrame) -> DataFrame:
+    """Pair each member of a hub with the hub's closest member that is still a stranger to it."""
+    own = members.selectExpr("hub", "member AS src", "explode(array(-1L, seat.position)) position")
+    held = _shared_hubs(arcs, members).select("hub", "src", "dst_seat.position")
+    wanted = _first_free(own.union(held), "hub", "src").selectExpr("src", "(hub, position) place")
+    holders = members.selectExpr("struct(hub, seat.position) AS place", "member AS dst")
+    return lookup_join(wanted, holders, "place").drop("place")
+
+
+def _introductions(arcs: DataFrame) -> DataFrame:
+    """A row for each pair and ordinary neighbour of both its ends, with what that adds."""
+    return (
+        arcs.where(f"src_neighbours BETWEEN 2 AND {_HUB_NEIGHBOURS}")
+        .groupBy("src")
+        .agg(F.expr("collect_list(struct(dst, tie)) AS circle"))
+        .selectExpr("circle", "explode(circle) AS member")
+        .selectExpr("member", "1 / size(circle) AS allocation", "inline(circle)")
+        .where("member.dst != dst")
+        .selectExpr("member.dst AS src", "dst", "allocation", "member.tie * tie AS closeness")
+    )
+
+
+def describe_candidates(contacts: DataFrame) -> DataFrame:
+    """One row per ``vertex_id`` and ``candidate`` that is put forward, with the evidence.
+
+    That is the candidate's ``popularity`` and three sums over the ``shared`` neighbours: their
+    number, the ``allocation`` of one unit among each one's neighbours, and the ``closeness`` of
+    ties.
+    """
     counts = (
         contacts.selectExpr("explode(array(src, dst)) AS vertex_id", "weight")
         .groupBy("vertex_id")
@@ -57,38 +106,34 @@ def _candidates(contacts: DataFrame) -> DataFrame:
         .withColumn("order", -F.col("neighbours"))
     )
     ranking = snapshot(with_position(counts, [], ["order", "vertex_id"]).drop("order")).frame
-    arcs = snapshot(triplets(both_directions(contacts), ranking)).frame
-
-    member = "struct(dst, dst_neighbours, weight / sqrt(src_degree) AS tie)"
-    circles = (
-        arcs.where(f"src_neighbours BETWEEN 2 AND {ORDINARY_NEIGHBOURS}")
-        .groupBy("src")
-        .agg(F.expr(f"collect_list({member}) AS circle"))
-    )
-    introduced = (
-        circles.selectExpr("circle", "explode(circle) AS member")
-        .selectExpr("member", "inline(circle)")
-        .where("member.dst != dst")
-        .selectExpr(
-            "member.dst AS vertex_id",
-            "dst AS candidate",
-            "dst_neighbours AS popularity",
-            "member.tie * tie AS closeness",
-        )
+    tie = "weight / sqrt(src_degree) AS tie"
+    arcs = snapshot(triplets(both_directions(contacts), ranking).selectExpr("*", tie)).frame
+
+    of_hubs = arcs.where(f"src_neighbours > {_HUB_NEIGHBOURS}").selectExpr("*", "-weight AS order")
+    seat = "struct(position, tie, 1 / src_neighbours AS allocation) AS seat"
+    seated = with_position(of_hubs, ["src"], ["order", "dst_position"])
+    members = snapshot(seated.selectExpr("src AS hub", "dst AS member", seat)).frame
+
+    offers = _most_popular_strangers(arcs, ranking).unionByName(_offers_of_hubs(arcs, members))
+    evidence = "shared", "allocation", "closeness"
+    sums = [F.expr(f"nvl(sum({name}), 0) AS {name}") for name in evidence]
+    strangers = snapshot(
+        _introductions(arcs)
+        .selectExpr("*", "1L AS shared")
+        .unionByName(offers, allowMissingColumns=True)
+        .unionByName(arcs.selectExpr("src", "dst", "true AS acquainted"), allowMissingColumns=True)
+        .groupBy("src", "dst")
+        .agg(*sums, F.expr("count(acquainted) > 0 AS acquainted"))
+        .where("NOT acquainted")
+    ).frame
+    pairs = triplets(strangers, ranking.select("vertex_id", "neighbours"))
+    through_hubs = _shared_hubs(pairs, members).selectExpr(
+        "src", "dst", "1L AS shared", "src_seat.allocation", "src_seat.tie * dst_seat.tie closeness"
     )
-    acquainted = arcs.selectExpr("src AS vertex_id", "dst AS candidate", "true AS acquainted")
     return (
-        introduced.unionByName(_most_popular_strangers(arcs, ranking), allowMissingColumns=True)
-        .unionByName(acquainted, allowMissingColumns=True)
-        .groupBy("vertex_id", "candidate")
-        .agg(
-            F.expr("count(closeness) AS shared"),
-            F.expr("nvl(sum(closeness), 0) AS closeness"),
-            F.expr("max(popularity) AS popularity"),
-            F.expr("count(acquainted) > 0 AS acquainted"),
-        )
-        .where("NOT acquainted")
-        .drop("acquainted")
+        pairs.unionByName(through_hubs, allowMissingColumns=True)
+        .groupBy(F.expr("src AS vertex_id"), F.expr("dst AS candidate"))
+        .agg(*sums, F.expr("max(dst_neighbours) AS popularity"))
     )
 
 
@@ -118,10 +163,10 @@ def suggest_contacts(
     newly_met = both_directions(pairs.where("earlier = 0")).selectExpr(
         "src AS vertex_id", "dst AS candidate", "true AS is_hit"
     )
-    examples = _candidates(earlier).join(newly_met, ["vertex_id", "candidate"], "left")
+    examples = describe_candidates(earlier).join(newly_met, ["vertex_id", "candidate"], "left")
     score = fit_ranker(examples.fillna({"is_hit": False}), _FEATURES, plain_rule=F.col("shared"))
 
     contacts = pairs.selectExpr("src", "dst", "meetings AS weight")
     suggestion = best_candidate(score).alias("suggested_id")
-    best = _candidates(contacts).groupBy("vertex_id").agg(suggestion)
+    best = describe_candidates(contacts).groupBy("vertex_id").agg(suggestion)
     return vertex_ids(contacts).join(best, "vertex_id", "left")

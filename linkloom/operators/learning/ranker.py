@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-import math
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
@@ -15,27 +14,22 @@ from linkloom.sources.scratch import scratch_scope, snapshot
 
 _log = logging.getLogger(__name__)
 
-# With fewer examples than this of each outcome, a fitted model would mostly describe noise.
-MIN_EXAMPLES = 50
 
-
-def feature_vector(features: Sequence[str]) -> Column:
+def _feature_vector(features: Sequence[str]) -> Column:
     """Pack SQL expressions into the vector column that Spark's estimators read."""
     doubles = ", ".join(f"CAST({feature} AS DOUBLE)" for feature in features)
     return array_to_vector(F.expr(f"array({doubles})")).alias("features")
 
 
-def linear_score(
-    features: Sequence[str], weights: Sequence[float], intercept: float = 0.0
-) -> Column:
+def linear_score(features: Sequence[str], weights: Sequence[float]) -> Column:
     """A fitted linear model as a plain expression, so that applying it stays in generated code."""
-    terms = [f"{float(weight)}D * ({feature})" for feature, weight in zip(features, weights)]
-    return F.expr(" + ".join([f"{float(intercept)}D", *terms]))
+    terms = (f"{float(weight)}D * ({feature})" for feature, weight in zip(features, weights))
+    return F.expr(" + ".join(terms))
 
 
-def best_candidate(score: Column, value: str = "candidate") -> Column:
-    """Aggregate: a column of the highest-scoring row; ties go to the larger ``candidate``."""
-    return F.max_by(value, F.struct(score, "candidate"))
+def best_candidate(score: Column) -> Column:
+    """Aggregate: the highest-scoring ``candidate``; ties go to the larger."""
+    return F.max_by("candidate", F.struct(score, "candidate"))
 
 
 def _fit_logistic(examples: DataFrame, features: Sequence[str]) -> Column:
@@ -45,7 +39,7 @@ def _fit_logistic(examples: DataFrame, features: Sequence[str]) -> Column:
         examples.withColumns(cell)
         .groupBy(*cell, "is_hit")
         .count()
-        .select(feature_vector(list(cell)), F.expr("double(is_hit) AS label"), "count")
+        .select(_feature_vector(list(cell)), F.expr("double(is_hit) AS label"), "count")
     )
     model = LogisticRegression(weightCol="count", regParam=1e-4, tol=1e-5, maxIter=40).fit(training)
     # Coarse scores keep ties between candidates from hanging on the order of a sum.
@@ -53,21 +47,13 @@ def _fit_logistic(examples: DataFrame, features: Sequence[str]) -> Column:
 
 
 def fit_ranker(examples: DataFrame, features: Sequence[str], plain_rule: Column) -> Column:
-    """Fit a logistic model of ``is_hit``, and return its score if it beats a plain rule.
+    """Fit a regularised logistic model of ``is_hit``, and return its score.
 
-    ``examples`` has one row per ``vertex_id`` and ``candidate``. The model must pick the right
-    candidate for clearly more of those vertices than ``plain_rule`` does; otherwise that rule is
-    returned.
+    ``plain_rule`` is returned only where no model exists: when the examples lack hits or misses.
     """
     with scratch_scope(examples.sparkSession):
         stored = snapshot(examples, hits=F.count_if("is_hit"))
-        if min(stored.metrics["hits"], stored.rows - stored.metrics["hits"]) < MIN_EXAMPLES:
-            return plain_rule
-        learned = _fit_logistic(stored.frame, features)
-        picks = stored.frame.groupBy("vertex_id").agg(
-            best_candidate(learned, "is_hit").alias("learned"),
-            best_candidate(plain_rule, "is_hit").alias("plain"),
-        )
-        hits, plain_hits = picks.selectExpr("count_if(learned)", "count_if(plain)").first()
-    _log.info("hits in training: %d by the model, %d by the plain rule", hits, plain_hits)
-    return learned if hits > plain_hits + math.sqrt(plain_hits) / 2 else plain_rule
+        if 0 < stored.metrics["hits"] < stored.rows:
+            return _fit_logistic(stored.frame, features)
+    _log.warning("the examples do not show both outcomes; ranking by the plain rule")
+    return plain_rule
