@@ -24,18 +24,21 @@ def count_triangles(edges: DataFrame) -> DataFrame:
 
     Every edge is pointed at its end with more neighbours. A hub then points at almost nobody, and
     no vertex points at more than the square root of twice the number of edges. Each triangle is
-    found once, by intersecting those short lists along an edge; pairs are never listed.
+    found once, by intersecting those short lists along an edge; pairs are never listed. An edge
+    carries only the part of its list that lies above its own end, since no other can be shared.
     """
     pairs = snapshot(neighbour_pairs(edges)).frame
     counts = snapshot(neighbour_counts(pairs)).frame
-    upward = "struct(src_neighbours AS n, src AS id) < struct(dst_neighbours AS n, dst AS id)"
+    ends = "struct(src_neighbours AS n, src AS id), struct(dst_neighbours AS n, dst AS id)"
     lists = snapshot(
         triplets(pairs, counts)
-        .groupBy(F.expr(f"IF({upward}, src, dst) AS low"))
-        .agg(F.expr(f"collect_list(IF({upward}, dst, src)) AS above_low"))
+        .groupBy(F.expr(f"least({ends}).id AS low"))
+        .agg(F.expr(f"sort_array(collect_list(greatest({ends}))).id AS above_low"))
     ).frame
     along_edges = lookup_join(
-        lists.where("size(above_low) > 1").selectExpr("*", "explode(above_low) AS middle"),
+        lists.selectExpr("*", "posexplode(above_low) AS (place, middle)")
+        .where("place + 1 < size(above_low)")
+        .selectExpr("low", "middle", "slice(above_low, place + 2, size(above_low)) AS above_low"),
         lists.toDF("middle", "above_middle"),
         "middle",
     )

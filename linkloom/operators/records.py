@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.numbers import truncated_quotient
-from linkloom.operators.joins import with_group_totals
 
 
 def summarise_integers(rows: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
@@ -38,17 +37,7 @@ def merge_count_maps(rows: DataFrame, by: str, counts: str, key: str = "key") ->
     return sum_columns(entries, by, key)
 
 
-def as_count_maps(
-    entries: DataFrame, by: str, key: str = "key", entries_per_map: int = 100_000
-) -> DataFrame:
-    """Gather stored, merged entries into one map ``counts`` per group.
-
-    A group with more keys than one row should hold continues in further rows, numbered by
-    ``piece``, whose keys are disjoint.
-    """
-    pieces = F.ceil(F.count("*") / entries_per_map).alias("pieces")
-    return (
-        with_group_totals(entries, by, pieces)
-        .groupBy(by, F.pmod(F.xxhash64(key), "pieces").cast("int").alias("piece"))
-        .agg(F.map_from_entries(F.sort_array(F.collect_list(F.struct(key, "n")))).alias("counts"))
-    )
+def as_count_maps(entries: DataFrame, by: str, key: str = "key") -> DataFrame:
+    """Gather merged entries into one map ``counts`` per group."""
+    in_order = F.sort_array(F.collect_list(F.struct(key, "n")))
+    return entries.groupBy(by).agg(F.map_from_entries(in_order).alias("counts"))

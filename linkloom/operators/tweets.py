@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from linkloom.functions.json import parse_object, typed_fields
 from linkloom.functions.times import parse_feed_time
-from linkloom.operators.joins import lookup_join
+from linkloom.operators.joins import lookup_join, shuffle_partitions
 from linkloom.operators.text import count_words
 
 # The fields of the feed that are read; the others are skipped unparsed.
@@ -102,8 +102,9 @@ def hashtag_links(tweets: DataFrame) -> DataFrame:
     blocks = tag_sets.selectExpr(
         "*", f"explode(sequence(1, greatest(size(tags), 1), {_TAGS_PER_BLOCK})) AS start"
     ).selectExpr("weight", "slice(tags, start, size(tags)) AS tags")
+    # Given no count, Spark would merge these few, small rows into one task again.
     return (
-        blocks.repartition("tags")
+        blocks.repartition(shuffle_partitions(tweets.sparkSession), "tags")
         .selectExpr("*", f"posexplode(slice(tags, 1, {_TAGS_PER_BLOCK})) AS (place, src)")
         .selectExpr("src", "explode(slice(tags, place + 2, size(tags))) AS dst", "weight")
     )
