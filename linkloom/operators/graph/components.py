@@ -7,7 +7,7 @@ works on a smaller graph (Bögeholz, Brand and Todor, "In-database connected com
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.operators.graph.edges import both_directions, neighbour_pairs, vertex_ids
@@ -18,6 +18,7 @@ from linkloom.operators.graph.groupings import (
     with_communities,
 )
 from linkloom.operators.joins import lookup_join, with_group_totals
+from linkloom.operators.ranking import with_position
 from linkloom.sources.scratch import snapshot
 
 
@@ -42,15 +43,35 @@ def _contraction(pairs: DataFrame, seed: int) -> DataFrame:
     return labels.frame
 
 
-def with_components(edges: DataFrame, vertices: DataFrame, *totals: Column) -> DataFrame:
-    """Attach aggregates of each connected component to a table that holds every vertex once."""
+def _contraction_steps(edges: DataFrame) -> list[DataFrame]:
+    """The labels of each contraction in turn, until no edge is left."""
     pairs, steps = snapshot(neighbour_pairs(edges)), []
     while pairs.rows:
         steps.append(_contraction(pairs.frame, seed=len(steps)))
         contracted = snapshot(neighbour_pairs(between_communities(pairs.frame, steps[-1])))
         pairs.discard()
         pairs = contracted
+    pairs.discard()
+    return steps
+
 
+def patches(edges: DataFrame, size: int) -> DataFrame:
+    """Deal the ends of edges into a ``patch`` of ``size`` each, keeping neighbours mostly together.
+
+    The vertices are ordered by the groups that contraction puts them in, coarsest first.
+    """
+    paths = vertex_ids(edges).selectExpr("vertex_id", "array(vertex_id) AS path").limit(0)
+    for labels in reversed(_contraction_steps(edges)):
+        above = lookup_join(labels, paths.toDF("community", "path"), "community", "left")
+        path = "array_append(nvl(path, array()), community) AS path"
+        paths = snapshot(above.selectExpr("vertex_id", path)).frame
+    placed = with_position(paths, [], ["path", "vertex_id"])
+    return snapshot(placed.selectExpr("vertex_id", f"position div {size} AS patch")).frame
+
+
+def with_components(edges: DataFrame, vertices: DataFrame, *totals: Column) -> DataFrame:
+    """Attach aggregates of each connected component to a table that holds every vertex once."""
+    steps = _contraction_steps(edges)
     mark = F.col("vertex_id")
     if steps:
         marks = compose_labels(steps).toDF("vertex_id", "_mark")

@@ -7,13 +7,15 @@ k-core decomposition"). Their table has the vertex ``src``, its ``core`` and the
 
 from __future__ import annotations
 
-from functools import partial
+from collections import defaultdict
+from functools import cache, partial
 from itertools import count
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.operators.graph.components import with_components
+from linkloom.operators.graph.components import patches, with_components
 from linkloom.operators.graph.edges import (
     both_directions,
     neighbour_counts,
@@ -29,6 +31,10 @@ from linkloom.operators.graph.iteration import (
 )
 from linkloom.sources.scratch import snapshot
 
+# A task settles at most this many vertices by itself, each with at most this many neighbours.
+_PATCH_VERTICES = 50_000
+_THIN_NEIGHBOURS = 16
+
 
 def _lower(arcs: CachedArcs, estimates: DataFrame) -> DataFrame:
     """Take h-indexes. Equal estimates are counted first, so a hub sorts only distinct values."""
@@ -80,6 +86,40 @@ def _unravel(pairs: DataFrame, estimates: DataFrame) -> DataFrame:
     return fates.selectExpr("vertex_id AS src", "core - int(falls) AS core", "core AS previous")
 
 
+def _thin_patches(pairs: DataFrame, counts: DataFrame) -> DataFrame:
+    thin = counts.where(f"neighbours <= {_THIN_NEIGHBOURS}")
+    return patches(triplets(pairs, thin).dropna(), _PATCH_VERTICES)
+
+
+def _settle_patches(arcs: CachedArcs, patched: DataFrame, estimates: DataFrame) -> DataFrame:
+    """Let a task follow all the falls within a patch that has some, as along a strip or a mesh.
+
+    The estimates around the patch stay as they are. They are too high if anything, so the patch's
+    own never fall too far.
+    """
+
+    def settle(patch: pd.DataFrame) -> pd.DataFrame:
+        cores, neighbours = dict(zip(patch.src, patch.core)), defaultdict(list)
+        for src, dst in zip(patch.src, patch.dst):
+            neighbours[dst] += [src] if src != dst else []
+        waiting = set(neighbours)
+        while waiting:
+            vertex = waiting.pop()
+            support = sorted((cores[other] for other in neighbours[vertex]), reverse=True)
+            h_index = sum(core >= place for place, core in enumerate(support, 1))
+            if h_index < cores[vertex]:
+                cores[vertex] = h_index
+                waiting.update(other for other in neighbours[vertex] if other in neighbours)
+        return pd.DataFrame({"src": list(neighbours), "core": [cores[v] for v in neighbours]})
+
+    falling = patched.join(estimates.where("core < previous"), F.expr("vertex_id = src"))
+    members = patched.join(falling.select("patch").distinct(), "patch").toDF("patch", "dst")
+    current = estimates.select("src", "core")
+    settled = arcs.into(members).with_source(current).groupBy("patch")
+    lowered = settled.applyInPandas(settle, current.schema).union(current)
+    return lowered.groupBy("src").agg(F.expr("min(core) AS core"))
+
+
 def core_numbers(edges: DataFrame) -> DataFrame:
     """The ``core`` of each vertex with a neighbour. Direction, weights and loops are ignored."""
     pairs = snapshot(neighbour_pairs(edges))
@@ -87,6 +127,7 @@ def core_numbers(edges: DataFrame) -> DataFrame:
     own = counts.frame.selectExpr("vertex_id AS src", "vertex_id AS dst")
     both_ways = both_directions(pairs.frame).unionByName(own)
     state, fallen = counts.frame.toDF("src", "core"), counts.rows
+    patched = cache(partial(_thin_patches, pairs.frame, counts.frame))
 
     with cached_arcs(both_ways, 2 * pairs.rows + counts.rows, counts) as arcs:
         for stretch in count(1):
@@ -102,4 +143,7 @@ def core_numbers(edges: DataFrame) -> DataFrame:
                 break
             if stretch % SNAPSHOTS_BEFORE_SHORTCUTS == 0:
                 state = advance(state, [partial(_unravel, pairs.frame), partial(_lower, arcs)], 1)
+            elif stretch > SNAPSHOTS_BEFORE_SHORTCUTS:
+                settle = partial(_settle_patches, arcs, patched())
+                state = advance(state, [settle, partial(_lower, arcs)], 1)
     return state.frame.selectExpr("src AS vertex_id", "int(core) AS core")

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from functools import reduce
-from itertools import count, islice
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.operators.graph.edges import vertex_ids
+from linkloom.operators.graph.edges import both_directions, triplets, vertex_ids
 from linkloom.operators.graph.iteration import (
     SNAPSHOTS_BEFORE_SHORTCUTS,
     STEPS_PER_SNAPSHOT,
@@ -18,10 +18,15 @@ from linkloom.operators.graph.iteration import (
 from linkloom.operators.joins import lookup_join
 from linkloom.sources.scratch import Snapshot, snapshot
 
+# Only a vertex with at most this many arcs is bypassed, which bounds the shortcuts that replace it.
+_THIN_ARCS = 16
 
-def _search(
-    reached: Snapshot, arcs: Snapshot, vertices: Snapshot, most_snapshots: int | None = None
-) -> Snapshot:
+# Bypassing goes on while one step removes at least this many vertices, and this share of them.
+_LEAST_BYPASSED = 8
+_LEAST_BYPASSED_SHARE = 0.03
+
+
+def _search(reached: Snapshot, arcs: Snapshot, vertices: Snapshot, most_snapshots: int) -> Snapshot:
     """Extend the ``best`` routes that are ``fresh`` along arcs of some ``length``, until none is.
 
     Only improved routes travel on. An arc of length 0 to itself lets a vertex hold its new route
@@ -49,26 +54,57 @@ def _search(
             routes = known.withColumn("fresh", F.lit(False)).unionByName(found)
             return routes.groupBy("src").agg(keep_better).select("src", "route.*")
 
-        for _ in islice(count(), most_snapshots):
-            reached = advance(reached, [explore], fresh=F.count_if("fresh"))
+        frontier = F.expr("min(IF(fresh, best.depth, NULL))")
+        for _ in range(most_snapshots):
+            reached = advance(reached, [explore], fresh=F.count_if("fresh"), frontier=frontier)
             if not reached.metrics["fresh"]:
                 break
     return reached
 
 
-def _chain_shortcuts(links: DataFrame, vertices: DataFrame) -> DataFrame:
-    """An arc to each vertex with a single referrer, from where the chain of such starts."""
-    referrers = links.groupBy("dst").agg(F.expr("IF(count(1) = 1, min(src), NULL)"))
-    forest = vertices.toDF("node").join(referrers.toDF("node", "parent"), "node", "left")
-    chains = trace_roots(forest).where("depth > 1")
-    return chains.selectExpr("root AS src", "node AS dst", "depth AS length")
+def _shortest(arcs: DataFrame) -> Snapshot:
+    return snapshot(arcs.groupBy("src", "dst").agg(F.expr("min(length) AS length")))
+
+
+def _with_shortcuts(arcs: DataFrame) -> Snapshot:
+    """Add arcs with which a search crosses any long, thin shape in logarithmically many steps.
+
+    Each step bypasses some vertices with few arcs, no two of them neighbours: whatever leads into
+    one is joined to whatever leads out. Distances between the rest stay as they were, and the next
+    step works on that smaller graph.
+    """
+    levels = [_shortest(arcs.where("src != dst"))]
+    for seed in count():
+        comes_first = f"xxhash64({seed}, src) < min(xxhash64({seed}, dst))"
+        chosen = snapshot(
+            both_directions(levels[-1].frame)
+            .groupBy("src")
+            .agg(F.expr(f"count(1) <= {_THIN_ARCS} AND {comes_first}"))
+            .toDF("vertex_id", "bypassed"),
+            bypassed=F.count_if("bypassed"),
+        )
+        enough = max(_LEAST_BYPASSED, _LEAST_BYPASSED_SHARE * chosen.rows)
+        if pays := chosen.metrics["bypassed"] >= enough:
+            marked = triplets(levels[-1].frame, chosen.frame)
+            entering = marked.where("dst_bypassed").selectExpr("src", "dst via", "length first")
+            leaving = marked.where("src_bypassed").selectExpr("src AS via", "dst", "length")
+            around = entering.join(leaving, "via").selectExpr("src", "dst", "first + length length")
+            others = marked.where("NOT (src_bypassed OR dst_bypassed)").select(around.columns)
+            levels.append(_shortest(others.union(around.where("src != dst"))))
+        chosen.discard()
+        if not pays:
+            break
+    everything = _shortest(reduce(DataFrame.union, (level.frame for level in levels)))
+    for level in levels:
+        level.discard()
+    return everything
 
 
 def nearest_origins(edges: DataFrame, is_origin: Column) -> DataFrame:
     """Each vertex's ``depth`` along directed edges from the nearest ``origin``, the least on a tie.
 
-    Both are null for a vertex that no origin leads to. A search that turns out to be long is given
-    shortcuts, with which it crosses a chain of any length in one step.
+    Both are null for a vertex that no origin leads to. A search that turns out to be long drops the
+    arcs into the vertices that are settled, and adds shortcuts through what is left.
 
     Args:
         is_origin: A condition on ``vertex_id``.
@@ -78,12 +114,18 @@ def nearest_origins(edges: DataFrame, is_origin: Column) -> DataFrame:
     origins = vertices.frame.where(is_origin).selectExpr(
         "vertex_id AS src", "struct(0 AS depth, vertex_id AS origin) AS best", "true AS fresh"
     )
-    reached = _search(snapshot(origins), pairs, vertices, SNAPSHOTS_BEFORE_SHORTCUTS)
-    if reached.metrics["fresh"]:
-        links = pairs.frame.where("src != dst")
-        with_shortcuts = snapshot(links.unionByName(_chain_shortcuts(links, vertices.frame)))
-        all_fresh = advance(reached, [lambda routes: routes.withColumn("fresh", F.lit(True))])
-        reached = _search(all_fresh, with_shortcuts, vertices)
+    patience = SNAPSHOTS_BEFORE_SHORTCUTS
+    reached = _search(snapshot(origins), pairs, vertices, patience)
+    while reached.metrics["fresh"]:
+        settled = reached.frame.where(f"best.depth <= {reached.metrics['frontier']}")
+        arcs = _with_shortcuts(
+            lookup_join(pairs.frame, settled.selectExpr("src AS dst"), "dst", "left_anti")
+        )
+        ends, patience = snapshot(vertex_ids(arcs.frame)), 4 * patience
+        reached = _search(reached, arcs, ends, patience)
+        arcs.discard()
+        ends.discard()
+    pairs.discard()
     depths = reached.frame.selectExpr("src AS vertex_id", "best.*")
     return vertices.frame.join(depths, "vertex_id", "left")
 
