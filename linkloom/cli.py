@@ -11,26 +11,33 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from linkloom.functions.json import record_json
 from linkloom.functions.text import WHITE_SPACE
 from linkloom.jobs import graph_files, records, text, tweets
 from linkloom.jobs.louvain import LouvainRun
 from linkloom.jobs.memberships import MembershipTable
 from linkloom.jobs.pagerank import CrawlIndex, RestartableRanking, rank_pages
+from linkloom.jobs.restarts import SettingsMismatchError
 from linkloom.operators.graph import louvain
 from linkloom.operators.graph.local_moving import LouvainSettings
 from linkloom.operators.graph.pagerank import RankSettings
+from linkloom.operators.records import summarise_integers
+from linkloom.operators.sql import ask_about_people
 from linkloom.plans.catalog import named_queries
 from linkloom.session import build_session
 from linkloom.sources.files import require_absent, write_table
 from linkloom.sources.json_lines import load_schema
 from linkloom.sources.quarantine import MalformedInputError
 from linkloom.sources.scratch import scratch_scope
-from linkloom.sources.text import TextFiles
+from linkloom.sources.sequence_files import write_sequence_files
+from linkloom.sources.text import TextFiles, write_lines
 from linkloom.streaming.catalog import STREAMS, open_stream
 
 Command = Callable[[SparkSession, Namespace], DataFrame | None]
 AddCommand = Callable[..., ArgumentParser]
 
+_USER_ERRORS = FileExistsError, FileNotFoundError, MalformedInputError, SettingsMismatchError
+
 
 def _word_count(spark: SparkSession, args: Namespace) -> None:
     """Count the words of text files and write (word,n) lines."""
@@ -53,6 +60,29 @@ def _increment_csv(spark: SparkSession, args: Namespace) -> None:
     records.increment_csv(spark, args.input, args.output, args.quarantine, args.strict)
 
 
+def _mean(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Give the count, sum and truncated mean of an integer column of a Parquet table."""
+    return summarise_integers(spark.read.parquet(args.input), args.column, args.by)
+
+
+def _people_sql(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Answer SQL about a Parquet table of people, which it offers as the view person."""
+    return ask_about_people(spark.read.parquet(args.input), args.request)
+
+
+def _to_json(spark: SparkSession, args: Namespace) -> None:
+    """Write the rows of a Parquet table as JSON Lines."""
+    require_absent(spark, args.output)
+    rows = spark.read.parquet(args.input)
+    write_lines(rows.select(record_json(*args.columns).alias("line")), args.output)
+
+
+def _store_pairs(spark: SparkSession, args: Namespace) -> None:
+    """Write a text and an integer column of a Parquet table as SequenceFiles."""
+    require_absent(spark, args.output)
+    write_sequence_files(spark.read.parquet(args.input), args.key, args.value, args.output)
+
+
 def _suffix_pairs(spark: SparkSession, args: Namespace) -> None:
     """Write SequenceFiles of text keys and integer values as (key,value) lines."""
     records.suffix_stored_pairs(spark, args.input, args.output, args.suffix)
@@ -92,6 +122,16 @@ def _louvain(spark: SparkSession, args: Namespace) -> DataFrame:
     return louvain.history(run.finished_levels())
 
 
+def _export_level(spark: SparkSession, args: Namespace) -> None:
+    """Write the vertex states and the edges of a saved Louvain level as text."""
+    require_absent(spark, args.output)
+    run = LouvainRun(spark, args.input)
+    if args.level not in range(len(run.finished_levels())):
+        raise FileNotFoundError(f"no finished level {args.level} in {args.input}")
+    run.export_states(args.level, f"{args.output}/vertices")
+    run.export_edges(args.level, f"{args.output}/edges")
+
+
 def _tweet_sql(spark: SparkSession, args: Namespace) -> DataFrame:
     """Answer SQL about JSON Lines files, which it offers as the view tweet."""
     schema = load_schema(spark, args.schema) if args.schema else None
@@ -110,13 +150,18 @@ def _ingest_tweets(spark: SparkSession, args: Namespace) -> None:
 
 def _merge_tweets(spark: SparkSession, args: Namespace) -> None:
     """Merge a Parquet table of feed lines into a stored archive of tweets."""
-    tweets.TweetArchive(spark, args.output).merge_feed(spark.read.parquet(args.input))
+    archive = tweets.TweetArchive(spark, args.output)
+    if args.start_from:
+        archive.start_from(spark.read.parquet(args.start_from))
+    archive.merge_feed(spark.read.parquet(args.input))
 
 
 def _update_groups(spark: SparkSession, args: Namespace) -> DataFrame:
     """Merge a Parquet table of group changes into a stored table of vertices."""
-    outcomes = MembershipTable(spark, args.output).apply(spark.read.parquet(args.input))
-    return outcomes.groupBy("outcome").count()
+    memberships = MembershipTable(spark, args.output)
+    if args.start_from:
+        memberships.start_from(spark.read.parquet(args.start_from))
+    return memberships.apply(spark.read.parquet(args.input)).groupBy("outcome").count()
 
 
 def _refresh_ranks(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -180,6 +225,19 @@ def _add_file_commands(add: AddCommand) -> None:
     add("infer-schema", _infer_schema)
 
 
+def _add_record_commands(add: AddCommand) -> None:
+    mean = add("mean", _mean, reads=str, writes=False)
+    mean.add_argument("column")
+    mean.add_argument("--by", nargs="+", default=[], help="columns to group by")
+    add("people-sql", _people_sql, reads=str, writes=False).add_argument(
+        "request", help="SQL text, such as 'SELECT age_in_two_years(age) FROM person'"
+    )
+    add("to-json", _to_json, reads=str).add_argument("--columns", nargs="+", default=["*"])
+    pairs = add("store-pairs", _store_pairs, reads=str)
+    pairs.add_argument("--key", default="pair_key")
+    pairs.add_argument("--value", default="pair_value")
+
+
 def _add_graph_commands(add: AddCommand) -> None:
     add("backlinks", _backlinks)
 
@@ -196,13 +254,17 @@ def _add_graph_commands(add: AddCommand) -> None:
     communities.add_argument("--allowed-stalls", type=int, default=LouvainSettings.allowed_stalls)
     communities.add_argument("--stop-after-level", type=int)
     communities.add_argument("--resume", action="store_true", help="continue a stopped run")
+    add("export-level", _export_level, reads=str).add_argument("--level", type=int, default=0)
 
 
 def _add_table_commands(add: AddCommand) -> None:
     ingest = add("ingest-tweets", _ingest_tweets, reads=str)
     ingest.add_argument("--quarantine", help="folder for lines that hold no tweet")
-    add("merge-tweets", _merge_tweets, reads=str)
-    add("update-groups", _update_groups, reads=str)
+    for upsert in (
+        add("merge-tweets", _merge_tweets, reads=str),
+        add("update-groups", _update_groups, reads=str),
+    ):
+        upsert.add_argument("--start-from", help="Parquet table that fills a new output first")
     refresh = add("refresh-ranks", _refresh_ranks, reads=str)
     refresh.add_argument("--tolerance", type=float, default=0.001, help="relative error of a rank")
 
@@ -225,6 +287,7 @@ def build_parser() -> ArgumentParser:
     parser.add_argument("--show", type=int, default=20, help="how many result rows to print")
     add = partial(_add_command, parser.add_subparsers(required=True, metavar="COMMAND"))
     _add_file_commands(add)
+    _add_record_commands(add)
     _add_graph_commands(add)
     _add_table_commands(add)
     return parser
@@ -241,7 +304,7 @@ def main(argv: Sequence[str] | None = None) -> int:
             result = args.command(spark, args)
             if result is not None:
                 result.show(args.show, truncate=False)
-    except (FileExistsError, FileNotFoundError, MalformedInputError) as error:
+    except _USER_ERRORS as error:
         print(f"linkloom: {error}", file=sys.stderr)
         return 1
     return 0

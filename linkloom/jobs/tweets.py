@@ -30,9 +30,10 @@ def ask_about_tweets(
 def discover_schema(spark: SparkSession, source: TextFiles, output: str) -> DataFrame:
     """Infer and store the schema of JSON Lines; returns each leaf's ``path`` and ``data_type``."""
     require_absent(spark, output)
-    schema = json_lines.infer_schema(source.read(spark))
+    lines = source.read(spark)
+    schema = json_lines.infer_schema(lines)
     json_lines.save_schema(spark, schema, output)
-    leaves = list(json_lines.leaf_paths(schema))
+    leaves = list(json_lines.leaf_paths(json_lines.written_types(lines, schema)))
     return literal_table(spark, leaves, "path STRING, data_type STRING")
 
 
@@ -82,6 +83,10 @@ class TweetArchive:
         schema = f"{SCHEMAS['tweets']}, origin STRING, stored_in INT, counted_in INT"
         self.table = MergedTable(spark, path, schema, _merge_versions)
 
+    def start_from(self, tweets: DataFrame) -> None:
+        """Fill a new archive with typed tweets. Does nothing to one that holds any batch."""
+        self.table.start_from(self._stamped(tweets, "archive", batch_id=0))
+
     def add_tweets(self, tweets: DataFrame) -> None:
         """Store typed tweets, such as an earlier archive."""
         self._merge(tweets, "archive")
@@ -106,10 +111,13 @@ class TweetArchive:
 
     def _merge(self, tweets: DataFrame, origin: str) -> None:
         batch_id = self.table.next_batch_id()
-        stamped = tweets.selectExpr(
+        self.table.merge(self._stamped(tweets, origin, batch_id), batch_id)
+
+    @staticmethod
+    def _stamped(tweets: DataFrame, origin: str, batch_id: int) -> DataFrame:
+        return tweets.selectExpr(
             "*",
             f"'{origin}' AS origin",
             f"{batch_id} AS stored_in",
             f"nvl2(retweet_count, {batch_id}, NULL) AS counted_in",
         )
-        self.table.merge(stamped, batch_id)

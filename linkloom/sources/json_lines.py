@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import heapq
 import json
+from collections import defaultdict
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +19,9 @@ from linkloom.sources.text import write_lines
 _EMPTY_STRING = r'(?<!\\)""'
 _EMPTY_STAND_IN = '"_empty_string_"'
 
+# A string, or else the first 38 of a longer run of digits. Spark takes more for a double.
+_STRING_OR_LONG_NUMBER = r'("(?:[^"\\]++|\\.)*+")|([0-9]{38})[0-9]++'
+
 # Spark infers a decimal only for whole numbers beyond 64 bits.
 _TYPE_NAMES = {
     T.BooleanType: "boolean",
@@ -26,11 +31,12 @@ _TYPE_NAMES = {
 }
 
 
-def infer_schema(lines: DataFrame) -> T.StructType:
+def infer_schema(lines: DataFrame, drop_all_null: bool = False) -> T.StructType:
     """Infer the nested schema of all lines that are complete objects, rare fields included.
 
     This is Spark's own distributed inference. It ignores empty strings, as values and as field
-    names, so a stand-in takes their place meanwhile.
+    names, so a stand-in takes their place meanwhile. A field that is always null is a string,
+    unless ``drop_all_null`` is set.
     """
     spark = lines.sparkSession
     records = lines.where(is_object("line")).select(
@@ -38,20 +44,61 @@ def infer_schema(lines: DataFrame) -> T.StructType:
     )
     # Only the JVM reader accepts a column of strings; the Python one would pipe it through workers.
     strings = getattr(records._jdf, "as")(spark._jvm.org.apache.spark.sql.Encoders.STRING())
-    inferred = spark.read.options(**STRICT_JSON)._jreader.json(strings).schema()
+    reader = spark.read.options(**STRICT_JSON, dropFieldIfAllNull=drop_all_null)
+    inferred = reader._jreader.json(strings).schema()
     return T.StructType.fromJson(json.loads(inferred.json().replace(_EMPTY_STAND_IN, '""')))
 
 
-def leaf_paths(data_type: T.DataType, path: str | None = None) -> Iterator[tuple[str, str]]:
-    """Each leaf of a schema as a path such as ``entities[].text``, with its JSON type."""
-    if isinstance(data_type, T.StructType):
-        for field in data_type:
-            name = field.name if path is None else f"{path}.{field.name}"
-            yield from leaf_paths(field.dataType, name)
-    elif isinstance(data_type, T.ArrayType):
-        yield from leaf_paths(data_type.elementType, f"{path}[]")
-    else:
-        yield path, _TYPE_NAMES.get(type(data_type), "string")
+def _with_leaves_of(shape: T.DataType, typed: T.DataType) -> T.DataType:
+    """Give a schema the leaf types of another, and the null type where that has none."""
+    if isinstance(shape, T.ArrayType):
+        element = getattr(typed, "elementType", typed)
+        return T.ArrayType(_with_leaves_of(shape.elementType, element))
+    if not isinstance(shape, T.StructType):
+        return typed
+    types = defaultdict(T.NullType, {f.name: f.dataType for f in getattr(typed, "fields", ())})
+    fields = [T.StructField(f.name, _with_leaves_of(f.dataType, types[f.name])) for f in shape]
+    return T.StructType(fields)
+
+
+def written_types(lines: DataFrame, schema: T.StructType) -> T.StructType:
+    """Retype an inferred schema by how the values are written, not by what can hold them.
+
+    Integers of any length stay integers, and fields that are always null get the null type.
+    """
+    shortened = F.regexp_replace("line", _STRING_OR_LONG_NUMBER, "$1$2")
+    line = F.when(F.col("line").rlike("[0-9]{39}"), shortened).otherwise(F.col("line"))
+    return _with_leaves_of(schema, infer_schema(lines.withColumn("line", line), drop_all_null=True))
+
+
+def leaf_paths(schema: T.StructType) -> Iterator[tuple[str, str]]:
+    """Each leaf of a schema once, as a path such as ``entities[].text``, with its JSON type.
+
+    Fields that spell the same path, as a name with a dot can, are judged together.
+    """
+    waiting, types_at = [], defaultdict(list)
+
+    def reach(path: str, data_type: T.DataType) -> None:
+        if path not in types_at:
+            heapq.heappush(waiting, path)
+        types_at[path] += [] if isinstance(data_type, T.NullType) else [data_type]
+
+    for field in schema:
+        reach(field.name, field.dataType)
+    while waiting:
+        path = heapq.heappop(waiting)
+        types = types_at.pop(path)
+        kinds = set(map(type, types))
+        if kinds == {T.StructType}:
+            for field in (field for struct in types for field in struct):
+                reach(f"{path}.{field.name}", field.dataType)
+        elif kinds == {T.ArrayType}:
+            for array in types:
+                reach(f"{path}[]", array.elementType)
+        else:
+            names = {_TYPE_NAMES.get(kind, "string") for kind in kinds}
+            names = {"double"} if names == {"integer", "double"} else names
+            yield path, names.pop() if len(names) == 1 else "string"
 
 
 def save_schema(spark: SparkSession, schema: T.StructType, path: str) -> None:
