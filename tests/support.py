@@ -1,6 +1,7 @@
 """Helpers for comparing results and for handling small files and tables."""
 
 import math
+import uuid
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -53,6 +54,19 @@ def session_settings(spark, settings):
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def counted_jobs(spark):
+    """Yield a list that gets the ids of the Spark jobs that the block starts."""
+    jobs, group = [], uuid.uuid4().hex
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield jobs
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    spark._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs.extend(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+
 def rows_of(frame):
     return [tuple(row) for row in frame.collect()]
 

@@ -1,10 +1,13 @@
 """The jobs as a user starts them. The malformed lines are made up for the tests."""
 
+from collections import Counter
+
 import pytest
 
 from linkloom.cli import main
 from linkloom.jobs.tweets import TweetArchive
-from linkloom.plans.tweets_sql import LAST_DELIVERIES
+from linkloom.plans.groups_sql import UPDATED_GROUPS
+from linkloom.plans.tweets_sql import LAST_DELIVERIES, MERGED_ARCHIVE
 from linkloom.sources.sequence_files import write_sequence_files
 from linkloom.sources.tables import SCHEMAS, literal_table
 from tests.support import as_dict, file_stamps, rows_of, text_file, written_lines
@@ -152,3 +155,55 @@ def test_a_query_can_be_saved(spark, sample, tmp_path):
     assert [(spark.read.parquet(f"{tmp_path}/out").count(),)] == sample.sql(
         "SELECT count(*) FROM kv_pairs"
     )
+
+
+def test_upserts_can_start_from_an_existing_table(spark, awkward, tmp_path, capsys):
+    def upsert(command, changes, start):
+        changes, start = (f"{awkward.folder}/{name}.parquet" for name in (changes, start))
+        assert main([command, changes, f"{tmp_path}/{command}", "--start-from", start]) == 0
+
+    upsert("update-groups", "vertex_updates", "graph_vertices")
+    outcomes = Counter(row[-1] for row in awkward.sql(UPDATED_GROUPS))
+    assert {outcome: int(n) for outcome, n in printed_rows(capsys)} == outcomes
+
+    for _ in range(2):
+        upsert("merge-tweets", "tweet_lines", "tweets")
+    stored = TweetArchive(spark, f"{tmp_path}/merge-tweets").read().select("tweet_id", "origin")
+    assert as_dict(stored) == {row[0]: row[-1] for row in awkward.sql(MERGED_ARCHIVE)}
+
+
+def test_a_level_can_be_exported_as_text(run, tmp_path):
+    assert run("louvain", "1 2\n2 1 2\n") == 0
+    assert main(["export-level", f"{tmp_path}/out", f"{tmp_path}/text", "--level", "5"]) == 1
+    assert main(["export-level", f"{tmp_path}/out", f"{tmp_path}/text"]) == 0
+
+    state = "{community:1, communitySigmaTot:6, internalWeight:0, nodeWeight:3}"
+    assert written_lines(tmp_path / "text" / "vertices") == [f"(1,{state})", f"(2,{state})"]
+    assert written_lines(tmp_path / "text" / "edges") == ["1\t2\t3"]
+
+
+@pytest.mark.parametrize(
+    ("begun", "other"),
+    [
+        (["louvain", "1 2", "--resume"], ["--allowed-stalls", "3"]),
+        (["pagerank", "a:a", "--restartable", "--iterations", "1"], ["--damping", "0.5"]),
+    ],
+)
+def test_a_restart_refuses_other_settings(run, capsys, begun, other):
+    assert (run(*begun), run(*begun), run(*begun, *other)) == (0, 0, 1)
+    assert "was begun with" in capsys.readouterr().err
+
+
+def test_records_can_be_averaged_queried_and_rewritten(spark, tmp_path, capsys):
+    people, rows = f"{tmp_path}/people", [(1, "a", 3), (2, "b", 4), (3, "c", None)]
+    literal_table(spark, rows, SCHEMAS["people"]).write.parquet(people)
+
+    assert main(["mean", people, "age"]) == 0
+    assert printed_rows(capsys) == [["2", "7", "3"]]
+    assert main(["people-sql", people, "SELECT max(age_in_two_years(age)) FROM person"]) == 0
+    assert printed_rows(capsys) == [["6"]]
+    assert main(["to-json", people, f"{tmp_path}/json"]) == 0
+    assert written_lines(tmp_path / "json")[-1] == '{"person_id":3,"name":"c","age":null}'
+    assert main(["store-pairs", people, f"{tmp_path}/pairs", "--key=name", "--value=age"]) == 0
+    assert main(["suffix-pairs", f"{tmp_path}/pairs", f"{tmp_path}/text"]) == 0
+    assert written_lines(tmp_path / "text") == ["(a,3)", "(b,4)"]

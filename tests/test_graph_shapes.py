@@ -3,6 +3,7 @@
 from datetime import date
 from itertools import combinations
 
+import pytest
 from pyspark.sql import functions as F
 
 from linkloom.operators.graph.cohesion import count_triangles
@@ -10,10 +11,12 @@ from linkloom.operators.graph.components import connected_components
 from linkloom.operators.graph.cores import core_numbers
 from linkloom.operators.graph.evolution import trace_communities, weekly_communities
 from linkloom.operators.graph.groupings import compress
+from linkloom.operators.graph.iteration import CachedArcs
 from linkloom.operators.graph.revision import revise_communities
 from linkloom.operators.graph.traversal import nearest_origins, trace_roots
 from linkloom.operators.learning.ages import estimate_ages
-from linkloom.operators.learning.contacts import suggest_contacts
+from linkloom.operators.learning.contacts import describe_candidates, suggest_contacts
+from linkloom.operators.learning.ranker import fit_ranker
 from linkloom.sources.tables import SCHEMAS, literal_table
 from tests import brute_force
 from tests.support import as_dict, edge_table, rows_of
@@ -25,6 +28,42 @@ def chain(spark, length):
     return spark.range(length).selectExpr("id AS src", "id + 1 AS dst", "1L AS weight")
 
 
+@pytest.fixture
+def passes(monkeypatch):
+    """A list that gets an entry for each pass over cached arcs."""
+    made, with_source = [], CachedArcs.with_source
+
+    def counted(arcs, state):
+        made.append(arcs.arc_count)
+        return with_source(arcs, state)
+
+    monkeypatch.setattr(CachedArcs, "with_source", counted)
+    return made
+
+
+def strip(length, width):
+    return [(n, n + step, 1) for step in range(1, width + 1) for n in range(length - step)]
+
+
+@pytest.mark.parametrize("width", [1, 2], ids=["two-way chain", "strip"])
+def test_depth_crosses_pages_that_link_forward_and_back_in_few_passes(spark, passes, width):
+    edges = [arc for a, b, _ in strip(2000, width) for arc in ((a, b), (b, a))]
+    found = nearest_origins(edge_table(spark, edges), F.col("vertex_id").isin(0, 1500))
+
+    def nearest(vertex):
+        return min((-(-abs(vertex - origin) // width), origin) for origin in (0, 1500))
+
+    assert sorted(rows_of(found)) == [(vertex, *nearest(vertex)) for vertex in range(2000)]
+    assert len(passes) < 120
+
+
+def test_the_cores_of_a_long_strip_take_few_passes(spark, passes):
+    edges = strip(2000, 2) + [(*pair, 1) for pair in combinations(range(-5, 2), 2)]
+
+    assert as_dict(core_numbers(edge_table(spark, edges))) == brute_force.core_numbers(edges)
+    assert len(passes) < 60
+
+
 def test_a_long_chain_is_one_component(spark):
     found = connected_components(chain(spark, 5000)).groupBy("component", "members").count()
     assert rows_of(found) == [(0, 5001, 5001)]
@@ -60,9 +99,9 @@ def test_a_tail_unravels_but_a_ring_and_a_clique_do_not(spark):
 
 
 def test_cores_are_exact_when_only_shaken_vertices_are_revisited(spark, as_if_large):
-    strip = [(n, n + step) for n in range(5, 17) for step in (1, 2)]
+    band = [(n, n + step) for n in range(5, 17) for step in (1, 2)]
     ring = [(100 + n, 100 + (n + 1) % 40) for n in range(40)]
-    edges = [(*pair, 1) for pair in (*combinations(range(7), 2), *strip, *ring, (0, 100))]
+    edges = [(*pair, 1) for pair in (*combinations(range(7), 2), *band, *ring, (0, 100))]
 
     assert as_dict(core_numbers(edge_table(spark, edges))) == brute_force.core_numbers(edges)
 
@@ -91,6 +130,19 @@ def test_new_edges_revise_only_the_communities_they_touch(spark):
     assert after[50] == after[51]
 
 
+@pytest.mark.parametrize("newcomer", [5, 50])
+def test_a_freed_vertex_does_not_join_a_community_that_still_bears_its_id(spark, newcomer):
+    old = [pair for first in (0, 10) for pair in combinations(range(first, first + 4), 2)]
+    labels = {vertex: 10 if vertex < 10 else 12 for pair in old for vertex in pair}
+    edges, before = edge_table(spark, old), literal_table(spark, list(labels.items()), LABELS)
+    new = edge_table(spark, [(10, newcomer, 30)])
+    revision = revise_communities(edges, before, compress(edges, before), new)
+    changed = as_dict(revision.changed_labels)
+
+    assert changed.keys() == {10, newcomer}
+    assert changed[10] == changed[newcomer] not in (10, 12)
+
+
 def test_weeks_of_very_different_weight_each_get_their_own_communities(spark):
     def triangles(groups, weight, time):
         pairs = [*(p for group in groups for p in combinations(group, 2)), (1, 6)]
@@ -144,3 +196,33 @@ def test_ages_can_be_learned_when_they_are_all_equal(spark):
     known = spark.range(200).selectExpr("id AS vertex_id", "40 AS age")
     targets = spark.range(200, 203).toDF("vertex_id")
     assert as_dict(estimate_ages(chain(spark, 201), known, targets)) == {200: 40, 201: 40, 202: 40}
+
+
+def test_a_shared_hub_counts_and_offers_one_stranger_to_each_member(spark):
+    spokes = [(0, leaf, 9 if leaf == 7 else 1) for leaf in range(1, 102)]
+    edges = spokes + [(7, 8, 1)] + [(1000, leaf, 1) for leaf in range(1001, 1200)]
+    near = brute_force.neighbour_sets(edges)
+    described = describe_candidates(edge_table(spark, edges)).collect()
+
+    assert len(described) <= 3 * len(near)
+    for row in described:
+        shared = near[row.vertex_id] & near[row.candidate]
+        assert row.candidate not in {row.vertex_id, *near[row.vertex_id]}
+        assert (row.shared, row.popularity) == (len(shared), len(near[row.candidate]))
+        assert row.allocation == pytest.approx(sum(1 / len(near[other]) for other in shared))
+
+    meetings = [(a, b, 1, "2024-03-04 00:00:00") for a, b, times in edges for _ in range(times)]
+    table = literal_table(spark, meetings, SCHEMAS["graph_edges"])
+    suggested = as_dict(suggest_contacts(table, "seen_at"))
+    assert (suggested[50], suggested[8]) == (7, 1)
+
+
+def test_models_are_fitted_to_twenty_examples(spark):
+    examples = spark.range(20).selectExpr("id AS candidate", "id < 5 AS is_hit")
+    score = fit_ranker(examples, ["candidate"], plain_rule=F.col("candidate"))
+    assert examples.orderBy(score.desc()).first().candidate == 0
+
+    # Along this chain the young know only the old, so the mean of the contacts is always wrong.
+    known = spark.range(20).selectExpr("id AS vertex_id", "IF(id % 2 = 0, 20, 60) AS age")
+    estimates = estimate_ages(chain(spark, 20), known, spark.range(20, 21).toDF("vertex_id"))
+    assert as_dict(estimates) == {20: pytest.approx(20, abs=5)}

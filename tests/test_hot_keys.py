@@ -9,6 +9,7 @@ from linkloom.operators.joins import HotKeys, fits_broadcast, lookup_join, with_
 from linkloom.operators.ranking import top_per_group, with_position
 from linkloom.operators.records import as_count_maps
 from linkloom.operators.tweets import hashtag_links
+from linkloom.sources.files import write_table
 from linkloom.sources.scratch import snapshot
 from linkloom.sources.tables import literal_table
 from tests.support import assert_same_rows, physical_plan, rows_of, session_settings
@@ -51,6 +52,15 @@ def test_only_a_side_within_the_limit_is_broadcast(spark, skewed):
         assert "Broadcast" not in physical_plan(lookup_join(skewed, lookup, "key"))
 
 
+@pytest.mark.parametrize("value", ["repeat('x', 50000)", "array(struct(repeat('x', 50000)))"])
+def test_small_files_of_wide_rows_are_not_broadcast(spark, skewed, tmp_path, value):
+    wide = spark.range(100, numPartitions=1).selectExpr("id AS key", f"{value} AS value")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100k"}):
+        for lookup in (snapshot(wide).frame, write_table(wide, f"{tmp_path}/wide")):
+            assert "Broadcast" in physical_plan(skewed.join(lookup, "key", "left"))
+            assert "Broadcast" not in physical_plan(lookup_join(skewed, lookup, "key", "left"))
+
+
 def test_group_totals_equal_a_window(as_if_large, skewed):
     expected = skewed.withColumn("total", F.sum("id").over(Window.partitionBy("key")))
     totals = with_group_totals(skewed, "key", F.sum("id").alias("total"))
@@ -89,14 +99,16 @@ def test_positions_continue_across_ranges(spark, skewed, group):
     assert_same_rows(numbered, rows_of(skewed.withColumn("position", position)))
 
 
-def test_a_map_with_too_many_keys_continues_in_further_rows(skewed):
-    entries = skewed.where("key < 2").selectExpr("key AS user", "id AS key", "1 AS n")
-    maps = as_count_maps(entries, "user", entries_per_map=100).collect()
+def test_a_group_gets_one_map_however_many_keys_it_has(spark):
+    entries = spark.range(100_001).selectExpr("7 AS user", "id AS key", "1 AS n")
+    maps = as_count_maps(entries, "user").selectExpr("user", "size(counts)")
+    assert rows_of(maps) == [(7, 100_001)]
+
 
-    assert [(row.piece, row.counts) for row in maps if row.user == 1] == [(0, {1: 1})]
-    pieces = [row.counts for row in maps if row.user == 0]
-    assert sorted(key for piece in pieces for key in piece) == list(range(0, ROWS, 3))
-    assert max(map(len, pieces)) < 200
+def test_the_pairs_of_one_huge_hashtag_list_are_made_by_several_tasks(spark):
+    tweet = [(1, [f"tag{n}" for n in range(4000)])]
+    pairs = hashtag_links(literal_table(spark, tweet, "tweet_id BIGINT, hashtags ARRAY<STRING>"))
+    assert largest_partition(pairs) < 4000 * 3999 / 2 / 2
 
 
 def test_a_very_long_hashtag_list_gives_every_pair_once(spark):

@@ -13,12 +13,14 @@ from linkloom.operators.graph.cycles import Cycles, cycle_arcs, first_state
 from linkloom.operators.graph.iteration import cached_arcs
 from linkloom.operators.graph.local_moving import LouvainSettings, level_is_over, move_vertices
 from linkloom.operators.graph.weighted_graph import WeightedGraph
+from linkloom.plans.communities import louvain_local_moving, louvain_warm_start
 from linkloom.sources.scratch import snapshot
 from linkloom.sources.tables import literal_table
 from tests import brute_force
 from tests.support import (
     AS_IF_LARGE,
     as_dict,
+    counted_jobs,
     edge_table,
     file_stamps,
     rows_of,
@@ -93,11 +95,10 @@ def test_a_ring_of_cliques_pairs_up_after_compression(spark):
         ([10, 9, 5], {"allowed_stalls": 2}, False),
         ([10, 9, 5, 6], {"allowed_stalls": 2}, True),
         ([10, 5], {"max_cycles": 4}, True),
-        ([10, 5], {"settled_share": 0.05}, True),
     ],
 )
 def test_when_a_level_ends(moves, settings, is_over):
-    assert level_is_over(moves, 100, LouvainSettings(**settings)) == is_over
+    assert level_is_over(moves, LouvainSettings(**settings)) == is_over
 
 
 @pytest.mark.parametrize("settings", [{}, AS_IF_LARGE], ids=["broadcast", "shuffled"])
@@ -133,6 +134,24 @@ def test_a_compressed_graph_has_the_modularity_of_its_grouping(spark):
     assert rows_of(groupings.modularity(compressed, labels.limit(0))) == expected
 
 
+@pytest.mark.parametrize("query", [louvain_local_moving, louvain_warm_start])
+def test_a_single_level_reports_its_modularity_and_passes(spark, tmp_path, query):
+    edge_table(spark, SIX_CLIQUES).write.parquet(f"{tmp_path}/graph_edges.parquet")
+    spark.range(0).toDF("vertex_id").write.parquet(f"{tmp_path}/graph_vertices.parquet")
+    query(spark, str(tmp_path), summary=f"{tmp_path}/summary")
+
+    summary = spark.read.parquet(f"{tmp_path}/summary").select("modularity", "passes")
+    assert rows_of(summary) == [(float(SIX_MODULARITY), 3)]
+
+
+def test_a_cycle_of_the_large_layout_starts_no_job_of_its_own(spark, as_if_large):
+    graph = WeightedGraph.build(edge_table(spark, SIX_CLIQUES))
+    with cached_arcs(cycle_arcs(graph), graph.arc_count, graph.vertices) as arcs:
+        with counted_jobs(spark) as jobs:
+            Cycles(arcs, graph.total_weight, resolution=1).move_all(first_state(graph, None), "<")
+    assert not jobs
+
+
 def test_a_stopped_run_is_finished_from_its_folder_alone(spark, tmp_path):
     source = text_file(tmp_path, "".join(f"{src} \t{dst}\n" for src, dst in SIX_CLIQUES))
     out = tmp_path / "out"

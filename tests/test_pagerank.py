@@ -78,6 +78,12 @@ def test_a_restart_redoes_only_the_unfinished_iteration(spark, tmp_path):
     assert file_stamps(tmp_path) == everything
 
 
+def test_stopping_after_no_iteration_makes_none(spark, tmp_path):
+    ranking = RestartableRanking(spark, str(tmp_path))
+    ranking.run(edge_table(spark, ["AA"], "STRING"), stop_after=0)
+    assert ranking.finished_iterations() == 0
+
+
 def test_a_recrawl_replaces_links_and_removes_pages_that_lost_theirs(spark, tmp_path):
     def crawl(*rows):
         return literal_table(spark, list(rows), SCHEMAS["link_lines"])

@@ -114,13 +114,11 @@ def test_hashtag_communities(tables, rows):
 
 
 @checks(communities.louvain_connected_communities)
-def test_quick_communities_are_connected_and_nearly_as_good(tables, rows):
-    network, labels = whole_graph(tables), as_dict(rows)
+def test_connected_communities_are_the_pieces_of_a_standard_run(tables, rows):
+    labels = brute_force.best_level(whole_graph(tables)).of_original
     inner = [edge for edge in interactions(tables) if labels[edge[0]] == labels[edge[1]]]
 
-    assert labels == brute_force.components(brute_force.adjacency(inner, network))
-    thorough = brute_force.best_level(network).modularity
-    assert brute_force.modularity(network, labels) >= 0.95 * thorough
+    assert as_dict(rows) == brute_force.components(brute_force.adjacency(inner, labels))
 
 
 @checks(communities.stream_communities)
@@ -130,44 +128,48 @@ def test_streamed_communities_come_close_to_a_run_from_scratch(tables, rows):
 
     assert labels.keys() == network.keys()
     from_scratch = brute_force.best_level(network).modularity
-    assert brute_force.modularity(network, labels) >= 0.9 * from_scratch
+    assert brute_force.modularity(network, labels) >= 0.98 * from_scratch
 
 
 @checks(communities.community_evolution)
-def test_weekly_communities_cover_each_week_and_link_up(tables, rows):
-    active = tables.sql(
-        """SELECT date_trunc('week', seen_at)::DATE, count(DISTINCT vertex)
-           FROM (SELECT seen_at, unnest([src, dst]) AS vertex FROM graph_edges WHERE weight > 0)
-           WHERE seen_at IS NOT NULL GROUP BY ALL"""
+def test_weekly_communities_are_those_of_each_week_alone_and_link_up(tables, rows):
+    weeks = tables.sql(
+        """SELECT date_trunc('week', seen_at)::DATE, list([src, dst, weight])
+           FROM graph_edges WHERE weight > 0 AND seen_at IS NOT NULL GROUP BY ALL"""
     )
+    expected = Counter(
+        (week, label)
+        for week, edges in weeks
+        for label in brute_force.best_level(brute_force.adjacency(edges)).of_original.values()
+    )
+    assert_same_rows([row[:3] for row in rows], [(*key, n) for key, n in expected.items()])
 
-    members = Counter()
     known = {(row.week.toordinal(), row.community) for row in rows}
     for row in rows:
-        members[row.week] += row.members
         day = row.week.toordinal()
         assert ((day - 7, row.predecessor) in known) == (row.origin != "born")
         assert ((day + 7, row.successor) in known) == (row.fate not in ("ends", None))
-        assert (row.fate is None) == (row.week == max(active)[0])
-    assert members == dict(active)
-    assert len(known) == len(rows)
+        assert (row.fate is None) == (row.week == max(weeks)[0])
 
 
 @checks(links.page_community_leaders)
-def test_page_communities_cover_all_pages_and_list_their_best(tables, rows):
-    ranks = brute_force.page_rank(tables.sql(LINK_COUNTS))
-    by_community = defaultdict(list)
-    for row in sorted(rows, key=lambda row: row.place):
-        by_community[row.community].append(row)
-
-    for best in by_community.values():
-        assert [row.place for row in best] == [1, 2, 3][: best[0].pages]
-        assert [row.rank for row in best] == approx(sorted(ranks[row.page] for row in best)[::-1])
-    leaders = [best[0] for best in by_community.values()]
-    assert sum(row.pages for row in leaders) == len(ranks)
-    assert sum(row.total_rank for row in leaders) == approx(sum(ranks.values()))
-    assert max((row.rank for row in leaders), default=0) == approx(max(ranks.values(), default=0))
-    assert len(leaders) <= len(ranks) / 4
+def test_page_communities_are_those_of_a_standard_run_and_list_their_best(tables, rows):
+    edges, members = tables.sql(LINK_COUNTS), defaultdict(list)
+    ranks = brute_force.page_rank(edges)
+    labels = brute_force.best_level(brute_force.adjacency(edges)).of_original
+    for page in sorted(ranks, key=ranks.get, reverse=True):
+        members[labels[page]].append(ranks[page])
+
+    assert_same_rows(
+        [(*row[:4], row.rank) for row in rows],
+        [
+            (label, len(found), sum(found), *best)
+            for label, found in members.items()
+            for best in enumerate(found[:3], 1)
+        ],
+    )
+    assert all((labels[r.page], ranks[r.page]) == (r.community, approx(r.rank)) for r in rows)
+    assert len({row.page for row in rows}) == len(rows)
 
 
 @checks(links.pagerank_converged)

@@ -4,9 +4,11 @@ from collections import Counter
 from datetime import timedelta
 from statistics import fmean
 
+import pytest
+
 from linkloom.plans import learning
 from tests import brute_force
-from tests.support import as_dict, checks
+from tests.support import as_dict, assert_same_rows, checks, rows_of
 
 
 def contacts(tables):
@@ -84,3 +86,30 @@ def test_contacts_are_suggested_about_as_well_as_by_shared_neighbours_or_better(
     plain_hits = sum(most_shared(vertex) in later.get(vertex, ()) for vertex in near)
     print(f"{hits} hits, and {plain_hits} by shared neighbours, of {len(near)}")
     assert hits >= 0.9 * plain_hits - 10
+
+
+LATE = """seen_at > (SELECT max(seen_at) - INTERVAL 6 DAYS FROM graph_edges
+                     WHERE weight > 0 AND src <> dst)"""
+
+# For each model, its table with other values where the truth is held out.
+OTHER_TRUTHS = {
+    learning.group_prediction: (
+        "graph_vertices",
+        "if(vertex_id % 5, group_id, group_id + 1) AS group_id",
+    ),
+    learning.age_estimate: (
+        "people",
+        "if(person_id % 5 OR age NOT BETWEEN 1 AND 120, age, 7) AS age",
+    ),
+    learning.link_prediction: ("graph_edges", f"if({LATE} AND src <> dst, src + 1, dst) AS dst"),
+}
+
+
+@pytest.mark.parametrize("model", OTHER_TRUTHS, ids=lambda model: model.__name__)
+def test_held_out_truth_changes_no_prediction(spark, sample, tmp_path, model):
+    altered, replacement = OTHER_TRUTHS[model]
+    for name in ("graph_vertices", "people", "graph_edges"):
+        columns = f"* REPLACE ({replacement})" if name == altered else "*"
+        sample.database.sql(f"COPY (SELECT {columns} FROM {name}) TO '{tmp_path}/{name}.parquet'")
+
+    assert_same_rows(rows_of(model(spark, str(tmp_path))), rows_of(sample.run(model)), 1e-6)

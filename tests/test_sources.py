@@ -8,6 +8,9 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
+from linkloom.jobs.graph_files import read_edges, read_links
+from linkloom.jobs.records import increment_csv
+from linkloom.jobs.text import drop_blank_lines
 from linkloom.jobs.tweets import ask_about_tweets, discover_schema
 from linkloom.operators.records import increment_columns, sum_columns
 from linkloom.sources import json_lines
@@ -81,6 +84,34 @@ def test_unusual_field_names_do_not_stop_a_read(spark, tmp_path):
     assert sorted(rows_of(leaves)) == sorted(brute_force.json_leaves(records))
 
 
+def test_long_integers_stay_integers_and_equal_paths_are_merged(spark, tmp_path):
+    long = "1" * 40
+    records = [
+        f'{{"long": -{long}, "fraction": {long}.5, "power": {long}e1, "{long}": "\\"{long}"}}',
+        '{"a.b": 1, "a.c": null, "a.d": 1, "a.e": {"f": 1}, "g[]": true, "g": []}',
+        '{"a": {"b": "x", "c": 2, "d": 0.5, "e": 1}}',
+    ]
+    leaves = discover_schema(spark, text_file(tmp_path, "\n".join(records)), f"{tmp_path}/schema")
+
+    assert as_dict(leaves) == {
+        **{"long": "integer", "fraction": "double", "power": "double", long: "string"},
+        **{"a.b": "string", "a.c": "integer", "a.d": "double", "a.e": "string", "g[]": "boolean"},
+    }
+
+
+def test_a_replayed_byte_order_mark_leaves_no_trace_in_other_lines(spark, tmp_path):
+    lines = ["junk", "\N{BYTE ORDER MARK}junk"]
+    table = literal_table(spark, list(enumerate(lines)), "line_id BIGINT, line STRING")
+    source = as_text_files(table)
+    read_edges(spark, source, f"{tmp_path}/edges")
+    read_links(spark, source, f"{tmp_path}/links")
+    drop_blank_lines(spark, source, f"{tmp_path}/text")
+    increment_csv(spark, source, f"{tmp_path}/unused", f"{tmp_path}/csv")
+
+    for name in ("edges", "links", "text", "csv"):
+        assert written_lines(tmp_path / name) == lines
+
+
 def folder_of(stored):
     return Path(urlparse(stored.frame.inputFiles()[0]).path).parent
 
@@ -115,15 +146,9 @@ def test_scratch_on_a_cluster_is_in_the_shared_folder_and_never_local():
 
 
 def test_a_local_session_without_the_setting_gets_a_temporary_folder():
-    chosen = []
-    context = SimpleNamespace(
-        master="local[2]",
-        setCheckpointDir=chosen.append,
-        getCheckpointDir=lambda: next(iter(chosen), None),
-    )
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
     path = scratch_path(SimpleNamespace(conf={}, sparkContext=context), "x")
-
-    assert path.startswith(chosen[0]) and Path(chosen[0]).is_dir()
+    assert Path(urlparse(path).path).parents[1].is_dir()
 
 
 class TestMergedTable:
@@ -180,3 +205,14 @@ class TestMergedTable:
         table.merge(self.counts(table, a=1))
         table.replace(self.counts(table, b=2))
         assert as_dict(table.read()) == {"b": 2}
+
+    def test_appended_batches_are_folded_in_tiers_that_spare_the_base(self, spark, tmp_path):
+        table = MergedTable(spark, str(tmp_path), self.SCHEMA, compact_after=1)
+        table.start_from(self.counts(table, a=0))
+        for n in range(1, 8):
+            table.merge(self.counts(table, a=n))
+
+        assert sorted(rows_of(table.read())) == [("a", n) for n in range(8)]
+        assert sorted(rows_of(table.read(before=4))) == [("a", n) for n in range(4)]
+        kinds = {Path(name).parent.name.split("-")[0] for name in table.read().inputFiles()}
+        assert kinds == {"base", "tier2", "tier1", "batch"}

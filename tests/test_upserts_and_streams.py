@@ -1,5 +1,8 @@
 """Stored tables across reruns, and streams across a crash between any two of their writes."""
 
+from itertools import combinations
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -8,7 +11,7 @@ from linkloom.jobs.tweets import TweetArchive, ingest_feed
 from linkloom.plans import graph_sql, groups_sql, records_sql, text_sql, tweets_sql
 from linkloom.sources.merged_table import MergedTable
 from linkloom.sources.replay import as_row_stream
-from linkloom.sources.tables import literal_table, load_table
+from linkloom.sources.tables import SCHEMAS, literal_table, load_table
 from linkloom.streaming.graph import Communities, DailyModularity, EdgeMerge, GroupSizes
 from linkloom.streaming.text import BlankLineMonitor, CsvIncrement, WordCounts
 from linkloom.streaming.tweets import HashtagWindows, TweetIngest
@@ -104,7 +107,7 @@ def test_communities_continue_after_a_crash(spark, tmp_path, monkeypatch):
     job = run_with_a_crash(lambda: Communities(spark, str(tmp_path)), replay, monkeypatch)
 
     assert as_dict(job.result()) == {1: 1, 2: 1, 3: 3, 4: 3}
-    assert sorted(rows_of(job.edges.read())) == [(1, 2, 1), (3, 4, 1)]
+    assert sorted(rows_of(job.arcs.read().where("src < dst"))) == [(1, 2, 1), (3, 4, 1)]
 
 
 def test_each_batch_reports_its_own_blank_lines(spark, tmp_path):
@@ -113,3 +116,64 @@ def test_each_batch_reports_its_own_blank_lines(spark, tmp_path):
     job.backfill(as_row_stream(literal_table(spark, rows, "file_name STRING, line STRING"), 2))
 
     assert sorted(rows_of(job.batches.read())) == [(0, 3, 3), (1, 2, 1)]
+
+
+def spoil_other_sections(table, keys):
+    """Overwrite the files of all other keys with made-up garbage, so that reading them fails."""
+    needed = {f"section={n}" for (n,) in keys.selectExpr(table.section).collect()}
+    spoiled = [f for f in Path(table.path).rglob("*.parquet") if f.parent.name not in needed]
+    for file in spoiled:
+        file.write_text("garbage")
+    assert spoiled
+
+
+def test_a_change_of_group_opens_only_its_own_bucket(spark, tmp_path):
+    vertices = spark.range(200).selectExpr("id AS vertex_id", "id % 2 AS group_id")
+    job = GroupSizes(spark, str(tmp_path), vertices)
+    update = literal_table(spark, [(1, 4, 1, "2024-03-04 00:00:00")], SCHEMAS["vertex_updates"])
+    spoil_other_sections(job.memberships, update)
+    job.process(update, 0)
+
+    assert as_dict(job.result()) == {0: 99, 1: 101}
+
+
+def test_late_edges_and_tweets_open_only_their_own_day(spark, tmp_path):
+    times = [f"2024-03-0{day} 01:00:00" for day in (4, 5, 6)]
+    edges = literal_table(spark, [(1, 2, 1, time) for time in times], SCHEMAS["graph_edges"])
+    tweets = edges.selectExpr(
+        "bigint(day(seen_at)) AS tweet_id", "seen_at AS created_at", "array('a') AS hashtags"
+    )
+    no_groups = literal_table(spark, [], SCHEMAS["graph_vertices"])
+    daily = DailyModularity(spark, f"{tmp_path}/daily", no_groups)
+    windows = HashtagWindows(spark, f"{tmp_path}/windows")
+
+    for job, table, rows in ((daily, daily.weights, edges), (windows, windows.seen, tweets)):
+        job.process(rows, 0)
+        spoil_other_sections(table, literal_table(spark, [("2024-03-04",)], "day DATE"))
+        job.process(rows.limit(1), 1)
+
+    assert [row.weight for row in sorted(daily.result().collect())] == [2, 1, 1]
+    assert [row.n for row in windows.result().collect()] == [1] * 6
+
+
+def test_a_new_edge_opens_only_the_buckets_around_it(spark, tmp_path):
+    triangles = [pair for n in range(0, 60, 3) for pair in combinations(range(n, n + 3), 2)]
+    job = Communities(spark, str(tmp_path))
+    job.process(edge_table(spark, triangles), 0)
+    before = as_dict(job.result())
+    spoil_other_sections(job.arcs, edge_table(spark, [(0, 99), (99, 0)]))
+    spoil_other_sections(job.labels, spark.range(3).toDF("vertex_id"))
+    job.process(edge_table(spark, [(0, 99)]), 1)
+
+    assert as_dict(job.labels.read_batch(1)) == {99: before[0]}
+
+
+def test_communities_that_merge_relabel_their_untouched_members(spark, tmp_path):
+    job = Communities(spark, str(tmp_path))
+    cliques = [(*pair, 5) for n in (0, 10) for pair in combinations(range(n, n + 6), 2)]
+    job.process(edge_table(spark, cliques), 0)
+    bridges = [(0, 10), (1, 11), (2, 12), (3, 13), *((n, n + 1) for n in range(50, 70))]
+    job.process(edge_table(spark, [*bridges, (99, 99, 100_000)]), 1)
+
+    labels = as_dict(job.result())
+    assert len({labels[vertex] for edge in cliques for vertex in edge[:2]}) == 1
