@@ -14,7 +14,7 @@ from linkloom.functions.communities import modularity_gain
 from linkloom.operators.graph.edges import both_directions
 from linkloom.operators.graph.iteration import CachedArcs
 from linkloom.operators.graph.weighted_graph import WeightedGraph
-from linkloom.operators.joins import hot_groups, lookup_join
+from linkloom.operators.joins import hot_groups, hot_key_rows, lookup_join
 
 # The directions in which the two cycles of a pass allow moves, as comparisons of labels.
 DIRECTIONS = ("<", ">")
@@ -109,7 +109,7 @@ class Cycles:
 
         One aggregate both finds those and gives their totals, and their members go their own ways.
         """
-        if self._arcs.few_vertices:
+        if self._arcs.few_vertices or self._arcs.vertex_count <= hot_key_rows(state.sparkSession):
             return state.selectExpr("*", "sum(own_degree) OVER (PARTITION BY community) sigma_tot")
         crowded = hot_groups(state, "community", F.expr("sum(own_degree) AS crowd_total"))
         summed = "sum(own_degree) OVER (PARTITION BY community, nvl2(crowd_total, src, NULL))"
