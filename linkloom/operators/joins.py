@@ -7,13 +7,15 @@ themselves, and broadcast only a side that is within the session's size limit.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
-from linkloom.sources.scratch import decoded_bytes, snapshot
+from linkloom.functions.sizes import total_row_bytes
+from linkloom.sources.scratch import snapshot, snapshot_bytes
 
 HOT_KEY_ROWS = "spark.linkloom.hotKeyRows"
 SHARD = "_shard"
@@ -42,19 +44,38 @@ def _broadcast_limit(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
-def _looks_small(table: DataFrame) -> bool:
-    """Whether the planner's estimate, for a scan the size of the files, is within the limit."""
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= _broadcast_limit(table.sparkSession)
+def _planned_bytes(table: DataFrame) -> int:
+    """The planner's estimate: the size of the files for a scan, and too much for a join."""
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+@dataclass(frozen=True)
+class _Scan:
+    """A table, which equals any other that has the same plan over the same files."""
+
+    table: DataFrame = field(compare=False)
+    identity: tuple
+
+
+@lru_cache(maxsize=64)
+def _measured_bytes(scan: _Scan) -> int:
+    return scan.table.coalesce(1).agg(total_row_bytes(scan.table.schema)).collect()[0][0]
 
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether a table suits ``spark.sql.autoBroadcastJoinThreshold``, both stored and decoded.
 
-    Snapshot a table that was made by exploding arrays before asking.
+    A table that reads only snapshots is taken to be no larger than they were when written, and any
+    other small one is measured. Snapshot a table that was made by exploding arrays before asking.
     """
-    room = _DECODED_ALLOWANCE * _broadcast_limit(table.sparkSession)
-    return _looks_small(table) and decoded_bytes(table) <= room
+    limit, planned = _broadcast_limit(table.sparkSession), _planned_bytes(table)
+    if planned > limit:
+        return False
+    paths = table.inputFiles()
+    decoded = snapshot_bytes(paths)
+    if decoded is None:
+        decoded = _measured_bytes(_Scan(table, (table.semanticHash(), planned, *paths)))
+    return decoded <= _DECODED_ALLOWANCE * limit
 
 
 def hot_groups(rows: DataFrame, key: Column | str, *totals: Column) -> DataFrame:
@@ -96,7 +117,7 @@ class HotKeys:
         The shard follows from a row's values and its partition, not from chance or row order, so a
         retried task repeats it, and even identical rows are spread.
         """
-        values = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
+        values = [each.name for each in rows.schema if isinstance(each.dataType, AtomicType)]
         salt = F.xxhash64(F.spark_partition_id(), *values)
         return self._with_shard(rows, key, F.pmod(salt, F.expr("nvl(_shards, 1)")).cast("int"))
 
@@ -128,7 +149,7 @@ def lookup_join(
         return rows.join(F.broadcast(lookup), key, how)
     hot = HotKeys.find(rows if keys_from is None else keys_from, key)
     copies = hot.replicate(lookup, key)
-    if _looks_small(lookup):
+    if _planned_bytes(lookup) <= _broadcast_limit(lookup.sparkSession):
         # Left to itself, the planner would trust the small files and broadcast it.
         copies = copies.hint("merge")
     return hot.scatter(rows, key).join(copies, hot.join_columns(key), how).drop(SHARD)

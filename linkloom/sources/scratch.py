@@ -11,7 +11,7 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
@@ -119,12 +119,7 @@ def snapshot(rows: DataFrame, **metrics: Column) -> Snapshot:
     return result
 
 
-def decoded_bytes(table: DataFrame) -> int:
-    """About how much memory a table's rows take, however well its files are compressed.
-
-    A table that reads only snapshots is taken to be no larger than they. Any other is scanned.
-    """
-    names = {"/".join(path.split("/")[-3:-1]) for path in table.inputFiles()}
-    if names and all(name in _decoded_sizes for name in names):
-        return sum(_decoded_sizes[name] for name in names)
-    return table.coalesce(1).agg(total_row_bytes(table.schema)).first()[0]
+def snapshot_bytes(paths: Sequence[str]) -> int | None:
+    """The decoded size of the snapshots that some files belong to; None if any file is foreign."""
+    sizes = [_decoded_sizes.get(name) for name in {"/".join(p.split("/")[-3:-1]) for p in paths}]
+    return sum(sizes) if sizes and None not in sizes else None
