@@ -99,8 +99,8 @@ def delete_repeated_lines(
     another, and it has ``min_lines`` lines or a line of ``long_line_chars`` characters. Runs do not
     cross documents. Blank lines are passed over and always stay; null and empty texts do too.
 
-    Documents are ordered by ``doc_id``, nulls first, and then by a hash of the text. Rows that agree
-    in both are one document, and each gets its result.
+    Documents are ordered by ``doc_id``, nulls first, and then by a hash of the text. Rows that
+    agree in both are one document, and each gets its result.
     """
     if min_lines < 1:
         raise ValueError("min_lines must be at least 1")
@@ -117,5 +117,6 @@ def delete_repeated_lines(
         .withField("text", F.when(F.isnull("deleted"), F.col("row.text")).otherwise(shortened))
         .withField("n_deleted_lines", F.expr("bigint(nvl(array_size(deleted), 0))"))
     )
-    joined = docs.select(packed_row(), _document()).join(deleted, "doc", "left")
+    # The lists grow with the corpus and compress so well that the planner would broadcast them.
+    joined = docs.select(packed_row(), _document()).join(deleted.hint("merge"), "doc", "left")
     return joined.select(F.inline(F.array(row)))
