@@ -48,6 +48,21 @@ def packed_row() -> Column:
     return F.struct("*").alias("row")
 
 
+def commonest(counts: DataFrame, frequency: str, size: Column, room: int) -> DataFrame:
+    """The most frequent rows of a stored table whose ``size`` adds up to no more than ``room``.
+
+    A histogram of the frequencies gives the cut. A sorted limit would instead gather that many rows
+    from every partition.
+    """
+    level = F.floor(8 * F.log2(frequency))
+    chosen = []
+    for step, total in sorted(counts.groupBy(level).agg(F.sum(size)).collect(), reverse=True):
+        room -= total
+        if room >= 0:
+            chosen.append(step)
+    return counts.where(level.isin(chosen))
+
+
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Let Spark free a step's shuffle files when it ends, not at some later garbage collection.

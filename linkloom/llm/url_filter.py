@@ -21,7 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkloom.llm.corpus import decodable_text
+from linkloom.llm.corpus import commonest, decodable_text
 from linkloom.llm.expressions import bind, literal_map, look_up
 from linkloom.llm.weak_supervision import sigmoid
 from linkloom.sources.scratch import snapshot
@@ -108,7 +108,7 @@ class MarkovPair:
         grams = F.regexp_extract_all(padded, F.lit(f"(?s)(?=(.{{{order + 1}}}))."), 1)
         endings = F.array(*(F.substring("gram", -n, n) for n in range(1, order + 2)))
         context = Window.partitionBy("accepted", F.expr("left(gram, length(gram) - 1)"))
-        kept = (
+        counts = snapshot(
             examples.select("accepted", F.explode(grams).alias("gram"))
             .groupBy("accepted", "gram")
             .count()
@@ -117,11 +117,11 @@ class MarkovPair:
             .agg(F.sum("count").alias("count"))
             .withColumn("seen", F.sum("count").over(context))
             .withColumn("kinds", F.count("*").over(context))
-            .orderBy(F.desc("seen"), F.length("gram"), "gram", "accepted")
-            .limit(max_grams)
         )
+        kept = commonest(counts.frame, "seen", F.lit(1), max_grams).toArrow().to_pydict()
+        counts.discard()
         tables = {True: ({}, {}), False: ({}, {})}
-        for accepted, gram, count, seen, kinds in kept.collect():
+        for accepted, gram, count, seen, kinds in zip(*kept.values()):
             direct, escape = tables[accepted]
             direct[gram], escape[gram[:-1]] = count / (seen + kinds), kinds / (seen + kinds)
         return cls(examples.sparkSession.sparkContext.broadcast(tables), order)

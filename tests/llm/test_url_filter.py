@@ -85,6 +85,15 @@ def test_scores_equal_plain_witten_bell_models(spark):
     )
 
 
+def test_a_bounded_model_keeps_its_commonest_contexts(spark):
+    rows = [(f"same{word}", True) for word in random_words(0, 200)]
+    examples = literal_table(spark, rows, "address STRING, accepted BOOLEAN")
+    direct, escape = MarkovPair.count(examples, order=3, max_grams=250).tables.value[True]
+
+    assert "same" in direct and len(direct) <= 250
+    assert all(context[1:] in escape for context in escape)
+
+
 def test_urls_without_a_rule_are_judged_like_the_ruled_ones(spark):
     chance = random.Random(0)
     topics = {ALLOW: "news library garden science".split(), BLOCK: "casino pills bets win".split()}
