@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.llm import words
-from linkloom.llm.corpus import decodable_text, releasing_shuffles
+from linkloom.llm.corpus import commonest, decodable_text, releasing_shuffles
 from linkloom.llm.expressions import bind, literal, literal_map, look_up
 from linkloom.llm.words import Batches, Words
 from linkloom.sources.scratch import snapshot
@@ -34,6 +34,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 LONGEST_FOLDED_WORD = 256
 
 _NO_RANK = 2**31 - 1
+_START_BITS = 31
 
 
 def _split(texts: pa.Array) -> Words:
@@ -85,49 +86,46 @@ def _look_up(shared: Broadcast, batches: Batches) -> Batches:
         )
 
 
-def _fold_merges(word: Column, ranks: Column) -> Column:
-    """The ids of a word: merge its lowest-ranked pair, leftmost first, until no pair has a rank.
+def _fold_merges(ranks: Column, word: Column) -> Column:
+    """The ids of a word in hexadecimal: merge its lowest-ranked pair until no pair has a rank.
 
-    The state holds the ``parts`` in hexadecimal after a leading null, and in ``pairs`` the rank of
-    each part joined with the next. A merge looks up only the two pairs that it changes.
+    The state has one number for each part and one for the end. Its low bits say where the part
+    starts, and its high bits the rank of the part joined with the next. The least number is thus
+    the next merge, leftmost on a tie, and a merge looks up only the two pairs that it changes.
     """
 
-    def rank(*parts: Column) -> Column:
-        return F.coalesce(look_up(ranks, F.concat(*parts)), F.lit(_NO_RANK))
+    def start(entry: Column) -> Column:
+        return entry.bitwiseAND((1 << _START_BITS) - 1)
 
-    def state_of(parts: Column, pairs: Column) -> Column:
-        return F.struct(parts.alias("parts"), pairs.alias("pairs"))
+    def rank(first: Column, beyond: Column) -> Column:
+        place, length = (n.cast("int") for n in (start(first), start(beyond - first)))
+        return look_up(ranks, F.substring(word, place, length))
 
-    def start(parts: Column) -> Column:
-        return state_of(parts, F.transform(parts, lambda part, i: rank(part, F.get(parts, i + 1))))
-
-    def splice(items: Column, kept: Column, new: list[Column], resume: Column) -> Column:
-        rest = F.slice(items, resume + 1, F.size(items))
-        return F.concat(F.slice(items, 1, kept), F.array(*new), rest)
+    def entry(first: Column, beyond: Column) -> Column:
+        pair = F.coalesce(rank(first, beyond), F.lit(_NO_RANK)).cast("bigint")
+        return F.shiftleft(pair, _START_BITS) + start(first)
 
     def merge_at(state: Column, i: Column) -> Column:
-        parts = state["parts"]
-        pair = parts[i], parts[i + 1]
-        changed = [rank(parts[i - 1], *pair), rank(*pair, F.get(parts, i + 2))]
-        return state_of(
-            splice(parts, i, [F.concat(*pair)], i + 2),
-            splice(state["pairs"], i - 1, changed, i + 2),
-        )
+        def updated(old: Column, k: Column) -> Column:
+            is_changed = F.shiftright(i - k, 1) == 0
+            return F.when(is_changed, entry(state[k], F.get(state, k + 3))).otherwise(old)
+
+        return F.transform(F.array_remove(state, state[i]), updated)
 
     def step(state: Column, _: Column) -> Column:
-        lowest = F.array_min(state["pairs"])
-        place = F.array_position(state["pairs"], lowest).cast("int") - 1
-        return F.when(lowest < _NO_RANK, bind(place, partial(merge_at, state))).otherwise(state)
+        lowest = F.array_min(state)
+        merged = bind(F.array_position(state, lowest).cast("int") - 1, partial(merge_at, state))
+        return F.when(lowest < _NO_RANK << _START_BITS, merged).otherwise(state)
 
     def finish(state: Column) -> Column:
-        return F.transform(F.array_compact(state["parts"]), lambda part: rank(part))
+        return F.array_compact(F.transform(state, lambda part, k: rank(part, F.get(state, k + 1))))
 
-    places = F.sequence(F.lit(0), F.length(word))
-    single_bytes = F.transform(places, lambda i: F.when(i > 0, F.hex(F.substring(word, i, 1))))
-    most_merges = F.sequence(F.lit(2), F.length(word))
-    folded = F.aggregate(most_merges, bind(single_bytes, start), step, finish)
-    whole = rank(F.hex(word))
-    return F.when(whole < _NO_RANK, F.array(whole)).otherwise(folded)
+    end = F.octet_length(word) + 1
+    places = F.sequence(F.lit(1), end, F.lit(2))
+    single_bytes = F.transform(places, lambda at: entry(at, F.when(at + 4 <= end, at + 4)))
+    whole = look_up(ranks, word)
+    folded = F.aggregate(F.sequence(F.lit(3), end, F.lit(2)), single_bytes, step, finish)
+    return F.when(whole.isNotNull(), F.array(whole)).otherwise(folded)
 
 
 @dataclass(frozen=True)
@@ -150,7 +148,9 @@ class ByteBpe:
     def merge(self, word: Column) -> Column:
         """The ids of one word, given as binary."""
         ranks = {piece.hex().upper(): rank for piece, rank in self.ranks.items()}
-        return bind(literal_map(ranks, "INT"), partial(_fold_merges, word))
+        return bind(
+            literal_map(ranks, "INT"), lambda table: bind(F.hex(word), partial(_fold_merges, table))
+        )
 
     def decode(self, ids: Column) -> Column:
         """The bytes that a list of ids stands for. Null gives null, and an unknown id fails."""
@@ -195,16 +195,10 @@ class ByteBpe:
                 texts.mapInArrow(_count_words, "word BINARY, count BIGINT")
                 .where(F.length("word") <= LONGEST_FOLDED_WORD)
                 .groupBy("word")
-                .agg(F.expr("floor(8 * log2(sum(count))) AS level"))
-                .where("level > 0")
+                .agg(F.expr("sum(count) AS count"))
+                .where("count > 1")
             )
-        sizes = repeated.frame.groupBy("level").agg(F.sum(F.length("word"))).collect()
-        chosen = []
-        for level, size in sorted(sizes, reverse=True):
-            room -= size
-            if room >= 0:
-                chosen.append(level)
-        common = repeated.frame.where(F.col("level").isin(chosen))
+        common = commonest(repeated.frame, "count", F.length("word"), room)
         dictionary = common.select("word", self.merge(F.col("word")).alias("ids")).toArrow()
         repeated.discard()
         return dictionary
