@@ -1,7 +1,8 @@
 """Operators that turn raw documents into training data for language models.
 
 A table of documents has a ``doc_id`` and a ``text``. Unless an operator says otherwise, a null text
-counts as the empty one, ids may be null or repeated, and other columns play no part.
+counts as the empty one, texts of any length are processed whole, every row gets a result even if
+its id is null or repeated, other columns play no part, and an empty table gives an empty result.
 """
 
 import sys

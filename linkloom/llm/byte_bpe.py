@@ -165,7 +165,8 @@ class ByteBpe:
     def encode(self, docs: DataFrame, dictionary_bytes: int = 8 << 20) -> DataFrame:
         """The ``doc_id`` and ``ids`` of every row, with no special tokens.
 
-        A null or empty text has no ids.
+        A null or empty text has no ids, and a long one is encoded whole. Null and repeated ids keep
+        their rows, other columns are ignored, and an empty table gives an empty result.
 
         Args:
             dictionary_bytes: Bounds the total length of the words whose ids are collected and

@@ -148,6 +148,9 @@ def find_contamination(
     ``items`` has an ``item_id`` and a ``text``. ``item_ids`` lists those found, once each, and
     ``containment`` is the highest share among them, or null. An item with a null id contaminates
     but is not listed. Null and empty texts hold nothing and are found nowhere.
+
+    Long texts are searched whole. Null and repeated ids keep their rows, and other columns are
+    ignored. Without documents the result is empty, and without items every document is clean.
     """
     found = _contaminated_texts(docs, items, rule)
     rows = snapshot(docs.select("doc_id", text_key())).frame

@@ -100,7 +100,8 @@ def delete_repeated_lines(
     cross documents. Blank lines are passed over and always stay; null and empty texts do too.
 
     Documents are ordered by ``doc_id``, nulls first, and then by a hash of the text. Rows that
-    agree in both are one document, and each gets its result.
+    agree in both are one document, and each gets its result. Long texts are searched whole, other
+    columns pass through unchanged, and an empty table stays empty.
     """
     if min_lines < 1:
         raise ValueError("min_lines must be at least 1")

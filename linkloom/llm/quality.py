@@ -222,6 +222,9 @@ def judge_quality(
     The counts are ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` (lines with a word
     that equal an earlier one) and ``n_repeat_words``. A null or empty text has zero counts and null
     distances, and fails. In a language without a profile, only the base rules apply.
+
+    Long texts are judged whole. Null and repeated ids keep their rows, other columns are ignored,
+    and an empty table gives an empty result.
     """
     judged = _judged(docs.select("doc_id", "text", "lang"), profiles, rules)
     distances = "char_distance", "word_distance"

@@ -125,7 +125,8 @@ class SecretLedger:
 
         ``identity`` may be a document id, or a path and a revision, and may be null or repeated.
         Spans are in code points, ordered by start and then as the rules are. A null or empty text
-        has none.
+        has none, and a long one all of its own. Other columns are ignored, and an empty table gives
+        an empty result.
         """
         kinds = F.lit([rule.kind for rule in self.rules])
         in_order = sorted_by(

@@ -88,7 +88,8 @@ def count_tokens(docs: DataFrame, model_path: str) -> DataFrame:
     """The ``doc_id``, ``n_bytes`` and ``n_tokens`` of every row, in one scan without a shuffle.
 
     The model is a SentencePiece BPE file with byte fallback. No begin or end token is counted, so a
-    null or empty text has none.
+    null or empty text has none. Long texts are counted whole. Null and repeated ids keep their
+    rows, other columns are ignored, and an empty table gives an empty result.
     """
     model = Path(model_path).read_bytes()
     proved = model, pa.array(whole_tokens(model), pa.binary()), _separable_pairs(model)

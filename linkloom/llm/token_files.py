@@ -133,9 +133,10 @@ def _sums_by_index(rows: DataFrame, index: str, value: str, size: int) -> np.nda
 def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: int) -> None:
     """Encode every text with a ``tokenizers`` file, append ``end_id``, and write a new folder.
 
-    Every row is written, a null or empty text as ``end_id`` alone. Null ids come first, and rows
-    that share an id are ordered by a hash of the text. An empty table gives files without rows.
-    Only one number per token id and one per shard are collected.
+    Every row is written whole, without its other columns, and a null or empty text as ``end_id``
+    alone. Null ids come first, and rows that share an id are ordered by a hash of the text. An
+    empty table gives files without rows. Only one number per token id and one per shard are
+    collected.
     """
     spark = docs.sparkSession
     files.require_absent(spark, path)

@@ -217,6 +217,9 @@ def judge_urls(
 
     Where no rule fits, a URL is allowed from ``min_probability`` on; a null or malformed one is
     scored as the empty address. Without a ``model``, one is fitted to what the rules decide.
+
+    Long URLs are scored whole. Null and repeated ids keep their rows, other columns are ignored,
+    and an empty table gives an empty result.
     """
     ruled = apply_rules(pages, rules)
     by_model = F.when(F.col("allow_probability") >= min_probability, ALLOW).otherwise(BLOCK)
