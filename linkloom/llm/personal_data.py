@@ -69,7 +69,7 @@ def propose_spans(docs: DataFrame) -> DataFrame:
 
 
 def fit_span_classifier(proposed: DataFrame, examples_per_kind: int = 20_000) -> Classifier:
-    """Learn from the candidates. At most ``examples_per_kind`` of them train the classifier."""
+    """Learn from the candidates. About ``examples_per_kind`` of them train the classifier."""
     examples = proposed.select(F.inline("candidates"))
     return fit_classifier(examples, len(KINDS), len(LABELERS), examples_per_kind)
 

@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.llm.expressions import array_sum, literal
-from linkloom.operators.ranking import top_per_group
 
 FEATURE_SLOTS = 1 << 14
 
@@ -116,6 +115,14 @@ def _regression(votes: np.ndarray, features: pa.ChunkedArray, targets: np.ndarra
     return weights
 
 
+def _sample(examples: DataFrame, n_kinds: int, per_kind: int) -> pa.Table:
+    """Draw by hash, at the rate that leaves about ``per_kind`` examples of each larger kind."""
+    sizes = dict(examples.groupBy("kind").count().collect())
+    size = literal([sizes.get(kind, 1) for kind in range(n_kinds)], "ARRAY<BIGINT>")[F.col("kind")]
+    drawn = examples.withColumn("draw", F.xxhash64(*examples.columns))
+    return drawn.where(F.pmod("draw", size) < per_kind).toArrow().sort_by("draw")
+
+
 def fit_classifier(
     examples: DataFrame, n_kinds: int, n_labelers: int, examples_per_kind: int
 ) -> Classifier:
@@ -133,8 +140,7 @@ def fit_classifier(
         n_kinds,
     )
     voted = examples.where("exists(votes, vote -> vote != 0)").select("kind", "votes", "features")
-    drawn = voted.distinct().withColumn("draw", F.xxhash64("votes", "features"))
-    sample = top_per_group(drawn, ["kind"], ["draw"], examples_per_kind).toArrow().sort_by("draw")
+    sample = _sample(voted.distinct(), n_kinds, examples_per_kind)
     votes = _matrix(sample["votes"], n_labelers).astype(float)
     targets = labels.soft_labels(sample["kind"].to_numpy(), votes)
     weights = _regression(votes, sample["features"], targets)
