@@ -119,6 +119,9 @@ def find_personal_data(docs: DataFrame, min_probability: float = 0.5) -> DataFra
     ``probability``. Base spans are the valid emails, IP addresses, cards and international phone
     numbers, and always stay. Any other span needs more than ``min_probability`` and must not lie
     within another. Spans are ordered by start; a null or empty text has none.
+
+    Long texts are searched whole. Null and repeated ids keep their rows, other columns are ignored,
+    and an empty table gives an empty result.
     """
     proposed = propose_spans(docs)
     return accept_spans(proposed, fit_span_classifier(proposed), min_probability)
