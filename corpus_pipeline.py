@@ -46,7 +46,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each document's token ``ids``, with digests of them and of what they decode to."""
     vocabulary = ByteBpe.from_file(tokenizer_file(BYTE_RANKS))
-    return vocabulary.encode(docs).select("doc_id", *round_trip_digests(vocabulary), "ids")
+    return vocabulary.decode(vocabulary.encode(docs)).select("doc_id", *round_trip_digests(), "ids")
 
 
 STAGES = [

@@ -21,8 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.llm import words
-from linkloom.llm.corpus import commonest, decodable_text, releasing_shuffles
-from linkloom.llm.expressions import bind, literal, literal_map, look_up
+from linkloom.llm.corpus import commonest, decodable_text, packed_row, releasing_shuffles
+from linkloom.llm.expressions import bind, literal, literal_map, look_up, with_constant
 from linkloom.llm.words import Batches, Words
 from linkloom.sources.scratch import snapshot
 
@@ -128,6 +128,10 @@ def _fold_merges(ranks: Column, word: Column) -> Column:
     return F.when(whole.isNotNull(), F.array(whole)).otherwise(folded)
 
 
+def _merged(word: Column) -> Column:
+    return bind(F.col("ranks"), lambda ranks: bind(F.hex(word), partial(_fold_merges, ranks)))
+
+
 @dataclass(frozen=True)
 class ByteBpe:
     """A vocabulary that maps byte strings to ranks, which are also their token ids."""
@@ -145,22 +149,21 @@ class ByteBpe:
             entries = [line.split() for line in lines if line.strip()]
         return cls({base64.b64decode(piece): int(rank) for piece, rank in entries})
 
-    def merge(self, word: Column) -> Column:
-        """The ids of one word, given as binary."""
-        ranks = {piece.hex().upper(): rank for piece, rank in self.ranks.items()}
-        return bind(
-            literal_map(ranks, "INT"), lambda table: bind(F.hex(word), partial(_fold_merges, table))
-        )
+    def decode(self, rows: DataFrame) -> DataFrame:
+        """Add the bytes that ``ids`` stand for as ``decoded``, replacing such a column.
 
-    def decode(self, ids: Column) -> Column:
-        """The bytes that a list of ids stands for. Null gives null, and an unknown id fails."""
+        Null gives null, and an id that is not in the vocabulary fails.
+        """
         piece_of = {rank: base64.b64encode(piece).decode() for piece, rank in self.ranks.items()}
         listed = [piece_of.get(rank) for rank in range(max(piece_of) + 1)]
         # Only strings can be joined in one pass. The casts keep the bytes as they are.
         pieces = literal(listed, "ARRAY<BINARY>").cast("ARRAY<STRING>")
         unknown = F.raise_error(F.lit("a token id is not in the vocabulary"))
-        spelled = F.transform(ids, lambda token: F.coalesce(F.get(pieces, token), unknown))
-        return F.array_join(spelled, "").cast("binary")
+        spelled = F.transform("row.ids", lambda token: F.coalesce(F.get("pieces", token), unknown))
+        decoded = F.array_join(spelled, "").cast("binary").alias("decoded")
+        # The explode keeps the constant from sinking into the input, to be copied into every row.
+        packed = rows.drop("decoded").select(F.explode(F.array(packed_row())).alias("row"))
+        return with_constant(packed, "pieces", pieces).select("row.*", decoded)
 
     def encode(self, docs: DataFrame, dictionary_bytes: int = 8 << 20) -> DataFrame:
         """The ``doc_id`` and ``ids`` of every row, with no special tokens.
@@ -183,11 +186,17 @@ class ByteBpe:
         )
 
         def with_word(run: Column, word: Column) -> Column:
-            return F.when(word.isNull(), run).otherwise(F.concat(run, self.merge(word)))
+            return F.when(word.isNull(), run).otherwise(F.concat(run, _merged(word)))
 
-        return texts.mapInArrow(
+        runs = texts.mapInArrow(
             partial(_look_up, shared), "doc_id BIGINT, known ARRAY<ARRAY<INT>>, rare ARRAY<BINARY>"
-        ).select("doc_id", F.flatten(F.zip_with("known", "rare", with_word)).alias("ids"))
+        )
+        ids = F.flatten(F.zip_with("known", "rare", with_word))
+        return self._with_ranks(runs).select("doc_id", ids.alias("ids"))
+
+    def _with_ranks(self, rows: DataFrame) -> DataFrame:
+        ranks = {piece.hex().upper(): rank for piece, rank in self.ranks.items()}
+        return with_constant(rows, "ranks", literal_map(ranks, "INT"))
 
     def _dictionary(self, texts: DataFrame, room: int) -> pa.Table:
         """The commonest repeated words that fit into ``room`` bytes, with their ``ids``."""
@@ -199,7 +208,7 @@ class ByteBpe:
                 .agg(F.expr("sum(count) AS count"))
                 .where("count > 1")
             )
-        common = commonest(repeated.frame, "count", F.length("word"), room)
-        dictionary = common.select("word", self.merge(F.col("word")).alias("ids")).toArrow()
+        common = self._with_ranks(commonest(repeated.frame, "count", F.length("word"), room))
+        dictionary = common.select("word", _merged(F.col("word")).alias("ids")).toArrow()
         repeated.discard()
         return dictionary

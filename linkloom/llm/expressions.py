@@ -8,7 +8,7 @@ import zlib
 from collections.abc import Callable, Mapping
 from typing import Any
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -33,6 +33,16 @@ def literal_map(entries: Mapping[str, Any], value_type: str) -> Column:
     return literal(buckets, f"ARRAY<MAP<STRING, {value_type}>>")
 
 
+def with_constant(rows: DataFrame, name: str, constant: Column) -> DataFrame:
+    """Add a large literal as a column for the next ``select`` to use once, which inlines it.
+
+    Spark prints a bare literal in every description of a plan, and keeps those in memory. Folded
+    into a one-row subquery, it reaches the tasks all the same but is never printed.
+    """
+    one_row = rows.sparkSession.sql("VALUES (0)").select(constant.alias(name))
+    return rows.withColumn(name, one_row.scalar())
+
+
 def look_up(buckets: Column, key: Column) -> Column:
     """The value of a key in a :func:`literal_map`, or null."""
     return buckets[(F.crc32(key.cast("binary")) % F.size(buckets)).cast("int")][key]

@@ -51,12 +51,12 @@ def _span_report(base: Column, spans: Column, base_kinds: Sequence[str]) -> list
     return [*counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(spans).alias("spans")]
 
 
-def round_trip_digests(vocabulary: ByteBpe) -> list[Column]:
-    """The number of ``ids``, their digest, and the digest of the bytes that they decode to."""
+def round_trip_digests() -> list[Column]:
+    """The number of ``ids``, their digest, and the digest of the ``decoded`` bytes."""
     return [
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("ARRAY<STRING>")), 256).alias("ids_sha256"),
-        F.sha2(vocabulary.decode(F.col("ids")), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     ]
 
 
@@ -72,7 +72,7 @@ def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document, and digest both results."""
     vocabulary = ByteBpe.from_file(tokenizer_file(BYTE_RANKS))
     encoded = vocabulary.encode(load_table(spark, data_dir, "documents"))
-    return encoded.select("doc_id", *round_trip_digests(vocabulary))
+    return vocabulary.decode(encoded).select("doc_id", *round_trip_digests())
 
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from linkloom.llm import queries
 from linkloom.llm.byte_bpe import SPLIT_PATTERN, ByteBpe
 from linkloom.llm.corpus import tokenizer_file
 from tests.llm.support import ODD_ROWS, bag, documents, jumbled_rows, stored_rows
+from tests.support import physical_plan
 
 SINGLE_BYTES = {bytes([byte]): byte for byte in range(256)}
 
@@ -31,7 +32,7 @@ def plain_encoder(vocabulary):
 def test_odd_texts_encode_as_tiktoken_does_and_decode_to_themselves(spark, vocabulary, room):
     rows, encode = ODD_ROWS[:-1] + jumbled_rows(), plain_encoder(vocabulary)
     encoded = vocabulary.encode(documents(spark, rows), dictionary_bytes=room)
-    found = encoded.withColumn("decoded", vocabulary.decode(F.col("ids"))).collect()
+    found = vocabulary.decode(encoded).collect()
 
     expected = [(doc_id, encode(text or ""), (text or "").encode()) for doc_id, text in rows]
     assert bag(found) == bag(expected)
@@ -52,9 +53,9 @@ def test_an_empty_table_null_ids_and_unknown_ids(spark):
     vocabulary = ByteBpe(SINGLE_BYTES)
     assert vocabulary.encode(documents(spark, [])).collect() == []
     no_ids = F.lit(None).cast("array<int>")
-    assert spark.range(1).select(vocabulary.decode(no_ids)).first() == (None,)
+    assert vocabulary.decode(spark.range(1).withColumn("ids", no_ids)).first().decoded is None
     with pytest.raises(PySparkException, match="not in the vocabulary"):
-        spark.range(1).select(vocabulary.decode(F.lit([97, 256]))).collect()
+        vocabulary.decode(spark.range(1).withColumn("ids", F.lit([97, 256]))).collect()
     with pytest.raises(ValueError, match="256 bytes"):
         ByteBpe({b"a": 0})
 
@@ -66,4 +67,8 @@ def test_the_query_digests_the_sample(spark, sample, vocabulary):
         digested = ",".join(map(str, ids)), text or ""
         expected.append((doc_id, len(ids), *(sha256(x.encode()).hexdigest() for x in digested)))
 
-    assert bag(sample.run(queries.byte_bpe_round_trip).collect()) == bag(expected)
+    digested = sample.run(queries.byte_bpe_round_trip)
+    plan = physical_plan(digested)
+    assert len(plan) < 50_000 and plan.count("aggregate(") == 1
+    assert " AS ranks#" not in plan and " AS pieces#" not in plan
+    assert bag(digested.collect()) == bag(expected)
