@@ -199,15 +199,19 @@ def find_near_duplicates(
 
     A group holds the rows that are joined by chains of equal or similar texts, and is named by its
     smallest id, or null if it has none. Exactly one row of each group is kept: one with that id.
-    Null, empty and blank texts form one group. ``tile_shingles`` affects only memory and speed.
+    Null, empty and blank texts form one group, and long ones are compared whole. Other columns are
+    ignored, and an empty table gives an empty result. ``tile_shingles`` affects only memory and
+    speed.
     """
     rows, groups = _group_texts(docs, similarity, tile_shingles)
-    is_first = F.row_number().over(Window.partitionBy("doc_id", "text_key").orderBy("doc_id")) == 1
-    return rows.join(groups, "text_key").select(
+    # Numbered before the join, which Spark can then split where one text has very many copies.
+    repeat = F.row_number().over(Window.partitionBy("doc_id", "text_key").orderBy("doc_id"))
+    joined = rows.withColumn("repeat", repeat).join(groups, "text_key")
+    return joined.select(
         "doc_id",
         F.col("keeper.doc_id").alias("group_id"),
         "group_size",
-        (is_first & (F.struct("doc_id", "text_key") == F.col("keeper"))).alias("kept"),
+        F.expr("repeat = 1 AND struct(doc_id, text_key) = keeper AS kept"),
     )
 
 
