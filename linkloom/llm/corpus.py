@@ -6,6 +6,7 @@ import os
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +17,7 @@ SCHEMAS = {
 }
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_JVM_COMMANDS = "com.sun.management:type=DiagnosticCommand"
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -63,11 +65,31 @@ def commonest(counts: DataFrame, frequency: str, size: Column, room: int) -> Dat
     return counts.where(level.isin(chosen))
 
 
+def trim_native_memory(spark: SparkSession) -> bool:
+    """Have the session's JVM return freed native memory to the system, and tell whether it can.
+
+    Compiling the code of many plans leaves hundreds of megabytes with the C allocator. They are
+    free, but count against a container's limit. This is ``jcmd <pid> System.trim_native_heap``.
+    """
+    jvm = spark._jvm
+    beans = jvm.java.lang.management.ManagementFactory.getPlatformMBeanServer()
+    request = [jvm.javax.management.ObjectName(_JVM_COMMANDS), "systemTrimNativeHeap", None, None]
+    # The JDK does not export the class of these beans, so the call goes through their interface.
+    methods = jvm.java.lang.Class.forName("javax.management.MBeanServer").getMethods()
+    invoke = next(method for method in methods if method.getName() == "invoke")
+    try:
+        invoke.invoke(beans, jvm.java.util.ArrayList(request).toArray())
+    except Py4JJavaError:
+        return False
+    return True
+
+
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Let Spark free a step's shuffle files when it ends, not at some later garbage collection.
 
     This suits a chain of steps that each store their result: it needs room for one step at a time.
+    The native memory that planning the chain took is returned at its end.
     """
     before = spark.conf.get(_RELEASE_SHUFFLES)
     spark.conf.set(_RELEASE_SHUFFLES, "true")
@@ -75,3 +97,4 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         spark.conf.set(_RELEASE_SHUFFLES, before)
+    trim_native_memory(spark)
