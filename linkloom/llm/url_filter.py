@@ -4,6 +4,9 @@ One character Markov model is counted from accepted addresses and one from rejec
 order varies: Witten-Bell smoothing trusts a long context as far as it has been seen, and falls back
 on shorter ones. A URL's score is the difference of its two log-likelihoods per character, which
 Platt scaling on held-out addresses turns into the probability that it would be accepted.
+
+The models are a stored table of all contexts. The commonest are also broadcast, which settles most
+grams where they are; the other grams are joined to the table.
 """
 
 from __future__ import annotations
@@ -18,13 +21,14 @@ from functools import lru_cache, partial
 import numpy as np
 import pandas as pd
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.llm.corpus import commonest, decodable_text
-from linkloom.llm.expressions import bind, literal_map, look_up
+from linkloom.llm.corpus import commonest, decodable_text, packed_row, releasing_shuffles
+from linkloom.llm.expressions import array_sum, bind, literal_map, look_up
 from linkloom.llm.weak_supervision import sigmoid
-from linkloom.sources.scratch import snapshot
+from linkloom.operators.joins import lookup_join
+from linkloom.sources.scratch import Snapshot, snapshot
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -94,40 +98,149 @@ def _log_probability(direct: dict[str, float], escape: dict[str, float], gram: s
     return math.log(probability)
 
 
+def _grams(address: Column, order: int) -> Column:
+    """Each character of an address, and its end, with the ``order`` characters before it."""
+    padded = F.concat(F.lit(_BEGIN * order), address, F.lit(_END))
+    return F.regexp_extract_all(padded, F.lit(f"(?s)(?=(.{{{order + 1}}}))."), 1)
+
+
+def _context_counts(examples: DataFrame, order: int) -> DataFrame:
+    """For each ``context``, how often each character follows in ``accepted`` and ``rejected``."""
+
+    def followers(side: Column) -> Column:
+        entry = F.struct(F.substring("gram", -1, 1), "count")
+        return F.map_from_entries(F.collect_list(F.when(side, entry)))
+
+    endings = F.array(*(F.substring("gram", -n, n) for n in range(1, order + 2)))
+    return (
+        examples.select("accepted", F.explode(_grams(F.col("address"), order)).alias("gram"))
+        .groupBy("accepted", "gram")
+        .count()
+        .select("accepted", F.explode(endings).alias("gram"), "count")
+        .groupBy("accepted", "gram")
+        .agg(F.sum("count").alias("count"))
+        .groupBy(F.expr("left(gram, length(gram) - 1)").alias("context"))
+        .agg(
+            followers(F.col("accepted")).alias("accepted"),
+            followers(~F.col("accepted")).alias("rejected"),
+            F.sum("count").alias("seen"),
+            F.count("*").alias("grams"),
+        )
+    )
+
+
 @dataclass(frozen=True)
 class MarkovPair:
-    """The models of accepted and of rejected addresses, with contexts of up to ``order``."""
+    """The models of accepted and of rejected addresses, with contexts of up to ``order``.
+
+    Attributes:
+        contexts: All counts of both models.
+        tables: The weights of the contexts that were seen at least ``common_from`` times.
+    """
 
+    contexts: Snapshot
     tables: Broadcast
+    common_from: float
     order: int
 
     @classmethod
     def count(cls, examples: DataFrame, order: int, max_grams: int) -> MarkovPair:
-        """Count all grams of all examples, and keep the best-attested contexts."""
-        padded = F.concat(F.lit(_BEGIN * order), "address", F.lit(_END))
-        grams = F.regexp_extract_all(padded, F.lit(f"(?s)(?=(.{{{order + 1}}}))."), 1)
-        endings = F.array(*(F.substring("gram", -n, n) for n in range(1, order + 2)))
-        context = Window.partitionBy("accepted", F.expr("left(gram, length(gram) - 1)"))
-        counts = snapshot(
-            examples.select("accepted", F.explode(grams).alias("gram"))
-            .groupBy("accepted", "gram")
-            .count()
-            .select("accepted", F.explode(endings).alias("gram"), "count")
-            .groupBy("accepted", "gram")
-            .agg(F.sum("count").alias("count"))
-            .withColumn("seen", F.sum("count").over(context))
-            .withColumn("kinds", F.count("*").over(context))
+        """Count all grams of all examples, and broadcast up to ``max_grams`` of them."""
+        contexts = snapshot(_context_counts(examples, order), rarest=F.min("seen"))
+        common = commonest(contexts.frame, "seen", F.col("grams"), max_grams).toArrow()
+        tables, common_from = {True: ({}, {}), False: ({}, {})}, math.inf
+        for row in (row for batch in common.to_batches() for row in batch.to_pylist()):
+            common_from = min(common_from, row["seen"])
+            for accepted, followers in ((True, row["accepted"]), (False, row["rejected"])):
+                direct, escape = tables[accepted]
+                total = sum(count for _, count in followers) + len(followers)
+                for character, count in followers:
+                    direct[row["context"] + character] = count / total
+                    escape[row["context"]] = len(followers) / total
+        broadcast = examples.sparkSession.sparkContext.broadcast(tables)
+        return cls(contexts, broadcast, common_from, order)
+
+    @property
+    def is_broadcast_whole(self) -> bool:
+        """Whether ``tables`` holds every context."""
+        return not self.contexts.rows or self.contexts.metrics["rarest"] >= self.common_from
+
+    def discard(self) -> None:
+        """Free the models, once nothing will read their scores again."""
+        self.tables.destroy()
+        self.contexts.discard()
+
+    def with_score(self, rows: DataFrame, address: Column) -> DataFrame:
+        """Add how much likelier the accepted model finds an address, in nats per character."""
+        if self.is_broadcast_whole:
+            return rows.withColumn("score", self.score(address))
+        number = F.monotonically_increasing_id().alias("number")
+        numbered = snapshot(rows.select(packed_row(), address.alias("address"), number)).frame
+        rare_gain = F.nvl("rare_gain", F.lit(0.0)) / (F.length("address") + 1)
+        return (
+            numbered.withColumn("score", self._common_score(F.col("address")))
+            .join(self._rare_gains(numbered).hint("merge"), "number", "left")
+            .select(F.inline(F.array(F.col("row").withField("score", F.col("score") + rare_gain))))
         )
-        kept = commonest(counts.frame, "seen", F.lit(1), max_grams).toArrow().to_pydict()
-        counts.discard()
-        tables = {True: ({}, {}), False: ({}, {})}
-        for accepted, gram, count, seen, kinds in zip(*kept.values()):
-            direct, escape = tables[accepted]
-            direct[gram], escape[gram[:-1]] = count / (seen + kinds), kinds / (seen + kinds)
-        return cls(examples.sparkSession.sparkContext.broadcast(tables), order)
 
     def score(self, address: Column) -> Column:
-        """How much likelier the accepted model finds an address, in nats per character."""
+        """The score as a column, without a join. Only models that are broadcast whole have one."""
+        if not self.is_broadcast_whole:
+            raise ValueError("these models exceed max_grams: use with_score")
+        return self._common_score(address)
+
+    def _beyond_broadcast(self, rows: DataFrame) -> DataFrame:
+        """The rows whose ``context`` is rare or unseen."""
+        common = self.contexts.frame.where(F.col("seen") >= self.common_from).select("context")
+        return rows.join(F.broadcast(common), "context", "left_anti")
+
+    def _rare_gains(self, numbered: DataFrame) -> DataFrame:
+        """What the rare contexts add to the log-likelihood ratio of each numbered ``address``."""
+        grams = F.explode(_grams(F.col("address"), self.order)).alias("gram")
+        context = F.substring("gram", 1, self.order)
+        uses = numbered.select("number", grams).withColumn("context", context)
+        uses = self._beyond_broadcast(uses).drop("context")
+        gains = snapshot(self._rare_gram_gains(uses.select("gram").distinct()))
+        # Decimals add up to the same in any order.
+        total = F.sum(F.col("gain").cast("DECIMAL(18, 14)")).cast("double").alias("rare_gain")
+        return lookup_join(uses, gains.frame, "gram").groupBy("number").agg(total)
+
+    def _rare_gram_gains(self, grams: DataFrame) -> DataFrame:
+        """The ``gain`` from carrying each gram's interpolation on through its rare contexts.
+
+        A context is never seen more often than its endings, so the rare ones are the longest.
+        """
+        tables, order, sides = self.tables, self.order, {True: "accepted", False: "rejected"}
+
+        def evidence(side: str) -> Column:
+            count = F.nvl(F.try_element_at(side, F.substring("gram", -1, 1)), F.lit(0))
+            seen, kinds = array_sum(F.map_values(side)), F.size(side)
+            return F.struct(count.alias("count"), seen.alias("seen"), kinds.alias("kinds"))
+
+        def interpolate(shorter: Column, step: Column) -> Column:
+            longer = (step["count"] + step["kinds"] * shorter) / (step["seen"] + step["kinds"])
+            return F.when(step["kinds"] > 0, longer).otherwise(shorter)
+
+        def gain(accepted: bool) -> Column:
+            def log_probabilities(grams: pd.Series) -> pd.Series:
+                return grams.map(partial(_log_probability, *tables.value[accepted]))
+
+            common = F.exp(F.pandas_udf(log_probabilities, "double")("gram"))
+            return F.log(F.aggregate(F.col("steps")[sides[accepted]], common, interpolate) / common)
+
+        contexts = F.array(*(F.substring("gram", order + 1 - n, n) for n in range(order + 1)))
+        wanted = self._beyond_broadcast(grams.withColumn("context", F.explode(contexts)))
+        rare = self.contexts.frame.where(F.col("seen") < self.common_from)
+        step = F.struct(F.length("context"), *(evidence(s).alias(s) for s in sides.values()))
+        return (
+            wanted.join(rare.hint("merge"), "context")
+            .groupBy("gram")
+            .agg(F.sort_array(F.collect_list(step)).alias("steps"))
+            .select("gram", (gain(True) - gain(False)).alias("gain"))
+        )
+
+    def _common_score(self, address: Column) -> Column:
+        """The part of the score that the broadcast contexts give."""
         tables, order = self.tables, self.order
 
         def scores(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -184,8 +297,8 @@ class UrlModel:
         verdict only, it leans to that verdict.
 
         Args:
-            max_grams: Bounds the size of the models, which are collected and broadcast. Beyond it,
-                the rarest contexts give way to their shorter endings.
+            max_grams: How many grams of the commonest contexts are collected and broadcast. The
+                others are joined, so this affects the cost of scoring and not the scores.
         """
         examples = snapshot(
             judged.where("verdict IS NOT NULL")
@@ -193,17 +306,20 @@ class UrlModel:
             .distinct()
         )
         held_out = F.pmod(F.xxhash64("address"), _FOLDS) == 0
-        trial = MarkovPair.count(examples.frame.where(~held_out), order, max_grams)
-        scored = examples.frame.where(held_out).withColumn("score", trial.score(F.col("address")))
-        model = cls(MarkovPair.count(examples.frame, order, max_grams), *_platt_scaling(scored))
-        trial.tables.destroy()
+        with releasing_shuffles(judged.sparkSession):
+            trial = MarkovPair.count(examples.frame.where(~held_out), order, max_grams)
+            scored = trial.with_score(examples.frame.where(held_out), F.col("address"))
+            calibration = _platt_scaling(scored)
+            trial.discard()
+            model = cls(MarkovPair.count(examples.frame, order, max_grams), *calibration)
         examples.discard()
         return model
 
     def with_probability(self, rows: DataFrame) -> DataFrame:
         """Add the ``score`` of ``host`` and ``path``, and the ``allow_probability`` for it."""
         log_odds = self.slope * F.col("score") + self.intercept
-        scored = rows.withColumn("score", self.models.score(F.concat("host", "path")))
+        with releasing_shuffles(rows.sparkSession):
+            scored = self.models.with_score(rows, F.concat("host", "path"))
         return scored.withColumn("allow_probability", 1 / (1 + F.exp(-log_odds)))
 
 

@@ -5,10 +5,10 @@ import random
 from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
-from pytest import approx
+from pytest import approx, mark
 
 from linkloom.llm import queries
-from linkloom.llm.url_filter import ALLOW, BLOCK, MarkovPair, UrlRule, judge_urls
+from linkloom.llm.url_filter import ALLOW, BLOCK, MarkovPair, UrlModel, UrlRule, judge_urls
 from linkloom.sources.tables import literal_table
 from tests.llm.support import bag, random_words, stored_rows
 from tests.support import as_dict
@@ -94,6 +94,26 @@ def test_a_bounded_model_keeps_its_commonest_contexts(spark):
     assert all(context[1:] in escape for context in escape)
 
 
+@mark.parametrize("max_grams", [0, 250])
+def test_scores_use_the_contexts_that_are_not_broadcast(spark, as_if_large, max_grams):
+    # Made-up addresses, most of whose contexts occur once.
+    good = [f"{word}.org/é😀/{n}" for n, word in enumerate(random_words(0, 30))]
+    bad = [f"{word}.com/é/{n}" for n, word in enumerate(random_words(0, 5) + random_words(1, 20))]
+    rows = [(address, "", ALLOW if address in good else BLOCK) for address in good + bad]
+    ruled = literal_table(spark, rows, "host STRING, path STRING, verdict STRING")
+    texts = [*good[:6], *bad[:6], good[0], "", "unseen.net/1", good[1] * 300]
+    table = pages(spark, [f"http://{text}" for text in texts])
+    model, whole = UrlModel.fit(ruled, max_grams=max_grams), UrlModel.fit(ruled)
+
+    expected = [
+        (plain_log_likelihood(good, text, 6) - plain_log_likelihood(bad, text, 6)) / (len(text) + 1)
+        for text in texts
+    ]
+    judged = sorted(judge_urls(table, [], model).collect())
+    assert [row.score for row in judged] == approx(expected, abs=1e-10)
+    assert (model.slope, model.intercept) == approx((whole.slope, whole.intercept))
+
+
 def test_urls_without_a_rule_are_judged_like_the_ruled_ones(spark):
     chance = random.Random(0)
     topics = {ALLOW: "news library garden science".split(), BLOCK: "casino pills bets win".split()}
