@@ -91,13 +91,14 @@ def _deleted_lines(docs: DataFrame, min_lines: int, long_line_chars: int) -> Dat
 
 
 def delete_repeated_lines(
-    docs: DataFrame, min_lines: int = 2, long_line_chars: int = 100
+    docs: DataFrame, min_lines: int = 1, long_line_chars: int = 100
 ) -> DataFrame:
     """Every row with its shortened ``text`` and ``n_deleted_lines``, replacing such a column.
 
     A run of lines is deleted if the same run begins earlier in the corpus, in the same document or
-    another, and it has ``min_lines`` lines or a line of ``long_line_chars`` characters. Runs do not
-    cross documents. Blank lines are passed over and always stay; null and empty texts do too.
+    another. By default a lone line is a run too; a larger ``min_lines`` spares shorter runs, unless
+    they have a line of ``long_line_chars`` characters. Runs do not cross documents. Blank lines are
+    passed over and always stay; null and empty texts do too.
 
     Documents are ordered by ``doc_id``, nulls first, and then by a hash of the text. Rows that
     agree in both are one document, and each gets its result. Long texts are searched whole, other
