@@ -27,7 +27,6 @@ _BLOCK_BYTES = 4 << 20
 _SHARD_BYTES = 6 << 20
 
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-_DRAW_BITS = 16
 
 _VECTOR_COLUMNS = (
     "text_key STRING, weight DOUBLE, reach DOUBLE, rarity DOUBLE, size BIGINT, "
@@ -129,31 +128,42 @@ def _answer_shared(messages: pa.Table) -> pa.Table:
     return pa.table(_dealt(blocks[shared], shingles[shared], totals[shared].astype(np.int64)))
 
 
+def _uniforms(hashes: np.ndarray, count: int) -> list[np.ndarray]:
+    """Cut each 64-bit hash into ``count`` numbers strictly between zero and one."""
+    bits = 64 // count
+    fields = (hashes.view(np.int64) >> k * bits & (1 << bits) - 1 for k in range(count))
+    return [(field + 0.5) * 2.0**-bits for field in fields]
+
+
+def _variates(keys: np.ndarray, salts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each key's step and scale, both Gamma(2, 1), and its uniform phase, for one sample."""
+    hashes = _mix(_mix(keys, salts[0]), salts[1])
+    # The smallest scales decide the samples of long vectors, so a scale takes a whole hash.
+    a, b = _uniforms(hashes, 2)
+    c, d, phase = _uniforms(_mix(hashes ^ keys, salts[2]), 3)
+    return -np.log(c * d), -np.log(a * b), phase
+
+
 def weighted_samples(
     shingles: np.ndarray, weights: np.ndarray, sizes: np.ndarray, n_samples: int, seed: int
 ) -> np.ndarray:
     """Sample consecutive vectors by Ioffe's improved consistent weighted sampling.
 
-    Two vectors agree in a sample with a probability equal to their weighted Jaccard similarity. A
-    hash of the shingle and the sample picks the three random variates from a table drawn once.
+    Two vectors agree in a sample with a probability equal to their weighted Jaccard similarity.
+    The random variates come from 64-bit hashes of the shingle and the sample, so that this holds
+    for long vectors too.
 
     Returns:
         A 64-bit digest for each sample and vector.
     """
-    random = np.random.RandomState(seed)
-    steps, scales = random.gamma(2.0, size=(2, 1 << _DRAW_BITS))
-    phases = random.uniform(size=1 << _DRAW_BITS)
-    bases = np.log(scales) + steps * (phases - 1)
-    multipliers = random.randint(1 << 63, size=n_samples, dtype=np.uint64) * 2 + 1
-
+    salts = np.random.RandomState(seed).randint(1 << 64, size=(n_samples, 3), dtype=np.uint64)
     keys, log_weights = _mix(np.uint64(seed), shingles.view(np.uint64)), np.log(weights)
     starts = offsets_of(sizes)[:-1]
     samples = np.empty((n_samples, len(sizes)), np.uint64)
-    for i, multiplier in enumerate(multipliers):
-        draws = (keys * multiplier >> np.uint64(64 - _DRAW_BITS)).view(np.int64)
-        step = steps[draws]
-        level = np.floor(log_weights / step + phases[draws])
-        cost = bases[draws] - step * level
+    for i in range(n_samples):
+        step, scale, phase = _variates(keys, salts[i])
+        level = np.floor(log_weights / step + phase)
+        cost = np.log(scale) - step * (level - phase + 1)
         cheapest = np.flatnonzero(cost == np.repeat(np.minimum.reduceat(cost, starts), sizes))
         chosen = cheapest[np.searchsorted(cheapest, starts)]
         samples[i] = _mix(keys[chosen], level[chosen].astype(np.int64).view(np.uint64))

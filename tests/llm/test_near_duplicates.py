@@ -72,6 +72,16 @@ def test_samples_agree_as_often_as_the_weights_overlap(scale):
     assert np.mean(samples[:, 0] == samples[:, 1]) == pytest.approx(exact, abs=0.025)
 
 
+def test_a_heavy_shingle_wins_only_its_share_against_millions_of_light_ones():
+    shared = 2_000_000
+    shingles = np.concatenate([np.arange(shared), np.arange(shared + 1)])
+    weights = np.append(np.ones(2 * shared), shared / 4)
+    sizes = np.array([shared, shared + 1])
+    samples = weighted_samples(shingles, weights, sizes, n_samples=120, seed=1)
+
+    assert np.mean(samples[:, 0] == samples[:, 1]) == pytest.approx(0.8, abs=0.11)
+
+
 def test_small_tiles_lose_no_link_among_odd_rows_and_drifting_copies(spark, as_if_large):
     rows = ODD_ROWS[:9] + ODD_ROWS[10:] + drifting_copies(200) + [(99, "A  repeated ROW")]
     found = find_near_duplicates(documents(spark, rows), tile_shingles=2000).collect()
