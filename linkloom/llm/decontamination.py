@@ -11,13 +11,14 @@ Candidates are verified by exact containment. Everything runs in the JVM.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkloom.llm.corpus import packed_row, releasing_shuffles, text_key, whole_text
-from linkloom.llm.expressions import window_hashes
+from linkloom.llm.expressions import bind, window_hashes
 from linkloom.operators.joins import lookup_join, with_group_totals
 from linkloom.sources.scratch import Snapshot, snapshot
 
@@ -28,12 +29,22 @@ _SPARE_VALUES = 3
 _MAX_BROADCAST_ROWS = 1_000_000
 
 
+def _words() -> Column:
+    return F.regexp_extract_all(F.lower(whole_text()), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+
+
+def _shingles(widths: Sequence[int]) -> Column:
+    """The hashes of the shingles of ``text`` in all the given widths, with repeats."""
+    return bind(_words(), lambda words: F.concat(*(window_hashes(words, n) for n in widths)))
+
+
 @dataclass(frozen=True)
 class Containment:
     """A document holds an item if it has ``min_share`` of the item's distinct shingles.
 
     A shingle is ``shingle_words`` consecutive runs of letters or digits, in lower case. An item
-    with fewer words than that has no shingle, and is never found.
+    with fewer words is one shingle, which a document holds if it has those words in a row. An item
+    without any word is never found.
     """
 
     shingle_words: int = 5
@@ -43,10 +54,14 @@ class Containment:
         if self.shingle_words < 1 or not 0 < self.min_share <= 1:
             raise ValueError("shingle_words must be positive, and min_share within (0, 1]")
 
-    def shingles(self) -> Column:
-        """The hashes of the shingles of ``text``, with repeats."""
-        words = F.regexp_extract_all(F.lower(whole_text()), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
-        return window_hashes(words, self.shingle_words)
+    def item_width(self) -> Column:
+        """The number of words in each shingle of the item ``text``."""
+        return F.least(F.size(_words()), F.lit(self.shingle_words))
+
+    def item_shingles(self, width: Column) -> Column:
+        """The distinct hashes of the shingles of the item ``text``; null if it has no word."""
+        widths = range(1, self.shingle_words + 1)
+        return F.array_distinct(F.coalesce(*(F.when(width == n, _shingles([n])) for n in widths)))
 
     def needed(self, size: Column) -> Column:
         """How many shingles a document must have of an item with ``size`` of them."""
@@ -59,14 +74,15 @@ def _join_side(table: Snapshot) -> DataFrame:
 
 
 def _item_shingles(items: DataFrame, rule: Containment) -> DataFrame:
-    distinct = items.select("item_id", "text").distinct()
+    distinct = items.select("item_id", "text").distinct().withColumn("width", rule.item_width())
     shingled = distinct.select(
         F.xxhash64("item_id", "text").alias("item"),
         "item_id",
-        F.explode(F.array(F.array_distinct(rule.shingles()))).alias("shingles"),
+        "width",
+        F.explode(F.array(rule.item_shingles(F.col("width")))).alias("shingles"),
     )
     each = F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")
-    return snapshot(shingled.select("item", "item_id", *each)).frame
+    return snapshot(shingled.select("item", "item_id", "width", *each)).frame
 
 
 def _signatures(shingles: DataFrame, rule: Containment) -> Snapshot:
@@ -91,7 +107,9 @@ def _signatures(shingles: DataFrame, rule: Containment) -> Snapshot:
     )
 
 
-def _candidates(texts: DataFrame, signatures: Snapshot, rule: Containment) -> DataFrame:
+def _candidates(
+    texts: DataFrame, signatures: Snapshot, widths: Sequence[int], rule: Containment
+) -> DataFrame:
     """The pairs of a ``text_key`` and an ``item`` whose sketch and signature agree enough."""
     partitions = (
         signatures.frame.groupBy(F.length(F.bin("size")))
@@ -100,7 +118,7 @@ def _candidates(texts: DataFrame, signatures: Snapshot, rule: Containment) -> Da
     )
     ceilings = [F.when(F.size("shingles") >= row.least, row.ceiling) for row in partitions]
     sketches = (
-        texts.select("text_key", F.explode(F.array(rule.shingles())).alias("shingles"))
+        texts.select("text_key", F.explode(F.array(_shingles(widths))).alias("shingles"))
         .withColumn("ceiling", F.array_max(F.array(*ceilings).cast("ARRAY<BIGINT>")))
         .select("text_key", "ceiling", F.explode("shingles").alias("shingle"))
         .where("shingle <= ceiling")
@@ -119,12 +137,14 @@ def _contaminated_texts(docs: DataFrame, items: DataFrame, rule: Containment) ->
     texts = docs.select(text_key(), "text")
     with releasing_shuffles(docs.sparkSession):
         shingles = _item_shingles(items, rule)
-        candidates = _candidates(texts, _signatures(shingles, rule), rule)
+        in_use = shingles.select("width").distinct().collect()
+        widths = sorted(row.width for row in in_use) or [rule.shingle_words]
+        candidates = _candidates(texts, _signatures(shingles, rule), widths, rule)
         suspects = _join_side(snapshot(candidates.select("text_key").distinct()))
         held = (
             texts.join(suspects, "text_key", "left_semi")
             .distinct()
-            .select("text_key", F.explode(F.array_distinct(rule.shingles())).alias("shingle"))
+            .select("text_key", F.explode(F.array_distinct(_shingles(widths))).alias("shingle"))
         )
         return snapshot(
             candidates.join(shingles, "item")

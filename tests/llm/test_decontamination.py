@@ -10,15 +10,19 @@ from linkloom.llm.decontamination import Containment, drop_contaminated, find_co
 from tests.llm.support import ODD_ROWS, bag, documents, random_words, stored_rows, windows
 
 
+def words(text):
+    return regex.findall(r"[\p{L}\p{M}\p{N}]+", (text or "").lower())
+
+
 def shingles(text):
-    return set(windows(regex.findall(r"[\p{L}\p{M}\p{N}]+", (text or "").lower()), 5))
+    return set(windows(words(text), 5) or [tuple(words(text))])
 
 
 def plain_search(rows, items, min_share=0.8):
-    wanted = [(item_id, shingles(text)) for item_id, text in items if shingles(text)]
+    wanted = [(item_id, shingles(text)) for item_id, text in items if words(text)]
     results = []
     for doc_id, text in rows:
-        held = shingles(text)
+        held = {run for width in range(1, 6) for run in windows(words(text), width)}
         shares = [(item_id, len(item & held) / len(item)) for item_id, item in wanted]
         found = [(item_id, share) for item_id, share in shares if share >= min_share]
         ids = sorted({item_id for item_id, _ in found} - {None})
@@ -58,6 +62,26 @@ def test_no_item_is_missed_and_none_invented(spark, as_if_large, monkeypatch, mi
     assert 10 < sum(row.contaminated for row in found) < 300
 
 
+def test_items_shorter_than_a_shingle_are_found_where_their_words_stand_in_a_row(spark):
+    # Made-up items and documents.
+    texts = ["Zorp", "blue quux", "one two three", "north by north west", "?!"]
+    rows = [
+        (0, "zorp"),
+        (1, "There goes a Blue, quux! And one two three more."),
+        (2, "they went north by north west"),
+        (3, "zorps quux blue one two and three north by north ?!"),
+    ]
+    docs, items = documents(spark, rows), item_table(spark, list(enumerate(texts)))
+
+    assert bag(find_contamination(docs, items).collect()) == [
+        (0, True, [0], 1.0),
+        (1, True, [1, 2], 1.0),
+        (2, True, [3], 1.0),
+        (3, False, [], None),
+    ]
+    assert [row.doc_id for row in drop_contaminated(docs, items).collect()] == [3]
+
+
 def test_clean_rows_stay_whole(spark):
     item = "one two three four five six"
     docs = documents(spark, [*ODD_ROWS, (5, f"Before. {item.title()}! After."), (None, item)])
