@@ -91,7 +91,7 @@ def answers(request, table_sets):
     yield {
         test: pool.submit(answer, chosen["query"], table_sets[chosen["tables"]])
         for test in request.session.items
-        if "rows" in test.fixturenames and (chosen := test.callspec.params)
+        if "answers" in test.fixturenames and (chosen := test.callspec.params)
     }
     pool.shutdown(cancel_futures=True)
 
