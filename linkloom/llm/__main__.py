@@ -22,6 +22,9 @@ _QUERIES = (
     queries.byte_bpe_round_trip,
     queries.token_counts,
     queries.token_file_index,
+    queries.source_mix,
+    queries.vector_codes,
+    queries.hard_negatives,
 )
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,22 +12,27 @@ from linkloom.llm.byte_bpe import ByteBpe
 from linkloom.llm.corpus import load_table, tokenizer_file
 from linkloom.llm.decontamination import find_contamination
 from linkloom.llm.expressions import sorted_by
+from linkloom.llm.hard_negatives import mine_hard_negatives
 from linkloom.llm.line_dedup import delete_repeated_lines
 from linkloom.llm.near_duplicates import find_near_duplicates
 from linkloom.llm.personal_data import find_personal_data
 from linkloom.llm.personal_data_labelers import BASE_KINDS, KINDS
 from linkloom.llm.quality import judge_quality, language_profiles
 from linkloom.llm.secret_scan import BASE_RULES, SecretLedger
+from linkloom.llm.source_mixing import cyclic_weights, mix_sources
 from linkloom.llm.token_counts import count_tokens
 from linkloom.llm.token_files import read_token_files, write_token_files
 from linkloom.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls
-from linkloom.sources.scratch import scratch_path
+from linkloom.llm.vector_codes import compress_vectors
+from linkloom.operators.joins import lookup_join
+from linkloom.sources.scratch import scratch_path, snapshot
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
 PIECE_MODEL = "piece_bpe_32k.model"
 END_OF_DOCUMENT = 1
 CONTEXT_LIMIT = 4096
+SOURCE_WEIGHTS = [1, 2, 3]
 
 URL_RULES = (
     UrlRule(ALLOW, "org", "/"),
@@ -127,3 +133,31 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every document which benchmark items it holds."""
     docs, items = (load_table(spark, data_dir, name) for name in ("documents", "benchmark"))
     return find_contamination(docs, items)
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compress every embedding to four bytes, and report the error of each vector and label."""
+    compressed = compress_vectors(load_table(spark, data_dir, "embeddings"))
+    entries = ",".join(map(str, compressed.codebooks.ravel()))
+    # Wrapped in a struct, null labels are equal to each other.
+    codes = compressed.codes.selectExpr("row.vec_id", "code", "error", "struct(row.label) AS label")
+    totals = snapshot(codes.groupBy("label").agg(F.sum("error").alias("label_error"))).frame
+    return lookup_join(codes, totals, "label").select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(sha256(entries.encode()).hexdigest()).alias("codebooks_sha256"),
+    )
+
+
+def hard_negatives(spark: SparkSession, data_dir: str, anchor_every: int = 100) -> DataFrame:
+    """Mine training triples for the embeddings whose id is a multiple of ``anchor_every``."""
+    embeddings = load_table(spark, data_dir, "embeddings")
+    return mine_hard_negatives(embeddings, F.col("vec_id") % anchor_every == 0)
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mix the sources by weights of 1, 2 and 3 in turn, and tell what is taken of each document."""
+    docs = load_table(spark, data_dir, "documents")
+    return mix_sources(docs, cyclic_weights(docs, SOURCE_WEIGHTS)).documents()

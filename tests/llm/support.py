@@ -1,7 +1,9 @@
 """Small corpora for the tests. All texts, including the odd ones, are made up."""
 
+import math
 import random
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 
@@ -24,8 +26,27 @@ ODD_ROWS = [
     (2**62, "one more long word list, " * 20_000),
 ]
 
+# Unusable, empty, short, repeated and equal vectors, and null ids and labels.
+ODD_VECTORS = [
+    (-1, None, 1),
+    (-2, [0.5, None, 0.1], 1),
+    (-3, [math.nan, 0.2], 2),
+    (-4, [0.1, -math.inf], 2),
+    (-5, [], 1),
+    (-6, [0.25], None),
+    (-10, [0.3, -0.3, 0.1], 0),
+    (-10, [0.3, -0.3, 0.1], 0),
+    (-10, [-0.0001, 0.2, 0.2, 0.2], 1),
+    (-11, [0.3, -0.3, 0.1], 0),
+    (None, [0.1] * 7, None),
+    (None, [0.2] * 7, 1),
+]
+
 # Extra columns with the names that the operators use while they work.
-CLASHING = "row doc text_key keeper tie kept deleted n_words common_words spans blob others".split()
+CLASHING = """
+    row doc text_key keeper tie kept deleted n_words common_words spans blob others number vector
+    size weight position code error windows
+""".split()
 
 
 def documents(spark, rows, clashing=True):
@@ -39,6 +60,26 @@ def documents(spark, rows, clashing=True):
     return spark.createDataFrame(pa.table(columns | extra)).repartition(3)
 
 
+def embeddings(spark, rows):
+    """A table from rows of an id, a vector and a label, with extra columns, in three partitions."""
+    types = {"vec_id": pa.int64(), "embedding": pa.list_(pa.float32()), "label": pa.int32()}
+    columns = {
+        name: pa.array([row[i] for row in rows], types[name]) for i, name in enumerate(types)
+    }
+    extra = {name: pa.array(["extra"] * len(rows), pa.string()) for name in CLASHING}
+    return spark.createDataFrame(pa.table(columns | extra)).repartition(3)
+
+
+def integer_rows(rows, scale, width):
+    """The rows whose vector is usable, with that vector scaled, floored and filled with zeros."""
+    return [
+        (vec_id, [math.floor(scale * float(np.float32(x))) for x in vector + [0] * gap], label)
+        for vec_id, vector, label in rows
+        if vector is not None and all(x is not None and math.isfinite(x) for x in vector)
+        for gap in [width - len(vector)]
+    ]
+
+
 def stored_rows(tables, name, *columns):
     table = pq.read_table(f"{tables.folder}/{name}.parquet", columns=list(columns))
     return [tuple(row.values()) for row in table.to_pylist()]
