@@ -8,14 +8,13 @@ dictionary, and merges the rare ones in place with the same expression. Texts ar
 from __future__ import annotations
 
 import base64
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import regex
-import tiktoken
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,9 +28,11 @@ from linkloom.sources.scratch import snapshot
 # The GPT-2 split: contractions, letters, digits, other symbols, and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# A fold copies its arrays at every merge, which is quadratic. Longer words get the same ids from
-# tiktoken's priority queue.
-LONGEST_FOLDED_WORD = 256
+# A fold copies its array at every merge, so a long word is fed to it in stretches of these lengths.
+_STRETCH_BYTES = (4096, 32)
+
+# Going back over 8, 64, 512 times as many pieces reaches the start of any word in so many tries.
+_BACKTRACKS = 11
 
 _NO_RANK = 2**31 - 1
 _START_BITS = 31
@@ -54,27 +55,13 @@ def _count_words(batches: Batches) -> Batches:
         yield pa.record_batch({"word": split.distinct, "count": np.bincount(split.codes)})
 
 
-def _merge_long_words(shared: dict, long_words: pa.Array) -> pa.ListArray:
-    if len(long_words) and "merger" not in shared:
-        shared["merger"] = tiktoken.Encoding(
-            "one word", pat_str="(?s).+", mergeable_ranks=shared["ranks"], special_tokens={}
-        )
-    ids = [shared["merger"].encode_ordinary(word) for word in words.as_strings(long_words)]
-    return pa.array(ids, pa.list_(pa.int32()))
-
-
 def _look_up(shared: Broadcast, batches: Batches) -> Batches:
     """Give each text as runs of ``known`` ids, and the ``rare`` words that stand between them."""
     for block in words.blocks(batches):
         split = _split(block["text"])
         positions = words.positions_in(shared.value["words"], split.distinct)
-        is_long = pc.binary_length(split.distinct).to_numpy() > LONGEST_FOLDED_WORD
-        listed = shared.value["ids"].take(pa.array(positions, mask=positions < 0))
-        merged = _merge_long_words(shared.value, split.distinct.filter(is_long))
-        entry = np.where(is_long, len(listed) + np.cumsum(is_long) - 1, np.arange(len(listed)))
-        ids = pa.concat_arrays([listed, merged]).take(entry[split.codes])
-
-        rare_at = np.flatnonzero(((positions < 0) & ~is_long)[split.codes])
+        ids = shared.value["ids"].take(pa.array(positions, mask=positions < 0)).take(split.codes)
+        rare_at = np.flatnonzero(positions[split.codes] < 0)
         rare_offsets = np.searchsorted(rare_at, split.offsets)
         runs = words.join_lists(ids, np.sort(np.concatenate([split.offsets, rare_at + 1])))
         yield pa.record_batch(
@@ -86,8 +73,8 @@ def _look_up(shared: Broadcast, batches: Batches) -> Batches:
         )
 
 
-def _fold_merges(ranks: Column, word: Column) -> Column:
-    """The ids of a word in hexadecimal: merge its lowest-ranked pair until no pair has a rank.
+def _fold_merges(ranks: Column, word: Column, name: Callable[[Column], Column]) -> Column:
+    """Merge a hexadecimal word's lowest-ranked pair until none has a rank, and ``name`` each part.
 
     The state has one number for each part and one for the end. Its low bits say where the part
     starts, and its high bits the rank of the part joined with the next. The least number is thus
@@ -97,12 +84,12 @@ def _fold_merges(ranks: Column, word: Column) -> Column:
     def start(entry: Column) -> Column:
         return entry.bitwiseAND((1 << _START_BITS) - 1)
 
-    def rank(first: Column, beyond: Column) -> Column:
+    def piece(first: Column, beyond: Column) -> Column:
         place, length = (n.cast("int") for n in (start(first), start(beyond - first)))
-        return look_up(ranks, F.substring(word, place, length))
+        return F.substring(word, place, length)
 
     def entry(first: Column, beyond: Column) -> Column:
-        pair = F.coalesce(rank(first, beyond), F.lit(_NO_RANK)).cast("bigint")
+        pair = F.coalesce(look_up(ranks, piece(first, beyond)), F.lit(_NO_RANK)).cast("bigint")
         return F.shiftleft(pair, _START_BITS) + start(first)
 
     def merge_at(state: Column, i: Column) -> Column:
@@ -118,18 +105,61 @@ def _fold_merges(ranks: Column, word: Column) -> Column:
         return F.when(lowest < _NO_RANK << _START_BITS, merged).otherwise(state)
 
     def finish(state: Column) -> Column:
-        return F.array_compact(F.transform(state, lambda part, k: rank(part, F.get(state, k + 1))))
+        parts = F.transform(state, lambda first, k: name(piece(first, F.get(state, k + 1))))
+        return F.array_compact(parts)
 
     end = F.octet_length(word) + 1
     places = F.sequence(F.lit(1), end, F.lit(2))
     single_bytes = F.transform(places, lambda at: entry(at, F.when(at + 4 <= end, at + 4)))
-    whole = look_up(ranks, word)
-    folded = F.aggregate(F.sequence(F.lit(3), end, F.lit(2)), single_bytes, step, finish)
-    return F.when(whole.isNotNull(), F.array(whole)).otherwise(folded)
+    return F.aggregate(F.sequence(F.lit(3), end, F.lit(2)), single_bytes, step, finish)
+
+
+def _fold_in_stretches(ranks: Column, word: Column, lengths: Sequence[int]) -> Column:
+    """The pieces of a long word, at a cost close to linear in its length.
+
+    Pieces are those of the whole word exactly if each two neighbours, merged on their own, come out
+    as they are. So each stretch is merged together with the last pieces before it. If the first of
+    those comes out unchanged, all earlier ones stand; if not, the fold goes back further.
+    """
+    if not lengths:
+        return _fold_merges(ranks, word, lambda piece: piece)
+
+    def extended(pieces: Column, stretch: Column) -> Column:
+        def redone(kept: Column) -> Column:
+            def if_it_fits(tail: Column) -> Column:
+                fits = (kept == 0) | (tail[0] == F.get(pieces, kept))
+                return F.when(fits, F.struct(kept.alias("kept"), tail.alias("tail")))
+
+            rest = F.concat(F.array_join(F.slice(pieces, kept + 1, F.size(pieces)), ""), stretch)
+            return bind(bind(rest, lambda w: _fold_in_stretches(ranks, w, lengths[1:])), if_it_fits)
+
+        def go_back(found: Column, tries: Column) -> Column:
+            kept = F.greatest(F.size(pieces) - 2 * F.pow(8, tries), F.lit(0)).cast("int")
+            return F.coalesce(found, bind(kept, redone))
+
+        return F.aggregate(
+            F.lit(list(range(_BACKTRACKS))),
+            F.lit(None).cast("STRUCT<kept: INT, tail: ARRAY<STRING>>"),
+            go_back,
+            lambda found: F.concat(F.slice(pieces, 1, found["kept"]), found["tail"]),
+        )
+
+    stretches = F.regexp_extract_all(word, F.lit(f".{{1,{2 * lengths[0]}}}"), 0)
+    return F.aggregate(stretches, F.array().cast("ARRAY<STRING>"), extended)
+
+
+def _ids(ranks: Column, word: Column) -> Column:
+    rank = partial(look_up, ranks)
+    in_stretches = F.transform(_fold_in_stretches(ranks, word, _STRETCH_BYTES), lambda p: rank(p))
+    return (
+        F.when(rank(word).isNotNull(), F.array(rank(word)))
+        .when(F.octet_length(word) <= 4 * _STRETCH_BYTES[-1], _fold_merges(ranks, word, rank))
+        .otherwise(in_stretches)
+    )
 
 
 def _merged(word: Column) -> Column:
-    return bind(F.col("ranks"), lambda ranks: bind(F.hex(word), partial(_fold_merges, ranks)))
+    return bind(F.col("ranks"), lambda ranks: bind(F.hex(word), partial(_ids, ranks)))
 
 
 @dataclass(frozen=True)
@@ -181,7 +211,6 @@ class ByteBpe:
             {
                 "words": dictionary["word"].cast(pa.binary()).combine_chunks(),
                 "ids": dictionary["ids"].cast(pa.list_(pa.int32())).combine_chunks(),
-                "ranks": self.ranks,
             }
         )
 
@@ -203,7 +232,6 @@ class ByteBpe:
         with releasing_shuffles(texts.sparkSession):
             repeated = snapshot(
                 texts.mapInArrow(_count_words, "word BINARY, count BIGINT")
-                .where(F.length("word") <= LONGEST_FOLDED_WORD)
                 .groupBy("word")
                 .agg(F.expr("sum(count) AS count"))
                 .where("count > 1")

@@ -2,6 +2,7 @@
 
 import random
 from hashlib import sha256
+from itertools import pairwise
 
 import pytest
 import tiktoken
@@ -44,11 +45,23 @@ def test_merges_follow_the_ranks_even_where_a_later_merge_enables_an_earlier_one
     pieces = dict.fromkeys(spelling.encode() for spelling in spellings)
     shuffled = ByteBpe(SINGLE_BYTES | {piece: rank for rank, piece in enumerate(pieces, 256)})
     rows = [(n, "".join(chance.choices("aabc", k=n % 40))) for n in range(400)] + ODD_ROWS[-1:]
+    rows += [(n, "".join(chance.choices("aabc", k=n))) for n in (64, 65, 97, 4096, 4097, 20_000)]
 
     expected = [(doc_id, plain_encoder(shuffled)(text)) for doc_id, text in rows]
     assert bag(shuffled.encode(documents(spark, rows)).collect()) == bag(expected)
 
 
+def test_a_merge_at_the_end_of_a_long_word_can_change_all_pieces_before_it(spark):
+    letters = [chr(code) for code in range(0x100, 0x180)]
+    pairs = [(first + second).encode() for first, second in pairwise(letters)]
+    pieces = [letter.encode() for letter in letters] + pairs[::-1]
+    from_the_end = ByteBpe(SINGLE_BYTES | {piece: rank for rank, piece in enumerate(pieces, 256)})
+    rows = [(n, "".join(letters[:n])) for n in (33, 49, 127, 128)]
+
+    expected = [(doc_id, plain_encoder(from_the_end)(text)) for doc_id, text in rows]
+    assert bag(from_the_end.encode(documents(spark, rows)).collect()) == bag(expected)
+
+
 def test_an_empty_table_null_ids_and_unknown_ids(spark):
     vocabulary = ByteBpe(SINGLE_BYTES)
     assert vocabulary.encode(documents(spark, [])).collect() == []
@@ -69,6 +82,6 @@ def test_the_query_digests_the_sample(spark, sample, vocabulary):
 
     digested = sample.run(queries.byte_bpe_round_trip)
     plan = physical_plan(digested)
-    assert len(plan) < 50_000 and plan.count("aggregate(") == 1
+    assert len(plan) < 50_000 and plan.count("hex(") == 1
     assert " AS ranks#" not in plan and " AS pieces#" not in plan
     assert bag(digested.collect()) == bag(expected)
