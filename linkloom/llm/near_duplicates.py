@@ -5,6 +5,9 @@ typical member, which settles a group of copies of any size in linear time. Then
 outside a bucket's main group is compared with the whole bucket, in tiles of bounded size. So any
 two similar texts that share a bucket end up in one group, with no cap, and pairs are never listed:
 a tile returns only the links that join two groups.
+
+Fillings of one template crowd a bucket without being similar. There an outsider instead meets only
+the texts that share one of its rarest shingles, if those are fewer. That loses no link either.
 """
 
 from __future__ import annotations
@@ -18,12 +21,19 @@ from linkloom.llm.corpus import packed_row, releasing_shuffles, text_key, whole_
 from linkloom.llm.weighted_minhash import Similarity, signed_vectors
 from linkloom.llm.words import offsets_of
 from linkloom.operators.graph.components import with_components
-from linkloom.operators.joins import shuffle_partitions
+from linkloom.operators.joins import lookup_join, shuffle_partitions, with_group_totals
 from linkloom.operators.ranking import earliest_per_key
-from linkloom.sources.scratch import snapshot
+from linkloom.sources.scratch import Snapshot, snapshot
 
-# About how many shingles each side of a tile holds.
+# About how many shingles each side of a tile holds, and how many texts at most.
 TILE_SHINGLES = 500_000
+_TILE_TEXTS = 200
+
+# With no more outsiders than this, comparing each with its whole bucket is cheap enough.
+_FEW_OUTSIDERS = 50
+
+# Bringing a vector to a tile costs about as much as this many comparisons.
+_SEAT_COST = 20
 
 
 def _tile_links(tile: pa.Table, overlap_share: float) -> pa.Table:
@@ -81,7 +91,8 @@ def _part(parts: str) -> Column:
 
 def _followers(vectors: DataFrame, tile_shingles: int) -> DataFrame:
     """The members of each bucket, other than its ``leader``, that some member is in reach of."""
-    members = vectors.select("*", F.posexplode("bands").alias("band", "bucket"))
+    sized = vectors.withColumn("size", F.greatest("size", F.lit(tile_shingles // _TILE_TEXTS)))
+    members = sized.select("*", F.posexplode("bands").alias("band", "bucket"))
     buckets = snapshot(
         members.groupBy("bucket")
         .agg(
@@ -118,8 +129,8 @@ def _seats_with_leaders(followers: DataFrame) -> DataFrame:
     )
 
 
-def _seats_for_outsiders(followers: DataFrame, links: DataFrame, tile_shingles: int) -> DataFrame:
-    """A grid of tiles for each unsettled bucket: parts of its outsiders by parts of all members."""
+def _unsettled(followers: DataFrame, links: DataFrame) -> Snapshot:
+    """The members of the buckets that hold several groups. All but the main group are to probe."""
     labels = links.groupBy(F.col("dst").alias("text_key")).agg(
         F.expr("min(struct(rarity, src)).src AS label")
     )
@@ -127,26 +138,95 @@ def _seats_for_outsiders(followers: DataFrame, links: DataFrame, tile_shingles:
         followers.join(labels, "text_key", "left").selectExpr(
             "bucket", "band", "text_key", "size", "nvl(label, text_key) AS label"
         )
-    ).frame
-    unsettled = snapshot(
-        labelled.groupBy("bucket", "label")
-        .agg(F.expr("sum(size) AS size"))
+    )
+    buckets = snapshot(
+        labelled.frame.groupBy("bucket", "label")
+        .count()
         .groupBy("bucket")
-        .agg(F.expr("max(struct(size, label)) AS main"), F.expr("sum(size) AS total"))
-        .where("total > main.size")
-        .selectExpr(
-            "bucket",
-            "main.label AS main_label",
-            f"ceil((total - main.size) / {tile_shingles}) AS height",
-            f"ceil(total / {tile_shingles}) AS width",
+        .agg(F.expr("max(struct(count, label)) AS main"), F.expr("sum(count) AS members"))
+        .where("members > main.count")
+    )
+    members = snapshot(
+        labelled.frame.join(buckets.frame, "bucket").selectExpr(
+            *labelled.frame.columns,
+            "label != main.label AS is_probe",
+            "true AS is_target",
+            f"members - main.count > {_FEW_OUTSIDERS} AS is_crowded",
+        ),
+        crowded=F.count_if("is_crowded"),
+    )
+    labelled.discard()
+    buckets.discard()
+    return members
+
+
+def _prefix_buckets(crowded: DataFrame, vectors: DataFrame) -> DataFrame:
+    """Other buckets in which each probe meets all texts similar to it: those of its rare shingles.
+
+    A shingle has one bucket for probes that are lighter than their targets, and one for heavier
+    ones. Shingles that the same texts share, as those around one word do, are kept only once.
+    """
+    texts = crowded.groupBy("text_key", "size", "label").agg(F.expr("max(is_probe) AS probes"))
+    roles = "stack(2, 0, probes AND is_short, true, 1, probes AND NOT is_short, is_short)"
+    members = snapshot(
+        vectors.selectExpr("text_key", "short_prefix", "slice(shingles, 1, long_prefix) AS prefix")
+        .join(texts, "text_key")
+        .selectExpr("*", "posexplode(prefix) AS (place, shingle)")
+        .withColumn("is_short", F.expr("place < short_prefix"))
+        .selectExpr("*", f"{roles} AS (side, is_probe, is_target)")
+        .where("is_probe OR is_target")
+        .withColumns({"bucket": F.xxhash64("shingle", "side"), "band": F.lit(0)})
+        .select(crowded.columns)
+    ).frame
+    useful = (
+        members.groupBy("bucket")
+        .agg(
+            F.expr("max(is_probe) AND max(is_target) AND count(1) > 1 AS is_useful"),
+            F.expr("bit_xor(xxhash64(text_key, is_probe, is_target)) AS company"),
         )
+        .where("is_useful")
+        .groupBy("company")
+        .agg(F.expr("min(bucket) AS bucket"))
+    )
+    return lookup_join(members, snapshot(useful).frame, "bucket", "left_semi")
+
+
+def _cheapest_buckets(unsettled: Snapshot, vectors: DataFrame) -> DataFrame:
+    """Let each probe of the crowded buckets search either those or the buckets of its prefix."""
+    quiet, crowded = (
+        unsettled.frame.where(test).drop("is_crowded") for test in ("NOT is_crowded", "is_crowded")
+    )
+    if not unsettled.metrics["crowded"]:
+        return quiet
+    by_prefix = _prefix_buckets(crowded, vectors).withColumn("by_prefix", F.lit(True))
+    offered = snapshot(crowded.withColumn("by_prefix", F.lit(False)).unionByName(by_prefix)).frame
+    fare = F.expr(f"count_if(is_target) * (1 + {_SEAT_COST} div count_if(is_probe)) AS fare")
+    chosen = (
+        with_group_totals(offered, "bucket", fare)
+        .where("is_probe")
+        .groupBy("text_key")
+        .agg(F.expr(f"sum(IF(by_prefix, 1, -1) * (fare + {_SEAT_COST})) < 0 AS prefers_prefix"))
+    )
+    members = offered.join(chosen, "text_key", "left")
+    members = members.withColumn("is_probe", F.expr("is_probe AND by_prefix = prefers_prefix"))
+    return snapshot(members.select(quiet.columns).union(quiet)).frame
+
+
+def _seats_in_grids(members: DataFrame, tile_shingles: int) -> DataFrame:
+    """A grid of tiles for each bucket: parts of its probes by parts of its targets."""
+    grids = snapshot(
+        members.groupBy("bucket")
+        .agg(
+            F.expr(f"ceil(sum(IF(is_probe, size, 0)) / {tile_shingles}) AS height"),
+            F.expr(f"ceil(sum(IF(is_target, size, 0)) / {tile_shingles}) AS width"),
+        )
+        .where("height > 0")
     ).frame
-    as_target = "sequence(x, height * width - 1, width)"
-    as_probe = "IF(is_outsider, sequence(y * width, (y + 1) * width - 1), array())"
+    as_target = "IF(is_target, sequence(x, height * width - 1, width), array())"
+    as_probe = "IF(is_probe, sequence(y * width, (y + 1) * width - 1), array())"
     return (
-        labelled.join(unsettled, "bucket")
+        members.join(grids, "bucket")
         .withColumns({"x": _part("width"), "y": _part("height")})
-        .withColumn("is_outsider", F.expr("label != main_label"))
         .withColumn("cell", F.expr(f"explode(array_union({as_target}, {as_probe}))"))
         .selectExpr(
             "bucket",
@@ -154,8 +234,8 @@ def _seats_for_outsiders(followers: DataFrame, links: DataFrame, tile_shingles:
             "text_key",
             "band",
             "label",
-            "is_outsider AND cell div width = y AS is_probe",
-            "cell % width = x AS is_target",
+            "is_probe AND cell div width = y AS is_probe",
+            "is_target AND cell % width = x AS is_target",
         )
     )
 
@@ -178,7 +258,8 @@ def _group_texts(
         vectors = snapshot(signed_vectors(docs, texts.rows, texts.metrics["n_bytes"], similarity))
         followers = _followers(vectors.frame, tile_shingles)
         links = _verified_links(_seats_with_leaders(followers), vectors.frame, similarity)
-        outsiders = _seats_for_outsiders(followers, links, tile_shingles)
+        members = _cheapest_buckets(_unsettled(followers, links), vectors.frame)
+        outsiders = _seats_in_grids(members, tile_shingles)
         links = links.union(_verified_links(outsiders, vectors.frame, similarity))
         vectors.discard()
         groups = with_components(
@@ -228,3 +309,26 @@ def drop_near_duplicates(
     rows = rows.withColumn("tie", F.xxhash64(F.to_json(F.col("row").dropFields("text"))))
     distinct = earliest_per_key(rows, "keeper", "tie")
     return distinct.join(keepers, "keeper", "left_semi").select("row.*")
+
+
+def drop_former_copies(
+    docs: DataFrame, originals: DataFrame, similarity: Similarity = Similarity()
+) -> DataFrame:
+    """Drop each document that was a near duplicate of one with a smaller id, before both changed.
+
+    Deleting repeated lines takes from a copy just what shows it to be one, so it has to be judged
+    by its text in ``originals``. Of each group found there, the first that is still among ``docs``
+    stays. So does every row whose id is null, or is not in ``originals`` exactly once. The texts of
+    ``docs`` play no part, all its columns are kept, and an empty table stays empty.
+    """
+    grouped = find_near_duplicates(originals, similarity).where("doc_id IS NOT NULL")
+    members = snapshot(
+        grouped.groupBy("doc_id")
+        .agg(F.expr("IF(count(1) = 1 AND max(group_size) > 1, max(group_id), NULL) AS group_id"))
+        .where("group_id IS NOT NULL")
+        .join(docs.select("doc_id"), "doc_id", "left_semi")
+    ).frame
+    later = with_group_totals(members, "group_id", F.expr("min(doc_id) AS first_id"))
+    later = snapshot(later.where("doc_id > first_id").select("doc_id")).frame
+    rows = docs.select(packed_row(), "doc_id")
+    return lookup_join(rows, later, "doc_id", "left_anti").select("row.*")

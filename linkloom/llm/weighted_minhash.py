@@ -30,7 +30,8 @@ _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 _VECTOR_COLUMNS = (
     "text_key STRING, weight DOUBLE, reach DOUBLE, rarity DOUBLE, size BIGINT, "
-    "bands ARRAY<BIGINT>, shingles ARRAY<BIGINT>, weights ARRAY<DOUBLE>"
+    "short_prefix INT, long_prefix INT, bands ARRAY<BIGINT>, "
+    "shingles ARRAY<BIGINT>, weights ARRAY<DOUBLE>"
 )
 
 
@@ -183,6 +184,13 @@ def _frequencies(shingles: np.ndarray, answers: pa.StructArray) -> np.ndarray:
     return answers.field("counts").flatten().take(places).fill_null(1).to_numpy()
 
 
+def _prefix_lengths(weights: np.ndarray, sizes: np.ndarray, share: float) -> np.ndarray:
+    """How many shingles of each vector have no more than a ``share`` of its weight before them."""
+    before, bounds = np.append(0, np.cumsum(weights)), offsets_of(sizes)
+    limits = before[bounds[:-1]] + share * np.diff(before[bounds]) + 1e-9 * before[-1]
+    return np.minimum(np.searchsorted(before, limits) - bounds[:-1], sizes).astype(np.int32)
+
+
 def _block_vectors(
     texts: pa.StructArray, answers: pa.StructArray, n_texts: int, similarity: Similarity
 ) -> pa.RecordBatch:
@@ -198,7 +206,7 @@ def _block_vectors(
     shared, lumped = (frequencies > 1) & viable[owners], np.flatnonzero(viable & (private > 0))
     lumps = _hashes(texts.field("text_key").take(lumped)).view(np.int64)
     owners = np.concatenate([owners[shared], lumped])
-    order = np.argsort(owners, kind="stable")
+    order = np.lexsort((np.append(frequencies[shared], np.ones_like(lumped)), owners))
     shingles = np.concatenate([shingles[shared], lumps])[order]
     weights = np.concatenate([weights[shared], private[lumped]])[order]
     sizes = np.bincount(owners, minlength=len(texts))[viable]
@@ -212,6 +220,8 @@ def _block_vectors(
             "reach": reach[viable],
             "rarity": rarity[viable],
             "size": sizes,
+            "short_prefix": _prefix_lengths(weights, sizes, 1 - 2 * similarity.overlap_share),
+            "long_prefix": _prefix_lengths(weights, sizes, 1 - similarity.threshold),
             "bands": _band_keys(samples, similarity),
             "shingles": list_array(shingles, offsets_of(sizes)),
             "weights": list_array(weights, offsets_of(sizes)),
@@ -234,6 +244,9 @@ def signed_vectors(
     by ``reach``. Texts for which that rules out every partner are left out. ``rarity`` is the mean
     IDF, and ``size`` the length of ``shingles`` and ``weights``.
 
+    Shingles are in one order for all texts, the rarest first. The first one that similar texts
+    share lies within the ``short_prefix`` of the lighter and the ``long_prefix`` of the heavier.
+
     Args:
         n_texts: The number of distinct texts.
         n_bytes: Their total length, by which the work is divided.

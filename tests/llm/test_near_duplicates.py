@@ -7,8 +7,9 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from linkloom.llm import queries
+from linkloom.llm import near_duplicates, queries
 from linkloom.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 from linkloom.llm.weighted_minhash import Similarity, weighted_samples
 from tests import brute_force
@@ -90,6 +91,43 @@ def test_small_tiles_lose_no_link_among_odd_rows_and_drifting_copies(spark, as_i
     assert 20 < sum(row.kept for row in found) < 150
 
 
+def templated(count):
+    """Pages of one template, with six fields whose values each occur on a few pages."""
+    chance, template, values = random.Random(6), random_words(7, 260), random_words(8, count // 4)
+    texts = []
+    while len(texts) < count:
+        words = list(chance.choice(texts) if len(texts) % 20 == 19 else template)
+        for field in range(20, 60 if len(texts) % 20 == 19 else 260, 40):
+            words[field] = chance.choice(values)
+        texts.append(words)
+    return [(n, " ".join(words)) for n, words in enumerate(texts)]
+
+
+def test_comparisons_grow_about_as_a_templated_corpus_does(spark, monkeypatch):
+    verify, comparisons = near_duplicates._verified_links, []
+
+    def counted(seats, *others):
+        pairs = F.count_if("is_probe") * F.count_if("is_target")
+        comparisons.append(sum(n for *_, n in seats.groupBy("bucket", "cell").agg(pairs).collect()))
+        return verify(seats, *others)
+
+    monkeypatch.setattr(near_duplicates, "_verified_links", counted)
+    monkeypatch.setattr(near_duplicates, "_FEW_OUTSIDERS", 5)
+    found = [find_near_duplicates(documents(spark, templated(n))).collect() for n in (1000, 2000)]
+
+    print("comparisons:", comparisons)
+    assert sum(comparisons[2:]) < 2.5 * sum(comparisons[:2])
+    assert [sum(not row.kept for row in rows) for rows in found] == [50, 100]
+
+
+def test_the_buckets_of_prefixes_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "_FEW_OUTSIDERS", 0)
+    monkeypatch.setattr(near_duplicates, "_SEAT_COST", 0)
+    rows = drifting_copies(200) + templated(60)
+    rows += [(-n, text[: len(text) * 9 // 10]) for n, text in rows[::5]]
+    assert bag(find_near_duplicates(documents(spark, rows)).collect()) == bag(plain_groups(rows))
+
+
 def test_one_whole_row_of_each_group_stays(spark):
     base = random_words(1, 300)
     rows = ODD_ROWS + [(20, " ".join(base)), (21, " ".join([*base[:-1], "changed"]))]
