@@ -1,6 +1,8 @@
 """From raw documents to token ids: filter, deduplicate, decontaminate and encode.
 
-Each stage takes what the one before it kept. All but the last return the columns of ``documents``.
+Each stage takes what the one before it kept. All but the last return the columns of ``documents``,
+and any further ones unchanged, whatever their names. Every stage reads long texts whole, accepts
+nulls in any column, and leaves an empty table empty.
 """
 
 from __future__ import annotations
@@ -11,40 +13,60 @@ from pyspark.sql import functions as F
 from linkloom.llm.byte_bpe import ByteBpe
 from linkloom.llm.corpus import load_table, tokenizer_file
 from linkloom.llm.decontamination import drop_contaminated
-from linkloom.llm.line_dedup import HAS_CONTENT, delete_repeated_lines
-from linkloom.llm.near_duplicates import drop_near_duplicates
-from linkloom.llm.quality import drop_low_quality, language_profiles
+from linkloom.llm.line_dedup import delete_repeated_lines
+from linkloom.llm.near_duplicates import drop_former_copies, drop_near_duplicates
+from linkloom.llm.quality import QualityRules, drop_low_quality, language_profiles
 from linkloom.llm.queries import BYTE_RANKS, round_trip_digests
 from linkloom.sources.scratch import snapshot
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are null, too short, repetitive or unlike their language."""
+    """Drop the documents that are too short, repetitive or unlike their language.
+
+    Null and empty texts go, and null languages form one of their own. Repeated rows share a fate.
+    """
     return drop_low_quality(docs, language_profiles(docs))
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete repeated runs of lines, update ``n_chars``, and drop documents that this empties."""
+    """Delete repeated lines, update ``n_chars``, and drop the documents that this leaves too short.
+
+    A line stays in the document with the smallest id, null first, and a hash of the text breaks
+    ties. Repeated rows count as one document and all stay. Null and empty texts pass unchanged.
+    """
     packed = docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("others"))
     changed = F.col("n_deleted_lines") > 0
     n_chars = F.when(changed, F.length("text")).otherwise(F.col("others.n_chars"))
     row = F.col("others").withField("text", F.col("text")).withField("n_chars", n_chars)
-    kept = delete_repeated_lines(packed).where(~changed | F.col("text").rlike(HAS_CONTENT))
+    long_enough = F.col("text").rlike(rf"\A(?:\s*+\S++){{{QualityRules.min_words}}}")
+    kept = delete_repeated_lines(packed).where(~changed | long_enough)
     return kept.select(*(row[name].alias(name) for name in docs.columns))
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of exact or near copies."""
-    return drop_near_duplicates(docs)
+    """Keep the document with the smallest id of each group of exact or near copies.
+
+    The stage before has taken the unedited lines out of near copies. So documents are compared
+    twice: as the ``documents`` table has them, and as they are now. One of several repeated rows
+    stays, as does one of all null and blank texts. A null id counts as the largest.
+    """
+    originals = load_table(spark, sf_dir, "documents")
+    return drop_near_duplicates(drop_former_copies(docs, originals))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the ``benchmark`` table."""
+    """Drop the documents that hold an item of the ``benchmark`` table.
+
+    Null and empty texts hold none and stay. Repeated rows share a fate.
+    """
     return drop_contaminated(docs, load_table(spark, sf_dir, "benchmark"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document's token ``ids``, with digests of them and of what they decode to."""
+    """Give each document's token ``ids``, with digests of them and of what they decode to.
+
+    Every row gets a result, also a repeated one. Null and empty texts have no ids.
+    """
     vocabulary = ByteBpe.from_file(tokenizer_file(BYTE_RANKS))
     return vocabulary.decode(vocabulary.encode(docs)).select("doc_id", *round_trip_digests(), "ids")
 
