@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from linkloom.llm.corpus import whole_text
 from linkloom.llm.expressions import bind, regex_matches, running, sorted_by
-from linkloom.llm.personal_data_labelers import BASE_KINDS, KINDS, LABELERS, Kind, valid_format
+from linkloom.llm.personal_data_labelers import KINDS, LABELERS, Kind
 from linkloom.llm.weak_supervision import Classifier, feature_slots, fit_classifier
 from linkloom.sources.scratch import snapshot
 
@@ -27,11 +27,15 @@ def _kind_names() -> Column:
 
 
 def _proposals(text: Column) -> Column:
-    """The matches of all kinds. Kinds whose marker is absent are not searched for."""
+    """The candidates of all kinds. Kinds whose marker is absent are not searched for."""
 
     def matches(kind: Kind) -> Column:
-        found = regex_matches(text, kind.pattern, _CONTEXT_CHARS)
-        return F.transform(found, lambda match: match.withField("kind", F.lit(kind.name)))
+        def marked(match: Column) -> Column:
+            named = match.withField("kind", F.lit(kind.name))
+            return named.withField("is_base", kind.is_base(match["value"]))
+
+        found = F.transform(regex_matches(text, kind.pattern, _CONTEXT_CHARS), marked)
+        return F.filter(found, lambda match: match["is_base"] | kind.is_doubtful(match["value"]))
 
     def marker(kind: Kind) -> str:
         return kind.marker
@@ -57,6 +61,7 @@ def _described(span: Column) -> Column:
         (F.array_position(_kind_names(), span["kind"]) - 1).cast("int").alias("kind"),
         span["start"].alias("start"),
         span["end"].alias("end"),
+        span["is_base"].alias("is_base"),
         F.array(*(labeler(span) for labeler in LABELERS)).alias("votes"),
         feature_slots(span["kind"], *features).alias("features"),
     )
@@ -71,7 +76,7 @@ def propose_spans(docs: DataFrame) -> DataFrame:
 def fit_span_classifier(proposed: DataFrame, examples_per_kind: int = 20_000) -> Classifier:
     """Learn from the candidates. About ``examples_per_kind`` of them train the classifier."""
     examples = proposed.select(F.inline("candidates"))
-    return fit_classifier(examples, len(KINDS), len(LABELERS), examples_per_kind)
+    return fit_classifier(examples, len(KINDS), list(LABELERS.values()), examples_per_kind)
 
 
 def _without_nested(spans: Column) -> Column:
@@ -92,13 +97,13 @@ def accept_spans(
     """Turn the ``candidates`` into ``spans``; see :func:`find_personal_data`."""
 
     def judged(span: Column) -> Column:
-        is_valid = span["votes"][LABELERS.index(valid_format)] > 0
+        probability = classifier.probability(span["kind"], span["votes"], span["features"])
         return F.struct(
             _kind_names()[span["kind"]].alias("kind"),
             span["start"].alias("start"),
             span["end"].alias("end"),
-            (is_valid & (span["kind"] < len(BASE_KINDS))).alias("is_base"),
-            classifier.probability(span["votes"], span["features"]).alias("probability"),
+            span["is_base"].alias("is_base"),
+            probability.alias("probability"),
         )
 
     def order(span: Column) -> Column:

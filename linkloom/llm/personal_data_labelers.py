@@ -40,11 +40,24 @@ MAIL_PROVIDERS = "gmail gmx hotmail icloud outlook proton protonmail yahoo".spli
 
 STREET_WORDS = "Street St Avenue Ave Road Rd Lane Drive Boulevard Blvd Court Way".split()
 TITLES = "Mr Mrs Ms Dr Prof Herr Frau Madame Monsieur Señor Señora".split()
-NAME_CUES = [*TITLES, *"Dear Hello Hi Contact Call Ask Signed Regards Sincerely Name".split()]
+NAME_CUES = [*TITLES, *"Dear Hello Hi Contact Call Ask Met Signed Regards Sincerely Name".split()]
+
+# Words after a name that only a person does.
+PERSONAL_VERBS = "said says wrote writes asked replied told lives died married".split()
 
 # Words that announce a number which identifies a thing, not a person.
 TECHNICAL_CUES = "build error firmware invoice isbn order part release serial sku version".split()
 
+Test = Callable[[Column], Column]
+
+
+def _always(value: Column) -> Column:
+    return F.lit(True)
+
+
+def _never(value: Column) -> Column:
+    return F.lit(False)
+
 
 def _any_of(words: Sequence[str]) -> str:
     return f"(?:{'|'.join(words)})"
@@ -60,14 +73,22 @@ def _is_ip(value: Column) -> Column:
     )
 
 
-def _is_card(value: Column) -> Column:
-    def luhn_term(digit: Column, place: Column) -> Column:
+def _passes_luhn(value: Column) -> Column:
+    def term(digit: Column, place: Column) -> Column:
         product = digit.cast("int") * (1 + place % 2)
         return F.when(product > 9, product - 9).otherwise(product)
 
     backwards = F.regexp_extract_all(F.reverse(value), F.lit("[0-9]"), 0)
-    passes_luhn = array_sum(F.transform(backwards, luhn_term)) % 10 == 0
-    return F.when(F.length(_digits(value)).between(16, 19), passes_luhn).otherwise(False)
+    return array_sum(F.transform(backwards, term)) % 10 == 0
+
+
+def _is_card(value: Column) -> Column:
+    return F.when(F.length(_digits(value)).between(16, 19), _passes_luhn(value)).otherwise(False)
+
+
+def _looks_like_a_card(value: Column) -> Column:
+    """Whether a number starts as those of issuers do, and is grouped as on a card."""
+    return value.rlike(r"^[3-6]\d{3}([ -]?)(?:\d{4}\1\d{4}\1\d{4,7}|\d{6}\1\d{5})$")
 
 
 def _is_phone(value: Column) -> Column:
@@ -87,13 +108,17 @@ class Kind:
         marker: A cheap regex that every text with a candidate matches.
         cues: Words that announce this kind.
         is_valid: The strict test of a candidate's format, if there is one.
+        is_base: Which matches are reported whatever the classifier says.
+        is_doubtful: Which other matches are candidates.
     """
 
     name: str
     pattern: str
     marker: str
     cues: Sequence[str]
-    is_valid: Callable[[Column], Column] | None = None
+    is_valid: Test | None = None
+    is_base: Test = _never
+    is_doubtful: Test = _always
 
 
 _MAIL_CUES = "mail email contact write reach".split()
@@ -106,11 +131,36 @@ BASE_KINDS = (
         r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
         "@",
         _MAIL_CUES,
-        F.isnotnull,
+        is_valid=_always,
+        is_base=_always,
+    ),
+    Kind(
+        "ip",
+        r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}",
+        "[0-9]",
+        ["ip", "client", "login"],
+        is_valid=_always,
+        is_base=_is_ip,
+        is_doubtful=_never,
+    ),
+    Kind(
+        "card",
+        r"[0-9](?:[ -]?[0-9])++",
+        "[0-9]",
+        ["card", "visa", "amex", "karte"],
+        is_valid=_passes_luhn,
+        is_base=_is_card,
+        is_doubtful=_looks_like_a_card,
+    ),
+    Kind(
+        "phone",
+        r"\+[0-9][ ().0-9-]+[0-9]",
+        "[0-9]",
+        _PHONE_CUES,
+        is_valid=_always,
+        is_base=_is_phone,
+        is_doubtful=_never,
     ),
-    Kind("ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", "[0-9]", ["ip", "client", "login"], _is_ip),
-    Kind("card", r"[0-9](?:[ -]?[0-9])++", "[0-9]", ["card", "visa", "amex", "karte"], _is_card),
-    Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", "[0-9]", _PHONE_CUES, _is_phone),
 )
 
 # Candidates of these kinds are reported only if the classifier accepts them.
@@ -120,7 +170,7 @@ LEARNED_KINDS = (
         r"(?<![\w.-])[\w.-]++ ?[(\[]at[)\]] ?[\w-]++(?:(?: ?[(\[]dot[)\]] ?|\.)[\w-]++)++",
         r"[(\[]at",
         _MAIL_CUES,
-        F.isnotnull,
+        _always,
     ),
     Kind(
         "local_phone",
@@ -141,7 +191,7 @@ LEARNED_KINDS = (
         rf"(?<![0-9])[0-9]{{1,5}}+(?: \p{{Lu}}\p{{Ll}}++){{1,3}} {_any_of(STREET_WORDS)}\b",
         "[0-9]",
         ["address", "lives", "live", "home", "ship", "deliver"],
-        F.isnotnull,
+        _always,
     ),
     Kind(
         "name",
@@ -182,22 +232,14 @@ def valid_format(span: Column) -> Column:
     return _for_or_against(_by_kind(span, **tests))
 
 
-def usual_grouping(span: Column) -> Column:
-    """Regex: whether the digits are grouped as people write such a number."""
-    card = span["value"].rlike(r"^(?:\d{4}([ -]?)\d{4}\1\d{4}\1\d{4,7}|\d{4}([ -]?)\d{6}\2\d{5})$")
-    phone = span["value"].rlike(r"^\+\d{1,3}[ .-]?(?:\(\d{1,4}\))?(?:[ .-]?\d){6,12}$")
-    return _for_or_against(_by_kind(span, card=card, phone=phone))
-
-
 def placeholder(span: Column) -> Column:
     """Regex: against one digit or one word over and over."""
     return -_for(span["value"].rlike(r"^\W*+(\d)(?:\W*+\1)++$|^(\S++) \2$"))
 
 
-def known_owner(span: Column) -> Column:
-    """Gazetteer: whether a name begins with a given name, or a card with an issuer's digits."""
-    name, card = _word(span, 1).isin(GIVEN_NAMES), span["value"].rlike("^(?:4|5[1-5]|3[47]|6).{12}")
-    return _for_or_against(_by_kind(span, name=name, card=card))
+def known_given_name(span: Column) -> Column:
+    """Gazetteer: for a known given name. No list holds them all, so it never votes against."""
+    return _for(_by_kind(span, name=_word(span, 1).isin(GIVEN_NAMES)))
 
 
 def known_family(span: Column) -> Column:
@@ -220,6 +262,11 @@ def personal_cue(span: Column) -> Column:
     return _for(_by_kind(span, **{kind.name: _follows(span, kind.cues) for kind in KINDS}))
 
 
+def personal_verb(span: Column) -> Column:
+    """Context: for a name that goes on to do what people do."""
+    return _for(_by_kind(span, name=span["after"].rlike(rf"^ {_any_of(PERSONAL_VERBS)}\b")))
+
+
 def technical_cue(span: Column) -> Column:
     """Context: against a span announced as a version, an order or the like."""
     return -_for(_follows(span, TECHNICAL_CUES))
@@ -230,14 +277,16 @@ def embedded(span: Column) -> Column:
     return -_for(span["before"].rlike(r"\w\z") | span["after"].rlike(r"^\w"))
 
 
-LABELERS = (
-    valid_format,
-    usual_grouping,
-    placeholder,
-    known_owner,
-    known_family,
-    impersonal,
-    personal_cue,
-    technical_cue,
-    embedded,
-)
+# Each labeler, and how often it is trusted to be right until the corpus shows otherwise. Only one
+# of them speaks for a number's digits, because two views of the same digits would err together.
+LABELERS = {
+    valid_format: 0.97,
+    placeholder: 0.97,
+    known_given_name: 0.85,
+    known_family: 0.85,
+    impersonal: 0.95,
+    personal_cue: 0.9,
+    personal_verb: 0.85,
+    technical_cue: 0.98,
+    embedded: 0.9,
+}

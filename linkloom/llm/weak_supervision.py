@@ -2,11 +2,13 @@
 
 An example has a ``kind``, the ``votes`` of all labelers (1, -1, or 0 to abstain) and the slots of
 its hashed ``features``. Expectation-maximisation estimates from the labelers' agreement how often
-each is right (Dawid and Skene), and the resulting soft labels train a logistic regression.
+each is right (Dawid and Skene), for every kind and either class on its own. The resulting soft
+labels train a logistic regression.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,9 +21,15 @@ from linkloom.llm.expressions import array_sum, literal
 
 FEATURE_SLOTS = 1 << 14
 
-# Before any evidence, a labeler counts as right in 16 of 20 votes. This also fixes which of the two
-# classes is the positive one.
-_PRIOR_VOTES, _PRIOR_RELIABILITY = 20, 0.8
+# For each labeler, how often it is thought to be right before any evidence.
+Trust = Sequence[float]
+
+# The trust that a labeler starts with weighs as much as this many votes. It also fixes which of the
+# two classes is the positive one.
+_PRIOR_VOTES = 20
+
+# The probability that an example is positive if no labeler has anything to say about it.
+_UNREMARKED = 0.1
 
 _EM_STEPS = 200
 _DESCENT_STEPS = 150
@@ -37,30 +45,57 @@ def _log_odds(probability: np.ndarray) -> np.ndarray:
     return np.log(probability / (1 - probability))
 
 
+def _ballots(kinds: np.ndarray, votes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each vote cast, its example, and its place in a table by kind, labeler and class."""
+    rows, labelers = np.nonzero(votes)
+    return rows, 2 * (kinds[rows] * votes.shape[1] + labelers) + (votes[rows, labelers] > 0)
+
+
 @dataclass(frozen=True)
 class LabelModel:
-    """How often each labeler is right, and how often an example of each kind is positive."""
+    """What the votes are worth.
+
+    Attributes:
+        reliabilities: How often a vote is right, by kind, labeler and the class that it names, the
+            negative first.
+        base_rates: How often an example of each kind is positive.
+    """
 
     reliabilities: np.ndarray
     base_rates: np.ndarray
 
+    @property
+    def evidence(self) -> np.ndarray:
+        """What each vote adds to the log-odds. It never counts for the class that it denies."""
+        signs, before = np.array([-1, 1]), _log_odds(self.base_rates)[:, None, None]
+        return signs * np.maximum(_log_odds(self.reliabilities) - signs * before, 0)
+
     def soft_labels(self, kinds: np.ndarray, votes: np.ndarray) -> np.ndarray:
         """The probability that each example is positive, if labelers err independently."""
-        return sigmoid(_log_odds(self.base_rates)[kinds] + votes @ _log_odds(self.reliabilities))
+        rows, places = _ballots(kinds, votes)
+        evidence = np.bincount(rows, self.evidence.ravel()[places], len(kinds))
+        voted = sigmoid(_log_odds(self.base_rates)[kinds] + evidence)
+        return np.where(votes.any(axis=1), voted, _UNREMARKED)
 
     @classmethod
     def fit(
-        cls, kinds: np.ndarray, votes: np.ndarray, counts: np.ndarray, n_kinds: int
+        cls, kinds: np.ndarray, votes: np.ndarray, counts: np.ndarray, n_kinds: int, trust: Trust
     ) -> LabelModel:
         """Run expectation-maximisation on the distinct patterns of votes and their counts."""
-        model = cls(np.full(votes.shape[1], _PRIOR_RELIABILITY), np.full(n_kinds, 0.5))
-        cast, per_kind = counts @ np.abs(votes), np.bincount(kinds, counts, n_kinds)
+        trusted = np.broadcast_to(np.array(trust)[:, None], (n_kinds, len(trust), 2))
+        model, (rows, places) = cls(trusted, np.full(n_kinds, 0.5)), _ballots(kinds, votes)
+
+        def tally(shares: np.ndarray | int) -> np.ndarray:
+            return np.bincount(places, counts[rows] * shares, trusted.size).reshape(trusted.shape)
+
+        cast, per_kind = tally(1), np.bincount(kinds, counts, n_kinds)
         for _ in range(_EM_STEPS):
-            positive = counts * model.soft_labels(kinds, votes)
-            right = positive @ (votes > 0) + (counts - positive) @ (votes < 0)
-            reliabilities = (right + _PRIOR_VOTES * _PRIOR_RELIABILITY) / (cast + _PRIOR_VOTES)
-            base_rates = (np.bincount(kinds, positive, n_kinds) + 2) / (per_kind + 6)
-            model = cls(reliabilities.clip(0.5, 0.99), base_rates.clip(0.02, 0.98))
+            positive = model.soft_labels(kinds, votes)
+            right = tally(np.where(places % 2, positive[rows], 1 - positive[rows]))
+            model = cls(
+                (right + _PRIOR_VOTES * trusted) / (cast + _PRIOR_VOTES),
+                (np.bincount(kinds, counts * positive, n_kinds) + 2) / (per_kind + 4),
+            )
         return model
 
 
@@ -72,12 +107,13 @@ class Classifier:
     vote_weights: np.ndarray
     feature_weights: np.ndarray
 
-    def probability(self, votes: Column, features: Column) -> Column:
+    def probability(self, kind: Column, votes: Column, features: Column) -> Column:
         """The probability that an example is positive."""
-        by_labeler = literal(self.vote_weights.tolist(), "ARRAY<DOUBLE>")
+        with_abstention = np.insert(self.vote_weights, 1, 0, axis=2)
+        by_vote = literal(with_abstention.tolist(), "ARRAY<ARRAY<ARRAY<DOUBLE>>>")
         by_slot = literal(self.feature_weights.round(5).tolist(), "ARRAY<DOUBLE>")
         terms = F.concat(
-            F.zip_with(votes, by_labeler, lambda vote, weight: vote * weight),
+            F.transform(votes, lambda vote, labeler: by_vote[kind][labeler][vote + 1]),
             F.transform(features, lambda slot: by_slot[slot]),
         )
         return 1 / (1 + F.exp(-array_sum(terms)))
@@ -93,26 +129,31 @@ def _matrix(lists: pa.ChunkedArray, width: int) -> np.ndarray:
     return pc.list_flatten(lists).to_numpy().reshape(-1, width)
 
 
-def _regression(votes: np.ndarray, features: pa.ChunkedArray, targets: np.ndarray) -> np.ndarray:
-    """The weights of the votes and then of the slots, by Adagrad.
+def _regression(sample: pa.Table, labels: LabelModel) -> Classifier:
+    """Fit the soft labels by Adagrad. A vote that the sample lacks keeps its evidence as weight.
 
     Every example is also shown without its votes. Otherwise the votes would explain the targets
     alone, and nothing would be learned about examples on which the labelers are silent.
     """
+    evidence, features = labels.evidence, sample["features"]
+    kinds, votes = sample["kind"].to_numpy(), _matrix(sample["votes"], evidence.shape[1])
+    targets, (voted, places) = labels.soft_labels(kinds, votes), _ballots(kinds, votes)
     slots, rows = pc.list_flatten(features).to_numpy(), pc.list_parent_indices(features).to_numpy()
-    weights = np.zeros(votes.shape[1] + FEATURE_SLOTS)
-    squares = np.full_like(weights, 1e-9)
+
+    start = np.append(evidence, np.zeros(FEATURE_SLOTS))
+    weights, squares = start.copy(), np.full_like(start, 1e-9)
+    by_vote, by_slot = np.split(weights, [evidence.size])
     for _ in range(_DESCENT_STEPS):
-        by_labeler, by_slot = np.split(weights, [votes.shape[1]])
         unaided = np.bincount(rows, by_slot[slots], len(targets))
-        aided_error = sigmoid(unaided + votes @ by_labeler) - targets
+        aided_error = sigmoid(unaided + np.bincount(voted, by_vote[places], len(targets))) - targets
         both_errors = aided_error + sigmoid(unaided) - targets
-        gradient = _PENALTY * weights + np.concatenate(
-            [aided_error @ votes, np.bincount(slots, both_errors[rows], FEATURE_SLOTS)]
+        gradient = _PENALTY * (weights - start) + np.append(
+            np.bincount(places, aided_error[voted], evidence.size),
+            np.bincount(slots, both_errors[rows], FEATURE_SLOTS),
         )
         squares += gradient**2
         weights -= gradient / np.sqrt(squares)
-    return weights
+    return Classifier(labels, by_vote.reshape(evidence.shape), by_slot)
 
 
 def _sample(examples: DataFrame, n_kinds: int, per_kind: int) -> pa.Table:
@@ -124,24 +165,21 @@ def _sample(examples: DataFrame, n_kinds: int, per_kind: int) -> pa.Table:
 
 
 def fit_classifier(
-    examples: DataFrame, n_kinds: int, n_labelers: int, examples_per_kind: int
+    examples: DataFrame, n_kinds: int, trust: Trust, examples_per_kind: int
 ) -> Classifier:
     """Estimate reliabilities from all examples, and train on a bounded sample of distinct ones.
 
     ``kind`` counts from 0. Besides the sample, only the counts of the patterns of votes are
     collected, whose number is bounded by the labelers and not by the data. Without examples, the
-    classifier gives every case a probability of one half.
+    classifier weighs votes by the labelers' ``trust`` alone.
     """
     patterns = examples.groupBy("kind", "votes").count().orderBy("kind", "votes").toArrow()
     labels = LabelModel.fit(
         patterns["kind"].to_numpy(),
-        _matrix(patterns["votes"], n_labelers),
+        _matrix(patterns["votes"], len(trust)),
         patterns["count"].to_numpy(),
         n_kinds,
+        trust,
     )
-    voted = examples.where("exists(votes, vote -> vote != 0)").select("kind", "votes", "features")
-    sample = _sample(voted.distinct(), n_kinds, examples_per_kind)
-    votes = _matrix(sample["votes"], n_labelers).astype(float)
-    targets = labels.soft_labels(sample["kind"].to_numpy(), votes)
-    weights = _regression(votes, sample["features"], targets)
-    return Classifier(labels, *np.split(weights, [n_labelers]))
+    distinct = examples.select("kind", "votes", "features").distinct()
+    return _regression(_sample(distinct, n_kinds, examples_per_kind), labels)

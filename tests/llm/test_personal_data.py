@@ -5,7 +5,7 @@ import re
 from hashlib import sha256
 
 import numpy as np
-from pytest import approx
+from pytest import approx, mark
 
 from linkloom.llm import queries
 from linkloom.llm.personal_data import (
@@ -89,16 +89,48 @@ def test_endless_runs_neither_overflow_nor_take_quadratic_time(spark):
     assert [span[:3] for row in found for span in row.spans] == [("email", 0, 200_003)]
 
 
-def test_expectation_maximisation_recovers_the_reliabilities():
-    chance, reliabilities = np.random.RandomState(0), np.array([0.95, 0.85, 0.7, 0.6, 0.9])
-    truth = np.where(chance.uniform(size=(50_000, 1)) < 0.3, 1, -1)
-    right, voting = chance.uniform(size=(2, 50_000, 5))
-    votes = np.where(right < reliabilities, truth, -truth) * (voting < 0.7)
-    patterns, counts = np.unique(votes, axis=0, return_counts=True)
-    model = LabelModel.fit(np.zeros(len(counts), int), patterns, counts, n_kinds=1)
+def test_expectation_maximisation_recovers_the_reliabilities_of_each_kind_and_class():
+    chance, base_rates = np.random.RandomState(0), np.array([0.3, 0.6])
+    kinds = chance.randint(2, size=100_000)
+    truth = chance.uniform(size=len(kinds)) < base_rates[kinds]
+    accuracies = chance.uniform(0.65, 0.97, (2, 2, 5))[kinds, truth.astype(int)]
+    right, voting = chance.uniform(size=(2, len(kinds), 5))
+    votes = np.where((right < accuracies) == truth[:, None], 1, -1) * (voting < 0.7)
+    patterns, counts = np.unique(np.column_stack([kinds, votes]), axis=0, return_counts=True)
+    model = LabelModel.fit(patterns[:, 0], patterns[:, 1:], counts, 2, trust=[0.8] * 5)
 
-    assert model.reliabilities == approx(reliabilities, abs=0.02)
-    assert model.base_rates == approx([0.3], abs=0.02)
+    assert model.base_rates == approx(base_rates, abs=0.02)
+    for (kind, labeler, named), reliability in np.ndenumerate(model.reliabilities):
+        cast = (kinds == kind) & (votes[:, labeler] == 2 * named - 1)
+        assert reliability == approx(np.mean(truth[cast] == named), abs=0.02)
+
+
+def found_values(spark, texts):
+    found = find_personal_data(documents(spark, list(enumerate(texts)))).collect()
+    return {texts[n][span.start : span.end] for n, spans in found for span in spans}
+
+
+@mark.parametrize("cued", [6, 300])
+def test_cued_names_are_found_though_no_list_has_them(spark, cued):
+    words = [word.title() for word in random_words(3, 2000)]
+    pairs = [f"{first} {second}" for first, second in zip(words[::2], words[1::2])]
+    frames = ["Dear {},", "to Mr {} now", "and Dr. {} too", "We met {}.", "as {} said", "Hi {}"]
+    texts = [frames[n % 6].format(name) for n, name in enumerate(pairs[:cued])]
+    texts += [f"{pair[:6].lower()} about {pair} here" for pair in pairs[cued:]]
+    listed = [f"{given} {family}".title() for given, family in zip(GIVEN_NAMES, FAMILY_NAMES)]
+    texts += [f"it is {name}" for name in listed]
+
+    assert found_values(spark, texts) == {*pairs[:cued], *listed}
+
+
+def test_a_number_that_fails_the_checksum_is_no_card_however_it_is_grouped(spark):
+    chance = random.Random(4)
+    numbers = [" ".join(str(chance.randint(4000, 4999)) for _ in range(4)) for _ in range(2000)]
+    valid = list(filter(is_card, numbers))
+    shorter = "3700 000000 00002"
+    texts = [f"paid with {number} today" for number in valid + numbers[:40] + [shorter]]
+
+    assert found_values(spark, texts) == {*valid, shorter}
 
 
 def test_the_classifier_finds_held_out_spans_that_no_base_pattern_matches(spark):
