@@ -14,12 +14,13 @@ from __future__ import annotations
 import math
 import string
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
-from functools import lru_cache, partial
+from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,12 +28,14 @@ from pyspark.sql import functions as F
 from linkloom.llm.corpus import commonest, decodable_text, packed_row, releasing_shuffles
 from linkloom.llm.expressions import array_sum, bind, literal_map, look_up
 from linkloom.llm.weak_supervision import sigmoid
+from linkloom.llm.words import offsets_of, positions_in
 from linkloom.operators.joins import lookup_join
 from linkloom.sources.scratch import Snapshot, snapshot
 
 ALLOW, BLOCK = "allow", "block"
 
 _BEGIN, _END = "\x02", "\x03"
+_SIDES = ["accepted", "rejected"]
 _UNSEEN_CHARACTER = 1 / 256
 _FOLDS = 5
 _RULE_LIST = "ARRAY<STRUCT<rank: INT, path: STRING, rule: STRING, verdict: STRING>>"
@@ -88,14 +91,50 @@ def apply_rules(pages: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
     )
 
 
-def _log_probability(direct: dict[str, float], escape: dict[str, float], gram: str) -> float:
-    """Of a gram's last character, interpolated from the empty context to the longest known."""
-    probability = _UNSEEN_CHARACTER
-    for start in reversed(range(len(gram))):
-        if gram[start:-1] not in escape:
-            break
-        probability = direct.get(gram[start:], 0.0) + escape[gram[start:-1]] * probability
-    return math.log(probability)
+class _Weights(NamedTuple):
+    """For both models, the ``direct`` share of some grams and the ``escape`` of their contexts."""
+
+    direct: pa.Table
+    escape: pa.Table
+    order: int
+
+    @classmethod
+    def of(cls, contexts: pa.Table, order: int) -> _Weights:
+        """The Witten-Bell weights for some rows of counts."""
+        direct, escape = [], {"key": contexts["context"].combine_chunks()}
+        for side in _SIDES:
+            followers = contexts[side].combine_chunks()
+            kinds, counts = np.diff(followers.offsets.to_numpy()), followers.items.to_numpy()
+            owners = np.repeat(np.arange(len(kinds)), kinds)
+            totals = np.bincount(owners, counts, len(kinds)) + kinds
+            grams = pc.binary_join_element_wise(escape["key"].take(owners), followers.keys, "")
+            direct.append(pa.table({"key": grams, side: counts / totals[owners]}))
+            escape[side] = np.divide(kinds, totals, out=np.ones(len(kinds)), where=kinds > 0)
+        either = direct[0].join(direct[1], "key", join_type="full outer").combine_chunks()
+        return cls(either, pa.table(escape), order)
+
+    def probabilities(self, grams: pa.Array) -> np.ndarray:
+        """Of each gram's last character by either model, from the empty context to the longest."""
+
+        def looked_up(table: pa.Table, start: int, stop: int, default: float) -> np.ndarray:
+            coded = pc.utf8_slice_codeunits(grams, start, stop).dictionary_encode()
+            places = positions_in(table["key"], coded.dictionary)[coded.indices.to_numpy()]
+            rows = table.select(_SIDES).take(pa.array(places, mask=places < 0))
+            return np.array([side.fill_null(default).to_numpy() for side in rows.columns])
+
+        probabilities = _UNSEEN_CHARACTER
+        for start in reversed(range(self.order + 1)):
+            direct = looked_up(self.direct, start, self.order + 1, default=0.0)
+            escape = looked_up(self.escape, start, self.order, default=1.0)
+            probabilities = direct + escape * probabilities
+        return probabilities
+
+    def scores(self, addresses: pa.ListArray) -> np.ndarray:
+        """The mean log-likelihood ratio of each list of grams. Equal grams are weighed once."""
+        coded, sizes = addresses.flatten().dictionary_encode(), addresses.value_lengths().to_numpy()
+        accepted, rejected = np.log(self.probabilities(coded.dictionary))
+        gains = (accepted - rejected)[coded.indices.to_numpy()]
+        return np.add.reduceat(gains, offsets_of(sizes)[:-1]) / sizes
 
 
 def _grams(address: Column, order: int) -> Column:
@@ -148,16 +187,8 @@ class MarkovPair:
         """Count all grams of all examples, and broadcast up to ``max_grams`` of them."""
         contexts = snapshot(_context_counts(examples, order), rarest=F.min("seen"))
         common = commonest(contexts.frame, "seen", F.col("grams"), max_grams).toArrow()
-        tables, common_from = {True: ({}, {}), False: ({}, {})}, math.inf
-        for row in (row for batch in common.to_batches() for row in batch.to_pylist()):
-            common_from = min(common_from, row["seen"])
-            for accepted, followers in ((True, row["accepted"]), (False, row["rejected"])):
-                direct, escape = tables[accepted]
-                total = sum(count for _, count in followers) + len(followers)
-                for character, count in followers:
-                    direct[row["context"] + character] = count / total
-                    escape[row["context"]] = len(followers) / total
-        broadcast = examples.sparkSession.sparkContext.broadcast(tables)
+        common_from = pc.min(common["seen"]).as_py() or math.inf
+        broadcast = examples.sparkSession.sparkContext.broadcast(tuple(_Weights.of(common, order)))
         return cls(contexts, broadcast, common_from, order)
 
     @property
@@ -210,7 +241,7 @@ class MarkovPair:
 
         A context is never seen more often than its endings, so the rare ones are the longest.
         """
-        tables, order, sides = self.tables, self.order, {True: "accepted", False: "rejected"}
+        tables, order = self.tables, self.order
 
         def evidence(side: str) -> Column:
             count = F.nvl(F.try_element_at(side, F.substring("gram", -1, 1)), F.lit(0))
@@ -221,41 +252,32 @@ class MarkovPair:
             longer = (step["count"] + step["kinds"] * shorter) / (step["seen"] + step["kinds"])
             return F.when(step["kinds"] > 0, longer).otherwise(shorter)
 
-        def gain(accepted: bool) -> Column:
-            def log_probabilities(grams: pd.Series) -> pd.Series:
-                return grams.map(partial(_log_probability, *tables.value[accepted]))
+        def gain(side: str) -> Column:
+            def probabilities(grams: pa.Array) -> pa.Array:
+                return pa.array(_Weights(*tables.value).probabilities(grams)[_SIDES.index(side)])
 
-            common = F.exp(F.pandas_udf(log_probabilities, "double")("gram"))
-            return F.log(F.aggregate(F.col("steps")[sides[accepted]], common, interpolate) / common)
+            common = F.arrow_udf(probabilities, "double")("gram")
+            return F.log(F.aggregate(F.col("steps")[side], common, interpolate) / common)
 
         contexts = F.array(*(F.substring("gram", order + 1 - n, n) for n in range(order + 1)))
         wanted = self._beyond_broadcast(grams.withColumn("context", F.explode(contexts)))
         rare = self.contexts.frame.where(F.col("seen") < self.common_from)
-        step = F.struct(F.length("context"), *(evidence(s).alias(s) for s in sides.values()))
+        step = F.struct(F.length("context"), *(evidence(s).alias(s) for s in _SIDES))
         return (
             wanted.join(rare.hint("merge"), "context")
             .groupBy("gram")
             .agg(F.sort_array(F.collect_list(step)).alias("steps"))
-            .select("gram", (gain(True) - gain(False)).alias("gain"))
+            .select("gram", (gain("accepted") - gain("rejected")).alias("gain"))
         )
 
     def _common_score(self, address: Column) -> Column:
         """The part of the score that the broadcast contexts give."""
-        tables, order = self.tables, self.order
-
-        def scores(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            accepted = partial(_log_probability, *tables.value[True])
-            rejected = partial(_log_probability, *tables.value[False])
-            gain = lru_cache(maxsize=1 << 18)(lambda gram: accepted(gram) - rejected(gram))
-
-            def mean_gain(text: str) -> float:
-                padded, n = _BEGIN * order + text + _END, len(text) + 1
-                return sum(gain(padded[i : i + order + 1]) for i in range(n)) / n
+        tables = self.tables
 
-            for addresses in batches:
-                yield addresses.map(mean_gain)
+        def scores(addresses: pa.Array) -> pa.Array:
+            return pa.array(_Weights(*tables.value).scores(addresses))
 
-        return F.pandas_udf(scores, "double")(address)
+        return F.arrow_udf(scores, "double")(_grams(address, self.order))
 
 
 def _platt_scaling(scored: DataFrame) -> tuple[float, float]:

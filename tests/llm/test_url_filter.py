@@ -2,13 +2,23 @@
 
 import math
 import random
+import re
 from collections import Counter, defaultdict
+from functools import cache
 
 from pyspark.sql import functions as F
 from pytest import approx, mark
 
 from linkloom.llm import queries
-from linkloom.llm.url_filter import ALLOW, BLOCK, MarkovPair, UrlModel, UrlRule, judge_urls
+from linkloom.llm.url_filter import (
+    ALLOW,
+    BLOCK,
+    MarkovPair,
+    UrlModel,
+    UrlRule,
+    apply_rules,
+    judge_urls,
+)
 from linkloom.sources.tables import literal_table
 from tests.llm.support import bag, random_words, stored_rows
 from tests.support import as_dict
@@ -37,6 +47,11 @@ def pages(spark, urls):
 
 
 def plain_log_likelihood(examples, text, order):
+    return plain_model(tuple(examples), order)(text)
+
+
+@cache
+def plain_model(examples, order):
     def grams(address):
         padded = "\x02" * order + address + "\x03"
         return [(padded[i - order : i], padded[i]) for i in range(order, len(padded))]
@@ -53,7 +68,7 @@ def plain_log_likelihood(examples, text, order):
             return shorter
         return (seen[character] + len(seen) * shorter) / (seen.total() + len(seen))
 
-    return sum(math.log(probability(*gram)) for gram in grams(text))
+    return lambda text: sum(math.log(probability(*gram)) for gram in grams(text))
 
 
 def test_the_longest_fitting_rule_wins_and_every_row_gets_a_verdict(spark):
@@ -88,7 +103,8 @@ def test_scores_equal_plain_witten_bell_models(spark):
 def test_a_bounded_model_keeps_its_commonest_contexts(spark):
     rows = [(f"same{word}", True) for word in random_words(0, 200)]
     examples = literal_table(spark, rows, "address STRING, accepted BOOLEAN")
-    direct, escape = MarkovPair.count(examples, order=3, max_grams=250).tables.value[True]
+    tables = MarkovPair.count(examples, order=3, max_grams=250).tables.value
+    direct, escape = (set(table["key"].to_pylist()) for table in tables[:2])
 
     assert "same" in direct and len(direct) <= 250
     assert all(context[1:] in escape for context in escape)
@@ -137,10 +153,46 @@ def test_without_examples_everything_is_allowed(spark):
     assert (row.verdict, row.allow_probability) == (ALLOW, 0.5)
 
 
-def test_the_query_judges_every_page_of_the_sample(spark, sample):
-    urls = dict(stored_rows(sample, "pages", "page_id", "url"))
-    judged = sample.run(queries.url_verdicts).collect()
+def test_of_equally_long_rules_the_first_listed_wins(spark):
+    rules = [UrlRule(BLOCK, "a.org", "/"), UrlRule(ALLOW, "org", "/ab")]
+    table = pages(spark, ["http://a.org/abc"])
+    assert apply_rules(table, rules).first().verdict == BLOCK
+    assert apply_rules(table, rules[::-1]).first().verdict == ALLOW
+
+
+# The rules of the query, from the longest.
+PLAIN_RULES = {
+    ("example.org", "/en/1"): "block",
+    ("example.org", "/es/"): "block",
+    ("com", "/fr/"): "allow",
+    ("com", "/de/"): "block",
+    ("org", "/"): "allow",
+}
+
 
-    assert sorted(row.page_id for row in judged) == sorted(urls)
-    assert all(row.host + row.path in (urls[row.page_id] or "") for row in judged)
-    assert {row.verdict for row in judged} == {ALLOW, BLOCK}
+def plain_ruling(url):
+    parts = re.search("://([^/?#]*)([^?#]*)", url or "")
+    host, path = (parts[1].encode().lower().decode(), parts[2]) if parts else ("", "")
+    for (domain, start), verdict in PLAIN_RULES.items():
+        if f".{host}".endswith(f".{domain}") and path.startswith(start):
+            return host, path, domain + start, verdict
+    return host, path, None, None
+
+
+def test_the_query_judges_every_page_of_the_sample_as_plain_rules_and_models_do(spark, sample):
+    rulings = {n: plain_ruling(url) for n, url in stored_rows(sample, "pages", "page_id", "url")}
+    accepted, rejected = (
+        plain_model(frozenset(h + p for h, p, _, verdict in rulings.values() if verdict == side), 6)
+        for side in ("allow", "block")
+    )
+    judged = sorted(sample.run(queries.url_verdicts).collect(), key=lambda row: row.score)
+
+    assert sorted(row.page_id for row in judged) == sorted(rulings)
+    assert judged == sorted(judged, key=lambda row: row.allow_probability)
+    assert judged[0].allow_probability < 0.5 < judged[-1].allow_probability
+    for row in judged:
+        host, path, rule, verdict = rulings[row.page_id]
+        by_model = "allow" if row.allow_probability >= 0.5 else "block"
+        assert row[1:5] == (host, path, rule, verdict or by_model)
+        difference = accepted(host + path) - rejected(host + path)
+        assert row.score == approx(difference / (len(host + path) + 1))
