@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
 from linkloom.functions.sizes import total_row_bytes
-from linkloom.sources.scratch import snapshot, snapshot_bytes
+from linkloom.sources.scratch import planned_bytes, snapshot, snapshot_bytes
 
 HOT_KEY_ROWS = "spark.linkloom.hotKeyRows"
 SHARD = "_shard"
@@ -44,11 +44,6 @@ def _broadcast_limit(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
-def _planned_bytes(table: DataFrame) -> int:
-    """The planner's estimate: the size of the files for a scan, and too much for a join."""
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
 @dataclass(frozen=True)
 class _Scan:
     """A table, which equals any other that has the same plan over the same files."""
@@ -68,7 +63,7 @@ def fits_broadcast(table: DataFrame) -> bool:
     A table that reads only snapshots is taken to be no larger than they were when written, and any
     other small one is measured. Snapshot a table that was made by exploding arrays before asking.
     """
-    limit, planned = _broadcast_limit(table.sparkSession), _planned_bytes(table)
+    limit, planned = _broadcast_limit(table.sparkSession), planned_bytes(table)
     if planned > limit:
         return False
     paths = table.inputFiles()
@@ -149,7 +144,7 @@ def lookup_join(
         return rows.join(F.broadcast(lookup), key, how)
     hot = HotKeys.find(rows if keys_from is None else keys_from, key)
     copies = hot.replicate(lookup, key)
-    if _planned_bytes(lookup) <= _broadcast_limit(lookup.sparkSession):
+    if planned_bytes(lookup) <= _broadcast_limit(lookup.sparkSession):
         # Left to itself, the planner would trust the small files and broadcast it.
         copies = copies.hint("merge")
     return hot.scatter(rows, key).join(copies, hot.join_columns(key), how).drop(SHARD)

@@ -9,13 +9,18 @@ from dataclasses import dataclass
 from itertools import takewhile
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.sources import files
+from linkloom.sources.scratch import unsplit_if_tiny
 from linkloom.sources.tables import literal_table
 
+BUCKET_ROWS = "spark.linkloom.bucketRows"
+
+_DEFAULT_BUCKET_ROWS = 50_000
 _SECTION = "section"
+_BUCKET = "bucket_of_"
 _PART_NAME = re.compile(r"(batch|base)-(\d+)|tier(\d+)-(\d+)-(\d+)")
 
 
@@ -47,11 +52,6 @@ class _Part(NamedTuple):
         return f"{'base' if self.tier is None else 'batch'}-{self.last:010d}"
 
 
-def key_bucket(key: str, buckets: int = 32) -> str:
-    """SQL that deals the values of a key evenly into sections."""
-    return f"pmod(xxhash64({key}), {buckets})"
-
-
 @dataclass(frozen=True)
 class MergedTable:
     """A table whose rows are the fold of all batches merged into it, for one writer at a time.
@@ -67,8 +67,11 @@ class MergedTable:
         fold: Reduces rows to one per key. It must give the same answer however the rows are
             grouped into batches. Without it the table only appends.
         compact_after: How many folders of one tier may pile up before they are folded.
-        section: SQL for a non-null integer that follows from a key, such as its day or its bucket.
-            Folders are divided by it, and a read for some keys opens only their sections.
+        section: SQL for a non-null integer that follows from a key, such as its day. Folders are
+            divided by it, and a read for some keys opens only their sections.
+        bucket_by: Or else a key column by whose hash folders are divided. Each gets as many buckets
+            as leave them ``spark.linkloom.bucketRows`` rows, so what a key costs to read does not
+            grow with the table.
     """
 
     spark: SparkSession
@@ -77,6 +80,7 @@ class MergedTable:
     fold: Callable[[DataFrame], DataFrame] | None = None
     compact_after: int = 8
     section: str | None = None
+    bucket_by: str | None = None
 
     def read(self, keys: DataFrame | None = None, before: int | None = None) -> DataFrame:
         """The current table, or the table as it was ``before`` a batch.
@@ -87,7 +91,7 @@ class MergedTable:
         """
         live = self._live(before)
         stored = self._scan(live, keys)
-        rows = stored if keys is None else stored.join(keys, keys.columns, "left_semi")
+        rows = stored if keys is None else stored.join(keys.distinct(), keys.columns, "left_semi")
         return (self._folded(rows) if len(live) > 1 else rows).select(stored.columns)
 
     def read_unfolded(self, before: int | None = None) -> DataFrame:
@@ -147,17 +151,37 @@ class MergedTable:
 
     def _scan(self, parts: list[_Part], keys: DataFrame | None = None) -> DataFrame:
         folders = list(map(self._folder, parts))
-        if folders and self.section and keys is not None:
-            sections = keys.selectExpr(self.section).distinct().collect()
-            wanted = {f"{_SECTION}={number}" for (number,) in sections}
-            folders = [
-                f"{folder}/{name}"
-                for folder in folders
-                for name in wanted.intersection(files.names_in(self.spark, folder))
-            ]
+        if keys is not None and (self.section or self.bucket_by):
+            folders = self._sections(folders, keys)
         if not folders:
             return literal_table(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders, recursiveFileLookup=True)
+        reader = self.spark.read.schema(self.schema)
+        return unsplit_if_tiny(reader.parquet(*folders, recursiveFileLookup=True))
+
+    def _sections(self, folders: list[str], keys: DataFrame) -> list[str]:
+        """The sections of some folders that could hold the keys, and all undivided folders."""
+        names = {folder: files.names_in(self.spark, folder) for folder in folders}
+        columns = {f: name.split("=")[0] for f in folders for name in names[f] if "=" in name}
+        chosen = [folder for folder in folders if folder not in columns]
+        if columns:
+            numbers = [self._section(column) for column in set(columns.values())]
+            wanted = keys.select(numbers).distinct().collect()
+            for folder, column in columns.items():
+                needed = {f"{column}={row[column]}" for row in wanted}.intersection(names[folder])
+                chosen += [f"{folder}/{name}" for name in needed]
+        return chosen
+
+    def _section(self, column: str) -> Column:
+        if column == _SECTION:
+            return F.expr(self.section).alias(column)
+        return F.pmod(F.xxhash64(self.bucket_by), int(column.removeprefix(_BUCKET))).alias(column)
+
+    def _section_column(self, rows: DataFrame) -> str | None:
+        """By what to divide a new folder. The name of a column of buckets tells their number."""
+        if not self.bucket_by:
+            return _SECTION if self.section else None
+        needed = rows.count() / int(self.spark.conf.get(BUCKET_ROWS, str(_DEFAULT_BUCKET_ROWS)))
+        return f"{_BUCKET}{2 ** math.ceil(math.log2(needed))}" if needed > 1 else None
 
     def _add(self, rows: DataFrame, batch_id: int | None, kind: Callable[[int], _Part]) -> None:
         expected = self.next_batch_id()
@@ -169,10 +193,9 @@ class MergedTable:
             self._write(rows, kind(batch_id))
 
     def _write(self, rows: DataFrame, part: _Part) -> None:
-        folder, divided_by = self._folder(part), _SECTION if self.section else None
-        if self.section:
-            rows = rows.withColumn(_SECTION, F.expr(self.section)).hint("rebalance", _SECTION)
-        if files.needs_writing(self.spark, folder):
+        if files.needs_writing(self.spark, folder := self._folder(part)):
+            if divided_by := self._section_column(rows):
+                rows = rows.select("*", self._section(divided_by)).hint("rebalance", divided_by)
             files.marked_writer(rows).parquet(folder, partitionBy=divided_by)
 
     def _parts(self) -> list[_Part]:

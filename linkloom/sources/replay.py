@@ -61,16 +61,14 @@ class Replay:
     stream: DataFrame
     waiting: str
     inbox: str
-    deliveries: int
 
     def deliver(self) -> Iterator[int]:
         """Hand over one delivery per step."""
         spark = self.stream.sparkSession
-        for number in range(self.deliveries):
-            folder = f"{self.waiting}/{_DELIVERY}={number}"
-            if files.exists(spark, folder):
-                files.rename(spark, folder, f"{self.inbox}/{number}")
-                yield number
+        names = [name for name in files.names_in(spark, self.waiting) if name.startswith(_DELIVERY)]
+        for number in sorted(int(name.removeprefix(f"{_DELIVERY}=")) for name in names):
+            files.rename(spark, f"{self.waiting}/{_DELIVERY}={number}", f"{self.inbox}/{number}")
+            yield number
 
 
 def _dealt_out(rows: DataFrame, deliveries: int) -> DataFrame:
@@ -84,24 +82,23 @@ def _new_inbox(spark: SparkSession) -> str:
     return inbox
 
 
-def _replay_rows(assigned: DataFrame, deliveries: int) -> Replay:
+def _replay_rows(assigned: DataFrame) -> Replay:
     spark, schema = assigned.sparkSession, assigned.drop(_DELIVERY).schema
     waiting, inbox = scratch_path(spark, "waiting"), _new_inbox(spark)
     assigned.write.parquet(waiting, partitionBy=_DELIVERY)
-    return Replay(read_parquet_stream(spark, inbox, schema), waiting, inbox, deliveries)
+    return Replay(read_parquet_stream(spark, inbox, schema), waiting, inbox)
 
 
 def as_row_stream(rows: DataFrame, deliveries: int = DELIVERIES) -> Replay:
     """Replay a table as a stream of Parquet files."""
-    return _replay_rows(_dealt_out(rows, deliveries), deliveries)
+    return _replay_rows(_dealt_out(rows, deliveries))
 
 
-def as_daily_stream(rows: DataFrame, time: str, live_days: int) -> Replay:
-    """Replay the last ``live_days`` one by one, after a backlog of the older and undated rows."""
+def as_daily_stream(rows: DataFrame, time: str) -> Replay:
+    """Replay each calendar day as a delivery of its own. Undated rows come with the first."""
     day = f"unix_date(CAST({time} AS DATE))"
-    backlog_until = rows.selectExpr(f"nvl(max({day}), 0)").first()[0] - live_days
-    delivery = F.expr(f"greatest({day} - ({backlog_until}), 0)")
-    return _replay_rows(rows.withColumn(_DELIVERY, delivery), live_days + 1)
+    first_day = rows.selectExpr(f"nvl(min({day}), 0)").first()[0]
+    return _replay_rows(rows.withColumn(_DELIVERY, F.expr(f"nvl({day} - ({first_day}), 0)")))
 
 
 def as_text_stream(lines: DataFrame, deliveries: int = DELIVERIES) -> Replay:
@@ -109,4 +106,4 @@ def as_text_stream(lines: DataFrame, deliveries: int = DELIVERIES) -> Replay:
     spark = lines.sparkSession
     waiting = _write_text(_dealt_out(lines, deliveries), False, [_DELIVERY])
     inbox = replace(waiting, path=_new_inbox(spark))
-    return Replay(inbox.read_stream(spark), waiting.path, inbox.path, deliveries)
+    return Replay(inbox.read_stream(spark), waiting.path, inbox.path)

@@ -26,6 +26,8 @@ from linkloom.sources import files
 
 _scope = ContextVar("scratch_folder", default=f"linkloom-{uuid.uuid4().hex}")
 
+_TINY_BYTES = 1 << 20
+
 # The decoded size of each snapshot that still exists, by name.
 _decoded_sizes: dict[str, int] = {}
 
@@ -119,6 +121,16 @@ def snapshot(rows: DataFrame, **metrics: Column) -> Snapshot:
     return result
 
 
+def planned_bytes(table: DataFrame) -> int:
+    """The planner's estimate: the size of the files for a scan, and too much for a join."""
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def unsplit_if_tiny(scan: DataFrame) -> DataFrame:
+    """Read a few small files as one partition, which Spark groups and joins without a shuffle."""
+    return scan.coalesce(1) if planned_bytes(scan) <= _TINY_BYTES else scan
+
+
 def snapshot_bytes(paths: Sequence[str]) -> int | None:
     """The decoded size of the snapshots that some files belong to; None if any file is foreign."""
     sizes = [_decoded_sizes.get(name) for name in {"/".join(p.split("/")[-3:-1]) for p in paths}]

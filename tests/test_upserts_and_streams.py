@@ -5,18 +5,26 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from linkloom.jobs.memberships import MembershipTable
 from linkloom.jobs.tweets import TweetArchive, ingest_feed
 from linkloom.plans import graph_sql, groups_sql, records_sql, text_sql, tweets_sql
-from linkloom.sources.merged_table import MergedTable
+from linkloom.sources.merged_table import BUCKET_ROWS, MergedTable
 from linkloom.sources.replay import as_row_stream
 from linkloom.sources.tables import SCHEMAS, literal_table, load_table
 from linkloom.streaming.graph import Communities, DailyModularity, EdgeMerge, GroupSizes
 from linkloom.streaming.text import BlankLineMonitor, CsvIncrement, WordCounts
 from linkloom.streaming.tweets import HashtagWindows, TweetIngest
 from tests.awkward_tables import feed_line
-from tests.support import as_dict, assert_same_rows, edge_table, rows_of, written_lines
+from tests.support import (
+    as_dict,
+    assert_same_rows,
+    edge_table,
+    rows_of,
+    session_settings,
+    written_lines,
+)
 
 
 def feed(spark, *lines):
@@ -118,16 +126,25 @@ def test_each_batch_reports_its_own_blank_lines(spark, tmp_path):
     assert sorted(rows_of(job.batches.read())) == [(0, 3, 3), (1, 2, 1)]
 
 
+@pytest.fixture
+def small_buckets(spark):
+    with session_settings(spark, {BUCKET_ROWS: "8"}):
+        yield
+
+
 def spoil_other_sections(table, keys):
     """Overwrite the files of all other keys with made-up garbage, so that reading them fails."""
-    needed = {f"section={n}" for (n,) in keys.selectExpr(table.section).collect()}
-    spoiled = [f for f in Path(table.path).rglob("*.parquet") if f.parent.name not in needed]
+    stored = list(Path(table.path).rglob("*.parquet"))
+    column = stored[0].parent.name.split("=")[0]
+    section = table.section or f"pmod(xxhash64({table.bucket_by}), {column.split('_')[-1]})"
+    needed = {f"{column}={n}" for (n,) in keys.selectExpr(section).collect()}
+    spoiled = [file for file in stored if file.parent.name not in needed]
     for file in spoiled:
         file.write_text("garbage")
     assert spoiled
 
 
-def test_a_change_of_group_opens_only_its_own_bucket(spark, tmp_path):
+def test_a_change_of_group_opens_only_its_own_bucket(spark, tmp_path, small_buckets):
     vertices = spark.range(200).selectExpr("id AS vertex_id", "id % 2 AS group_id")
     job = GroupSizes(spark, str(tmp_path), vertices)
     update = literal_table(spark, [(1, 4, 1, "2024-03-04 00:00:00")], SCHEMAS["vertex_updates"])
@@ -137,6 +154,19 @@ def test_a_change_of_group_opens_only_its_own_bucket(spark, tmp_path):
     assert as_dict(job.result()) == {0: 99, 1: 101}
 
 
+def test_the_rows_read_for_a_batch_do_not_grow_with_the_table(spark, tmp_path):
+    keys = spark.range(5).toDF("vertex_id")
+    for size in (20_000, 200_000):
+        vertices = spark.range(size).selectExpr("id AS vertex_id", "id % 2 AS group_id")
+        with session_settings(spark, {BUCKET_ROWS: "2000"}):
+            table = GroupSizes(spark, f"{tmp_path}/{size}", vertices).memberships
+            table.merge(table.read(keys).withColumn("update_id", F.lit(1).cast("bigint")))
+        found = table.read(keys)
+
+        assert sorted(rows_of(found.select("vertex_id", "update_id"))) == [(n, 1) for n in range(5)]
+        assert spark.read.parquet(*found.inputFiles()).count() <= 5 * 2000
+
+
 def test_late_edges_and_tweets_open_only_their_own_day(spark, tmp_path):
     times = [f"2024-03-0{day} 01:00:00" for day in (4, 5, 6)]
     edges = literal_table(spark, [(1, 2, 1, time) for time in times], SCHEMAS["graph_edges"])
@@ -156,7 +186,7 @@ def test_late_edges_and_tweets_open_only_their_own_day(spark, tmp_path):
     assert [row.n for row in windows.result().collect()] == [1] * 6
 
 
-def test_a_new_edge_opens_only_the_buckets_around_it(spark, tmp_path):
+def test_a_new_edge_opens_only_the_buckets_around_it(spark, tmp_path, small_buckets):
     triangles = [pair for n in range(0, 60, 3) for pair in combinations(range(n, n + 3), 2)]
     job = Communities(spark, str(tmp_path))
     job.process(edge_table(spark, triangles), 0)
