@@ -1,6 +1,7 @@
 """Slow, plain versions of the algorithms that SQL cannot state. Edges are (src, dst, weight)."""
 
 import json
+import math
 from collections import Counter, defaultdict
 from dataclasses import dataclass
 from fractions import Fraction
@@ -121,6 +122,50 @@ def components(graph):
     return smallest
 
 
+def strong_components(arcs):
+    """Sorted rows of vertex, component, members and trap, by Tarjan's algorithm."""
+    onward = defaultdict(set)
+    for src, dst in arcs:
+        onward[src].add(dst)
+    low, stack, rows = {}, [], []
+
+    def visit(vertex):
+        place = low[vertex] = len(stack)
+        stack.append(vertex)
+        for other in onward[vertex]:
+            if other not in low:
+                yield other
+            low[vertex] = min(low[vertex], low[other])
+        if low[vertex] == place:
+            members = {stack.pop() for _ in stack[place:]}
+            targets = {dst for member in members for dst in onward[member]}
+            figures = min(members), len(members), bool(targets) and targets <= members
+            rows.extend((member, *figures) for member in members)
+            low.update(dict.fromkeys(members, math.inf))
+
+    for root in list(onward):
+        calls = [] if root in low else [visit(root)]
+        while calls:
+            if (callee := next(calls[-1], None)) is None:
+                calls.pop()
+            else:
+                calls.append(visit(callee))
+    return sorted(rows)
+
+
+def maximum_spanning_forest(edges):
+    """The sorted edges that Kruskal's algorithm keeps."""
+    graph, kept = adjacency(edges), []
+    trees = {vertex: {vertex} for vertex in graph}
+    for weakness, a, b in sorted((-graph[a][b], a, b) for a in graph for b in graph[a] if a < b):
+        if trees[a] is not trees[b]:
+            kept.append((a, b, -weakness))
+            small, large = sorted((trees[a], trees[b]), key=len)
+            large |= small
+            trees.update(dict.fromkeys(small, large))
+    return sorted(kept)
+
+
 def core_numbers(edges):
     left, cores, k = neighbour_sets(edges), {}, 1
     while left:
