@@ -19,8 +19,9 @@ from linkloom.operators.learning.ranker import best_candidate, fit_ranker
 from linkloom.operators.ranking import with_position
 from linkloom.sources.scratch import snapshot
 
-# A vertex with more neighbours than this is a hub.
-_HUB_NEIGHBOURS = 100
+HUB_NEIGHBOURS = 100
+
+_GROUP_MEMBERS = 100
 
 _FEATURES = ("ln(1 + shared)", "sqrt(allocation)", "sqrt(closeness)", "ln(popularity)")
 
@@ -80,25 +81,39 @@ def _offers_of_hubs(arcs: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def _introductions(arcs: DataFrame) -> DataFrame:
-    """A row for each pair and ordinary neighbour of both its ends, with what that adds."""
+    """A row for each pair and neighbour ``src`` of both its ends, with what that adds.
+
+    A large circle is dealt into groups, and each two of them meet in a task of their own.
+    """
+    as_host = "transform(sequence(0, groups - 1), other -> array(own, other))"
+    as_guest = "transform(sequence(0, groups - 1), other -> array(other, own))"
     return (
-        arcs.where(f"src_neighbours BETWEEN 2 AND {_HUB_NEIGHBOURS}")
-        .groupBy("src")
-        .agg(F.expr("collect_list(struct(dst, tie)) AS circle"))
-        .selectExpr("circle", "explode(circle) AS member")
-        .selectExpr("member", "1 / size(circle) AS allocation", "inline(circle)")
-        .where("member.dst != dst")
-        .selectExpr("member.dst AS src", "dst", "allocation", "member.tie * tie AS closeness")
+        arcs.where("src_neighbours > 1")
+        .withColumn("groups", F.ceil(F.col("src_neighbours") / _GROUP_MEMBERS))
+        .withColumn("own", F.expr("pmod(xxhash64(dst), groups)"))
+        .withColumn("meeting", F.expr(f"explode(array_union({as_host}, {as_guest}))"))
+        .groupBy("src", "src_neighbours", "meeting")
+        .agg(
+            F.expr("collect_list(IF(meeting[0] = own, struct(dst, tie), NULL)) AS hosts"),
+            F.expr("collect_list(IF(meeting[1] = own, struct(dst, tie), NULL)) AS guests"),
+        )
+        .selectExpr("guests", "1 / src_neighbours AS allocation", "explode(hosts) AS host")
+        .selectExpr("host", "allocation", "inline(guests)")
+        .where("host.dst != dst")
+        .selectExpr("host.dst AS src", "dst", "allocation", "host.tie * tie AS closeness")
     )
 
 
-def describe_candidates(contacts: DataFrame) -> DataFrame:
+def describe_candidates(
+    contacts: DataFrame, hub_neighbours: int | None = HUB_NEIGHBOURS
+) -> DataFrame:
     """One row per ``vertex_id`` and ``candidate`` that is put forward, with the evidence.
 
     That is the candidate's ``popularity`` and three sums over the ``shared`` neighbours: their
     number, the ``allocation`` of one unit among each one's neighbours, and the ``closeness`` of
-    ties.
+    ties. For ``hub_neighbours``, see :func:`suggest_contacts`.
     """
+    is_hub = F.lit(False) if hub_neighbours is None else F.col("src_neighbours") > hub_neighbours
     counts = (
         contacts.selectExpr("explode(array(src, dst)) AS vertex_id", "weight")
         .groupBy("vertex_id")
@@ -109,7 +124,7 @@ def describe_candidates(contacts: DataFrame) -> DataFrame:
     tie = "weight / sqrt(src_degree) AS tie"
     arcs = snapshot(triplets(both_directions(contacts), ranking).selectExpr("*", tie)).frame
 
-    of_hubs = arcs.where(f"src_neighbours > {_HUB_NEIGHBOURS}").selectExpr("*", "-weight AS order")
+    of_hubs = arcs.where(is_hub).selectExpr("*", "-weight AS order")
     seat = "struct(position, tie, 1 / src_neighbours AS allocation) AS seat"
     seated = with_position(of_hubs, ["src"], ["order", "dst_position"])
     members = snapshot(seated.selectExpr("src AS hub", "dst AS member", seat)).frame
@@ -118,7 +133,7 @@ def describe_candidates(contacts: DataFrame) -> DataFrame:
     evidence = "shared", "allocation", "closeness"
     sums = [F.expr(f"nvl(sum({name}), 0) AS {name}") for name in evidence]
     strangers = snapshot(
-        _introductions(arcs)
+        _introductions(arcs.where(~is_hub))
         .selectExpr("*", "1L AS shared")
         .unionByName(offers, allowMissingColumns=True)
         .unionByName(arcs.selectExpr("src", "dst", "true AS acquainted"), allowMissingColumns=True)
@@ -146,12 +161,20 @@ def moment_before_latest(rows: DataFrame, time: str, span: timedelta) -> str:
 
 
 def suggest_contacts(
-    edges: DataFrame, time: str, horizon: timedelta = timedelta(days=7)
+    edges: DataFrame,
+    time: str,
+    horizon: timedelta = timedelta(days=7),
+    hub_neighbours: int | None = HUB_NEIGHBOURS,
 ) -> DataFrame:
     """The ``suggested_id`` that each vertex with a neighbour is likeliest to meet next, or null.
 
     The model is trained by hiding the last ``horizon`` of the edges, and predicting the pairs that
     first met in it.
+
+    Args:
+        hub_neighbours: A vertex with more neighbours is a hub. It counts in every score, but puts
+            forward one candidate per member. With ``None`` there are no hubs: each pair with a
+            shared neighbour is scored, at a cost that grows with the square of the degrees.
     """
     recent_from = moment_before_latest(edges, time, horizon)
     pairs = snapshot(
@@ -163,10 +186,11 @@ def suggest_contacts(
     newly_met = both_directions(pairs.where("earlier = 0")).selectExpr(
         "src AS vertex_id", "dst AS candidate", "true AS is_hit"
     )
-    examples = describe_candidates(earlier).join(newly_met, ["vertex_id", "candidate"], "left")
+    examples = describe_candidates(earlier, hub_neighbours)
+    examples = examples.join(newly_met, ["vertex_id", "candidate"], "left")
     score = fit_ranker(examples.fillna({"is_hit": False}), _FEATURES, plain_rule=F.col("shared"))
 
     contacts = pairs.selectExpr("src", "dst", "meetings AS weight")
     suggestion = best_candidate(score).alias("suggested_id")
-    best = describe_candidates(contacts).groupBy("vertex_id").agg(suggestion)
+    best = describe_candidates(contacts, hub_neighbours).groupBy("vertex_id").agg(suggestion)
     return vertex_ids(contacts).join(best, "vertex_id", "left")

@@ -10,7 +10,11 @@ from pyspark.sql import functions as F
 from linkloom.functions.people import is_plausible_age
 from linkloom.operators.graph.edges import usable_edges
 from linkloom.operators.learning.ages import estimate_ages
-from linkloom.operators.learning.contacts import moment_before_latest, suggest_contacts
+from linkloom.operators.learning.contacts import (
+    HUB_NEIGHBOURS,
+    moment_before_latest,
+    suggest_contacts,
+)
 from linkloom.operators.learning.groups import predict_groups
 from linkloom.plans.inputs import ages, interactions
 from linkloom.sources.tables import load_table
@@ -41,8 +45,11 @@ def age_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.selectExpr("vertex_id AS person_id", "estimated_age", "held_out")
 
 
-def link_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+def link_prediction(
+    spark: SparkSession, data_dir: str, hub_neighbours: int | None = HUB_NEIGHBOURS
+) -> DataFrame:
     """Suggest a new contact for everyone, without looking at the last week of interactions."""
     edges = usable_edges(load_table(spark, data_dir, "graph_edges"), "seen_at").where("src != dst")
     cutoff = moment_before_latest(edges, "seen_at", HELD_OUT_PERIOD)
-    return suggest_contacts(edges.where(f"seen_at < {cutoff}"), "seen_at", HELD_OUT_PERIOD)
+    past = edges.where(f"seen_at < {cutoff}")
+    return suggest_contacts(past, "seen_at", HELD_OUT_PERIOD, hub_neighbours)

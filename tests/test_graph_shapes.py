@@ -10,9 +10,8 @@ from linkloom.operators.graph.cohesion import count_triangles
 from linkloom.operators.graph.components import connected_components
 from linkloom.operators.graph.cores import core_numbers
 from linkloom.operators.graph.evolution import trace_communities, weekly_communities
-from linkloom.operators.graph.groupings import compress
-from linkloom.operators.graph.iteration import CachedArcs
-from linkloom.operators.graph.revision import revise_communities
+from linkloom.operators.graph.hubs import hubs_and_authorities
+from linkloom.operators.graph.spanning_forest import maximum_spanning_forest
 from linkloom.operators.graph.traversal import nearest_origins, trace_roots
 from linkloom.operators.learning.ages import estimate_ages
 from linkloom.operators.learning.contacts import describe_candidates, suggest_contacts
@@ -28,19 +27,6 @@ def chain(spark, length):
     return spark.range(length).selectExpr("id AS src", "id + 1 AS dst", "1L AS weight")
 
 
-@pytest.fixture
-def passes(monkeypatch):
-    """A list that gets an entry for each pass over cached arcs."""
-    made, with_source = [], CachedArcs.with_source
-
-    def counted(arcs, state):
-        made.append(arcs.arc_count)
-        return with_source(arcs, state)
-
-    monkeypatch.setattr(CachedArcs, "with_source", counted)
-    return made
-
-
 def strip(length, width):
     return [(n, n + step, 1) for step in range(1, width + 1) for n in range(length - step)]
 
@@ -113,34 +99,20 @@ def test_triangles_around_a_large_hub(spark):
     assert (hub.neighbours, hub.triangles) == (50_000, 49_998)
 
 
-def test_new_edges_revise_only_the_communities_they_touch(spark):
-    old = [pair for first in (0, 10, 20) for pair in combinations(range(first, first + 4), 2)]
-    new = [(99, 0), (99, 1), (13, 20, 9), (13, 21, 9), (50, 51)]
-    labels = {vertex: vertex // 10 * 10 + 1 for pair in old for vertex in pair}
-    edges, before = edge_table(spark, old), literal_table(spark, list(labels.items()), LABELS)
-    revision = revise_communities(edges, before, compress(edges, before), edge_table(spark, new))
-    after = labels | as_dict(revision.changed_labels)
-
-    revised = literal_table(spark, list(after.items()), LABELS)
-    from_scratch = compress(edge_table(spark, old + new), revised)
-    assert sorted(rows_of(revision.community_edges)) == sorted(rows_of(from_scratch))
-    assert after[99] == after[0] == after[3] == 1
-    assert after[10] == after[11] == after[12] == 11
-    assert after[13] == after[20] == after[21] != 11
-    assert after[50] == after[51]
+def test_the_backbone_of_a_rising_chain_of_equal_weights_and_of_a_hub(spark):
+    rising = [(n, n + 1, n + 1) for n in range(300)] + [(0, 300, 1)]
+    equal = [(1000 + a, 1000 + b, 7) for a, b, _ in strip(60, 3)]
+    hub = [(leaf, -1, 2) for leaf in range(0, 1060, 3)] + [(-1, 3, 2), (5, 5, 99)]
+    forest = maximum_spanning_forest(edge_table(spark, rising + equal + hub))
+    assert sorted(rows_of(forest)) == brute_force.maximum_spanning_forest(rising + equal + hub)
 
 
-@pytest.mark.parametrize("newcomer", [5, 50])
-def test_a_freed_vertex_does_not_join_a_community_that_still_bears_its_id(spark, newcomer):
-    old = [pair for first in (0, 10) for pair in combinations(range(first, first + 4), 2)]
-    labels = {vertex: 10 if vertex < 10 else 12 for pair in old for vertex in pair}
-    edges, before = edge_table(spark, old), literal_table(spark, list(labels.items()), LABELS)
-    new = edge_table(spark, [(10, newcomer, 30)])
-    revision = revise_communities(edges, before, compress(edges, before), new)
-    changed = as_dict(revision.changed_labels)
+def test_the_larger_of_two_directories_gains_fourfold_in_each_round(spark):
+    links = [(0, n) for n in range(1, 5)] + [(5, 6), (5, 6), (6, 6)]
+    scores = {v: rest for v, *rest in rows_of(hubs_and_authorities(edge_table(spark, links), 6))}
 
-    assert changed.keys() == {10, newcomer}
-    assert changed[10] == changed[newcomer] not in (10, 12)
+    assert scores[0] == pytest.approx([4**6 / (4**6 + 1), 0])
+    assert scores[6] == pytest.approx([0, 1 / (4**6 + 1)])
 
 
 def test_weeks_of_very_different_weight_each_get_their_own_communities(spark):
@@ -217,6 +189,19 @@ def test_a_shared_hub_counts_and_offers_one_stranger_to_each_member(spark):
     assert (suggested[50], suggested[8]) == (7, 1)
 
 
+def test_without_hubs_every_pair_with_a_shared_neighbour_is_a_candidate(spark):
+    edges = [(0, leaf, 1) for leaf in range(1, 230)] + [(7, 8, 1), (8, 500, 1)]
+    near = brute_force.neighbour_sets(edges)
+    described = describe_candidates(edge_table(spark, edges), hub_neighbours=None)
+
+    assert {row[:3] for row in described.collect() if row.shared} == {
+        (a, b, len(near[a] & near[b]))
+        for a in near
+        for b in near.keys() - near[a] - {a}
+        if near[a] & near[b]
+    }
+
+
 def test_models_are_fitted_to_twenty_examples(spark):
     examples = spark.range(20).selectExpr("id AS candidate", "id < 5 AS is_hit")
     score = fit_ranker(examples, ["candidate"], plain_rule=F.col("candidate"))

@@ -88,6 +88,15 @@ def test_contacts_are_suggested_about_as_well_as_by_shared_neighbours_or_better(
     assert hits >= 0.9 * plain_hits - 10
 
 
+def test_sparing_the_pairs_around_hubs_keeps_nearly_all_suggestions(spark, sample):
+    usual = as_dict(learning.link_prediction(spark, sample.folder))
+    exact = as_dict(learning.link_prediction(spark, sample.folder, hub_neighbours=None))
+
+    kept = len(usual.items() & exact.items())
+    print(f"{kept} of {len(exact)} suggestions are those of scoring every pair")
+    assert kept >= 0.9 * len(exact)
+
+
 LATE = """seen_at > (SELECT max(seen_at) - INTERVAL 6 DAYS FROM graph_edges
                      WHERE weight > 0 AND src <> dst)"""
 
