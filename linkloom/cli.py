@@ -11,22 +11,27 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linkloom.functions.json import record_json
 from linkloom.functions.text import WHITE_SPACE
 from linkloom.jobs import graph_files, records, text, tweets
-from linkloom.jobs.louvain import LouvainRun
+from linkloom.jobs.louvain import LouvainRun, write_levels_as_text
 from linkloom.jobs.memberships import MembershipTable
+from linkloom.jobs.page_ids import PageDictionary
 from linkloom.jobs.pagerank import CrawlIndex, RestartableRanking, rank_pages
+from linkloom.jobs.people import AGES_BY_DECADE, report_on_people
 from linkloom.jobs.restarts import SettingsMismatchError
 from linkloom.operators.graph import louvain
+from linkloom.operators.graph.hubs import hubs_and_authorities
 from linkloom.operators.graph.local_moving import LouvainSettings
 from linkloom.operators.graph.pagerank import RankSettings
+from linkloom.operators.graph.spanning_forest import maximum_spanning_forest
+from linkloom.operators.graph.strong_components import strong_components
 from linkloom.operators.records import summarise_integers
 from linkloom.operators.sql import ask_about_people
 from linkloom.plans.catalog import named_queries
 from linkloom.session import build_session
+from linkloom.sources.edge_lists import edge_line
 from linkloom.sources.files import require_absent, write_table
-from linkloom.sources.json_lines import load_schema
+from linkloom.sources.json_lines import load_schema, write_records
 from linkloom.sources.quarantine import MalformedInputError
 from linkloom.sources.scratch import scratch_scope
 from linkloom.sources.sequence_files import write_sequence_files
@@ -60,6 +65,12 @@ def _increment_csv(spark: SparkSession, args: Namespace) -> None:
     records.increment_csv(spark, args.input, args.output, args.quarantine, args.strict)
 
 
+def _increment_table(spark: SparkSession, args: Namespace) -> None:
+    """Load headerless integer CSV into named columns, and add one to each."""
+    options = args.columns, args.quarantine, args.strict
+    records.increment_csv_table(spark, args.input, args.output, *options)
+
+
 def _mean(spark: SparkSession, args: Namespace) -> DataFrame:
     """Give the count, sum and truncated mean of an integer column of a Parquet table."""
     return summarise_integers(spark.read.parquet(args.input), args.column, args.by)
@@ -70,11 +81,15 @@ def _people_sql(spark: SparkSession, args: Namespace) -> DataFrame:
     return ask_about_people(spark.read.parquet(args.input), args.request)
 
 
+def _people_report(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Report on JSON Lines of people as JSON, and export them as SequenceFiles."""
+    return report_on_people(spark, args.input, args.output, args.request)
+
+
 def _to_json(spark: SparkSession, args: Namespace) -> None:
     """Write the rows of a Parquet table as JSON Lines."""
     require_absent(spark, args.output)
-    rows = spark.read.parquet(args.input)
-    write_lines(rows.select(record_json(*args.columns).alias("line")), args.output)
+    write_records(spark.read.parquet(args.input).select(args.columns), args.output)
 
 
 def _store_pairs(spark: SparkSession, args: Namespace) -> None:
@@ -103,6 +118,34 @@ def _backlinks(spark: SparkSession, args: Namespace) -> None:
     graph_files.export_backlinks(graph_files.read_links(spark, args.input), args.output)
 
 
+def _number_links(spark: SparkSession, args: Namespace) -> None:
+    """Write a Parquet table of crawled lines as an edge list, extending a dictionary of pages."""
+    require_absent(spark, args.output)
+    lines, dictionary = spark.read.parquet(args.input), PageDictionary(spark, args.dictionary)
+    dictionary.extend(lines)
+    dictionary.export(lines, args.output)
+
+
+def _strong_components(spark: SparkSession, args: Namespace) -> None:
+    """Write a table of the strong component of each page in adjacency lists."""
+    require_absent(spark, args.output)
+    write_table(strong_components(graph_files.read_links(spark, args.input)), args.output)
+
+
+def _hubs(spark: SparkSession, args: Namespace) -> None:
+    """Write a table of the hub and authority scores of each page in adjacency lists."""
+    require_absent(spark, args.output)
+    links = graph_files.read_links(spark, args.input)
+    write_table(hubs_and_authorities(links, args.rounds), args.output)
+
+
+def _backbone(spark: SparkSession, args: Namespace) -> None:
+    """Reduce an edge list to that of its maximum spanning forest."""
+    require_absent(spark, args.output)
+    forest = maximum_spanning_forest(graph_files.read_edges(spark, args.input))
+    write_lines(forest.select(edge_line()), args.output)
+
+
 def _pagerank(spark: SparkSession, args: Namespace) -> None:
     """Rank the pages of adjacency lists and write (page,rank) lines."""
     settings = RankSettings(args.iterations, args.damping, args.reset)
@@ -122,6 +165,12 @@ def _louvain(spark: SparkSession, args: Namespace) -> DataFrame:
     return louvain.history(run.finished_levels())
 
 
+def _louvain_text(spark: SparkSession, args: Namespace) -> None:
+    """Find the communities of an edge list, and write every level as readable text."""
+    settings = LouvainSettings(args.min_progress, args.allowed_stalls)
+    write_levels_as_text(spark, args.input, args.output, settings)
+
+
 def _export_level(spark: SparkSession, args: Namespace) -> None:
     """Write the vertex states and the edges of a saved Louvain level as text."""
     require_absent(spark, args.output)
@@ -211,7 +260,10 @@ def _add_file_commands(add: AddCommand) -> None:
     add("blank-lines", _blank_lines, writes=False)
     add("drop-blank-lines", _drop_blank_lines)
     add("suffix-pairs", _suffix_pairs, reads=str).add_argument("--suffix", default="")
+    table = add("increment-table", _increment_table)
+    table.add_argument("--columns", nargs="+", required=True)
     for validating in (
+        table,
         add("increment-csv", _increment_csv),
         add("load-links", _load_links),
         add("load-edges", _load_edges),
@@ -232,6 +284,9 @@ def _add_record_commands(add: AddCommand) -> None:
     add("people-sql", _people_sql, reads=str, writes=False).add_argument(
         "request", help="SQL text, such as 'SELECT age_in_two_years(age) FROM person'"
     )
+    add("people-report", _people_report, reads=str).add_argument(
+        "--request", default=AGES_BY_DECADE, help="SQL about person; by default, ages by decade"
+    )
     add("to-json", _to_json, reads=str).add_argument("--columns", nargs="+", default=["*"])
     pairs = add("store-pairs", _store_pairs, reads=str)
     pairs.add_argument("--key", default="pair_key")
@@ -240,6 +295,12 @@ def _add_record_commands(add: AddCommand) -> None:
 
 def _add_graph_commands(add: AddCommand) -> None:
     add("backlinks", _backlinks)
+    add("number-links", _number_links, reads=str).add_argument(
+        "--dictionary", required=True, help="folder of the page ids, kept from run to run"
+    )
+    add("strong-components", _strong_components)
+    add("hubs", _hubs).add_argument("--rounds", type=int, default=10)
+    add("backbone", _backbone)
 
     ranking = add("pagerank", _pagerank)
     ranking.add_argument("--iterations", type=int, default=RankSettings.iterations)
@@ -250,8 +311,9 @@ def _add_graph_commands(add: AddCommand) -> None:
     mode.add_argument("--restartable", action="store_true", help="store every iteration")
 
     communities = add("louvain", _louvain)
-    communities.add_argument("--min-progress", type=int, default=LouvainSettings.min_progress)
-    communities.add_argument("--allowed-stalls", type=int, default=LouvainSettings.allowed_stalls)
+    for detecting in (communities, add("louvain-text", _louvain_text)):
+        detecting.add_argument("--min-progress", type=int, default=LouvainSettings.min_progress)
+        detecting.add_argument("--allowed-stalls", type=int, default=LouvainSettings.allowed_stalls)
     communities.add_argument("--stop-after-level", type=int)
     communities.add_argument("--resume", action="store_true", help="continue a stopped run")
     add("export-level", _export_level, reads=str).add_argument("--level", type=int, default=0)

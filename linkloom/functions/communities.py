@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from linkloom.functions.numbers import LONG_MAX
 
-# The text form of a vertex state.
+# The text forms of a vertex state and of an edge.
 _STATE_FORMAT = "{community:%s, communitySigmaTot:%s, internalWeight:%s, nodeWeight:%s}"
+_EDGE_FORMAT = "Edge(%s,%s,%s)"
 
 
 def exact_square(weight: str) -> Column:
@@ -43,3 +44,8 @@ def state_text() -> Column:
     return F.format_string(
         _STATE_FORMAT, "community", "sigma_tot", "internal_weight", "node_weight"
     )
+
+
+def edge_text() -> Column:
+    """Render ``src``, ``dst`` and ``weight`` as text."""
+    return F.format_string(_EDGE_FORMAT, "src", "dst", "weight")

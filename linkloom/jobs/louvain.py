@@ -10,7 +10,7 @@ from itertools import count, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linkloom.functions.communities import state_text
+from linkloom.functions.communities import edge_text, state_text
 from linkloom.jobs.graph_files import read_edges
 from linkloom.jobs.restarts import pin_settings
 from linkloom.operators.graph import louvain
@@ -18,6 +18,7 @@ from linkloom.operators.graph.local_moving import LouvainSettings
 from linkloom.operators.graph.louvain import ComputedLevel, Level
 from linkloom.operators.graph.weighted_graph import WeightedGraph
 from linkloom.sources import files
+from linkloom.sources.edge_lists import edge_line
 from linkloom.sources.tables import literal_table
 from linkloom.sources.text import TextFiles, write_lines, write_pairs
 
@@ -50,6 +51,35 @@ def run_single_level(
     return level
 
 
+def write_levels_as_text(
+    spark: SparkSession,
+    source: TextFiles,
+    output: str,
+    settings: LouvainSettings = LouvainSettings(),
+) -> DataFrame:
+    """Run Louvain on an edge list, and write every level for people to read.
+
+    ``level_N_vertices`` gets ``(vertex,{state})`` lines, ``level_N_edges`` an ``Edge(a,b,weight)``
+    line for each pair of different vertices, and ``qvalues`` the modularity of each level.
+
+    Returns:
+        A scan of the vertex and edge folders: each ``line`` with its ``level`` and ``kind``.
+    """
+    files.require_absent(spark, output)
+    levels, scans = [], []
+    for level in louvain.run_levels(WeightedGraph.build(read_edges(spark, source)), settings):
+        levels.append(level)
+        vertices, edges = (f"{output}/level_{level.number}_{n}" for n in ("vertices", "edges"))
+        states = level.states().withColumn("state", state_text())
+        write_pairs(states, "vertex_id", "state", vertices)
+        write_lines(level.edges.where("src != dst").select(edge_text().alias("line")), edges)
+        for kind, folder in (("vertex", vertices), ("edge", edges)):
+            lines = TextFiles(folder).read(spark)
+            scans.append(lines.selectExpr(f"{level.number} AS level", f"'{kind}' AS kind", "line"))
+    write_history(levels, f"{output}/qvalues")
+    return reduce(DataFrame.union, scans)
+
+
 class LouvainRun:
     """A run whose whole state is its output folder.
 
@@ -113,8 +143,7 @@ class LouvainRun:
 
     def export_edges(self, level: int, output: str) -> None:
         """Write a level's edges as a weighted edge list, which can be loaded again."""
-        line = "concat_ws(chr(9), src, dst, weight) AS line"
-        write_lines(self._read(level, "edges").selectExpr(line), output)
+        write_lines(self._read(level, "edges").select(edge_line()), output)
 
     def _load(self, source: TextFiles) -> WeightedGraph:
         return WeightedGraph.build(read_edges(self.spark, source))

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from linkloom.operators.integer_csv import increment_lines
+from linkloom.operators.integer_csv import as_columns, increment_lines
 from linkloom.operators.records import increment_columns
 from linkloom.sources.csv import read_csv, write_quoted_csv
 from linkloom.sources.files import require_absent
@@ -34,13 +36,24 @@ def increment_csv(
     return good
 
 
-def increment_csv_table(spark: SparkSession, source: str, output: str, schema: str) -> DataFrame:
-    """Add one to every cell of CSV whose integer columns are known; returns a scan of the output.
+def increment_csv_table(
+    spark: SparkSession,
+    source: TextFiles,
+    output: str,
+    columns: Sequence[str],
+    quarantine: str | None = None,
+    strict: bool = False,
+) -> DataFrame:
+    """Load headerless CSV into named 32-bit columns, add one to each and write it fully quoted.
 
-    This is faster than :func:`increment_csv`. Empty cells stay empty, and a bad one fails the job.
+    A short line leaves its last columns null. One that is too wide, or has a cell that is no such
+    integer, goes unchanged to ``quarantine``, or fails the job in ``strict`` mode. Returns a scan
+    of the output, whose columns have 64 bits.
     """
-    require_absent(spark, output)
-    incremented = increment_columns(read_csv(spark, source, schema))
+    require_absent(spark, output, quarantine)
+    parsed = as_columns(source.read(spark), columns)
+    set_aside_lines(parsed.where("record IS NULL"), quarantine, strict)
+    incremented = increment_columns(parsed.where("record IS NOT NULL").select("record.*"))
     write_quoted_csv(incremented, output)
     return read_csv(spark, output, incremented.schema.toDDL())
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,13 @@ def _with_cells(lines: DataFrame) -> DataFrame:
     return lines.withColumn("cells", F.explode(F.array(cells)))
 
 
+def as_columns(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add a ``record`` of named cells, or null unless the line is at most so many 32-bit cells."""
+    fits = F.forall("cells", F.isnotnull) & (F.size("cells") <= len(columns))
+    record = F.struct(*(F.get("cells", place).alias(name) for place, name in enumerate(columns)))
+    return _with_cells(lines).select(*lines.columns, F.when(fits, record).alias("record"))
+
+
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Add each line's ``cells`` and its ``status``: good if every cell plus one fits 32 bits."""
     # The search gives null, and so no good line, if a cell was too large to be read at all.

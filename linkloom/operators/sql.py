@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from threading import Lock
 from typing import NamedTuple
 
 import pandas as pd
@@ -11,6 +12,9 @@ from pyspark.sql import functions as F
 
 PERSON_SCHEMA = "name STRING, age INT"
 
+# Keeps another thread from replacing a view before the request for it is resolved.
+_view_lock = Lock()
+
 
 class Person(NamedTuple):
     """A typed person record."""
@@ -40,8 +44,9 @@ def register_python_rule(
 
 def ask(request: str, view: str, rows: DataFrame) -> DataFrame:
     """Answer SQL text about rows, which replace any earlier session view of that name."""
-    rows.createOrReplaceTempView(view)
-    return rows.sparkSession.sql(request)
+    with _view_lock:
+        rows.createOrReplaceTempView(view)
+        return rows.sparkSession.sql(request)
 
 
 def ask_about_people(people: DataFrame, request: str) -> DataFrame:

@@ -9,6 +9,7 @@ from linkloom.functions.people import is_plausible_age
 from linkloom.jobs.graph_files import load_edge_list
 from linkloom.operators.graph import cohesion, components, cores, edges
 from linkloom.operators.graph.groupings import with_communities
+from linkloom.operators.graph.spanning_forest import maximum_spanning_forest
 from linkloom.operators.sketches import quantiles
 from linkloom.plans.inputs import ages, declared_groups, interactions, listed_vertices
 from linkloom.sources.replay import as_row_stream, as_text_files
@@ -70,6 +71,11 @@ def connected_components(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def graph_backbone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep only the strongest ties that hold each connected part together."""
+    return maximum_spanning_forest(interactions(spark, data_dir))
+
+
 def triangle_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the triangles at each vertex, and give its clustering coefficient."""
     return cohesion.count_triangles(interactions(spark, data_dir))

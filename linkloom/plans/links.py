@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from linkloom.functions.text import first_segment
 from linkloom.jobs.graph_files import export_backlinks, load_adjacency_lists
+from linkloom.jobs.page_ids import PageDictionary
 from linkloom.jobs.pagerank import CrawlIndex, RestartableRanking, rank_pages
 from linkloom.operators.crawl import (
     audit_links,
@@ -16,7 +17,9 @@ from linkloom.operators.crawl import (
     top_pages,
 )
 from linkloom.operators.graph.convergence import visit_probabilities
+from linkloom.operators.graph.hubs import hubs_and_authorities
 from linkloom.operators.graph.pagerank import page_rank
+from linkloom.operators.graph.strong_components import strong_components
 from linkloom.operators.graph.traversal import nearest_origins
 from linkloom.plans.inputs import page_links
 from linkloom.sources.adjacency_lists import parse_adjacency_lists
@@ -60,6 +63,15 @@ def backlink_list_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_backlinks(page_links(spark, data_dir), scratch_path(spark, "backlinks"))
 
 
+def link_edge_list_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number the pages, those of the latest crawl day last, and write the links as an edge list."""
+    lines, folder = _lines(spark, data_dir), scratch_path(spark, "export")
+    dictionary = PageDictionary(spark, f"{folder}/pages")
+    for batch in _earlier_and_latest_crawls(lines):
+        dictionary.extend(batch)
+    return dictionary.export(lines, f"{folder}/edges")
+
+
 def link_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each page's links in and out, to find orphans, dead ends and pages never crawled."""
     return audit_links(parse_adjacency_lists(_lines(spark, data_dir)))
@@ -71,6 +83,16 @@ def link_depth(spark: SparkSession, data_dir: str) -> DataFrame:
     return depths.selectExpr("vertex_id AS page", "depth", "origin AS home")
 
 
+def link_strong_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the sets of pages that all reach each other, and the closed ones that trap rank."""
+    return strong_components(page_links(spark, data_dir)).withColumnRenamed("vertex_id", "page")
+
+
+def link_hubs_authorities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each page as a directory of good pages, and as a page that good directories list."""
+    return hubs_and_authorities(page_links(spark, data_dir)).withColumnRenamed("vertex_id", "page")
+
+
 def pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank pages by ten iterations in which a page that receives nothing drops out."""
     return rank_pages(spark, as_text_files(_lines(spark, data_dir)), scratch_path(spark, "ranks"))

@@ -50,3 +50,30 @@ WITH site_pairs AS MATERIALIZED (
 links AS (FROM site_pairs WHERE src <> dst),
 {rank_iterations("(SELECT src AS id FROM site_pairs UNION SELECT dst FROM site_pairs)")}
 SELECT id AS site, rank FROM ranks_10"""
+
+NUMBERED_LINKS = f"""
+WITH {LINKS},
+ids AS MATERIALIZED (
+    SELECT name, row_number() OVER (ORDER BY min(coalesce(day, '-infinity')), name) AS id
+    FROM (SELECT unnest(list_append(targets, page)) AS name, crawled_at::DATE AS day
+          FROM lists WHERE len(targets) > 0)
+    GROUP BY name)
+SELECT a.id AS src, b.id AS dst, count(*) AS weight, a.name AS src_page, b.name AS dst_page
+FROM links JOIN ids a ON a.name = links.src JOIN ids b ON b.name = links.dst
+GROUP BY a.id, b.id, a.name, b.name"""
+
+_SCORE_ROUND = """
+authorities_{n} AS MATERIALIZED (
+    SELECT dst AS id, sum(hub) / sum(sum(hub)) OVER () AS authority
+    FROM pairs JOIN hubs_{before} ON id = src GROUP BY dst),
+hubs_{n} AS MATERIALIZED (
+    SELECT src AS id, sum(authority) / sum(sum(authority)) OVER () AS hub
+    FROM pairs JOIN authorities_{n} ON id = dst GROUP BY src)"""
+
+HUBS_AND_AUTHORITIES = f"""
+WITH {LINKS},
+pairs AS MATERIALIZED (SELECT DISTINCT src, dst FROM links WHERE src <> dst),
+hubs_0 AS (SELECT src AS id, 1::DOUBLE AS hub FROM pairs UNION SELECT dst, 1 FROM pairs),
+{",".join(_SCORE_ROUND.format(n=n + 1, before=n) for n in range(10))}
+SELECT id AS page, coalesce(hubs_10.hub, 0) AS hub, coalesce(authority, 0) AS authority
+FROM hubs_10 FULL JOIN authorities_10 USING (id)"""

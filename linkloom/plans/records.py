@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linkloom.functions.json import record_json
 from linkloom.functions.numbers import square
+from linkloom.jobs.people import report_on_people
 from linkloom.jobs.records import increment_csv, increment_csv_table, store_and_suffix_pairs
 from linkloom.operators.integer_csv import column_summaries, validation_report
 from linkloom.operators.records import summarise_integers
 from linkloom.operators.sql import ask_about_people
-from linkloom.sources.csv import write_quoted_csv
+from linkloom.sources.json_lines import write_records
 from linkloom.sources.replay import as_row_stream, as_text_files
 from linkloom.sources.scratch import scratch_path
 from linkloom.sources.tables import load_table
@@ -50,12 +51,11 @@ def csv_increment(spark: SparkSession, data_dir: str) -> DataFrame:
     return increment_csv(spark, source, f"{folder}/output", f"{folder}/quarantine")
 
 
-def csv_table_increment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the integer columns of ``people`` as quoted CSV, and add one to every cell."""
-    folder = scratch_path(spark, "csv")
-    table = load_table(spark, data_dir, "people").select("person_id", "age")
-    write_quoted_csv(table, f"{folder}/export")
-    return increment_csv_table(spark, f"{folder}/export", f"{folder}/output", table.schema.toDDL())
+def csv_table_increment(spark: SparkSession, data_dir: str, width: int = 6) -> DataFrame:
+    """Load the CSV files as one table of integer columns, and add one to each; misfits go aside."""
+    folder, columns = scratch_path(spark, "csv"), [f"c{place}" for place in range(width)]
+    source = as_text_files(load_table(spark, data_dir, "csv_lines"))
+    return increment_csv_table(spark, source, f"{folder}/output", columns, f"{folder}/quarantine")
 
 
 def csv_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,3 +90,10 @@ def people_age_in_two_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the named SQL rule ``age_in_two_years`` to every person."""
     request = "SELECT person_id, age_in_two_years(age) AS future_age FROM person"
     return ask_about_people(load_table(spark, data_dir, "people"), request)
+
+
+def people_age_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the people from JSON Lines, report their ages by decade, and export the records."""
+    folder = scratch_path(spark, "people")
+    write_records(load_table(spark, data_dir, "people").select("name", "age"), f"{folder}/input")
+    return report_on_people(spark, f"{folder}/input", f"{folder}/output")

@@ -32,7 +32,10 @@ INCREMENTED_LINES = f"WITH {_CSV} SELECT line_id, output FROM csv WHERE good"
 INCREMENTED_OR_QUARANTINED_LINES = f"""
 WITH {_CSV} SELECT line_id, good AS accepted, if(good, output, line) AS written FROM csv"""
 
-INCREMENTED_TABLE = "SELECT person_id + 1 AS person_id, age::BIGINT + 1 AS age FROM people"
+INCREMENTED_TABLE = f"""
+WITH {_CSV}
+SELECT {", ".join(f"cells[{n + 1}]::BIGINT + 1 AS c{n}" for n in range(6))}
+FROM csv WHERE fits AND len(cells) <= 6"""
 
 CSV_VALIDATION = f"""
 WITH {_CSV}
@@ -56,3 +59,9 @@ PEOPLE_AS_JSON = """
 SELECT person_id, json_object('name', name, 'age', age)::VARCHAR AS json FROM people"""
 
 AGES_IN_TWO_YEARS = "SELECT person_id, age::BIGINT + 2 AS future_age FROM people"
+
+AGES_BY_DECADE = """
+SELECT CASE WHEN age BETWEEN 1 AND 120 THEN age // 10 * 10 ELSE -1 END AS decade,
+       count(*) AS records, count(DISTINCT name) AS names,
+       (sum(age) // count(*))::BIGINT AS mean_age
+FROM people GROUP BY decade"""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.text import WHITE_SPACE, has_content, words
@@ -31,3 +31,8 @@ def parse_edge_list(lines: DataFrame) -> DataFrame:
 def malformed_edge_lines(lines: DataFrame) -> DataFrame:
     """The lines that are neither an edge nor mere white space, comments and headers included."""
     return _with_fields(lines.where(has_content("line"))).where(f"NOT {_IS_EDGE}").select("line")
+
+
+def edge_line() -> Column:
+    """Render ``src``, ``dst`` and ``weight`` as a tab-separated ``line``."""
+    return F.concat_ws("\t", "src", "dst", "weight").alias("line")

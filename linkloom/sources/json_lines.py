@@ -1,4 +1,4 @@
-"""JSON Lines with a schema that is inferred from every record."""
+"""JSON Lines, with a known schema or with one that is inferred from every record."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from linkloom.functions.json import STRICT_JSON, is_object, parse_object, typed_fields
+from linkloom.functions.json import STRICT_JSON, is_object, parse_object, record_json, typed_fields
 from linkloom.sources.tables import literal_table
 from linkloom.sources.text import write_lines
 
@@ -31,6 +31,16 @@ _TYPE_NAMES = {
 }
 
 
+def read_records(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Scan records of a known schema. One that does not fit it fails the job."""
+    return spark.read.json(path, schema, mode="FAILFAST")
+
+
+def write_records(rows: DataFrame, path: str) -> None:
+    """Write one JSON object per row, nulls included, to a folder. Fails if that exists."""
+    write_lines(rows.select(record_json("*").alias("line")), path)
+
+
 def infer_schema(lines: DataFrame, drop_all_null: bool = False) -> T.StructType:
     """Infer the nested schema of all lines that are complete objects, rare fields included.
 

@@ -1,15 +1,18 @@
 """The jobs as a user starts them. The malformed lines are made up for the tests."""
 
+import json
 from collections import Counter
 
 import pytest
 
 from linkloom.cli import main
+from linkloom.jobs.page_ids import PageDictionary
 from linkloom.jobs.tweets import TweetArchive
 from linkloom.plans.groups_sql import UPDATED_GROUPS
 from linkloom.plans.tweets_sql import LAST_DELIVERIES, MERGED_ARCHIVE
-from linkloom.sources.sequence_files import write_sequence_files
+from linkloom.sources.sequence_files import read_sequence_files, write_sequence_files
 from linkloom.sources.tables import SCHEMAS, literal_table
+from tests.awkward_tables import march
 from tests.support import as_dict, file_stamps, rows_of, text_file, written_lines
 
 
@@ -207,3 +210,87 @@ def test_records_can_be_averaged_queried_and_rewritten(spark, tmp_path, capsys):
     assert main(["store-pairs", people, f"{tmp_path}/pairs", "--key=name", "--value=age"]) == 0
     assert main(["suffix-pairs", f"{tmp_path}/pairs", f"{tmp_path}/text"]) == 0
     assert written_lines(tmp_path / "text") == ["(a,3)", "(b,4)"]
+
+
+def assert_refused_again(start, folder):
+    """A second run fails, and leaves the folder of the first as it is."""
+    before = file_stamps(folder)
+    assert start() == 1
+    assert file_stamps(folder) == before
+
+
+def test_louvain_text(run, tmp_path):
+    content = "1 2 4\n2 1\n3 4 5\n2 3\n4 4\nnot an edge\n"
+    assert run("louvain-text", content) == 0
+
+    out = tmp_path / "out"
+    assert {path.name for path in out.iterdir()} == {"level_0_vertices", "level_0_edges", "qvalues"}
+    assert written_lines(out / "level_0_edges") == ["Edge(1,2,5)", "Edge(2,3,1)", "Edge(3,4,5)"]
+    assert written_lines(out / "level_0_vertices") == [
+        "(1,{community:1, communitySigmaTot:11, internalWeight:0, nodeWeight:5})",
+        "(2,{community:1, communitySigmaTot:11, internalWeight:0, nodeWeight:6})",
+        "(3,{community:3, communitySigmaTot:13, internalWeight:0, nodeWeight:6})",
+        "(4,{community:3, communitySigmaTot:13, internalWeight:2, nodeWeight:5})",
+    ]
+    (history,) = (out / "qvalues").glob("part-*")
+    assert history.read_text() == f"(0,{(22 * 24 - 11**2 - 13**2) / 24**2})\n"
+    assert_refused_again(lambda: run("louvain-text", content), out)
+
+
+def test_people_report(spark, run, tmp_path):
+    people = [("a", 19), ("a", 10), ("a", 10), ("A\n", 12), (None, 120), ("", -1), (None, -2)]
+    content = "".join(f"{json.dumps({'name': name, 'age': age})}\n" for name, age in people)
+    assert run("people-report", content) == 0
+
+    assert written_lines(tmp_path / "out/report") == [
+        '{"decade":-1,"records":2,"names":1,"mean_age":-1}',
+        '{"decade":10,"records":4,"names":2,"mean_age":12}',
+        '{"decade":120,"records":1,"names":0,"mean_age":120}',
+    ]
+    exported = read_sequence_files(spark, f"{tmp_path}/out/records", "name", "age")
+    assert Counter(rows_of(exported)) == Counter(row for row in people if row[0] is not None)
+    assert_refused_again(lambda: run("people-report", content), tmp_path / "out")
+
+
+def test_people_report_answers_other_requests(run, tmp_path):
+    request = "SELECT name, age_in_two_years(age) AS later FROM person"
+    assert run("people-report", '{"age": 7}', "--request", request) == 0
+    assert written_lines(tmp_path / "out/report") == ['{"name":null,"later":9}']
+
+
+def test_increment_table(run, tmp_path):
+    content = '\N{BYTE ORDER MARK}1,"2147483647"\n-5\n1,2,3\na,b\n'
+    options = "--columns", "a", "b", "--quarantine", f"{tmp_path}/bad"
+    assert run("increment-table", content, *options) == 0
+    assert written_lines(tmp_path / "out") == ['"-4",""', '"2","2147483648"']
+    assert written_lines(tmp_path / "bad") == ["1,2,3", "a,b"]
+
+
+def test_page_ids_survive_later_crawls_and_reruns(spark, tmp_path):
+    def number_links(crawl, output):
+        folders = f"{tmp_path}/{crawl}", f"{tmp_path}/{output}"
+        return main(["number-links", *folders, "--dictionary", f"{tmp_path}/ids"])
+
+    lines = [(1, None, "z:y,y"), (2, march(4), "m:z"), (3, march(5), "a:m")]
+    for name, some in (("early", lines[:2]), ("all", lines)):
+        literal_table(spark, some, SCHEMAS["link_lines"]).write.parquet(f"{tmp_path}/{name}")
+    runs = [("early", "first"), ("all", "second"), ("all", "again")]
+
+    assert [number_links(*folders) for folders in runs] == [0, 0, 0]
+    assert written_lines(tmp_path / "first") == ["2\t1\t2", "3\t2\t1"]
+    assert written_lines(tmp_path / "again") == ["2\t1\t2", "3\t2\t1", "4\t3\t1"]
+    stored = PageDictionary(spark, f"{tmp_path}/ids").pages.read()
+    assert as_dict(stored) == {"y": 1, "z": 2, "m": 3, "a": 4}
+    assert_refused_again(lambda: number_links("all", "first"), tmp_path)
+
+
+def test_commands_on_the_structure_of_a_graph(spark, tmp_path):
+    links = text_file(tmp_path, "a:b\nb:a\n").path
+    assert main(["strong-components", links, f"{tmp_path}/parts"]) == 0
+    assert main(["hubs", links, f"{tmp_path}/hubs", "--rounds", "1"]) == 0
+    edges = text_file(tmp_path, "1 2 3\n2 3 2\n3 1 1\n", "edges.txt").path
+    assert main(["backbone", edges, f"{tmp_path}/forest"]) == 0
+
+    assert as_dict(spark.read.parquet(f"{tmp_path}/parts")) == {"a": "a", "b": "a"}
+    assert as_dict(spark.read.parquet(f"{tmp_path}/hubs")) == {"a": 0.5, "b": 0.5}
+    assert written_lines(tmp_path / "forest") == ["1\t2\t3", "2\t3\t2"]

@@ -95,6 +95,33 @@ def test_saved_levels(tables, rows):
     assert_same_rows(rows, expected)
 
 
+@checks(communities.louvain_text_export)
+def test_levels_as_text(tables, rows):
+    expected = []
+    for number, level in enumerate(brute_force.louvain(listed_graph(tables))):
+        totals = brute_force.community_degrees(level.graph, level.labels)
+        for v, near in level.graph.items():
+            state = (
+                f"community:{level.labels[v]}, communitySigmaTot:{totals[level.labels[v]]}, "
+                f"internalWeight:{near[v]}, nodeWeight:{near.total() - near[v]}"
+            )
+            expected.append((number, "vertex", f"({v},{{{state}}})"))
+            expected += [(number, "edge", f"Edge({v},{u},{near[u]})") for u in near if v < u]
+
+    assert_same_rows(rows, expected)
+
+
+@checks(links.link_strong_components)
+def test_strong_components(tables, rows):
+    arcs = [(src, dst) for src, dst, _ in tables.sql(LINK_COUNTS)]
+    assert_same_rows(rows, brute_force.strong_components(arcs))
+
+
+@checks(graph.graph_backbone)
+def test_backbone(tables, rows):
+    assert_same_rows(rows, brute_force.maximum_spanning_forest(interactions(tables)))
+
+
 @checks(communities.louvain_quality_history)
 def test_quality_history(tables, rows):
     expected = [

@@ -38,6 +38,7 @@ STATED_IN_SQL = {
     records.stream_csv_increment: records_sql.INCREMENTED_OR_QUARANTINED_LINES,
     records.people_to_json: records_sql.PEOPLE_AS_JSON,
     records.people_age_in_two_years: records_sql.AGES_IN_TWO_YEARS,
+    records.people_age_report: records_sql.AGES_BY_DECADE,
     tweets.tweet_ids: tweets_sql.FEED_IDS,
     tweets.tweet_ingest: tweets_sql.LAST_DELIVERIES,
     tweets.tweet_archive_upsert: tweets_sql.MERGED_ARCHIVE,
@@ -50,7 +51,9 @@ STATED_IN_SQL = {
     links.adjacency_list_load: links_sql.LINK_COUNTS,
     links.link_recrawl_upsert: links_sql.NEWEST_CRAWLS,
     links.backlink_list_export: links_sql.BACKLINK_LINES,
+    links.link_edge_list_export: links_sql.NUMBERED_LINKS,
     links.link_audit: links_sql.LINK_AUDIT,
+    links.link_hubs_authorities: links_sql.HUBS_AND_AUTHORITIES,
     links.pagerank: links_sql.PAGE_RANKS,
     links.pagerank_resume: links_sql.RANK_TOTALS_BY_ITERATION,
     links.pagerank_keep_all: links_sql.RANKS_OF_ALL_PAGES,
