@@ -13,6 +13,7 @@ import json
 import uuid
 from collections.abc import Sequence
 from dataclasses import astuple, dataclass
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -105,18 +106,16 @@ class SecretLedger:
 
     def scan(self, versions: DataFrame) -> int:
         """Scan the unseen pairs of a ``text`` and a rule, and return how many there were."""
-        seen = self.entries().groupBy("blob").agg(F.collect_set("rule_version").alias("seen"))
-        blobs = versions.select(_blob(), whole_text().alias("text")).dropDuplicates(["blob"])
 
-        def entry_if_unseen(rule: SecretRule) -> Column:
+        def entry_if_unseen(place: int, rule: SecretRule) -> Column:
             version, spans = F.lit(rule.version), rule.spans(F.col("text"))
-            unseen = F.isnull("seen") | ~F.array_contains("seen", version)
+            unseen = F.isnull("seen") | ~F.col("seen")[place]
             return F.when(unseen, F.struct(version.alias("rule_version"), spans.alias("spans")))
 
-        entries = F.array_compact(F.array(*map(entry_if_unseen, self.rules)))
-        scanned = blobs.join(seen, "blob", "left").select("blob", F.inline(entries))
-        batch, written = observed(scanned)
+        entries = F.array_compact(F.array(*starmap(entry_if_unseen, enumerate(self.rules))))
         with releasing_shuffles(self.spark):
+            blobs = self._unfinished(versions).dropDuplicates(["blob"])
+            batch, written = observed(blobs.select("blob", F.inline(entries)))
             files.marked_writer(batch).parquet(f"{self.path}/batch-{uuid.uuid4().hex}")
         return written.get["rows"]
 
@@ -126,7 +125,7 @@ class SecretLedger:
         ``identity`` may be a document id, or a path and a revision, and may be null or repeated.
         Spans are in code points, ordered by start and then as the rules are. A null or empty text
         has none, and a long one all of its own. Other columns are ignored, and an empty table gives
-        an empty result.
+        an empty result. A text that some rule has not scanned fails the query: it may not be clean.
         """
         kinds = F.lit([rule.kind for rule in self.rules])
         in_order = sorted_by(
@@ -134,7 +133,24 @@ class SecretLedger:
             lambda span: F.struct(span["start"], F.array_position(kinds, span["kind"])),
         )
         found = self.entries().where("size(spans) > 0").groupBy("blob").agg(in_order.alias("spans"))
+        scanned = self._progress().where("finished").select("blob").join(found, "blob", "left")
+        scanned = snapshot(scanned.withColumn("spans", F.nvl("spans", F.array()))).frame
         paths = snapshot(versions.select(F.struct(*identity).alias("path"), _blob())).frame
-        return lookup_join(paths, snapshot(found).frame, "blob", "left").select(
-            "path.*", "blob", F.nvl("spans", F.array()).alias("spans")
+        unscanned = F.raise_error(F.concat(F.lit("scan this blob first: "), "blob"))
+        return lookup_join(paths, scanned, "blob", "left").select(
+            "path.*", "blob", F.coalesce("spans", unscanned).alias("spans")
         )
+
+    def _progress(self) -> DataFrame:
+        """Whether each rule has ``seen`` each known ``blob``, and whether that is ``finished``."""
+        seen = F.array(*(F.bool_or(F.col("rule_version") == rule.version) for rule in self.rules))
+        known = self.entries().groupBy("blob").agg(seen.alias("seen"))
+        return known.withColumn("finished", F.array_min("seen"))
+
+    def _unfinished(self, versions: DataFrame) -> DataFrame:
+        """The texts that some rule has not ``seen``. Only digests meet the ledger to find them."""
+        texts = versions.select(_blob(), whole_text().alias("text"))
+        if not self.entries().inputFiles():
+            return texts.withColumn("seen", F.lit(None).cast("ARRAY<BOOLEAN>"))
+        blobs = texts.select("blob").distinct().join(self._progress(), "blob", "left")
+        return lookup_join(texts, snapshot(blobs.where("finished IS NOT TRUE")).frame, "blob")
