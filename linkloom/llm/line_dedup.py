@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from linkloom.llm.corpus import packed_row, releasing_shuffles
 from linkloom.llm.expressions import bind
-from linkloom.llm.suffix_array import later_occurrences, numbered, suffix_array
+from linkloom.llm.suffix_array import later_occurrences, maximal_repeats, numbered, suffix_array
+from linkloom.operators.joins import lookup_join
 from linkloom.sources.scratch import snapshot
 
 HAS_CONTENT = r"\S"
@@ -69,29 +70,46 @@ def _covered_offsets(repeats: DataFrame) -> DataFrame:
     )
 
 
-def _deleted_lines(docs: DataFrame, min_lines: int, long_line_chars: int) -> DataFrame:
-    """The numbers of the ``deleted`` lines of each ``doc`` that loses any."""
+def _runs(stretches: DataFrame, sequences: DataFrame, suffixes: DataFrame) -> DataFrame:
+    """The ``repeats`` in each stretch of a ``doc``, and the ``longest``. A copy is one whole."""
+    described = sequences.join(maximal_repeats(suffixes), "sequence", "left").selectExpr(
+        "xxhash64(symbols) AS spelling",
+        "IF(copies > 1, 1, repeats) AS repeats",
+        "IF(copies > 1, size(symbols), longest) AS longest",
+    )
+    spelled = stretches.selectExpr("doc", "xxhash64(symbols) AS spelling")
+    return lookup_join(spelled, snapshot(described).frame, "spelling").drop("spelling")
+
+
+def _deleted_lines(
+    docs: DataFrame, min_lines: int, long_line_chars: int, report_runs: bool
+) -> DataFrame:
+    """The numbers of the ``deleted`` lines, if any, of each ``doc`` with something to report."""
     stretches = _repeated_stretches(docs, min_lines, long_line_chars)
-    earliest = stretches.groupBy("symbols").agg(F.expr("min(struct(doc, lines)) AS origin"))
-    earliest = earliest.selectExpr("symbols", "origin.*", "origin.lines[0] AS first_line")
+    earliest = (
+        stretches.groupBy("symbols")
+        .agg(F.expr("min(struct(doc, lines)) AS origin"), F.expr("count(1) AS copies"))
+        .selectExpr("symbols", "copies", "origin.*", "origin.lines[0] AS first_line")
+    )
     sequences = snapshot(numbered(earliest, "sequence", "doc", "first_line")).frame
+    suffixes = suffix_array(sequences).frame
 
-    covered = _covered_offsets(later_occurrences(suffix_array(sequences).frame, min_lines))
+    covered = _covered_offsets(later_occurrences(suffixes, min_lines))
     spared = sequences.join(covered, "sequence", "left").selectExpr(
         "doc", "array_except(lines, transform(nvl(covered, array()), i -> lines[i])) AS spared"
     )
-    deleted = "array_except(flatten(collect_list(lines)), flatten(collect_list(spared))) AS deleted"
-    return snapshot(
-        stretches.select("doc", "lines")
-        .unionByName(spared, allowMissingColumns=True)
-        .groupBy("doc")
-        .agg(F.expr(deleted))
-        .where("size(deleted) > 0")
-    ).frame
+    deleted = "array_except(flatten(collect_list(lines)), flatten(collect_list(spared)))"
+    parts = stretches.select("doc", "lines").unionByName(spared, allowMissingColumns=True)
+    totals = [f"nullif({deleted}, array()) AS deleted"]
+    if report_runs:
+        parts = parts.unionByName(_runs(stretches, sequences, suffixes), allowMissingColumns=True)
+        totals += ["sum(repeats) AS n_repeated_runs", "max(longest) AS longest_run"]
+    changes = parts.groupBy("doc").agg(*map(F.expr, totals))
+    return snapshot(changes.dropna("all", subset=changes.columns[1:])).frame
 
 
 def delete_repeated_lines(
-    docs: DataFrame, min_lines: int = 1, long_line_chars: int = 100
+    docs: DataFrame, min_lines: int = 1, long_line_chars: int = 100, report_runs: bool = False
 ) -> DataFrame:
     """Every row with its shortened ``text`` and ``n_deleted_lines``, replacing such a column.
 
@@ -103,11 +121,16 @@ def delete_repeated_lines(
     Documents are ordered by ``doc_id``, nulls first, and then by a hash of the text. Rows that
     agree in both are one document, and each gets its result. Long texts are searched whole, other
     columns pass through unchanged, and an empty table stays empty.
+
+    Args:
+        report_runs: Add ``n_repeated_runs`` and ``longest_run``, of the runs that occur anywhere
+            else, earlier or later, and cannot be extended. This tells copied passages from
+            scattered boilerplate.
     """
-    if min_lines < 1:
-        raise ValueError("min_lines must be at least 1")
+    if min_lines < 1 or report_runs and min_lines > 1:
+        raise ValueError("min_lines must be at least 1, and exactly 1 to report runs")
     with releasing_shuffles(docs.sparkSession):
-        deleted = _deleted_lines(docs, min_lines, long_line_chars)
+        deleted = _deleted_lines(docs, min_lines, long_line_chars, report_runs)
 
     def remaining(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "deleted")
@@ -119,6 +142,8 @@ def delete_repeated_lines(
         .withField("text", F.when(F.isnull("deleted"), F.col("row.text")).otherwise(shortened))
         .withField("n_deleted_lines", F.expr("bigint(nvl(array_size(deleted), 0))"))
     )
+    for name in deleted.columns[2:]:
+        row = row.withField(name, F.nvl(name, F.lit(0)))
     # The lists grow with the corpus and compress so well that the planner would broadcast them.
     joined = docs.select(packed_row(), _document()).join(deleted.hint("merge"), "doc", "left")
     return joined.select(F.inline(F.array(row)))

@@ -114,8 +114,9 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def texts_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every document's text without the runs of lines that occurred before."""
-    return delete_repeated_lines(load_table(spark, data_dir, "documents").select("doc_id", "text"))
+    """Give every text without the runs of lines that occurred before, and count repeated runs."""
+    docs = load_table(spark, data_dir, "documents").select("doc_id", "text")
+    return delete_repeated_lines(docs, report_runs=True)
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

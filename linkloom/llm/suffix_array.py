@@ -120,3 +120,19 @@ def later_occurrences(suffixes: DataFrame, min_length: int) -> DataFrame:
         members.groupBy("interval").agg(F.min("place").alias("earliest"), shared).dropna()
     ).frame
     return members.join(intervals, "interval").where("place > earliest").select("place.*", "length")
+
+
+def maximal_repeats(suffixes: DataFrame) -> DataFrame:
+    """How many ``repeats`` each ``sequence`` has that lie in no longer one, and the ``longest``.
+
+    A suffix shares most with one of its two neighbours, and repeats that end together are nested.
+    """
+    own_and_previous = "stack(2, position, sequence, offset, position - 1, NULL, NULL)"
+    return (
+        suffixes.selectExpr(f"{own_and_previous} AS (position, sequence, offset)", "lcp")
+        .groupBy("position")
+        .agg(*(F.max(name).alias(name) for name in ("sequence", "offset", "lcp")))
+        .where("lcp > 0")
+        .groupBy("sequence")
+        .agg(F.expr("count(DISTINCT offset + lcp) AS repeats"), F.expr("max(lcp) AS longest"))
+    )
