@@ -2,6 +2,7 @@
 
 import math
 import re
+import unicodedata
 from collections import Counter
 
 import pytest
@@ -34,6 +35,55 @@ def plain_counts(doc_id, text):
     return doc_id, len(words), len("".join(words)), symbols, duplicates, repeated, failed
 
 
+def character_class(character):
+    kind = unicodedata.category(character)
+    tests = [
+        kind in ("Ll", "Lo") or kind[0] == "M",
+        not WORD.match(character),
+        kind[0] == "L",
+        kind[0] == "N",
+        character in ".,;:!?'\"()" or kind in ("Pd", "Pi", "Pf"),
+        character in "#*$%&|<>",
+        True,
+    ]
+    return tests.index(True)
+
+
+def plain_distance(first, second):
+    if not first.total() or not second.total():
+        return None
+    shares = [(first[key] / first.total(), second[key] / second.total()) for key in first | second]
+    halves = [p * math.log2(2 * p / sum(pair)) / 2 for pair in shares for p in pair if p]
+    return math.sqrt(abs(sum(halves)))
+
+
+def plain_verdicts(texts):
+    """The verdict and both distances of each text of one language, by its id."""
+    classes = {n: Counter(map(character_class, text)) for n, text in texts.items()}
+    frequencies = Counter(word for text in texts.values() for word in WORD.findall(text))
+    spelled = (word for word in frequencies if word.isalpha())
+    common = sorted(spelled, key=lambda word: (-frequencies[word], word))[:16]
+    words = {n: Counter(w in common and w for w in WORD.findall(t)) for n, t in texts.items()}
+    profiles = [sum(histograms.values(), Counter()) for histograms in (classes, words)]
+
+    for n, text in texts.items():
+        _, n_words, chars, *_, failed = plain_counts(n, text)
+        by_class, by_word = map(plain_distance, (classes[n], words[n]), profiles)
+        noise = 1.5 / (8 * math.log(2))
+        failed |= chars >= 80 and by_class**2 > 0.3**2 + noise * 6 / chars
+        failed |= n_words >= 30 and by_word**2 > 0.18**2 + noise * 16 / n_words
+        yield n, (not failed, approx(by_class), approx(by_word))
+
+
+def test_the_query_judges_as_plain_histograms_do(spark, sample):
+    rows, expected = stored_rows(sample, "documents", "doc_id", "text", "lang"), {}
+    for language in {lang for *_, lang in rows}:
+        expected.update(plain_verdicts({n: t or "" for n, t, lang in rows if lang == language}))
+
+    judged = sample.run(queries.quality_verdicts).collect()
+    assert {row.doc_id: row[-3:] for row in judged} == expected
+
+
 def test_counts_equal_plain_ones(spark, mixed_rows):
     rows = mixed_rows + jumbled_rows(["a ", "a ", "b ", "a\n", "\n", "<#"], 300, 80)
     docs = documents(spark, [(*row, None if n % 9 else "en") for n, row in enumerate(rows)])
