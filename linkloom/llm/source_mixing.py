@@ -160,8 +160,8 @@ def _water_level(sources: DataFrame, volume: float, weight: float) -> tuple[_Lev
 
 
 def _layout(sized: DataFrame, sources: DataFrame) -> DataFrame:
-    """Running sums of sizes within each source, which is dealt into lanes of bounded length."""
-    lanes = F.ceil(F.col("documents") / hot_key_rows(sized.sparkSession))
+    """Running sums of sizes within each source, dealt into as many lanes as a lane is long."""
+    lanes = F.ceil(F.sqrt("documents"))
     dealt = (
         lookup_join(sized, sources.select("source_key", "documents"), "source_key")
         .withColumn("lane", F.pmod("draw", lanes))
