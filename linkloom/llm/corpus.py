@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
+from collections import defaultdict
 from collections.abc import Iterator
 from contextlib import contextmanager
+from threading import Lock
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,6 +22,10 @@ SCHEMAS = {
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _JVM_COMMANDS = "com.sun.management:type=DiagnosticCommand"
 
+# For each session, what its running chains of steps found the setting to be, the oldest first.
+_chains: dict[SparkSession, list[str]] = defaultdict(list)
+_chains_lock = Lock()
+
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan ``<data_dir>/<name>.parquet``."""
@@ -90,12 +96,15 @@ def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Let Spark free a step's shuffle files when it ends, not at some later garbage collection.
 
     This suits a chain of steps that each store their result: it needs room for one step at a time.
-    The native memory that planning the chain took is returned at its end.
+    The native memory that planning the chain took is returned at its end. Chains may overlap; the
+    last one to end restores the session's setting.
     """
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    with _chains_lock:
+        _chains[spark].append(spark.conf.get(_RELEASE_SHUFFLES))
+        spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
         yield
     finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
+        with _chains_lock:
+            spark.conf.set(_RELEASE_SHUFFLES, _chains[spark].pop())
     trim_native_memory(spark)

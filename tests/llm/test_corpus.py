@@ -1,5 +1,7 @@
 """The housekeeping that the corpus operators share."""
 
+from contextlib import ExitStack
+
 import pytest
 
 from linkloom.llm import corpus
@@ -31,3 +33,13 @@ def test_a_failed_chain_restores_the_session(spark):
     with pytest.raises(KeyError), corpus.releasing_shuffles(spark):
         raise KeyError
     assert spark.conf.get(CLEANUP) == before
+
+
+def test_overlapping_chains_restore_the_session_when_the_last_one_ends(spark):
+    before = spark.conf.get(CLEANUP)
+    with ExitStack() as first, ExitStack() as second:
+        first.enter_context(corpus.releasing_shuffles(spark))
+        second.enter_context(corpus.releasing_shuffles(spark))
+        first.close()
+        assert spark.conf.get(CLEANUP) == "true"
+    assert spark.conf.get(CLEANUP) == before
