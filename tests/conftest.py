@@ -1,23 +1,16 @@
 """One Spark session for all tests, and the sets of tables that the queries are tried on."""
 
+import multiprocessing
 import os
-from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 from linkloom.operators.graph.iteration import CachedArcs
-from linkloom.session import build_session
 from linkloom.sources.scratch import scratch_scope
-from tests import awkward_tables
+from tests import awkward_tables, sessions
 from tests.support import AS_IF_LARGE, Tables, session_settings
 
-# Clocks in this zone jump on 10 March 2024, which would show any dependence on the session's zone.
-ZONE_WITH_A_GAP = {"spark.sql.session.timeZone": "America/New_York"}
-
-# On tiny inputs the optimising compiler uses as much CPU time as all the work together.
-SHORT_RUN_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-
 
 def pytest_addoption(parser):
     parser.addoption("--sample", default="sf0.001", help="folder of tables under TEST_DATA_DIR")
@@ -25,15 +18,7 @@ def pytest_addoption(parser):
 
 @pytest.fixture(scope="session")
 def session():
-    settings = {
-        "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": SHORT_RUN_JVM,
-        "spark.buffer.pageSize": "1m",
-    }
-    spark = build_session("linkloom-tests", "local[*]", settings)
-    spark.sparkContext.setLogLevel("ERROR")
-    return spark
+    return sessions.start_session()
 
 
 @pytest.fixture
@@ -62,30 +47,27 @@ def passes(monkeypatch):
 
 
 @pytest.fixture(scope="session")
-def sample(request, session):
-    return Tables(session, Path(os.environ["TEST_DATA_DIR"], request.config.getoption("--sample")))
+def folders(request, session, tmp_path_factory):
+    """Where the sample, the awkward tables and empty tables lie."""
+    made = {name: tmp_path_factory.mktemp(name) for name in ("awkward", "empty")}
+    awkward_tables.write(made["awkward"], awkward_tables.ROWS)
+    awkward_tables.write(made["empty"], {})
+    return made | {"sample": Path(os.environ["TEST_DATA_DIR"], request.config.option.sample)}
+
+
+@pytest.fixture(scope="session")
+def sample(session, folders):
+    return Tables(session, folders["sample"])
 
 
 @pytest.fixture(scope="session")
-def awkward(session, tmp_path_factory):
-    folder = tmp_path_factory.mktemp("awkward")
-    awkward_tables.write(folder, awkward_tables.ROWS)
-    return Tables(session, folder)
+def awkward(session, folders):
+    return Tables(session, folders["awkward"])
 
 
 @pytest.fixture(scope="session")
-def table_sets(session, sample, awkward, tmp_path_factory):
-    """The sample, empty tables, and the awkward tables processed as if they were large."""
-    strained = session.newSession()
-    for key, value in (AS_IF_LARGE | ZONE_WITH_A_GAP).items():
-        strained.conf.set(key, value)
-    empty = tmp_path_factory.mktemp("empty")
-    awkward_tables.write(empty, {})
-    return {
-        "sample": sample,
-        "awkward": Tables(strained, awkward.folder),
-        "empty": Tables(session, empty),
-    }
+def table_sets(session, folders):
+    return sessions.open_tables(session, folders)
 
 
 @pytest.fixture(params=["sample", "awkward", "empty"])
@@ -93,24 +75,27 @@ def tables(request, table_sets):
     return table_sets[request.param]
 
 
-@pytest.fixture(scope="session")
-def answers(request, table_sets):
-    """Start the queries of all selected tests, a few at a time: one alone leaves cores idle."""
+def case_of(test):
+    """The query and the name of the tables that a test checks, or None for any other test."""
+    chosen = test.callspec.params if hasattr(test, "callspec") else {}
+    return (chosen["query"], chosen["tables"]) if {"query", "tables"} <= chosen.keys() else None
 
-    def answer(query, tables):
-        with scratch_scope(tables.spark):
-            return tables.run(query).collect()
 
-    pool = ThreadPoolExecutor(max_workers=5)
-    yield {
-        test: pool.submit(answer, chosen["query"], table_sets[chosen["tables"]])
-        for test in request.session.items
-        if "answers" in test.fixturenames and (chosen := test.callspec.params)
-    }
-    pool.shutdown(cancel_futures=True)
+@pytest.fixture(scope="session", autouse=True)
+def answers(request):
+    """Start the queries of all selected tests, in a process that no test's patches can disturb."""
+    cases = list(dict.fromkeys(filter(None, map(case_of, request.session.items))))
+    if not cases:
+        yield None
+        return
+    with multiprocessing.get_context("spawn").Pool(1) as helper:
+        yield helper.apply_async(sessions.answer_all, (cases, request.getfixturevalue("folders")))
 
 
 @pytest.fixture
 def rows(request, query, tables, answers):
     """What the test's query returns on the test's tables."""
-    return answers[request.node].result()
+    answer = answers.get()[case_of(request.node)]
+    if isinstance(answer, str):
+        pytest.fail(answer, pytrace=False)
+    return answer
