@@ -186,13 +186,17 @@ def test_late_edges_and_tweets_open_only_their_own_day(spark, tmp_path):
     assert [row.n for row in windows.result().collect()] == [1] * 6
 
 
-def test_a_new_edge_opens_only_the_buckets_around_it(spark, tmp_path, small_buckets):
+@pytest.mark.usefixtures("small_buckets")
+@pytest.mark.parametrize(("weight", "freed"), [(5, [0]), (1, [0, 1, 2])], ids=["slight", "wearing"])
+def test_a_new_edge_opens_only_the_buckets_around_it(spark, tmp_path, weight, freed):
     triangles = [pair for n in range(0, 60, 3) for pair in combinations(range(n, n + 3), 2)]
     job = Communities(spark, str(tmp_path))
-    job.process(edge_table(spark, triangles), 0)
+    job.process(edge_table(spark, [(*pair, weight) for pair in triangles]), 0)
     before = as_dict(job.result())
-    spoil_other_sections(job.arcs, edge_table(spark, [(0, 99), (99, 0)]))
-    spoil_other_sections(job.labels, spark.range(3).toDF("vertex_id"))
+    spoil_other_sections(job.arcs, edge_table(spark, [(vertex, 0) for vertex in (*freed, 99)]))
+    spoil_other_sections(job.labels, spark.sql("SELECT explode(array(0L, 1, 2, 99)) AS vertex_id"))
+    for table in (job.members, job.figures):
+        spoil_other_sections(table, spark.sql(f"SELECT {before[0]}L AS community"))
     job.process(edge_table(spark, [(0, 99)]), 1)
 
     assert as_dict(job.labels.read_batch(1)) == {99: before[0]}
