@@ -165,7 +165,7 @@ class MergedTable:
         chosen = [folder for folder in folders if folder not in columns]
         if columns:
             numbers = [self._section(column) for column in set(columns.values())]
-            wanted = keys.select(numbers).distinct().collect()
+            wanted = keys.dropna().select(numbers).distinct().collect()
             for folder, column in columns.items():
                 needed = {f"{column}={row[column]}" for row in wanted}.intersection(names[folder])
                 chosen += [f"{folder}/{name}" for name in needed]
