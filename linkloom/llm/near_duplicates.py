@@ -29,6 +29,9 @@ from linkloom.sources.scratch import Snapshot, snapshot
 TILE_SHINGLES = 500_000
 _TILE_TEXTS = 200
 
+# A leader's tiles can be much smaller, because each costs only one more copy of its vector.
+_TILE_FOLLOWERS = 20
+
 # With no more outsiders than this, comparing each with its whole bucket is cheap enough.
 _FEW_OUTSIDERS = 50
 
@@ -93,13 +96,14 @@ def _followers(vectors: DataFrame, tile_shingles: int) -> DataFrame:
     """The members of each bucket, other than its ``leader``, that some member is in reach of."""
     sized = vectors.withColumn("size", F.greatest("size", F.lit(tile_shingles // _TILE_TEXTS)))
     members = sized.select("*", F.posexplode("bands").alias("band", "bucket"))
+    tiles = f"greatest(sum(size) / {tile_shingles}, count(1) / {_TILE_FOLLOWERS})"
     buckets = snapshot(
         members.groupBy("bucket")
         .agg(
             F.expr("count(1) AS members"),
             F.expr("min(struct(rarity, text_key)).text_key AS leader"),
             F.expr("min(weight) AS lightest"),
-            F.expr(f"ceil(sum(size) / {tile_shingles}) AS parts"),
+            F.expr(f"ceil({tiles}) AS parts"),
         )
         .where("members > 1")
     )
