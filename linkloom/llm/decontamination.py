@@ -44,19 +44,21 @@ class Containment:
 
     A shingle is ``shingle_words`` consecutive runs of letters or digits, in lower case. An item
     with fewer words is one shingle, which a document holds if it has those words in a row. An item
-    without any word is never found.
+    without any word is never found, nor is one with fewer than ``min_item_words``. Raise that for a
+    benchmark with items such as "yes", which ordinary documents hold by chance.
     """
 
     shingle_words: int = 5
     min_share: float = 0.8
+    min_item_words: int = 1
 
     def __post_init__(self) -> None:
         if self.shingle_words < 1 or not 0 < self.min_share <= 1:
             raise ValueError("shingle_words must be positive, and min_share within (0, 1]")
 
-    def item_width(self) -> Column:
-        """The number of words in each shingle of the item ``text``."""
-        return F.least(F.size(_words()), F.lit(self.shingle_words))
+    def item_width(self, words: Column) -> Column:
+        """The number of words in each shingle of an item that has so many ``words``."""
+        return F.least(words, F.lit(self.shingle_words))
 
     def item_shingles(self, width: Column) -> Column:
         """The distinct hashes of the shingles of the item ``text``; null if it has no word."""
@@ -74,15 +76,22 @@ def _join_side(table: Snapshot) -> DataFrame:
 
 
 def _item_shingles(items: DataFrame, rule: Containment) -> DataFrame:
-    distinct = items.select("item_id", "text").distinct().withColumn("width", rule.item_width())
+    distinct = (
+        items.select("item_id", "text")
+        .distinct()
+        .withColumn("words", F.size(_words()))
+        .where(F.col("words") >= rule.min_item_words)
+        .withColumn("width", rule.item_width(F.col("words")))
+    )
     shingled = distinct.select(
         F.xxhash64("item_id", "text").alias("item"),
         "item_id",
+        "words",
         "width",
         F.explode(F.array(rule.item_shingles(F.col("width")))).alias("shingles"),
     )
     each = F.size("shingles").alias("size"), F.explode("shingles").alias("shingle")
-    return snapshot(shingled.select("item", "item_id", "width", *each)).frame
+    return snapshot(shingled.select("item", "item_id", "words", "width", *each)).frame
 
 
 def _signatures(shingles: DataFrame, rule: Containment) -> Snapshot:
@@ -133,7 +142,7 @@ def _candidates(
 
 
 def _contaminated_texts(docs: DataFrame, items: DataFrame, rule: Containment) -> DataFrame:
-    """The ``item_ids`` and the highest ``containment`` of each ``text_key`` that holds an item."""
+    """The ``item_ids``, ``containment`` and ``item_words`` of each ``text_key`` with an item."""
     texts = docs.select(text_key(), "text")
     with releasing_shuffles(docs.sparkSession):
         shingles = _item_shingles(items, rule)
@@ -149,13 +158,14 @@ def _contaminated_texts(docs: DataFrame, items: DataFrame, rule: Containment) ->
         return snapshot(
             candidates.join(shingles, "item")
             .join(held.hint("merge"), ["text_key", "shingle"], "left_semi")
-            .groupBy("text_key", "item", "item_id", "size")
+            .groupBy("text_key", "item", "item_id", "words", "size")
             .count()
             .where(F.col("count") >= rule.needed(F.col("size")))
             .groupBy("text_key")
             .agg(
                 F.expr("sort_array(collect_set(item_id)) AS item_ids"),
                 F.expr("max(count / size) AS containment"),
+                F.expr("max(words) AS item_words"),
             )
         ).frame
 
@@ -165,9 +175,10 @@ def find_contamination(
 ) -> DataFrame:
     """Tell for the ``doc_id`` of every row whether it is ``contaminated`` by one of the ``items``.
 
-    ``items`` has an ``item_id`` and a ``text``. ``item_ids`` lists those found, once each, and
-    ``containment`` is the highest share among them, or null. An item with a null id contaminates
-    but is not listed. Null and empty texts hold nothing and are found nowhere.
+    ``items`` has an ``item_id`` and a ``text``. ``item_ids`` lists those found, once each.
+    ``containment`` is the highest share among them, and ``item_words`` the length of the longest,
+    which tells a leaked passage from a chance phrase. Both are null for a clean row. An item with a
+    null id contaminates but is not listed. Null and empty texts hold nothing and are found nowhere.
 
     Long texts are searched whole. Null and repeated ids keep their rows, and other columns are
     ignored. Without documents the result is empty, and without items every document is clean.
@@ -179,6 +190,7 @@ def find_contamination(
         F.isnotnull("containment").alias("contaminated"),
         F.nvl("item_ids", F.array()).alias("item_ids"),
         "containment",
+        "item_words",
     )
 
 

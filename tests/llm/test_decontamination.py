@@ -19,14 +19,14 @@ def shingles(text):
 
 
 def plain_search(rows, items, min_share=0.8):
-    wanted = [(item_id, shingles(text)) for item_id, text in items if words(text)]
+    wanted = [(item_id, shingles(text), len(words(text))) for item_id, text in items if words(text)]
     results = []
     for doc_id, text in rows:
         held = {run for width in range(1, 6) for run in windows(words(text), width)}
-        shares = [(item_id, len(item & held) / len(item)) for item_id, item in wanted]
-        found = [(item_id, share) for item_id, share in shares if share >= min_share]
-        ids = sorted({item_id for item_id, _ in found} - {None})
-        results.append((doc_id, bool(found), ids, max((s for _, s in found), default=None)))
+        scored = [(item_id, len(item & held) / len(item), n) for item_id, item, n in wanted]
+        found = [(item_id, share, n) for item_id, share, n in scored if share >= min_share]
+        ids, shares, lengths = zip(*(found or [(None, None, None)]))
+        results.append((doc_id, bool(found), sorted(set(ids) - {None}), max(shares), max(lengths)))
     return results
 
 
@@ -74,12 +74,14 @@ def test_items_shorter_than_a_shingle_are_found_where_their_words_stand_in_a_row
     docs, items = documents(spark, rows), item_table(spark, list(enumerate(texts)))
 
     assert bag(find_contamination(docs, items).collect()) == [
-        (0, True, [0], 1.0),
-        (1, True, [1, 2], 1.0),
-        (2, True, [3], 1.0),
-        (3, False, [], None),
+        (0, True, [0], 1.0, 1),
+        (1, True, [1, 2], 1.0, 3),
+        (2, True, [3], 1.0, 4),
+        (3, False, [], None, None),
     ]
     assert [row.doc_id for row in drop_contaminated(docs, items).collect()] == [3]
+    spared = drop_contaminated(docs, items, Containment(min_item_words=4))
+    assert sorted(row.doc_id for row in spared.collect()) == [0, 1, 3]
 
 
 def test_clean_rows_stay_whole(spark):
