@@ -18,6 +18,15 @@ _SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+# On few rows, compiling a step and planning it again after each stage take longer than running it.
+_FEW_ROWS_SETTINGS = {
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.codegen.factoryMode": "NO_CODEGEN",
+    "spark.sql.codegen.wholeStage": "false",
+    "spark.sql.constraintPropagation.enabled": "false",
+    "spark.sql.shuffle.partitions": "4",
+}
+
 
 def build_session(
     app_name: str = "linkloom",
@@ -29,3 +38,12 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+def session_for_few_rows(spark: SparkSession) -> SparkSession:
+    """A sibling of a session, for many short steps on small tables. The original is not changed."""
+    sibling = spark.newSession()
+    changed = dict(spark.conf.getAll.items() - sibling.conf.getAll.items())
+    for key, value in (changed | _FEW_ROWS_SETTINGS).items():
+        sibling.conf.set(key, value)
+    return sibling

@@ -111,13 +111,18 @@ class MergedTable:
         if self.next_batch_id() == 0:
             self.replace(self._folded(rows))
 
-    def merge(self, rows: DataFrame, batch_id: int | None = None) -> None:
+    def merge(
+        self, rows: DataFrame, batch_id: int | None = None, max_rows: float = math.inf
+    ) -> None:
         """Merge a batch. Ids must rise; one that repeats the last id is a replay and is ignored.
 
+        Args:
+            max_rows: A known bound on the rows. Within one bucket, it spares a pass to count them.
+
         Raises:
             ValueError: For a still older id, as from a stream that has lost its checkpoint.
         """
-        self._add(self._folded(rows), batch_id, _Part.batch)
+        self._add(self._folded(rows), batch_id, _Part.batch, max_rows)
         while len(pile := self._newest_tier()) > max(self.compact_after, 1):
             folded = _Part(pile[-1].first, pile[0].last, pile[0].tier + 1)
             self._write(self._folded(self._scan(pile)), folded)
@@ -176,25 +181,32 @@ class MergedTable:
             return F.expr(self.section).alias(column)
         return F.pmod(F.xxhash64(self.bucket_by), int(column.removeprefix(_BUCKET))).alias(column)
 
-    def _section_column(self, rows: DataFrame) -> str | None:
+    def _section_column(self, rows: DataFrame, max_rows: float) -> str | None:
         """By what to divide a new folder. The name of a column of buckets tells their number."""
         if not self.bucket_by:
             return _SECTION if self.section else None
-        needed = rows.count() / int(self.spark.conf.get(BUCKET_ROWS, str(_DEFAULT_BUCKET_ROWS)))
+        bucket_rows = int(self.spark.conf.get(BUCKET_ROWS, str(_DEFAULT_BUCKET_ROWS)))
+        needed = rows.count() / bucket_rows if max_rows > bucket_rows else 1
         return f"{_BUCKET}{2 ** math.ceil(math.log2(needed))}" if needed > 1 else None
 
-    def _add(self, rows: DataFrame, batch_id: int | None, kind: Callable[[int], _Part]) -> None:
+    def _add(
+        self,
+        rows: DataFrame,
+        batch_id: int | None,
+        kind: Callable[[int], _Part],
+        max_rows: float = math.inf,
+    ) -> None:
         expected = self.next_batch_id()
         if batch_id is None:
             batch_id = expected
         if batch_id < expected - 1:
             raise ValueError(f"{self.path} is at batch {expected - 1}, but was given {batch_id}")
         if batch_id >= expected:
-            self._write(rows, kind(batch_id))
+            self._write(rows, kind(batch_id), max_rows)
 
-    def _write(self, rows: DataFrame, part: _Part) -> None:
+    def _write(self, rows: DataFrame, part: _Part, max_rows: float = math.inf) -> None:
         if files.needs_writing(self.spark, folder := self._folder(part)):
-            if divided_by := self._section_column(rows):
+            if divided_by := self._section_column(rows, max_rows):
                 rows = rows.select("*", self._section(divided_by)).hint("rebalance", divided_by)
             files.marked_writer(rows).parquet(folder, partitionBy=divided_by)
 

@@ -104,6 +104,11 @@ class Snapshot:
         """The number of stored rows."""
         return self.metrics["rows"]
 
+    def frame_in(self, spark: SparkSession) -> DataFrame:
+        """A scan of the table whose further steps run with the settings of another session."""
+        path = f"{_shared_folder(self.frame.sparkSession)}/{self._name}"
+        return spark.read.schema(self.frame.schema).parquet(path)
+
     def discard(self) -> None:
         """Remove the table, once nothing will read it again."""
         _remove_own(self.frame.sparkSession, self._name)

@@ -13,15 +13,24 @@ from linkloom.jobs.records import increment_csv
 from linkloom.jobs.text import drop_blank_lines
 from linkloom.jobs.tweets import ask_about_tweets, discover_schema
 from linkloom.operators.records import increment_columns, sum_columns
-from linkloom.sources import json_lines
+from linkloom.session import session_for_few_rows
+from linkloom.sources import files, json_lines
 from linkloom.sources.csv import read_csv, write_quoted_csv
-from linkloom.sources.merged_table import MergedTable
+from linkloom.sources.merged_table import BUCKET_ROWS, MergedTable
 from linkloom.sources.replay import as_text_files
 from linkloom.sources.scratch import scratch_path, scratch_scope, snapshot
 from linkloom.sources.sequence_files import read_sequence_files, write_sequence_files
 from linkloom.sources.tables import literal_table
 from tests import brute_force
-from tests.support import as_dict, file_stamps, rows_of, text_file, written_lines
+from tests.support import (
+    as_dict,
+    counted_jobs,
+    file_stamps,
+    rows_of,
+    session_settings,
+    text_file,
+    written_lines,
+)
 
 
 def test_text_keeps_blank_lines_and_accepts_any_line_ending(spark, tmp_path):
@@ -216,3 +225,39 @@ class TestMergedTable:
         assert sorted(rows_of(table.read(before=4))) == [("a", n) for n in range(4)]
         kinds = {Path(name).parent.name.split("-")[0] for name in table.read().inputFiles()}
         assert kinds == {"base", "tier2", "tier1", "batch"}
+
+
+def test_a_listing_gives_names_as_they_are(spark, tmp_path):
+    names = ["a, b", "100%20", "day=3", "two\nlines", " padded ", "#?"]
+    for name in names:
+        (tmp_path / name).mkdir()
+
+    assert sorted(files.names_in(spark, str(tmp_path))) == sorted(names)
+    assert files.names_in(spark, f"{tmp_path}/day=3") == []
+    assert files.names_in(spark, f"{tmp_path}/missing") == []
+
+
+def test_a_batch_known_to_fit_one_bucket_is_not_counted(spark, tmp_path):
+    table = MergedTable(spark, str(tmp_path), "id BIGINT", bucket_by="id")
+    with session_settings(spark, {BUCKET_ROWS: "50"}):
+        with counted_jobs(spark) as jobs:
+            table.merge(spark.range(50), max_rows=50)
+        table.merge(spark.range(50, 250), max_rows=1000)
+
+    assert len(jobs) == 1
+    assert [len(table.read_batch(n).collect()) for n in (0, 1)] == [50, 200]
+    assert len(list(tmp_path.glob("*/bucket_of_4=*"))) == 4
+
+
+def test_a_session_for_few_rows_inherits_settings_and_changes_none(spark):
+    with session_settings(spark, {BUCKET_ROWS: "7", "spark.sql.session.timeZone": "Asia/Tokyo"}):
+        before = spark.conf.getAll
+        sibling = session_for_few_rows(spark)
+        assert spark.conf.getAll == before
+    moved = snapshot(spark.range(3)).frame_in(sibling)
+
+    assert sibling.conf.get(BUCKET_ROWS) == "7"
+    assert sibling.conf.get("spark.sql.session.timeZone") == "Asia/Tokyo"
+    assert sibling.conf.get("spark.sql.codegen.wholeStage") == "false"
+    assert moved.sparkSession is sibling and sorted(rows_of(moved)) == [(0,), (1,), (2,)]
+    assert spark.active().conf.get("spark.sql.codegen.wholeStage") == "true"

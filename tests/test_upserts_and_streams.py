@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from linkloom.jobs.memberships import MembershipTable
 from linkloom.jobs.tweets import TweetArchive, ingest_feed
+from linkloom.operators.joins import HOT_KEY_ROWS
 from linkloom.plans import graph_sql, groups_sql, records_sql, text_sql, tweets_sql
 from linkloom.sources.merged_table import BUCKET_ROWS, MergedTable
 from linkloom.sources.replay import as_row_stream
@@ -211,3 +212,18 @@ def test_communities_that_merge_relabel_their_untouched_members(spark, tmp_path)
 
     labels = as_dict(job.result())
     assert len({labels[vertex] for edge in cliques for vertex in edge[:2]}) == 1
+
+
+def test_communities_are_the_same_when_a_graph_outgrows_the_session_for_few_rows(spark, tmp_path):
+    triangles = [pair for n in range(0, 12, 3) for pair in combinations(range(n, n + 3), 2)]
+    results = []
+    for few_rows in (2 * len(triangles), 1000):
+        with session_settings(spark, {HOT_KEY_ROWS: str(few_rows)}):
+            job = Communities(spark, f"{tmp_path}/{few_rows}")
+            for batch_id, edges in enumerate([triangles, [(0, 99), (1, 99), (2, 3)]]):
+                job.process(edge_table(spark, edges), batch_id)
+        results.append(as_dict(job.result()))
+        assert rows_of(job.total.read()) == [(30, 30)]
+        assert job.result().sparkSession is spark
+
+    assert results[0] == results[1] == {vertex: vertex // 3 * 3 for vertex in range(12)} | {99: 0}
