@@ -6,13 +6,14 @@ import math
 import re
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkloom.sources import files
+from linkloom.sources import files, hash_order
 from linkloom.sources.scratch import unsplit_if_tiny
 from linkloom.sources.tables import literal_table
 
@@ -20,7 +21,7 @@ BUCKET_ROWS = "spark.linkloom.bucketRows"
 
 _DEFAULT_BUCKET_ROWS = 50_000
 _SECTION = "section"
-_BUCKET = "bucket_of_"
+_BUCKET = "hash_range_of_"
 _PART_NAME = re.compile(r"(batch|base)-(\d+)|tier(\d+)-(\d+)-(\d+)")
 
 
@@ -71,7 +72,7 @@ class MergedTable:
             divided by it, and a read for some keys opens only their sections.
         bucket_by: Or else a key column by whose hash folders are divided. Each gets as many buckets
             as leave them ``spark.linkloom.bucketRows`` rows, so what a key costs to read does not
-            grow with the table.
+            grow with the table. A read for few keys decodes only their pages of those buckets.
     """
 
     spark: SparkSession
@@ -155,31 +156,38 @@ class MergedTable:
         return files.is_finished(self.spark, self._folder(part))
 
     def _scan(self, parts: list[_Part], keys: DataFrame | None = None) -> DataFrame:
-        folders = list(map(self._folder, parts))
+        folders, scans = list(map(self._folder, parts)), []
         if keys is not None and (self.section or self.bucket_by):
-            folders = self._sections(folders, keys)
-        if not folders:
+            folders, sections = self._sections(folders, keys)
+            if sections and self.bucket_by:
+                sought = keys.select(self.bucket_by)
+                scans.append(hash_order.seek(self.spark, sections, self.schema, sought))
+            else:
+                folders += sections
+        if folders:
+            reader = self.spark.read.schema(self.schema)
+            scans.insert(0, reader.parquet(*folders, recursiveFileLookup=True))
+        if not scans:
             return literal_table(self.spark, [], self.schema)
-        reader = self.spark.read.schema(self.schema)
-        return unsplit_if_tiny(reader.parquet(*folders, recursiveFileLookup=True))
+        return unsplit_if_tiny(reduce(DataFrame.union, scans))
 
-    def _sections(self, folders: list[str], keys: DataFrame) -> list[str]:
-        """The sections of some folders that could hold the keys, and all undivided folders."""
+    def _sections(self, folders: list[str], keys: DataFrame) -> tuple[list[str], list[str]]:
+        """The undivided ones of some folders, and the others' sections that could hold the keys."""
         names = {folder: files.names_in(self.spark, folder) for folder in folders}
         columns = {f: name.split("=")[0] for f in folders for name in names[f] if "=" in name}
-        chosen = [folder for folder in folders if folder not in columns]
+        undivided, chosen = [folder for folder in folders if folder not in columns], []
         if columns:
             numbers = [self._section(column) for column in set(columns.values())]
             wanted = keys.dropna().select(numbers).distinct().collect()
             for folder, column in columns.items():
                 needed = {f"{column}={row[column]}" for row in wanted}.intersection(names[folder])
                 chosen += [f"{folder}/{name}" for name in needed]
-        return chosen
+        return undivided, chosen
 
     def _section(self, column: str) -> Column:
         if column == _SECTION:
             return F.expr(self.section).alias(column)
-        return F.pmod(F.xxhash64(self.bucket_by), int(column.removeprefix(_BUCKET))).alias(column)
+        return hash_order.bucket(self.bucket_by, int(column.removeprefix(_BUCKET))).alias(column)
 
     def _section_column(self, rows: DataFrame, max_rows: float) -> str | None:
         """By what to divide a new folder. The name of a column of buckets tells their number."""
@@ -206,9 +214,13 @@ class MergedTable:
 
     def _write(self, rows: DataFrame, part: _Part, max_rows: float = math.inf) -> None:
         if files.needs_writing(self.spark, folder := self._folder(part)):
-            if divided_by := self._section_column(rows, max_rows):
+            divided_by, options = self._section_column(rows, max_rows), {}
+            if divided_by:
                 rows = rows.select("*", self._section(divided_by)).hint("rebalance", divided_by)
-            files.marked_writer(rows).parquet(folder, partitionBy=divided_by)
+            if divided_by and self.bucket_by:
+                rows = hash_order.in_order(rows, self.bucket_by, divided_by)
+                options = hash_order.SHORT_PAGES
+            files.marked_writer(rows).options(**options).parquet(folder, partitionBy=divided_by)
 
     def _parts(self) -> list[_Part]:
         """All parts, committed or not, from the newest back and the widest first."""

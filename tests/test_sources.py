@@ -246,7 +246,7 @@ def test_a_batch_known_to_fit_one_bucket_is_not_counted(spark, tmp_path):
 
     assert len(jobs) == 1
     assert [len(table.read_batch(n).collect()) for n in (0, 1)] == [50, 200]
-    assert len(list(tmp_path.glob("*/bucket_of_4=*"))) == 4
+    assert len(list(tmp_path.glob("*/hash_range_of_4=*"))) == 4
 
 
 def test_a_session_for_few_rows_inherits_settings_and_changes_none(spark):

@@ -137,7 +137,8 @@ def spoil_other_sections(table, keys):
     """Overwrite the files of all other keys with made-up garbage, so that reading them fails."""
     stored = list(Path(table.path).rglob("*.parquet"))
     column = stored[0].parent.name.split("=")[0]
-    section = table.section or f"pmod(xxhash64({table.bucket_by}), {column.split('_')[-1]})"
+    bucket = f"(xxhash64({table.bucket_by}) >>> 33) * {column.split('_')[-1]} >> 31"
+    section = table.section or bucket
     needed = {f"{column}={n}" for (n,) in keys.selectExpr(section).collect()}
     spoiled = [file for file in stored if file.parent.name not in needed]
     for file in spoiled:
