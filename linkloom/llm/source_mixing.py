@@ -6,7 +6,7 @@ all sources win. Any first part of that ranking is itself a fair apportionment,
 shards gives each shard whole-number quotas close to the weights. A seeded permutation then says
 which block fills which seat; a source repeats none until all its blocks are used.
 
-Texts are read once, for their sizes. Sources stay a table, however many there are.
+Planning reads the texts once, for their sizes. Sources stay a table, however many there are.
 """
 
 from __future__ import annotations
@@ -16,8 +16,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from linkloom.llm.corpus import whole_text
+from linkloom.llm.expressions import bind
 from linkloom.operators.joins import hot_key_rows, lookup_join
 from linkloom.operators.ranking import with_position
 from linkloom.sources.scratch import snapshot
@@ -81,6 +83,39 @@ class Mix:
         """
         return self._pieces().select("shard", "slot", "start", "doc_id", "offset", "tokens")
 
+    def blocks(self, docs: DataFrame, column: str = "text") -> DataFrame:
+        """The mix itself: the ``pieces``, each a ``doc_id`` and ``content``, of every slot.
+
+        ``column`` is a text, which is cut before words and loses only its leading white space, or
+        an array of tokens whose length was given as the size. Rows with null or repeated ids each
+        supply their own content, and other columns are ignored.
+
+        Raises:
+            ValueError: If ``docs`` differs from what was mixed in a source, an id or a size.
+        """
+        is_array = isinstance(docs.schema[column].dataType, ArrayType)
+        size = F.nvl(F.array_size(column), F.lit(0)) if is_array else word_count(column)
+        identity = F.struct(_source_key(), "doc_id", size.cast("bigint").alias("size"))
+        version = F.struct(identity.alias("identity"), F.xxhash64(column).alias("digest"))
+        contents = docs.select(version.alias("version"), F.col(column).alias("content"))
+
+        def piece(tokens: Column, cut: Column) -> Column:
+            taken = F.slice(tokens, cut["offset"].cast("int") + 1, cut["tokens"].cast("int"))
+            return cut.withField("content", taken if is_array else F.array_join(taken, ""))
+
+        words = F.regexp_extract_all("content", F.lit(rf"{_WORD}\s*"), 0)
+        pieces = bind(
+            F.col("content") if is_array else words,
+            lambda tokens: F.transform("cuts", lambda cut: piece(tokens, cut)),
+        )
+        return (
+            lookup_join(self._cuts(contents), contents.dropDuplicates(["version"]), "version")
+            .select(F.inline(pieces))
+            .groupBy("shard", "slot")
+            .agg(F.expr("sort_array(collect_list(struct(start, (doc_id, content) piece))) AS laid"))
+            .selectExpr("shard", "slot", "laid.piece AS pieces")
+        )
+
     def documents(self) -> DataFrame:
         """Each document with its ``size``, its source's figures, and the tokens ``taken`` of it."""
         columns = ["number", "source_key", "doc_id", "size"]
@@ -98,6 +133,26 @@ class Mix:
     def _with_sources(self, rows: DataFrame, keys_from: DataFrame | None = None) -> DataFrame:
         return lookup_join(rows, self.sources, "source_key", keys_from=keys_from)
 
+    def _cuts(self, contents: DataFrame) -> DataFrame:
+        """The ``cuts`` to make in each document that is taken, and the ``version`` that it is.
+
+        Ids need not be unique, so the rows are paired with the layout by their rank in one order.
+        """
+        laid = self.layout.selectExpr("*", "(source_key, doc_id, size) AS identity")
+        given = with_position(contents.select("version", "version.identity"), [], ["version"])
+        paired = snapshot(
+            with_position(laid, [], ["identity", "start"])
+            .join(given, ["position", "identity"], "full")
+            .select("number", "version"),
+            unpaired=F.expr("count_if(number IS NULL OR version IS NULL)"),
+        )
+        if paired.metrics["unpaired"]:
+            raise ValueError("these are not the documents, or not the sizes, that were mixed")
+        cuts = F.expr("collect_list(struct(shard, slot, start, doc_id, offset, tokens)) AS cuts")
+        taken = snapshot(self._pieces().groupBy("number").agg(cuts).join(paired.frame, "number"))
+        paired.discard()
+        return taken.frame
+
     def _pieces(self) -> DataFrame:
         length = self.block_size
         spanned = f"explode(sequence(start div {length}, (start + size - 1) div {length})) AS block"
@@ -110,9 +165,9 @@ class Mix:
         )
 
 
-def word_count() -> Column:
-    """The number of words in ``text``, between ASCII white space."""
-    return F.regexp_count(whole_text(), F.lit(_WORD))
+def word_count(column: str = "text") -> Column:
+    """The number of words in a text, between ASCII white space."""
+    return F.regexp_count(whole_text(column), F.lit(_WORD))
 
 
 def cyclic_weights(docs: DataFrame, cycle: list[float]) -> DataFrame:

@@ -129,6 +129,48 @@ def test_pieces_fill_equal_blocks_and_repeat_nothing_early(spark, as_if_large):
     assert not uses
 
 
+def test_blocks_hold_the_words_that_the_pieces_name(spark, jvm_only):
+    words = {i: [f"{i}-{n}" for n in range(size_of(text))] for i, text, _ in uneven_corpus()}
+    docs = sourced(spark, [(i, "\n".join(words[i]), source) for i, _, source in uneven_corpus()])
+    settings = Mixing(block_size=25, min_blocks=1, shard_blocks=100)
+    mix = mix_sources(docs, weight_table(spark, WEIGHTS.items()), settings)
+    expected = {}
+    for shard, slot, _, doc_id, offset, tokens in sorted(mix.pieces().collect()):
+        expected.setdefault((shard, slot), []).append((doc_id, words[doc_id][offset:][:tokens]))
+
+    blocks = mix.blocks(docs).collect()
+    assert {b[:2]: [(i, text.split()) for i, text in b.pieces] for b in blocks} == expected
+
+
+def test_two_epochs_of_odd_rows_hold_every_word_twice(spark, as_if_large):
+    rows = [(*row, None) for row in ODD_ROWS + [(None, "equally long"), (None, "but different")]]
+    docs, settings = sourced(spark, rows), Mixing(volume=2, max_epochs=2)
+    blocks = mix_sources(docs, weight_table(spark, [(None, 1)]), settings).blocks(docs).collect()
+
+    def spaced_words(texts):
+        return Counter(word for text in texts for word in re.findall("[^ \t-\r]+[ \t-\r]*", text))
+
+    written = [piece.content for block in blocks for piece in block.pieces]
+    assert spaced_words(written) == spaced_words(text or "" for _, text, _ in rows * 2)
+
+
+@pytest.mark.parametrize("count", [0, 9])
+def test_blocks_of_token_ids_need_the_documents_that_were_mixed(spark, count):
+    def corpus(length):
+        ids = "IF(id > 0, sequence(10 * id, 11 * id), NULL) AS ids"
+        return spark.range(length).selectExpr("id AS doc_id", "'a' AS source", ids)
+
+    docs, settings = corpus(count), Mixing(max_epochs=1, block_size=4)
+    mix = mix_sources(docs, weight_table(spark, [("a", 1)]), settings, F.array_size("ids"))
+    filled = mix.blocks(docs, "ids").select(F.flatten("pieces.content")).collect()
+
+    expected = [token for n in range(1, count) for token in range(10 * n, 11 * n + 1)]
+    assert sorted(token for (block,) in filled for token in block) == expected
+    assert all(len(block) == 4 for (block,) in filled)
+    with pytest.raises(ValueError, match="not the documents"):
+        mix.blocks(corpus(count + 1), "ids")
+
+
 def test_only_the_seed_changes_the_selection(spark):
     docs, weights = sourced(spark, uneven_corpus()), weight_table(spark, WEIGHTS.items())
 
