@@ -17,14 +17,15 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.llm.corpus import packed_row
 from linkloom.llm.hilbert import hilbert_keys
 from linkloom.llm.vectors import Shape, as_matrix, integer_vectors, packed, unpacked
 from linkloom.llm.words import Batches, list_array, offsets_of
-from linkloom.sources.scratch import snapshot
+from linkloom.sources.files import require_absent, write_table
+from linkloom.sources.scratch import Snapshot, snapshot
 
 _GRID_BITS = 6
 
@@ -192,6 +193,42 @@ class CompressedVectors:
     codes: DataFrame
     scale: int
 
+    def write(self, path: str) -> None:
+        """Store the ``codes`` and then the ``codebooks`` as Parquet tables in a new folder."""
+        spark = self.codes.sparkSession
+        require_absent(spark, path)
+        write_table(self.codes, f"{path}/codes")
+        components = self.codebooks.ravel().astype(np.int64)
+        model = {"scale": [self.scale], "shape": [self.codebooks.shape], "components": [components]}
+        write_table(spark.createDataFrame(pa.table(model)), f"{path}/codebooks")
+
+    @classmethod
+    def read(cls, spark: SparkSession, path: str) -> CompressedVectors:
+        """What :meth:`write` has stored."""
+        scale, shape, components = spark.read.parquet(f"{path}/codebooks").first()
+        codebooks = np.array(components, np.int64).reshape(shape)
+        return cls(codebooks, spark.read.parquet(f"{path}/codes"), scale)
+
+    def encode(self, embeddings: DataFrame) -> CompressedVectors:
+        """Code further vectors by the same codebooks, so that old and new codes mean the same.
+
+        Odd rows are treated as in :func:`compress_vectors`.
+
+        Raises:
+            ValueError: If the codebooks are empty, or a vector is longer than their parts together.
+            OverflowError: If a distance would not fit into 64 bits.
+        """
+        parts, entries, width = self.codebooks.shape
+        settings = Quantization(self.scale, parts, entries)
+        vectors, shape = _numbered_vectors(embeddings, self.scale)
+        if shape.dimensions > parts * width:
+            raise ValueError(f"cannot code {shape.dimensions} components, only {parts * width}")
+        shape = Shape(parts * width, max(shape.magnitude, int(np.abs(self.codebooks).max())))
+        if shape.sum_type == object:
+            raise OverflowError(f"components reach {shape.magnitude}")
+        layout, codebooks = _Blocks(settings, shape), self.codebooks.astype(shape.sum_type)
+        return _coded(vectors, _sorted_blocks(vectors.frame, layout), layout, codebooks)
+
     def decoded(self) -> DataFrame:
         """The codes with the ``embedding`` that each stands for."""
         codebooks, scale = self.codebooks, self.scale
@@ -207,6 +244,20 @@ class CompressedVectors:
         return self.codes.mapInArrow(decode, schema)
 
 
+def _numbered_vectors(embeddings: DataFrame, scale: int) -> tuple[Snapshot, Shape]:
+    return integer_vectors(embeddings, scale, packed_row().dropFields("embedding").alias("row"))
+
+
+def _sorted_blocks(vectors: DataFrame, layout: _Blocks) -> Snapshot:
+    # The numbers take part in the order, so that even equal vectors are spread over tasks.
+    return snapshot(
+        vectors.select("number", "vector")
+        .mapInArrow(layout.keyed_parts, "position BIGINT, key BINARY, number BIGINT, part BINARY")
+        .sort("position", "key", "number")
+        .mapInArrow(layout.pack, _BLOCK_COLUMNS)
+    )
+
+
 def _first_codebooks(vectors: DataFrame, layout: _Blocks) -> np.ndarray:
     order = F.asc_nulls_last("row.vec_id"), "vector"
     first = vectors.orderBy(*order).select("vector").limit(layout.settings.entries).collect()
@@ -228,6 +279,25 @@ def _next_codebooks(blocks: DataFrame, layout: _Blocks, codebooks: np.ndarray) -
     return np.where(counts > 0, sums // np.maximum(counts, 1), codebooks).astype(codebooks.dtype)
 
 
+def _coded(
+    vectors: Snapshot, blocks: Snapshot, layout: _Blocks, codebooks: np.ndarray
+) -> CompressedVectors:
+    """Store the code of each vector, and then discard the vectors and their blocks."""
+    settings = layout.settings
+    assigned = blocks.frame.mapInArrow(
+        partial(layout.assign, codebooks),
+        "number BIGINT, position BIGINT, entry BINARY, error BIGINT",
+    )
+    entries = (F.max(F.expr(f"IF(position = {n}, entry, NULL)")) for n in range(settings.parts))
+    coded = assigned.groupBy("number").agg(
+        F.concat(*entries).alias("code"), F.sum("error").alias("error")
+    )
+    codes = snapshot(coded.join(vectors.frame.select("number", "row"), "number").drop("number"))
+    blocks.discard()
+    vectors.discard()
+    return CompressedVectors(codebooks, codes.frame, settings.scale)
+
+
 def compress_vectors(
     embeddings: DataFrame, settings: Quantization = Quantization()
 ) -> CompressedVectors:
@@ -240,29 +310,10 @@ def compress_vectors(
     all coded. With fewer vectors than entries the codebooks are that much shorter, so an empty
     table gives empty ones. Other columns are passed on, whatever their names.
     """
-    row = packed_row().dropFields("embedding").alias("row")
-    vectors, shape = integer_vectors(embeddings, settings.scale, row)
-    layout, order = _Blocks(settings, shape), ["position", "key", "number"]
-    # The numbers take part in the order, so that even equal vectors are spread over tasks.
-    blocks = snapshot(
-        vectors.frame.select("number", "vector")
-        .mapInArrow(layout.keyed_parts, "position BIGINT, key BINARY, number BIGINT, part BINARY")
-        .sort(order)
-        .mapInArrow(layout.pack, _BLOCK_COLUMNS)
-    )
+    vectors, shape = _numbered_vectors(embeddings, settings.scale)
+    layout = _Blocks(settings, shape)
+    blocks = _sorted_blocks(vectors.frame, layout)
     codebooks = _first_codebooks(vectors.frame, layout)
     for _ in range(settings.rounds):
         codebooks = _next_codebooks(blocks.frame, layout, codebooks)
-
-    assigned = blocks.frame.mapInArrow(
-        partial(layout.assign, codebooks),
-        "number BIGINT, position BIGINT, entry BINARY, error BIGINT",
-    )
-    entries = (F.max(F.expr(f"IF(position = {n}, entry, NULL)")) for n in range(settings.parts))
-    coded = assigned.groupBy("number").agg(
-        F.concat(*entries).alias("code"), F.sum("error").alias("error")
-    )
-    codes = snapshot(coded.join(vectors.frame.select("number", "row"), "number").drop("number"))
-    blocks.discard()
-    vectors.discard()
-    return CompressedVectors(codebooks, codes.frame, settings.scale)
+    return _coded(vectors, blocks, layout, codebooks)

@@ -9,7 +9,7 @@ import pytest
 
 from linkloom.llm import queries
 from linkloom.llm.hilbert import hilbert_keys
-from linkloom.llm.vector_codes import Block, Quantization, compress_vectors
+from linkloom.llm.vector_codes import Block, CompressedVectors, Quantization, compress_vectors
 from tests.llm.support import ODD_VECTORS, bag, embeddings, integer_rows, stored_rows
 
 
@@ -101,6 +101,28 @@ def test_decoding_is_off_by_exactly_the_reported_error(spark):
         assert (differences**2).sum() == each.error
 
 
+def test_stored_codebooks_code_later_vectors_by_their_nearest_entries(spark, tmp_path):
+    settings, path = Quantization(entries=9, rounds=1), f"{tmp_path}/vectors"
+    compressed = compress_vectors(embeddings(spark, random_rows(100, 8, spread=0.02)), settings)
+    compressed.write(path)
+    stored = CompressedVectors.read(spark, path)
+    assert bag(stored.codes.collect()) == bag(compressed.codes.collect())
+
+    later, expected = random_rows(150, 8, spread=300) + ODD_VECTORS, []
+    for vec_id, vector, _ in integer_rows(later, 1024, 8):
+        distances = ((np.reshape(vector, (4, 1, 2)) - compressed.codebooks) ** 2).sum(axis=2)
+        code = bytes(distances.argmin(axis=1).tolist())
+        expected.append((vec_id, code, int(distances.min(axis=1).sum())))
+    codes = stored.encode(embeddings(spark, later)).codes
+    assert bag(codes.select("row.vec_id", "code", "error").collect()) == bag(expected)
+
+    assert stored.encode(embeddings(spark, [])).codes.collect() == []
+    with pytest.raises(ValueError, match="9 components"):
+        stored.encode(embeddings(spark, random_rows(1, 9)))
+    with pytest.raises(FileExistsError):
+        compressed.write(path)
+
+
 @pytest.mark.parametrize("with_odd_rows", [False, True])
 def test_the_query_reports_codes_errors_and_codebooks(spark, sample, tmp_path, with_odd_rows):
     rows = stored_rows(sample, "embeddings", "vec_id", "embedding", "label")
