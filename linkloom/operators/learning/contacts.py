@@ -4,6 +4,9 @@ The model scores a pair by the candidate's popularity and by all the neighbours
 discounted by its degree. Candidates are put forward in three ways, none of which lists the pairs
 around a hub: an ordinary neighbour introduces its whole circle, a hub offers its closest member
 that is still a stranger, and the most popular stranger of all is always considered.
+
+Those candidates alone would teach the model too little about pairs that share nothing but hubs. So
+it also learns from all such pairs that met, and from a weighted sample of those that did not.
 """
 
 from __future__ import annotations
@@ -20,6 +23,7 @@ from linkloom.operators.ranking import with_position
 from linkloom.sources.scratch import snapshot
 
 HUB_NEIGHBOURS = 100
+HUB_DRAWS = 8
 
 _GROUP_MEMBERS = 100
 
@@ -80,6 +84,22 @@ def _offers_of_hubs(arcs: DataFrame, members: DataFrame) -> DataFrame:
     return lookup_join(wanted, holders, "place").drop("place")
 
 
+def _draws_around_hubs(members: DataFrame, draws: int) -> DataFrame:
+    """Pair each member of a hub with one from each of so many equal parts of the others.
+
+    A draw's ``share`` is the size of its part, so that every pair expects a total of 1 per hub.
+    """
+    within = "pmod(xxhash64(hub, member, part), seat.others)"
+    step = f"1 + (part * seat.others + {within}) div {draws}"
+    wanted = members.withColumn("part", F.expr(f"explode(sequence(0, {draws - 1}))")).selectExpr(
+        "member AS src",
+        f"seat.others / {draws} AS share",
+        f"struct(hub, (seat.position + {step}) % (seat.others + 1) AS position) AS place",
+    )
+    holders = members.selectExpr("struct(hub, seat.position) AS place", "member AS dst")
+    return wanted.join(holders, "place").drop("place")
+
+
 def _introductions(arcs: DataFrame) -> DataFrame:
     """A row for each pair and neighbour ``src`` of both its ends, with what that adds.
 
@@ -105,13 +125,20 @@ def _introductions(arcs: DataFrame) -> DataFrame:
 
 
 def describe_candidates(
-    contacts: DataFrame, hub_neighbours: int | None = HUB_NEIGHBOURS
+    contacts: DataFrame,
+    hub_neighbours: int | None = HUB_NEIGHBOURS,
+    newly_met: DataFrame | None = None,
+    hub_draws: int = HUB_DRAWS,
 ) -> DataFrame:
     """One row per ``vertex_id`` and ``candidate`` that is put forward, with the evidence.
 
     That is the candidate's ``popularity`` and three sums over the ``shared`` neighbours: their
     number, the ``allocation`` of one unit among each one's neighbours, and the ``closeness`` of
-    ties. For ``hub_neighbours``, see :func:`suggest_contacts`.
+    ties. For ``hub_neighbours`` and ``hub_draws``, see :func:`suggest_contacts`.
+
+    Args:
+        newly_met: Pairs that became contacts later. With them, the rows are training examples:
+            each ``is_hit`` or not, and ``stands_for`` some of all pairs with a shared neighbour.
     """
     is_hub = F.lit(False) if hub_neighbours is None else F.col("src_neighbours") > hub_neighbours
     counts = (
@@ -125,18 +152,29 @@ def describe_candidates(
     arcs = snapshot(triplets(both_directions(contacts), ranking).selectExpr("*", tie)).frame
 
     of_hubs = arcs.where(is_hub).selectExpr("*", "-weight AS order")
-    seat = "struct(position, tie, 1 / src_neighbours AS allocation) AS seat"
+    seat = "(position, tie, 1 / src_neighbours AS allocation, src_neighbours - 1 AS others) AS seat"
     seated = with_position(of_hubs, ["src"], ["order", "dst_position"])
     members = snapshot(seated.selectExpr("src AS hub", "dst AS member", seat)).frame
 
     offers = _most_popular_strangers(arcs, ranking).unionByName(_offers_of_hubs(arcs, members))
     evidence = "shared", "allocation", "closeness"
     sums = [F.expr(f"nvl(sum({name}), 0) AS {name}") for name in evidence]
-    strangers = snapshot(
+    proposals = (
         _introductions(arcs.where(~is_hub))
         .selectExpr("*", "1L AS shared")
         .unionByName(offers, allowMissingColumns=True)
-        .unionByName(arcs.selectExpr("src", "dst", "true AS acquainted"), allowMissingColumns=True)
+    )
+    if newly_met is not None:
+        hits = both_directions(newly_met).selectExpr("src", "dst", "1L AS hits")
+        proposals = (
+            proposals.selectExpr("*", "1L AS offers")
+            .unionByName(hits, allowMissingColumns=True)
+            .unionByName(_draws_around_hubs(members, hub_draws), allowMissingColumns=True)
+        )
+        sums += [F.expr(f"nvl(sum({name}), 0) AS {name}") for name in ("offers", "hits", "share")]
+    acquaintances = arcs.selectExpr("src", "dst", "true AS acquainted")
+    strangers = snapshot(
+        proposals.unionByName(acquaintances, allowMissingColumns=True)
         .groupBy("src", "dst")
         .agg(*sums, F.expr("count(acquainted) > 0 AS acquainted"))
         .where("NOT acquainted")
@@ -145,10 +183,16 @@ def describe_candidates(
     through_hubs = _shared_hubs(pairs, members).selectExpr(
         "src", "dst", "1L AS shared", "src_seat.allocation", "src_seat.tie * dst_seat.tie closeness"
     )
-    return (
+    described = (
         pairs.unionByName(through_hubs, allowMissingColumns=True)
         .groupBy(F.expr("src AS vertex_id"), F.expr("dst AS candidate"))
-        .agg(*sums, F.expr("max(dst_neighbours) AS popularity"))
+        .agg(*sums, F.expr("max(dst_neighbours) AS popularity"), F.expr("count(1) - 1 AS hubs"))
+    )
+    columns = "vertex_id", "candidate", *evidence, "popularity"
+    if newly_met is None:
+        return described.select(*columns)
+    return described.where("offers + hubs > 0").selectExpr(
+        *columns, "hits > 0 AS is_hit", "IF(offers + hits > 0, 1, share / hubs) AS stands_for"
     )
 
 
@@ -165,6 +209,7 @@ def suggest_contacts(
     time: str,
     horizon: timedelta = timedelta(days=7),
     hub_neighbours: int | None = HUB_NEIGHBOURS,
+    hub_draws: int = HUB_DRAWS,
 ) -> DataFrame:
     """The ``suggested_id`` that each vertex with a neighbour is likeliest to meet next, or null.
 
@@ -175,6 +220,7 @@ def suggest_contacts(
         hub_neighbours: A vertex with more neighbours is a hub. It counts in every score, but puts
             forward one candidate per member. With ``None`` there are no hubs: each pair with a
             shared neighbour is scored, at a cost that grows with the square of the degrees.
+        hub_draws: With how many sampled fellows each member of a hub is paired for training.
     """
     recent_from = moment_before_latest(edges, time, horizon)
     pairs = snapshot(
@@ -183,12 +229,8 @@ def suggest_contacts(
         .agg(F.expr("count(1) AS meetings"), F.expr(f"count_if({time} < {recent_from}) AS earlier"))
     ).frame
     earlier = pairs.where("earlier > 0").selectExpr("src", "dst", "earlier AS weight")
-    newly_met = both_directions(pairs.where("earlier = 0")).selectExpr(
-        "src AS vertex_id", "dst AS candidate", "true AS is_hit"
-    )
-    examples = describe_candidates(earlier, hub_neighbours)
-    examples = examples.join(newly_met, ["vertex_id", "candidate"], "left")
-    score = fit_ranker(examples.fillna({"is_hit": False}), _FEATURES, plain_rule=F.col("shared"))
+    examples = describe_candidates(earlier, hub_neighbours, pairs.where("earlier = 0"), hub_draws)
+    score = fit_ranker(examples, _FEATURES, plain_rule=F.col("shared"), weight="stands_for")
 
     contacts = pairs.selectExpr("src", "dst", "meetings AS weight")
     suggestion = best_candidate(score).alias("suggested_id")

@@ -32,13 +32,13 @@ def best_candidate(score: Column) -> Column:
     return F.max_by("candidate", F.struct(score, "candidate"))
 
 
-def _fit_logistic(examples: DataFrame, features: Sequence[str]) -> Column:
+def _fit_logistic(examples: DataFrame, features: Sequence[str], weight: str) -> Column:
     """Examples that agree to one decimal are counted first, so the solver's passes stay small."""
     cell = {f"x{n}": F.round(F.expr(feature), 1) for n, feature in enumerate(features)}
     training = (
         examples.withColumns(cell)
         .groupBy(*cell, "is_hit")
-        .count()
+        .agg(F.expr(f"sum({weight}) AS count"))
         .select(_feature_vector(list(cell)), F.expr("double(is_hit) AS label"), "count")
     )
     model = LogisticRegression(weightCol="count", regParam=1e-4, tol=1e-5, maxIter=40).fit(training)
@@ -46,14 +46,17 @@ def _fit_logistic(examples: DataFrame, features: Sequence[str]) -> Column:
     return F.floor(linear_score(features, model.coefficients.toArray().round(4)) * 1e9 + 0.5)
 
 
-def fit_ranker(examples: DataFrame, features: Sequence[str], plain_rule: Column) -> Column:
+def fit_ranker(
+    examples: DataFrame, features: Sequence[str], plain_rule: Column, weight: str = "1"
+) -> Column:
     """Fit a regularised logistic model of ``is_hit``, and return its score.
 
     ``plain_rule`` is returned only where no model exists: when the examples lack hits or misses.
+    ``weight`` is SQL for the number of cases that an example stands for.
     """
     with scratch_scope(examples.sparkSession):
         stored = snapshot(examples, hits=F.count_if("is_hit"))
         if 0 < stored.metrics["hits"] < stored.rows:
-            return _fit_logistic(stored.frame, features)
+            return _fit_logistic(stored.frame, features, weight)
     _log.warning("the examples do not show both outcomes; ranking by the plain rule")
     return plain_rule

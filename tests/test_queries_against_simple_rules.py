@@ -6,9 +6,10 @@ from statistics import fmean
 
 import pytest
 
+from linkloom.operators.learning.contacts import describe_candidates
 from linkloom.plans import learning
 from tests import brute_force
-from tests.support import as_dict, assert_same_rows, checks, rows_of
+from tests.support import as_dict, assert_same_rows, checks, edge_table, rows_of
 
 
 def contacts(tables):
@@ -97,6 +98,22 @@ def test_sparing_the_pairs_around_hubs_keeps_nearly_all_suggestions(spark, sampl
     assert kept >= 0.9 * len(exact)
 
 
+def test_the_examples_around_hubs_stand_for_all_their_pairs(spark):
+    two_hubs = [(-1, n) for n in range(150)] + [(-2, n) for n in range(100, 250)]
+    edges = two_hubs + [(n, n + 1) for n in range(0, 250, 2)]
+    near = brute_force.neighbour_sets((*edge, 1) for edge in edges)
+    strangers = [(v, u) for v in near for u in near if u not in {v, *near[v]} and near[v] & near[u]]
+    # The last two pairs share no neighbour, and one of their ends is new.
+    met = edge_table(spark, [(3, 70), (110, 140), (5, 240), (7, 999)])
+    examples = describe_candidates(edge_table(spark, edges), 100, met).where("shared > 0").collect()
+
+    hits = {row[:2]: row.stands_for for row in examples if row.is_hit}
+    assert hits == dict.fromkeys([(3, 70), (70, 3), (110, 140), (140, 110)], 1)
+    assert all(row.shared == len(near[row.vertex_id] & near[row.candidate]) for row in examples)
+    assert sum(row.stands_for for row in examples) == pytest.approx(len(strangers), rel=0.02)
+    assert len(examples) < 0.1 * len(strangers)
+
+
 LATE = """seen_at > (SELECT max(seen_at) - INTERVAL 6 DAYS FROM graph_edges
                      WHERE weight > 0 AND src <> dst)"""
 
