@@ -6,7 +6,9 @@ from pathlib import Path
 
 import pytest
 
+from linkloom.operators.graph.blocks import BLOCKS_FROM_ARCS
 from linkloom.operators.graph.iteration import CachedArcs
+from linkloom.operators.joins import HOT_KEY_ROWS
 from linkloom.sources.scratch import scratch_scope
 from tests import awkward_tables, sessions
 from tests.support import AS_IF_LARGE, Tables, session_settings
@@ -46,6 +48,13 @@ def passes(monkeypatch):
     return made
 
 
+@pytest.fixture
+def in_blocks(spark):
+    """Lay out a few hundred arcs as several blocks, with the busiest vertices as hubs."""
+    with session_settings(spark, {BLOCKS_FROM_ARCS: "150", HOT_KEY_ROWS: "9"}):
+        yield
+
+
 @pytest.fixture(scope="session")
 def folders(request, session, tmp_path_factory):
     """Where the sample, the awkward tables and empty tables lie."""

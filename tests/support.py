@@ -1,8 +1,10 @@
 """Helpers for comparing results and for handling small files and tables."""
 
 import math
+import random
 import uuid
 from contextlib import contextmanager
+from itertools import combinations
 from pathlib import Path
 
 import duckdb
@@ -102,6 +104,16 @@ def edge_table(spark, edges, id_type="BIGINT"):
     return literal_table(spark, rows, f"src {id_type}, dst {id_type}, weight BIGINT")
 
 
+def clustered_edges(scale=1):
+    """A band of weighted edges with two linked hubs, a loop, and ids from both ends of 64 bits."""
+    chance = random.Random(11)
+    ids = [-(2**63), 2**63 - 1, *chance.sample(range(-500, 500), 88)]
+    pairs = [p for p in combinations(range(90), 2) if chance.random() < 0.7 ** (p[1] - p[0])]
+    pairs += [(n, hub) for hub in (0, 30) for n in range(0, 90, 3)]
+    pairs += [(n, n - 4) for n in range(40, 90, 5)]
+    return [(ids[a], ids[b], scale * chance.randint(1, 3)) for a, b in pairs]
+
+
 def text_file(folder, content, name="input.txt"):
     path = Path(folder, name)
     path.parent.mkdir(parents=True, exist_ok=True)
