@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import math
+from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -76,16 +77,17 @@ def _converge(
     }
     state = _starting_ranks(graph, earlier, settings.reset)
     with rank_step(graph, settings, F.lit(True), _RECENT[1:]) as step:
-        first_step, to_beat = step, math.inf
+        plain = partial(step, times=STEPS_PER_SNAPSHOT)
+        stretch, to_beat = plain, math.inf
         while True:
-            state = advance(state, [first_step] + [step] * (STEPS_PER_SNAPSHOT - 1), **metrics)
+            state = advance(state, [stretch], **metrics)
             _log.info("ranks are within %.2g of their limit", state.metrics["error"])
             if state.metrics["error"] <= tolerance / (1 + tolerance):
                 return state
             # Plain steps always converge, so blend again only once the changes have shrunk.
-            first_step, products = step, state.metrics["products"]
+            stretch, products = plain, state.metrics["products"]
             if products[0][0] < to_beat:
-                first_step = _extrapolated(step, products, settings.reset)
+                stretch = _extrapolated(plain, products, settings.reset)
                 to_beat = products[0][0] / 2
 
 

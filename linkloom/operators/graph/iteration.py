@@ -112,6 +112,18 @@ def cached_arcs(arcs: DataFrame, arc_count: int, vertices: Snapshot) -> Iterator
         yield CachedArcs(laid_out, hubs, arc_count, vertices.rows)
 
 
+def repeated(step: Step, state: DataFrame, times: int = 1) -> DataFrame:
+    """Apply a step several times, storing nothing."""
+    for _ in range(times):
+        state = step(state)
+    return state
+
+
+def stretches(steps: int) -> list[int]:
+    """How many of some steps to make before each snapshot."""
+    return [min(STEPS_PER_SNAPSHOT, left) for left in range(steps, 0, -STEPS_PER_SNAPSHOT)]
+
+
 def advance(
     state: DataFrame | Snapshot,
     steps: Sequence[Step],

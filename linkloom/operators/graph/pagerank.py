@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
+from linkloom.functions.arrays import Columns, reduce_by
+from linkloom.operators.graph.blocks import Blocks, graph_blocks, suits_blocks
 from linkloom.operators.graph.edges import triplets, weighted_degrees
-from linkloom.operators.graph.iteration import Step, advance, cached_arcs
+from linkloom.operators.graph.iteration import advance, cached_arcs, repeated, stretches
+from linkloom.operators.graph.spreading import Rule, spread
 from linkloom.operators.joins import lookup_join
 from linkloom.operators.records import sum_columns
 from linkloom.sources.scratch import Snapshot, snapshot
@@ -37,6 +42,8 @@ class RankSettings:
 class LinkGraph:
     """A directed graph whose vertices are numbered, so that iterations never shuffle long names.
 
+    Names are numbered in order. That keeps the pages of a site, and their links, in one block.
+
     Attributes:
         vertices: ``vertex_id``, its ``number``, ``in_weight``, ``out_weight`` and given attributes.
         edges: The merged edges, between vertex ids.
@@ -49,10 +56,13 @@ class LinkGraph:
     def build(cls, edges: DataFrame, vertices: DataFrame | None = None) -> LinkGraph:
         """Merge and store a graph. An edge with a null ``dst`` only declares its ``src``."""
         weights = edges.selectExpr("src", "dst", "IF(dst IS NULL, 0, weight) AS weight")
-        merged = snapshot(sum_columns(weights, "src", "dst"))
+        # In order of source, the names compress well here and in the shuffles that follow.
+        merged = snapshot(sum_columns(weights, "src", "dst").sortWithinPartitions("src"))
         named = weighted_degrees(merged.frame, vertices).where("vertex_id IS NOT NULL")
-        number = F.col("vertex_id") if _has_numbers(edges) else F.monotonically_increasing_id()
-        return cls(snapshot(named.withColumn("number", number)), merged)
+        if _has_numbers(edges):
+            return cls(snapshot(named.withColumn("number", F.col("vertex_id"))), merged)
+        in_order = named.repartitionByRange("vertex_id").sortWithinPartitions("vertex_id")
+        return cls(snapshot(in_order.withColumn("number", F.monotonically_increasing_id())), merged)
 
     def shares(self) -> DataFrame:
         """Arcs between vertex numbers, each with its ``share`` of the source's rank."""
@@ -66,6 +76,16 @@ class LinkGraph:
             "src_number AS src", "dst_number AS dst", "weight / src_out_weight AS share"
         )
 
+    @contextmanager
+    def blocks(self, arcs: DataFrame) -> Iterator[Blocks]:
+        """Lay out arcs between the vertex numbers for the duration of a loop."""
+        stored, numbers = snapshot(arcs), self.vertices.frame.select("number")
+        try:
+            with graph_blocks(stored.frame, stored.rows, numbers, self.vertices.rows) as blocks:
+                yield blocks
+        finally:
+            stored.discard()
+
     def finish(self, ranks: DataFrame) -> DataFrame:
         """Free the edges, and join the final ranks, keyed by number in ``src``, to the vertices."""
         self.edges.discard()
@@ -77,17 +97,52 @@ def _has_numbers(edges: DataFrame) -> bool:
     return isinstance(edges.schema["src"].dataType, LongType)
 
 
+def _rank_in_blocks(
+    blocks: Blocks,
+    graph: LinkGraph,
+    settings: RankSettings,
+    trusted: Column | None,
+    history: Sequence[str],
+) -> Callable[..., DataFrame]:
+    """The iterations of :func:`rank_step`. Within a block, a vertex that has dropped out has 0."""
+    reset, damping, drops_out = settings.reset, settings.damping, trusted is None
+    earns = F.lit(False) if drops_out else F.coalesce(trusted, F.lit(False))
+    earners = blocks.deal(graph.vertices.frame.select("number", earns.alias("earns")), "fixed")
+
+    def update(values: Columns, receivers: np.ndarray, sums: np.ndarray) -> Columns:
+        *ranks, is_trusted = values
+        rank = is_trusted * float(reset)
+        rank[receivers] += damping * sums + reset * (drops_out & (sums > 0))
+        return rank, *ranks[: len(history)], is_trusted
+
+    rule = Rule(lambda share, rank: [share * rank], lambda to, got: reduce_by([to], got), update)
+
+    def steps(ranks: DataFrame, times: int = 1) -> DataFrame:
+        given = ["rank", *(name for name in history if name in ranks.columns)]
+        made = ["rank", *history][: len(given) + times]
+        schema = f"src BIGINT, {', '.join(f'{name} DOUBLE' for name in made)}, earns BOOLEAN"
+        ranked = spread(blocks, rule, ranks.select("src", *given), times, schema, earners)
+        return (ranked.where("rank > 0") if drops_out else ranked).drop("earns")
+
+    return steps
+
+
 @contextmanager
 def rank_step(
     graph: LinkGraph, settings: RankSettings, trusted: Column | None, history: Sequence[str] = ()
-) -> Iterator[Step]:
-    """One PageRank iteration, as a function on tables of vertex number ``src`` and ``rank``.
+) -> Iterator[Callable[..., DataFrame]]:
+    """A function that iterates once, or more ``times``, on vertex numbers ``src`` and ``rank``.
 
     If ``trusted`` is given, every vertex gets an arc to itself that carries no rank. That keeps it
     in the table without an outer join, and tells the aggregate whether it earns the reset share.
     The same arc hands on the ranks of earlier iterations, under the names in ``history``.
     """
-    arcs = graph.shares().withColumn("trusted", F.lit(trusted is None))
+    arcs = graph.shares()
+    if suits_blocks(arcs, graph.edges.rows):
+        with graph.blocks(arcs.withColumn("share", F.expr("nvl(double(share), 0)"))) as blocks:
+            yield _rank_in_blocks(blocks, graph, settings, trusted, history)
+        return
+    arcs = arcs.withColumn("trusted", F.lit(trusted is None))
     if trusted is not None:
         anchors = graph.vertices.frame.withColumn("trusted", trusted)
         arcs = arcs.unionByName(
@@ -107,7 +162,7 @@ def rank_step(
             earlier = [handed_on[name] for name in handed_on if name in ranks.columns]
             return cached.with_source(ranks).groupBy(receiver).agg(rank, *earlier)
 
-        yield step
+        yield partial(repeated, step)
 
 
 def sources_at_one(graph: LinkGraph) -> DataFrame:
@@ -146,5 +201,6 @@ def page_rank(
             F.expr("number AS src"), F.when(trusted, 1.0).otherwise(0.0).alias("rank")
         )
     with rank_step(graph, settings, trusted) as step:
-        ranks = advance(start, [step] * settings.iterations)
+        steps = [partial(step, times=times) for times in stretches(settings.iterations)]
+        ranks = advance(start, steps, every=1)
     return graph.finish(ranks.frame)
