@@ -5,11 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkloom.operators.graph.block_moves import block_moves, moves_in_blocks
+from linkloom.operators.graph.cycles import first_state
 from linkloom.operators.graph.edges import both_directions
 from linkloom.operators.graph.iteration import advance, cached_arcs
 from linkloom.operators.graph.weighted_graph import WeightedGraph
 
 
+def _propagate_in_blocks(graph: WeightedGraph, alone: DataFrame, iterations: int) -> DataFrame:
+    """A vote is a cycle of moves in any direction, with no penalty for a community's size."""
+    with block_moves(graph, alone, resolution=0) as cycles:
+        for _ in range(iterations):
+            cycles.make(["!="])
+        labels = cycles.store()
+    graph.discard()
+    return labels.frame.selectExpr("src AS vertex_id", "community")
+
+
 def propagate_labels(
     edges: DataFrame, vertices: DataFrame | None = None, iterations: int = 10
 ) -> DataFrame:
@@ -18,6 +30,8 @@ def propagate_labels(
     Loops give no vote. A weightless arc to itself keeps the label of a vertex without neighbours.
     """
     graph = WeightedGraph.build(edges, vertices)
+    if moves_in_blocks(graph, alone := first_state(graph, None)):
+        return _propagate_in_blocks(graph, alone, iterations)
     own = graph.vertices.frame.selectExpr("vertex_id AS src", "vertex_id AS dst", "0L AS weight")
     arcs = both_directions(graph.edges.frame.where("src != dst")).unionByName(own)
     votes = F.expr("sum(weight) AS weight")
