@@ -8,13 +8,17 @@ k-core decomposition"). Their table has the vertex ``src``, its ``core`` and the
 from __future__ import annotations
 
 from collections import defaultdict
+from contextlib import ExitStack
 from functools import cache, partial
 from itertools import count
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkloom.functions.arrays import Columns, reduce_by, run_starts
+from linkloom.operators.graph.blocks import Blocks, graph_blocks, suits_blocks
 from linkloom.operators.graph.components import patches, with_components
 from linkloom.operators.graph.edges import (
     both_directions,
@@ -29,6 +33,7 @@ from linkloom.operators.graph.iteration import (
     advance,
     cached_arcs,
 )
+from linkloom.operators.graph.spreading import Rule, spread
 from linkloom.sources.scratch import snapshot
 
 # A task settles at most this many vertices by itself, each with at most this many neighbours.
@@ -49,6 +54,21 @@ def _lower(arcs: CachedArcs, estimates: DataFrame) -> DataFrame:
     )
 
 
+def _lower_in_blocks(blocks: Blocks, estimates: DataFrame, times: int = 1) -> DataFrame:
+    """Do :func:`_lower` some ``times``, sending only the bare estimates between blocks."""
+
+    def h_indexes(own: Columns, receivers: np.ndarray, cores: np.ndarray, n: np.ndarray) -> Columns:
+        starts, so_far, lowered = run_starts(receivers), n.cumsum(), own[0].copy()
+        lengths = np.diff(starts, append=len(n))
+        at_least = np.repeat(so_far[starts + lengths - 1], lengths) - so_far + n
+        lowered[receivers[starts]] = np.maximum.reduceat(np.minimum(cores, at_least), starts)
+        return lowered, own[0]
+
+    rule = Rule(lambda n, core: [core, n], lambda to, core, n: reduce_by([to, core], n), h_indexes)
+    schema = "src BIGINT, core BIGINT, previous BIGINT"
+    return spread(blocks, rule, estimates.select("src", "core"), times, schema)
+
+
 def _screen(arcs: CachedArcs, estimates: DataFrame) -> DataFrame:
     """Mark as ``shaken`` the vertices that a neighbour may just have fallen below."""
     falls = (
@@ -128,22 +148,30 @@ def core_numbers(edges: DataFrame) -> DataFrame:
     both_ways = both_directions(pairs.frame).unionByName(own)
     state, fallen = counts.frame.toDF("src", "core"), counts.rows
     patched = cache(partial(_thin_patches, pairs.frame, counts.frame))
-
-    with cached_arcs(both_ways, 2 * pairs.rows + counts.rows, counts) as arcs:
+    arc_count, blocks = 2 * pairs.rows + counts.rows, None
+
+    with ExitStack() as caches:
+        # Beside blocks, rows of arcs are cached only if patches turn out to need them.
+        arcs = cache(lambda: caches.enter_context(cached_arcs(both_ways, arc_count, counts)))
+        if suits_blocks(pairs.frame, arc_count):
+            ones, ids = both_directions(pairs.frame).selectExpr("*", "1L AS n"), own.select("src")
+            blocks = caches.enter_context(graph_blocks(ones, arc_count, ids, counts.rows))
+        lower = partial(_lower_in_blocks, blocks) if blocks else partial(_lower, arcs())
         for stretch in count(1):
-            if arcs.pays_to_narrow(fallen):
-                step, every = [partial(_screen, arcs), partial(_lower_shaken, arcs)], 1
+            if blocks:
+                steps, every = [partial(lower, times=STEPS_PER_SNAPSHOT)], 1
+            elif arcs().pays_to_narrow(fallen):
+                narrowed = [partial(_screen, arcs()), partial(_lower_shaken, arcs())]
+                steps, every = narrowed * STEPS_PER_SNAPSHOT, 1
             else:
-                step, every = [partial(_lower, arcs)], STEPS_PER_SNAPSHOT
-            state = advance(
-                state, step * STEPS_PER_SNAPSHOT, every, fallen=F.expr("count_if(core < previous)")
-            )
+                steps, every = [lower] * STEPS_PER_SNAPSHOT, STEPS_PER_SNAPSHOT
+            state = advance(state, steps, every, fallen=F.expr("count_if(core < previous)"))
             fallen = state.metrics["fallen"]
             if not fallen:
                 break
             if stretch % SNAPSHOTS_BEFORE_SHORTCUTS == 0:
-                state = advance(state, [partial(_unravel, pairs.frame), partial(_lower, arcs)], 1)
+                state = advance(state, [partial(_unravel, pairs.frame), lower], 1)
             elif stretch > SNAPSHOTS_BEFORE_SHORTCUTS:
-                settle = partial(_settle_patches, arcs, patched())
-                state = advance(state, [settle, partial(_lower, arcs)], 1)
+                settle = partial(_settle_patches, arcs(), patched())
+                state = advance(state, [settle, lower], 1)
     return state.frame.selectExpr("src AS vertex_id", "int(core) AS core")
