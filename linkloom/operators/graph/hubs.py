@@ -2,36 +2,67 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import partial
+from itertools import cycle
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkloom.functions.arrays import reduce_by
+from linkloom.operators.graph.blocks import suits_blocks
 from linkloom.operators.graph.iteration import (
-    STEPS_PER_SNAPSHOT,
     CachedArcs,
-    Step,
     advance,
     cached_arcs,
+    repeated,
+    stretches,
 )
 from linkloom.operators.graph.pagerank import LinkGraph
+from linkloom.operators.graph.spreading import Rule, spread
 from linkloom.sources.scratch import Snapshot
 
+# Hub scores pass along the links and become authority scores, which pass against them.
+_TURN = Rule(
+    message=lambda is_along, score, is_hub: [score * (is_along == is_hub)],
+    combine=lambda receivers, scores: reduce_by([receivers], scores),
+    update=lambda own, receivers, sums: [np.bincount(receivers, sums, len(own[0])) * 1.0, ~own[1]],
+    shared=2,
+)
+
 
 def _pass_on(arcs: CachedArcs, scores: DataFrame) -> DataFrame:
     return arcs.with_source(scores).groupBy(F.expr("dst AS src")).agg(F.expr("sum(score) AS score"))
 
 
+@contextmanager
+def _turns(graph: LinkGraph) -> Iterator[Callable[..., DataFrame]]:
+    """A function that passes scores on some ``times``, along and against the links by turns."""
+    arcs = graph.shares().select("src", "dst")
+    if suits_blocks(arcs, graph.edges.rows):
+        ways = arcs.selectExpr("stack(2, src, dst, true, dst, src, false) AS (src, dst, is_along)")
+        with graph.blocks(ways) as blocks:
+            yield partial(spread, blocks, _TURN, schema="src BIGINT, score DOUBLE, is_hub BOOLEAN")
+        return
+    with (
+        cached_arcs(arcs, graph.edges.rows, graph.vertices) as along,
+        cached_arcs(arcs.toDF("dst", "src"), graph.edges.rows, graph.vertices) as against,
+    ):
+        ways = cycle([along, against])
+        yield partial(repeated, lambda scores: _pass_on(next(ways), scores))
+
+
 def _shares(scores: Snapshot) -> DataFrame:
     return scores.frame.withColumn("score", F.col("score") / scores.metrics["total"])
 
 
-def _shares_after(scores: DataFrame, steps: list[Step]) -> DataFrame:
+def _shares_after(scores: DataFrame, pass_on: Callable[..., DataFrame], steps: int) -> DataFrame:
     """The steps are linear, so it is enough to divide by the total whenever scores are stored."""
-    stored = None
-    for first in range(0, len(steps), STEPS_PER_SNAPSHOT):
-        some, total = steps[first : first + STEPS_PER_SNAPSHOT], F.expr("nvl(sum(score), 1)")
-        previous, stored = stored, advance(scores, some, total=total)
+    stored, total = None, F.expr("nvl(sum(score), 1)")
+    for times in stretches(steps):
+        previous, stored = stored, advance(scores, [partial(pass_on, times=times)], total=total)
         scores = _shares(stored)
         if previous:
             previous.discard()
@@ -47,17 +78,14 @@ def hubs_and_authorities(edges: DataFrame, rounds: int = 10) -> DataFrame:
     if rounds < 1:
         raise ValueError("need at least one round")
     graph = LinkGraph.build(edges.where("src != dst").selectExpr("src", "dst", "1L AS weight"))
-    vertices, arcs = graph.vertices.frame, graph.shares().select("src", "dst")
-    with (
-        cached_arcs(arcs, graph.edges.rows, graph.vertices) as along,
-        cached_arcs(arcs.toDF("dst", "src"), graph.edges.rows, graph.vertices) as against,
-    ):
-        *steps, last = [partial(_pass_on, along), partial(_pass_on, against)] * rounds
-        authorities = _shares_after(vertices.selectExpr("number AS src", "1D AS score"), steps)
-        hubs = _shares_after(authorities, [last])
+    vertices = graph.vertices.frame
+    with _turns(graph) as pass_on:
+        start = vertices.selectExpr("number AS src", "1D AS score", "true AS is_hub")
+        authorities = _shares_after(start, pass_on, 2 * rounds - 1)
+        hubs = _shares_after(authorities, pass_on, 1).drop("is_hub")
     graph.edges.discard()
     return (
         vertices.join(hubs.toDF("number", "hub"), "number", "left")
-        .join(authorities.toDF("number", "authority"), "number", "left")
+        .join(authorities.drop("is_hub").toDF("number", "authority"), "number", "left")
         .selectExpr("vertex_id", "nvl(hub, 0) AS hub", "nvl(authority, 0) AS authority")
     )
