@@ -12,18 +12,24 @@ from __future__ import annotations
 import math
 import sys
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
-from functools import reduce
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
+from functools import partial, reduce
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkloom.functions.arrays import Columns, reduce_by
+from linkloom.functions.numbers import LONG_MAX
+from linkloom.operators.graph.blocks import graph_blocks, suits_blocks
 from linkloom.operators.graph.edges import triplets, weighted_degrees
 from linkloom.operators.graph.groupings import between_communities
-from linkloom.operators.graph.iteration import STEPS_PER_SNAPSHOT, advance, cached_arcs
+from linkloom.operators.graph.iteration import STEPS_PER_SNAPSHOT, advance, cached_arcs, repeated
 from linkloom.operators.graph.numbering import VertexNumbers
+from linkloom.operators.graph.spreading import Rule, spread
 from linkloom.operators.joins import (
     hot_key_rows,
     lookup_join,
@@ -38,6 +44,7 @@ from linkloom.sources.tables import literal_table
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _LABELS = "vertex_id BIGINT, community BIGINT"
+_COLOURS = "src BIGINT, ancestor BIGINT, descendant BIGINT, before BIGINT"
 
 
 def _best_linked_first(arcs: DataFrame) -> VertexNumbers:
@@ -58,14 +65,35 @@ def _jump(colours: DataFrame) -> DataFrame:
         theirs = colours.selectExpr(f"src AS {relative}", f"{relative} AS further")
         jumped = lookup_join(jumped, theirs, relative, keys_from=colours)
         jumped = jumped.drop(relative).withColumnRenamed("further", relative)
-    return jumped
+    return jumped.select("src", "ancestor", "descendant")
 
 
-def _colours(arcs: Snapshot) -> DataFrame:
-    """The least ``ancestor`` and ``descendant`` of each vertex that has arcs both in and out."""
-    degrees = weighted_degrees(arcs.frame.withColumn("weight", F.lit(1)))
-    inner = snapshot(degrees.where("in_weight > 0 AND out_weight > 0").select("vertex_id"))
-    trimmed = triplets(arcs.frame, inner.frame.withColumn("inner", F.lit(True))).dropna()
+def _relatives(is_along: np.ndarray, ancestors: np.ndarray, descendants: np.ndarray) -> Columns:
+    return np.where(is_along, ancestors, LONG_MAX), np.where(is_along, LONG_MAX, descendants)
+
+
+def _learn(known: Columns, receivers: np.ndarray, *heard: np.ndarray) -> Columns:
+    colours = known[0].copy(), known[1].copy()
+    for colour, least in zip(colours, heard):
+        colour[receivers] = np.minimum(colour[receivers], least)
+    return *colours, known[0] + known[1]
+
+
+@contextmanager
+def _colouring(
+    trimmed: DataFrame, arc_count: int, inner: Snapshot
+) -> Iterator[Callable[..., DataFrame]]:
+    """A function that spreads colours some ``times``, and gives their sum ``before`` the last."""
+    if suits_blocks(trimmed, arc_count):
+        stored = snapshot(trimmed.select("src", "dst"))
+        ways = stored.frame.selectExpr(
+            "stack(2, src, dst, true, dst, src, false) AS (src, dst, is_along)"
+        )
+        rule = Rule(_relatives, lambda to, *got: reduce_by([to], *got, how=np.minimum), _learn, 2)
+        with graph_blocks(ways, 2 * stored.rows + inner.rows, inner.frame, inner.rows) as blocks:
+            yield partial(spread, blocks, rule, schema=_COLOURS)
+        stored.discard()
+        return
     # Arcs run with the links, against them, and from each vertex to itself.
     ways = trimmed.selectExpr("stack(2, src, dst, 1, dst, src, -1) AS (src, dst, way)").union(
         inner.frame.selectExpr("vertex_id", "vertex_id", "0")
@@ -75,18 +103,27 @@ def _colours(arcs: Snapshot) -> DataFrame:
         F.expr("min(IF(way <= 0, descendant, NULL)) AS descendant"),
         F.expr("min(IF(way = 0, ancestor + descendant, NULL)) AS before"),
     ]
-    changed = F.expr("count_if(ancestor + descendant < before)")
-    alone = inner.frame.select(["vertex_id"] * 3).toDF("src", "ancestor", "descendant")
+    with cached_arcs(ways, arc_count, inner) as cached:
 
-    with cached_arcs(ways, 2 * arcs.rows + inner.rows, inner) as cached:
-
-        def spread(colours: DataFrame) -> DataFrame:
+        def step(colours: DataFrame) -> DataFrame:
             return cached.with_source(colours).groupBy(F.expr("dst AS src")).agg(*learned)
 
-        steps = [spread] * STEPS_PER_SNAPSHOT
-        state = advance(alone, steps, changed=changed)
+        yield partial(repeated, step)
+
+
+def _colours(arcs: Snapshot) -> DataFrame:
+    """The least ``ancestor`` and ``descendant`` of each vertex that has arcs both in and out."""
+    degrees = weighted_degrees(arcs.frame.withColumn("weight", F.lit(1)))
+    inner = snapshot(degrees.where("in_weight > 0 AND out_weight > 0").select("vertex_id"))
+    trimmed = triplets(arcs.frame, inner.frame.withColumn("inner", F.lit(True))).dropna()
+    changed = F.expr("count_if(ancestor + descendant < before)")
+    alone = inner.frame.select(["vertex_id"] * 3).toDF("src", "ancestor", "descendant")
+
+    with _colouring(trimmed, 2 * arcs.rows + inner.rows, inner) as colour:
+        stretch = partial(colour, times=STEPS_PER_SNAPSHOT)
+        state = advance(alone, [stretch], changed=changed)
         while state.metrics["changed"]:
-            state = advance(state, [_jump, *steps], len(steps) + 1, changed=changed)
+            state = advance(state, [_jump, stretch], changed=changed)
     inner.discard()
     return state.frame.selectExpr("src AS vertex_id", "ancestor", "descendant")
 
