@@ -79,3 +79,16 @@ def test_moves_survive_the_loss_of_all_blocks_and_shuffles(spark, in_blocks):
 
     first = brute_force.move_cycle(network, {vertex: vertex for vertex in network}, min)
     assert as_dict(state.frame) == brute_force.move_cycle(network, first, max)
+
+
+def test_a_block_keeps_few_bytes_per_arc_and_one_total_per_community(spark, in_blocks):
+    graph = WeightedGraph.build(edge_table(spark, clustered_edges()))
+    start = graph.vertices.frame.selectExpr("vertex_id", "pmod(vertex_id, 3) AS community")
+    with block_moves.block_moves(graph, first_state(graph, start)) as cycles:
+        cycles.make(["<"])
+        layouts = cycles._blocks.layout.map(lambda item: item[1].kept["graph"]).collect()
+        states = cycles._states.map(lambda item: item[1].kept["state"]).collect()
+
+    for layout, state in zip(layouts, states, strict=True):
+        assert sum(column.nbytes for column in layout.arcs) < 10 * len(layout.arcs[0])
+        assert len(state.totals) <= 3 < layout.slots
