@@ -105,7 +105,11 @@ class Block:
         cuts = np.searchsorted(receivers[order], self.owners.numbers[1:])
         for receiver, rows in enumerate(np.split(order, cuts)):
             if len(rows) or receiver == self.number:
-                self.sent[receiver][topic] = [pack(column[rows]) for column in columns]
+                self.post(topic, receiver, *picked(columns, rows))
+
+    def post(self, topic: str, receiver: int, *columns: np.ndarray) -> None:
+        """Send columns, which may differ in length, to one block."""
+        self.sent[receiver][topic] = list(map(pack, columns))
 
     def received(self, topic: str) -> Columns:
         """The rows of a topic, by sender and then in the order in which they were sent."""
@@ -182,6 +186,11 @@ class Blocks:
     def __init__(self, spark: SparkSession, owners: _Owners):
         self._spark, self._owners, self._cached = spark, owners, []
 
+    @property
+    def count(self) -> int:
+        """How many blocks there are."""
+        return self._owners.count
+
     def deal(self, rows: DataFrame, topic: str, key: Callable | None = None) -> RDD:
         """Send rows without nulls to the owners of their ``key``, or of their first column."""
         owners, kinds = self._owners, {"bigint": np.int64, "double": np.float64, "boolean": bool}
@@ -209,12 +218,29 @@ class Blocks:
         self._cached.append(done.persist(StorageLevel.MEMORY_AND_DISK))
         return done, self._delivered(done.flatMap(lambda item: item[1].parcels))
 
+    def relay(self, work: Callable[[Block], None], *inputs: RDD) -> RDD:
+        """A :meth:`run` that keeps and caches nothing; returns what it sent."""
+        owners = self._owners
+
+        def task(number: int, items: Iterable[tuple]) -> list[tuple]:
+            work(block := Block(owners, number, items))
+            return block.parcels()
+
+        return self._delivered(reduce(RDD.union, inputs).mapPartitionsWithIndex(task))
+
     def table(self, work: Callable[[Block], Columns], schema: str, *inputs: RDD) -> DataFrame:
         """The rows that the blocks make of what earlier runs kept and sent."""
+        return self.tables(lambda block: [work(block)], schema, *inputs)
+
+    def tables(
+        self, work: Callable[[Block], Iterable[Columns]], schema: str, *inputs: RDD
+    ) -> DataFrame:
+        """A :meth:`table` whose rows each block makes in several pieces."""
         owners, names = self._owners, StructType.fromDDL(schema).names
 
         def task(number: int, items: Iterable[tuple]) -> Iterator[tuple]:
-            yield (cloudpickle.dumps(list(map(pack, work(Block(owners, number, items))))),)
+            for columns in work(Block(owners, number, items)):
+                yield (cloudpickle.dumps(list(map(pack, columns))),)
 
         def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for packed in (value for batch in batches for value in batch[0].to_pylist()):
@@ -241,6 +267,12 @@ class Blocks:
         return parcels.partitionBy(self._owners.count, int)
 
 
+def empty_blocks(spark: SparkSession, arc_count: int, vertex_count: int = 0) -> Blocks:
+    """Enough blocks for some arcs. With a ``vertex_count``, consecutive ids stay together."""
+    count = _block_count(spark, arc_count)
+    return Blocks(spark, _Owners(count, max(1, vertex_count // (count * _RUNS_PER_BLOCK))))
+
+
 @contextmanager
 def graph_blocks(
     arcs: DataFrame,
@@ -256,9 +288,7 @@ def graph_blocks(
         vertices: One column with each vertex once, all the ends of the arcs among them.
         adapt: Changes each block's ``graph`` to suit the loop, before it is cached.
     """
-    spark, arcs = arcs.sparkSession, arcs.dropna()
-    count = _block_count(spark, arc_count)
-    blocks = Blocks(spark, _Owners(count, max(1, vertex_count // (count * _RUNS_PER_BLOCK))))
+    blocks, arcs = empty_blocks(arcs.sparkSession, arc_count, vertex_count), arcs.dropna()
     hubs = np.array([row.dst for row in likely_hot_keys(arcs, "dst").collect()], np.int64)
 
     def holder(src: np.ndarray, dst: np.ndarray, _: np.ndarray) -> np.ndarray:

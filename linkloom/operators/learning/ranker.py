@@ -32,7 +32,12 @@ def best_candidate(score: Column) -> Column:
     return F.max_by("candidate", F.struct(score, "candidate"))
 
 
-def _fit_logistic(examples: DataFrame, features: Sequence[str], weight: str) -> Column:
+def coarse_score(features: Sequence[str], weights: Sequence[float]) -> Column:
+    """A :func:`linear_score` in billionths, so that no tie hangs on the order of a sum."""
+    return F.floor(linear_score(features, weights) * 1e9 + 0.5)
+
+
+def _fit_logistic(examples: DataFrame, features: Sequence[str], weight: str) -> list[float]:
     """Examples that agree to one decimal are counted first, so the solver's passes stay small."""
     cell = {f"x{n}": F.round(F.expr(feature), 1) for n, feature in enumerate(features)}
     training = (
@@ -42,16 +47,14 @@ def _fit_logistic(examples: DataFrame, features: Sequence[str], weight: str) ->
         .select(_feature_vector(list(cell)), F.expr("double(is_hit) AS label"), "count")
     )
     model = LogisticRegression(weightCol="count", regParam=1e-4, tol=1e-5, maxIter=40).fit(training)
-    # Coarse scores keep ties between candidates from hanging on the order of a sum.
-    return F.floor(linear_score(features, model.coefficients.toArray().round(4)) * 1e9 + 0.5)
+    return model.coefficients.toArray().round(4).tolist()
 
 
-def fit_ranker(
-    examples: DataFrame, features: Sequence[str], plain_rule: Column, weight: str = "1"
-) -> Column:
-    """Fit a regularised logistic model of ``is_hit``, and return its score.
+def fit_weights(
+    examples: DataFrame, features: Sequence[str], weight: str = "1"
+) -> list[float] | None:
+    """Fit a regularised logistic model of ``is_hit``; None if the examples lack hits or misses.
 
-    ``plain_rule`` is returned only where no model exists: when the examples lack hits or misses.
     ``weight`` is SQL for the number of cases that an example stands for.
     """
     with scratch_scope(examples.sparkSession):
@@ -59,4 +62,12 @@ def fit_ranker(
         if 0 < stored.metrics["hits"] < stored.rows:
             return _fit_logistic(stored.frame, features, weight)
     _log.warning("the examples do not show both outcomes; ranking by the plain rule")
-    return plain_rule
+    return None
+
+
+def fit_ranker(
+    examples: DataFrame, features: Sequence[str], plain_rule: Column, weight: str = "1"
+) -> Column:
+    """The score of the model that :func:`fit_weights` finds, or ``plain_rule`` if there is none."""
+    weights = fit_weights(examples, features, weight)
+    return plain_rule if weights is None else coarse_score(features, weights)
