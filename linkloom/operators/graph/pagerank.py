@@ -16,7 +16,7 @@ from linkloom.functions.arrays import Columns, reduce_by
 from linkloom.operators.graph.blocks import Blocks, graph_blocks, suits_blocks
 from linkloom.operators.graph.edges import triplets, weighted_degrees
 from linkloom.operators.graph.iteration import advance, cached_arcs, repeated, stretches
-from linkloom.operators.graph.spreading import Rule, spread
+from linkloom.operators.graph.spreading import Rule, divide_by_source, spread
 from linkloom.operators.joins import lookup_join
 from linkloom.operators.records import sum_columns
 from linkloom.sources.scratch import Snapshot, snapshot
@@ -86,6 +86,18 @@ class LinkGraph:
         finally:
             stored.discard()
 
+    @contextmanager
+    def share_blocks(self) -> Iterator[Blocks]:
+        """Lay out the arcs of :meth:`shares`. They travel with their weights, which pack better."""
+        edges, vertices = self.edges.frame.where("dst IS NOT NULL"), self.vertices.frame
+        ends = "src", "dst"
+        if not _has_numbers(edges):
+            edges = triplets(edges, vertices.select("vertex_id", "number"))
+            ends = "src_number AS src", "dst_number AS dst"
+        with self.blocks(edges.selectExpr(*ends, "nvl(double(weight), 0) AS weight")) as blocks:
+            divide_by_source(blocks, vertices.selectExpr("number", "double(out_weight)"))
+            yield blocks
+
     def finish(self, ranks: DataFrame) -> DataFrame:
         """Free the edges, and join the final ranks, keyed by number in ``src``, to the vertices."""
         self.edges.discard()
@@ -118,7 +130,8 @@ def _rank_in_blocks(
     rule = Rule(lambda share, rank: [share * rank], lambda to, got: reduce_by([to], got), update)
 
     def steps(ranks: DataFrame, times: int = 1) -> DataFrame:
-        given = ["rank", *(name for name in history if name in ranks.columns)]
+        # Earlier ranks that these iterations would push out of the history need not be sent.
+        given = ["rank", *(name for name in history[:-times] if name in ranks.columns)]
         made = ["rank", *history][: len(given) + times]
         schema = f"src BIGINT, {', '.join(f'{name} DOUBLE' for name in made)}, earns BOOLEAN"
         ranked = spread(blocks, rule, ranks.select("src", *given), times, schema, earners)
@@ -137,12 +150,11 @@ def rank_step(
     in the table without an outer join, and tells the aggregate whether it earns the reset share.
     The same arc hands on the ranks of earlier iterations, under the names in ``history``.
     """
-    arcs = graph.shares()
-    if suits_blocks(arcs, graph.edges.rows):
-        with graph.blocks(arcs.withColumn("share", F.expr("nvl(double(share), 0)"))) as blocks:
+    if suits_blocks(graph.vertices.frame.selectExpr("number AS src"), graph.edges.rows):
+        with graph.share_blocks() as blocks:
             yield _rank_in_blocks(blocks, graph, settings, trusted, history)
         return
-    arcs = arcs.withColumn("trusted", F.lit(trusted is None))
+    arcs = graph.shares().withColumn("trusted", F.lit(trusted is None))
     if trusted is not None:
         anchors = graph.vertices.frame.withColumn("trusted", trusted)
         arcs = arcs.unionByName(

@@ -60,6 +60,29 @@ def _updated(rule: Rule, block: Block) -> Columns:
     return rule.update(values, *stacked(combined, [np.searchsorted(graph.ids, hubs), *for_hubs]))
 
 
+def _share_divisors(block: Block) -> dict:
+    (own, holders, _), (divisors,) = block.kept["graph"].copies, block.own_rows("divisors")
+    block.send("divisors", holders, divisors[own])
+    return {"divisors": divisors}
+
+
+def _divide(block: Block) -> dict:
+    graph = block.kept["graph"]
+    divisors = np.append(block.kept["divisors"], *block.received("divisors"))
+    divisors[divisors == 0] = np.inf
+    for arcs in (graph.arcs, graph.hub_arcs):
+        arcs[2] = arcs[2] / divisors[arcs[0]]
+    return {"graph": graph}
+
+
+def divide_by_source(blocks: Blocks, divisors: DataFrame) -> None:
+    """Divide each arc's value by a double of its source, without moving the arcs; by 0 gives 0."""
+    shared = blocks.run(_share_divisors, blocks.layout, blocks.deal(divisors, "divisors"))
+    blocks.layout, _ = blocks.run(_divide, blocks.layout, *shared)
+    blocks.layout.count()
+    blocks.release(blocks.layout)
+
+
 def spread(
     blocks: Blocks, rule: Rule, state: DataFrame, times: int, schema: str, fixed: RDD | None = None
 ) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 
 from linkloom.operators.graph.blocks import BLOCKS_FROM_ARCS
 from linkloom.operators.graph.iteration import CachedArcs
-from linkloom.operators.joins import HOT_KEY_ROWS
+from linkloom.operators.joins import HOT_KEY_ROWS, HotKeys
 from linkloom.sources.scratch import scratch_scope
 from tests import awkward_tables, sessions
 from tests.support import AS_IF_LARGE, Tables, session_settings
@@ -48,6 +48,20 @@ def passes(monkeypatch):
     return made
 
 
+@pytest.fixture
+def shuffled(spark, monkeypatch):
+    """Turn broadcasts off, and list the key of every lookup that has to shuffle its rows."""
+    keys, scatter = [], HotKeys.scatter
+
+    def counted(hot, rows, key):
+        keys.append(key)
+        return scatter(hot, rows, key)
+
+    monkeypatch.setattr(HotKeys, "scatter", counted)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield keys
+
+
 @pytest.fixture
 def in_blocks(spark):
     """Lay out a few hundred arcs as several blocks, with the busiest vertices as hubs."""

@@ -49,3 +49,11 @@ def test_pages_drop_out_across_a_restart(spark, in_blocks, passes, tmp_path):
 
     assert not passes and "page1002" not in ranks
     assert ranks == approx(ranks_from_rows(links, settings=settings), rel=1e-12)
+
+
+def test_shares_are_worked_out_without_joining_the_links(spark, in_blocks, shuffled):
+    edges = clustered_edges() + CHAIN
+    ranks = converged_page_rank(edge_table(spark, edges), tolerance=0.05)
+
+    assert as_dict(ranks) == approx(brute_force.page_rank(edges, iterations=300), rel=0.05)
+    assert not shuffled
