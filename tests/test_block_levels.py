@@ -1,8 +1,9 @@
 """Louvain levels of large graphs, and what is made of them, with few joins of the edges."""
 
-from linkloom.operators.graph import components
+from linkloom.operators.graph import components, louvain
+from linkloom.operators.graph.weighted_graph import WeightedGraph
 from linkloom.sources.tables import literal_table
-from tests.support import as_dict, edge_table
+from tests.support import as_dict, clustered_edges, edge_table, rows_of
 
 LABELS = "vertex_id BIGINT, community BIGINT"
 
@@ -18,3 +19,14 @@ def test_repeated_edges_are_labelled_once_when_communities_are_split(spark, monk
 
     assert as_dict(pieces) == {1: 1, 2: 1, 3: 3, 4: 3, 5: 5}
     assert [each.count() for each in labelled] == [3]
+
+
+def test_blocks_compress_their_graph_without_a_join_of_the_edges(spark, in_blocks, shuffled):
+    alone = spark.sql("SELECT 7000L AS vertex_id")
+    graph = WeightedGraph.build(edge_table(spark, clustered_edges()), alone)
+    level = louvain.run_level(graph, louvain.LouvainSettings(max_cycles=2))
+    assert not shuffled
+
+    joined = graph.compress(level.labels)
+    for made, expected in zip(vars(level.compressed).values(), vars(joined).values(), strict=True):
+        assert sorted(rows_of(made.frame)) == sorted(rows_of(expected.frame))
