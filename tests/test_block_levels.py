@@ -30,3 +30,13 @@ def test_blocks_compress_their_graph_without_a_join_of_the_edges(spark, in_block
     joined = graph.compress(level.labels)
     for made, expected in zip(vars(level.compressed).values(), vars(joined).values(), strict=True):
         assert sorted(rows_of(made.frame)) == sorted(rows_of(expected.frame))
+
+
+def test_a_hierarchy_joins_each_level_once(spark, shuffled):
+    halved = "id AS vertex_id", "id div 2 AS community"
+    halves = (spark.range(16 >> n).selectExpr(*halved) for n in range(4))
+    levels = [louvain.Level(n, labels, None, 0, 0, 0, 0) for n, labels in enumerate(halves)]
+    expected = [(vertex, n, vertex >> (n + 1)) for vertex in range(16) for n in range(4)]
+
+    assert sorted(rows_of(louvain.hierarchy(levels))) == expected
+    assert len(shuffled) == 3
