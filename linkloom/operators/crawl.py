@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from linkloom.functions.text import first_segment
 from linkloom.operators.graph.louvain import detect_communities
+from linkloom.operators.graph.numbering import VertexNumbers
 from linkloom.operators.graph.pagerank import page_rank
 from linkloom.operators.ranking import top_per_group, with_position
 from linkloom.operators.records import sum_columns
@@ -80,14 +81,18 @@ def top_pages(ranks: DataFrame, by: str, limit: int) -> DataFrame:
 def community_leading_pages(links: DataFrame, limit: int = 3) -> DataFrame:
     """Find communities of pages, and list each one's size, total rank and best pages."""
     merged = snapshot(sum_columns(links, "src", "dst")).frame
+    # Both methods work on the same numbers, so the links are joined to the pages only once.
+    numbers = VertexNumbers.assign(merged)
+    edges = snapshot(numbers.encode(merged)).frame
     ranked = snapshot(
-        detect_communities(merged)
-        .join(page_rank(merged, keep_all=True), "vertex_id")
+        detect_communities(edges)
+        .join(page_rank(edges, keep_all=True), "vertex_id")
         .selectExpr("community", "vertex_id AS page", "rank")
     ).frame
     totals = ranked.groupBy("community").agg(
         F.expr("count(1) AS pages"), F.expr("sum(rank) AS total_rank")
     )
-    return totals.join(top_pages(ranked, "community", limit), "community").select(
+    leaders = totals.join(top_pages(ranked, "community", limit), "community").select(
         "community", "pages", "total_rank", "place", "page", "rank"
     )
+    return numbers.decode(snapshot(leaders).frame, "community", "page")

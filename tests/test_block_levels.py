@@ -1,6 +1,8 @@
 """Louvain levels of large graphs, and what is made of them, with few joins of the edges."""
 
+from linkloom.operators.crawl import community_leading_pages
 from linkloom.operators.graph import components, louvain
+from linkloom.operators.graph.pagerank import LinkGraph
 from linkloom.operators.graph.weighted_graph import WeightedGraph
 from linkloom.sources.tables import literal_table
 from tests.support import as_dict, clustered_edges, edge_table, rows_of
@@ -40,3 +42,12 @@ def test_a_hierarchy_joins_each_level_once(spark, shuffled):
 
     assert sorted(rows_of(louvain.hierarchy(levels))) == expected
     assert len(shuffled) == 3
+
+
+def test_leading_pages_are_ranked_under_the_numbers_of_their_communities(spark, monkeypatch):
+    ranked, build = [], LinkGraph.build
+    monkeypatch.setattr(LinkGraph, "build", lambda *given: ranked.append(given[0]) or build(*given))
+    leaders = community_leading_pages(edge_table(spark, ["ab", "ba", "yx"], "STRING"), limit=1)
+
+    assert as_dict(leaders.select("page", "pages")) == {"a": 2, "x": 2}
+    assert [dict(edges.dtypes)["src"] for edges in ranked] == ["bigint"]
