@@ -1,11 +1,15 @@
 """Louvain levels of large graphs, and what is made of them, with few joins of the edges."""
 
+import pytest
+
 from linkloom.operators.crawl import community_leading_pages
 from linkloom.operators.graph import components, louvain
+from linkloom.operators.graph.blocks import BLOCKS_FROM_ARCS
 from linkloom.operators.graph.pagerank import LinkGraph
 from linkloom.operators.graph.weighted_graph import WeightedGraph
-from linkloom.sources.tables import literal_table
-from tests.support import as_dict, clustered_edges, edge_table, rows_of
+from linkloom.plans import communities
+from linkloom.sources.tables import SCHEMAS, literal_table
+from tests.support import as_dict, clustered_edges, edge_table, rows_of, session_settings
 
 LABELS = "vertex_id BIGINT, community BIGINT"
 
@@ -51,3 +55,23 @@ def test_leading_pages_are_ranked_under_the_numbers_of_their_communities(spark,
 
     assert as_dict(leaders.select("page", "pages")) == {"a": 2, "x": 2}
     assert [dict(edges.dtypes)["src"] for edges in ranked] == ["bigint"]
+
+
+@pytest.fixture
+def two_pairs(spark, tmp_path):
+    """A folder of tables with two separate edges, which are enough for a block."""
+    tables = {
+        "edge_lines": [(1, "1\t2\t3"), (2, "3\t4\t3")],
+        "graph_edges": [(1, 2, 3, None), (3, 4, 3, None)],
+        "graph_vertices": [(1, 7), (2, 8), (3, 9), (4, 9)],
+    }
+    for name, rows in tables.items():
+        literal_table(spark, rows, SCHEMAS[name]).write.parquet(f"{tmp_path}/{name}.parquet")
+    with session_settings(spark, {BLOCKS_FROM_ARCS: "8"}):
+        yield str(tmp_path)
+
+
+def test_saved_levels_join_no_labels_to_the_edges(spark, two_pairs, shuffled):
+    result = communities.louvain_levels(spark, two_pairs)
+    assert as_dict(result.select("vertex_id", "community")) == {1: 1, 2: 1, 3: 3, 4: 3}
+    assert "dst" not in shuffled
