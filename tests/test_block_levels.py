@@ -75,3 +75,9 @@ def test_saved_levels_join_no_labels_to_the_edges(spark, two_pairs, shuffled):
     result = communities.louvain_levels(spark, two_pairs)
     assert as_dict(result.select("vertex_id", "community")) == {1: 1, 2: 1, 3: 3, 4: 3}
     assert "dst" not in shuffled
+
+
+def test_a_warm_start_joins_no_labels_to_the_edges(spark, two_pairs, shuffled):
+    result = communities.louvain_warm_start(spark, two_pairs)
+    assert as_dict(result) == {1: 7, 2: 7, 3: 9, 4: 9}
+    assert "dst" not in shuffled
