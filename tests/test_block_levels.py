@@ -81,3 +81,9 @@ def test_a_warm_start_joins_no_labels_to_the_edges(spark, two_pairs, shuffled):
     result = communities.louvain_warm_start(spark, two_pairs)
     assert as_dict(result) == {1: 7, 2: 7, 3: 9, 4: 9}
     assert "dst" not in shuffled
+
+
+def test_the_history_joins_no_labels_to_the_edges(spark, two_pairs, shuffled):
+    result = communities.louvain_quality_history(spark, two_pairs)
+    assert rows_of(result.select("modularity", "communities")) == [(0.5, 2)]
+    assert "dst" not in shuffled
