@@ -87,3 +87,9 @@ def test_the_history_joins_no_labels_to_the_edges(spark, two_pairs, shuffled):
     result = communities.louvain_quality_history(spark, two_pairs)
     assert rows_of(result.select("modularity", "communities")) == [(0.5, 2)]
     assert "dst" not in shuffled
+
+
+def test_a_level_before_a_stop_joins_no_labels_to_the_edges(spark, two_pairs, shuffled):
+    result = communities.louvain_resume(spark, two_pairs)
+    assert as_dict(result) == {1: 1, 2: 1, 3: 3, 4: 3}
+    assert "dst" not in shuffled
