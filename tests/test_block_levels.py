@@ -93,3 +93,9 @@ def test_a_level_before_a_stop_joins_no_labels_to_the_edges(spark, two_pairs, sh
     result = communities.louvain_resume(spark, two_pairs)
     assert as_dict(result) == {1: 1, 2: 1, 3: 3, 4: 3}
     assert "dst" not in shuffled
+
+
+def test_the_text_export_joins_no_labels_to_the_edges(spark, two_pairs, shuffled):
+    result = communities.louvain_text_export(spark, two_pairs)
+    assert as_dict(result.groupBy("kind").count()) == {"vertex": 4, "edge": 2}
+    assert "dst" not in shuffled
