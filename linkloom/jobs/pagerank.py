@@ -19,6 +19,7 @@ from linkloom.operators.graph.pagerank import (
     rank_step,
     sources_at_one,
 )
+from linkloom.operators.joins import kept_by_key
 from linkloom.sources import files
 from linkloom.sources.adjacency_lists import listed_links, parse_adjacency_lists
 from linkloom.sources.merged_table import MergedTable
@@ -105,9 +106,9 @@ class RestartableRanking:
     def _iterate(self, graph: LinkGraph, done: int, last: int) -> None:
         pages = graph.vertices.frame.selectExpr("number AS src", "vertex_id AS page")
         state = self.ranks(done).join(pages, "page") if done else sources_at_one(graph)
-        with rank_step(graph, self.settings, trusted=None) as step:
+        with rank_step(graph, self.settings, None) as step, kept_by_key(pages, "src") as names:
             for number in range(done + 1, last + 1):
-                ranks = step(state.select("src", "rank")).join(pages, "src")
+                ranks = step(state.select("src", "rank")).join(names, "src")
                 files.set_aside(self.spark, self._path(number))
                 state = files.write_table(
                     ranks.selectExpr(f"{number} AS iteration", "src", "page", "rank"),

@@ -7,6 +7,8 @@ themselves, and broadcast only a side that is within the session's size limit.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import lru_cache
 
@@ -167,6 +169,21 @@ def lookup_join(
     return hot.scatter(rows, key).join(copies, hot.join_columns(key), how).drop(SHARD)
 
 
+@contextmanager
+def kept_by_key(table: DataFrame, key: str) -> Iterator[DataFrame]:
+    """A stored table that many joins on its unique key can use without shuffling it again."""
+    if fits_broadcast(table):
+        yield table
+        return
+    kept = table.repartition(shuffle_partitions(table.sparkSession), key).sortWithinPartitions(key)
+    try:
+        # The planner learns how a cached table is partitioned only once it has been filled.
+        kept.persist().write.format("noop").mode("append").save()
+        yield kept
+    finally:
+        kept.unpersist()
+
+
 def with_group_totals(rows: DataFrame, key: str, *totals: Column) -> DataFrame:
     """Attach aggregates of each group to its members, as a window would, without gathering them.
 

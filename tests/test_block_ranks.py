@@ -7,6 +7,7 @@ from linkloom.jobs.pagerank import RestartableRanking
 from linkloom.operators.graph.blocks import BLOCKS_FROM_ARCS
 from linkloom.operators.graph.convergence import converged_page_rank
 from linkloom.operators.graph.pagerank import RankSettings, page_rank
+from linkloom.operators.joins import kept_by_key
 from linkloom.sources.tables import literal_table
 from tests import brute_force
 from tests.support import as_dict, clustered_edges, edge_table, session_settings
@@ -57,3 +58,13 @@ def test_shares_are_worked_out_without_joining_the_links(spark, in_blocks, shuff
 
     assert as_dict(ranks) == approx(brute_force.page_rank(edges, iterations=300), rel=0.05)
     assert not shuffled
+
+
+def test_names_stay_in_place_for_the_joins_of_all_iterations(spark, as_if_large):
+    pages = spark.range(50).selectExpr("id * 3 AS src", "string(id) AS page")
+    with kept_by_key(pages, "src") as names:
+        joined = spark.range(20).selectExpr("id * 6 AS src").join(names, "src")
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert plan.split("InMemoryRelation")[0].count("Exchange") == 1
+        assert as_dict(joined) == {6 * n: str(2 * n) for n in range(20)}
+    assert not names.is_cached
