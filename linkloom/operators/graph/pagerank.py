@@ -90,11 +90,14 @@ class LinkGraph:
     def share_blocks(self) -> Iterator[Blocks]:
         """Lay out the arcs of :meth:`shares`. They travel with their weights, which pack better."""
         edges, vertices = self.edges.frame.where("dst IS NOT NULL"), self.vertices.frame
-        ends = "src", "dst"
-        if not _has_numbers(edges):
-            edges = triplets(edges, vertices.select("vertex_id", "number"))
-            ends = "src_number AS src", "dst_number AS dst"
-        with self.blocks(edges.selectExpr(*ends, "nvl(double(weight), 0) AS weight")) as blocks:
+        weight, numbers = "nvl(double(weight), 0) AS weight", vertices.select("number")
+        if _has_numbers(edges):
+            arcs = edges.selectExpr("src", "dst", weight)
+            laid_out = graph_blocks(arcs, self.edges.rows, numbers, self.vertices.rows)
+        else:
+            arcs = triplets(edges, vertices.select("vertex_id", "number"))
+            laid_out = self.blocks(arcs.selectExpr("src_number src", "dst_number dst", weight))
+        with laid_out as blocks:
             divide_by_source(blocks, vertices.selectExpr("number", "double(out_weight)"))
             yield blocks
 

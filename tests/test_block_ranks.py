@@ -6,7 +6,7 @@ from pytest import approx
 from linkloom.jobs.pagerank import RestartableRanking
 from linkloom.operators.graph.blocks import BLOCKS_FROM_ARCS
 from linkloom.operators.graph.convergence import converged_page_rank
-from linkloom.operators.graph.pagerank import RankSettings, page_rank
+from linkloom.operators.graph.pagerank import LinkGraph, RankSettings, page_rank
 from linkloom.operators.joins import kept_by_key
 from linkloom.sources.tables import literal_table
 from tests import brute_force
@@ -68,3 +68,10 @@ def test_names_stay_in_place_for_the_joins_of_all_iterations(spark, as_if_large)
         assert plan.split("InMemoryRelation")[0].count("Exchange") == 1
         assert as_dict(joined) == {6 * n: str(2 * n) for n in range(20)}
     assert not names.is_cached
+
+
+def test_numbered_edges_are_laid_out_without_a_second_copy(spark, in_blocks, monkeypatch):
+    monkeypatch.setattr(LinkGraph, "blocks", None)
+    links, settings = edge_table(spark, clustered_edges()), RankSettings(iterations=1)
+    expected = ranks_from_rows(links, settings=settings, keep_all=True)
+    assert ranks_of(links, settings=settings, keep_all=True) == approx(expected, rel=1e-12)
