@@ -5,10 +5,15 @@ from dataclasses import replace
 import pytest
 
 from linkloom.operators.graph import louvain
+from linkloom.operators.graph.blocks import Blocks
 from linkloom.operators.graph.weighted_graph import WeightedGraph
+from linkloom.sources.tables import literal_table
+from tests import brute_force
 from tests.support import clustered_edges, edge_table, physical_plan, rows_of
 
 EDGES = [*clustered_edges(), (8000, 8000, 5), (8001, 8001, 1), (8001, 8002, 9)]
+NETWORK = brute_force.adjacency(EDGES, [7000])
+LABELS = "vertex_id BIGINT, community BIGINT"
 ONE_PASS = louvain.LouvainSettings(max_cycles=2)
 
 
@@ -18,6 +23,19 @@ def graph(spark, in_blocks):
     return WeightedGraph.build(edge_table(spark, EDGES), spark.sql("SELECT 7000L AS vertex_id"))
 
 
+@pytest.fixture
+def dealt(monkeypatch):
+    """By topic, the latest rows that were dealt to blocks and the parcels that they became."""
+    tables, deal = {}, Blocks.deal
+
+    def noted(blocks, rows, topic, *given, **named):
+        tables[topic] = rows, deal(blocks, rows, topic, *given, **named)
+        return tables[topic][1]
+
+    monkeypatch.setattr(Blocks, "deal", noted)
+    return tables
+
+
 def test_the_states_of_a_level_need_no_join_by_vertex(graph):
     level = louvain.run_level(graph, ONE_PASS)
     assert physical_plan(level.states()).count("Join") == 1
@@ -25,3 +43,21 @@ def test_the_states_of_a_level_need_no_join_by_vertex(graph):
     joined = replace(level, members=None).states()
     assert level.states().dtypes == joined.dtypes
     assert sorted(rows_of(level.states())) == sorted(rows_of(joined))
+
+
+def test_first_labels_are_joined_neither_before_nor_after_the_moves(spark, graph, dealt):
+    groups = {vertex: 9000 + vertex % 7 for vertex in NETWORK if vertex % 5}
+    start = literal_table(spark, [*groups.items(), (8000, None), (123456, 1)], LABELS)
+    level = louvain.run_level(graph, ONE_PASS, start)
+    assert not any("Join" in physical_plan(rows) for rows, _ in dealt.values())
+    assert "Join" not in physical_plan(level.changes())
+
+    first = {vertex: groups.get(vertex, vertex) for vertex in NETWORK}
+    last = brute_force.move_cycle(NETWORK, brute_force.move_cycle(NETWORK, first, min), max)
+    expected = [(vertex, last[vertex], last[vertex] != first[vertex]) for vertex in sorted(last)]
+    assert sorted(rows_of(level.changes())) == expected
+
+
+def test_a_vertex_that_the_start_lists_twice_is_reported_twice(spark, graph):
+    level = louvain.run_level(graph, ONE_PASS, literal_table(spark, [(7000, 9000)] * 2, LABELS))
+    assert rows_of(level.changes().where("vertex_id = 7000")) == [(7000, 9000, False)] * 2
