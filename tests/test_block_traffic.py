@@ -4,9 +4,10 @@ from dataclasses import replace
 
 import pytest
 
-from linkloom.operators.graph import louvain
+from linkloom.operators.graph import block_moves, louvain, weighted_graph
 from linkloom.operators.graph.blocks import Blocks
 from linkloom.operators.graph.weighted_graph import WeightedGraph
+from linkloom.sources.scratch import snapshot
 from linkloom.sources.tables import literal_table
 from tests import brute_force
 from tests.support import clustered_edges, edge_table, physical_plan, rows_of
@@ -36,6 +37,24 @@ def dealt(monkeypatch):
     return tables
 
 
+@pytest.fixture
+def stored(graph, monkeypatch):
+    """The rows that moves and compression store, in order."""
+    tables = []
+
+    def noted(rows, **metrics):
+        tables.append(rows)
+        return snapshot(rows, **metrics)
+
+    for module in (block_moves, weighted_graph):
+        monkeypatch.setattr(module, "snapshot", noted)
+    return tables
+
+
+def contents(graph):
+    return sorted(rows_of(graph.edges.frame)), sorted(rows_of(graph.vertices.frame))
+
+
 def test_the_states_of_a_level_need_no_join_by_vertex(graph):
     level = louvain.run_level(graph, ONE_PASS)
     assert physical_plan(level.states()).count("Join") == 1
@@ -61,3 +80,13 @@ def test_first_labels_are_joined_neither_before_nor_after_the_moves(spark, graph
 def test_a_vertex_that_the_start_lists_twice_is_reported_twice(spark, graph):
     level = louvain.run_level(graph, ONE_PASS, literal_table(spark, [(7000, 9000)] * 2, LABELS))
     assert rows_of(level.changes().where("vertex_id = 7000")) == [(7000, 9000, False)] * 2
+
+
+def test_a_long_level_restarts_from_bare_labels_and_joins_no_loops(graph, stored, monkeypatch):
+    monkeypatch.setattr(block_moves, "_CYCLES_PER_SNAPSHOT", 2)
+    level = louvain.run_level(graph, louvain.LouvainSettings(max_cycles=4))
+    assert stored[0].columns == ["src", "community"]
+    assert not any("Join" in physical_plan(rows) for rows in stored)
+
+    assert all(changed == (vertex != label) for vertex, label, changed in rows_of(level.changes()))
+    assert contents(level.compressed) == contents(graph.compress(level.labels))
