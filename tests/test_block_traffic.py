@@ -90,3 +90,13 @@ def test_a_long_level_restarts_from_bare_labels_and_joins_no_loops(graph, stored
 
     assert all(changed == (vertex != label) for vertex, label, changed in rows_of(level.changes()))
     assert contents(level.compressed) == contents(graph.compress(level.labels))
+
+
+def test_a_restart_joins_no_labels_to_the_saved_edges(graph, shuffled):
+    grouped = "IF(vertex_id = 7000, vertex_id, pmod(vertex_id, 7)) AS community"
+    labels = graph.vertices.frame.selectExpr("vertex_id", grouped)
+    level = louvain.Level(0, labels, graph.edges.frame, 0, 3, graph.vertices.rows, 8)
+    rebuilt = louvain.graph_after(level)
+    assert not shuffled
+
+    assert contents(rebuilt) == contents(graph.compress(labels))
