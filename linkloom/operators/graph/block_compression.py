@@ -48,7 +48,7 @@ def compress_in_blocks(
     labels = labels.select("vertex_id", "community")
     arcs, vertices = edges.select("src", "dst", "weight"), labels.select("vertex_id")
     with graph_blocks(arcs, edge_count, vertices, vertex_count) as blocks:
-        inputs = blocks.layout, blocks.deal(labels.dropna(), "labels")
+        inputs = blocks.layout, blocks.deal(labels.dropna(), "labels", rising=0)
         shared = blocks.relay(_share_labels, *inputs)
         between = blocks.table(_community_edges, _EDGE_SCHEMA, *inputs, shared)
         return WeightedGraph.build(between, labels.selectExpr("community AS vertex_id"))

@@ -256,7 +256,7 @@ class BlockMoves:
     def __init__(self, blocks: Blocks, gain: _Gain, vertices: DataFrame, start: DataFrame | None):
         self._blocks, self._gain, self._stored = blocks, gain, None
         weights = vertices.select("vertex_id", "degree", "internal_weight").dropna()
-        self._weights = blocks.deal(weights, "weights")
+        self._weights = blocks.deal(weights, "weights", rising=0)
         self._first_labels, self._moves = self._deal_labels(start), 0
         self._start_from(self._first_labels)
 
@@ -298,7 +298,7 @@ class BlockMoves:
         if labels is None:
             return []
         rows = labels.selectExpr("bigint(src) AS src", "bigint(nvl(community, src)) AS community")
-        return [self._blocks.deal(rows.dropna(), "start")]
+        return [self._blocks.deal(rows.dropna(), "start", rising=0)]
 
     def _start_from(self, labels: list[RDD]) -> None:
         inputs = self._blocks.layout, self._weights, *labels

@@ -191,13 +191,21 @@ class Blocks:
         """How many blocks there are."""
         return self._owners.count
 
-    def deal(self, rows: DataFrame, topic: str, key: Callable | None = None) -> RDD:
-        """Send rows without nulls to the owners of their ``key``, or of their first column."""
+    def deal(
+        self, rows: DataFrame, topic: str, key: Callable | None = None, rising: int | None = None
+    ) -> RDD:
+        """Send rows without nulls to the owners of their ``key``, or of their first column.
+
+        Args:
+            rising: The number of an integer column to sort parcels by, so that it packs as gaps.
+        """
         owners, kinds = self._owners, {"bigint": np.int64, "double": np.float64, "boolean": bool}
         no_rows = {topic: [pack(np.empty(0, kinds[kind])) for _, kind in rows.dtypes]}
 
         def parcels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for columns in _gathered(batches):
+                if rising is not None:
+                    columns = picked(columns, order_by(columns[rising]))
                 block = Block(owners, 0)
                 block.send(topic, owners(key(*columns) if key else columns[0]), *columns)
                 yield pa.record_batch([[cloudpickle.dumps(block.parcels())]], ["parcels"])
@@ -295,7 +303,10 @@ def graph_blocks(
         return np.where(positions(dst, hubs) >= 0, src, dst)
 
     try:
-        dealt = blocks.deal(arcs, "arcs", holder), blocks.deal(vertices.dropna(), "vertices")
+        dealt = (
+            blocks.deal(arcs, "arcs", holder, rising=1),
+            blocks.deal(vertices.dropna(), "vertices", rising=0),
+        )
         laid_out = blocks.run(partial(_lay_out, hubs), *dealt)
         blocks.layout, _ = blocks.run(partial(_note_copies, adapt), *laid_out)
         blocks.layout.count()

@@ -6,6 +6,7 @@ import pytest
 
 from linkloom.operators.graph import block_moves, louvain, weighted_graph
 from linkloom.operators.graph.blocks import Blocks
+from linkloom.operators.graph.cycles import first_state
 from linkloom.operators.graph.weighted_graph import WeightedGraph
 from linkloom.sources.scratch import snapshot
 from linkloom.sources.tables import literal_table
@@ -100,3 +101,12 @@ def test_a_restart_joins_no_labels_to_the_saved_edges(graph, shuffled):
     assert not shuffled
 
     assert contents(rebuilt) == contents(graph.compress(labels))
+
+
+def test_scattered_ids_reach_their_blocks_in_under_a_byte_each(spark, in_blocks, dealt):
+    ends = "pmod(xxhash64(id), 50000) AS src", "pmod(xxhash64(id, 1), 50000) AS dst"
+    graph = WeightedGraph.build(spark.range(50000).selectExpr(*ends, "1L AS weight"))
+    with block_moves.block_moves(graph, first_state(graph, None)):
+        for topic, column, rows in [("arcs", 1, 100000), ("vertices", 0, graph.vertices.rows)]:
+            parcels = [topics[topic] for _, (_, topics) in dealt[topic][1].collect()]
+            assert sum(len(parcel[column][-1]) for parcel in parcels) < rows
