@@ -7,6 +7,7 @@ import pytest
 from linkloom.operators.graph import block_moves, louvain, weighted_graph
 from linkloom.operators.graph.blocks import Blocks
 from linkloom.operators.graph.cycles import first_state
+from linkloom.operators.graph.local_moving import one_pass
 from linkloom.operators.graph.weighted_graph import WeightedGraph
 from linkloom.sources.scratch import snapshot
 from linkloom.sources.tables import literal_table
@@ -110,3 +111,15 @@ def test_scattered_ids_reach_their_blocks_in_under_a_byte_each(spark, in_blocks,
         for topic, column, rows in [("arcs", 1, 100000), ("vertices", 0, graph.vertices.rows)]:
             parcels = [topics[topic] for _, (_, topics) in dealt[topic][1].collect()]
             assert sum(len(parcel[column][-1]) for parcel in parcels) < rows
+
+
+def test_a_single_pass_does_not_deliver_its_last_moves(graph, monkeypatch):
+    delivered, total = [], Blocks.total
+    monkeypatch.setattr(Blocks, "total", lambda *given: delivered.append(given[1]) or total(*given))
+    result = one_pass(graph)
+    assert not delivered
+
+    first = brute_force.move_cycle(NETWORK, {vertex: vertex for vertex in NETWORK}, min)
+    second = brute_force.move_cycle(NETWORK, first, max)
+    expected = [(vertex, first[vertex], second[vertex]) for vertex in sorted(NETWORK)]
+    assert sorted(rows_of(result)) == expected
