@@ -46,16 +46,24 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _LABELS = "vertex_id BIGINT, community BIGINT"
 _COLOURS = "src BIGINT, ancestor BIGINT, descendant BIGINT, before BIGINT"
 
+# No vertex has this number. It stands for any vertex outside the component that an arc comes from.
+_OUTSIDE = -1
 
-def _best_linked_first(arcs: DataFrame) -> VertexNumbers:
-    """Numbers that put the first one into the largest component, if there is a very large one."""
+
+def _best_linked_first(arcs: DataFrame) -> tuple[VertexNumbers, Snapshot]:
+    """Numbers that put the first one into the largest component, if there is a very large one.
+
+    Also returns the inner vertices, which have weight both in and out. Theirs are the lowest.
+    """
     ranked = weighted_degrees(arcs).selectExpr(
         "vertex_id",
         "-floor(log2(1 + double(in_weight) * out_weight)) AS tier",
         "xxhash64(vertex_id) AS draw",
     )
     numbered = with_position(ranked, [], ["tier", "draw", "vertex_id"])
-    return VertexNumbers(snapshot(numbered.select("vertex_id", "position")).frame)
+    stored = snapshot(numbered.drop("draw")).frame
+    inner = snapshot(stored.where("tier < 0").selectExpr("position AS vertex_id"))
+    return VertexNumbers(stored.drop("tier")), inner
 
 
 def _jump(colours: DataFrame) -> DataFrame:
@@ -85,14 +93,12 @@ def _colouring(
 ) -> Iterator[Callable[..., DataFrame]]:
     """A function that spreads colours some ``times``, and gives their sum ``before`` the last."""
     if suits_blocks(trimmed, arc_count):
-        stored = snapshot(trimmed.select("src", "dst"))
-        ways = stored.frame.selectExpr(
+        ways = trimmed.selectExpr(
             "stack(2, src, dst, true, dst, src, false) AS (src, dst, is_along)"
         )
         rule = Rule(_relatives, lambda to, *got: reduce_by([to], *got, how=np.minimum), _learn, 2)
-        with graph_blocks(ways, 2 * stored.rows + inner.rows, inner.frame, inner.rows) as blocks:
+        with graph_blocks(ways, arc_count, inner.frame, inner.rows) as blocks:
             yield partial(spread, blocks, rule, schema=_COLOURS)
-        stored.discard()
         return
     # Arcs run with the links, against them, and from each vertex to itself.
     ways = trimmed.selectExpr("stack(2, src, dst, 1, dst, src, -1) AS (src, dst, way)").union(
@@ -111,21 +117,57 @@ def _colouring(
         yield partial(repeated, step)
 
 
-def _colours(arcs: Snapshot) -> DataFrame:
-    """The least ``ancestor`` and ``descendant`` of each vertex that has arcs both in and out."""
-    degrees = weighted_degrees(arcs.frame.withColumn("weight", F.lit(1)))
-    inner = snapshot(degrees.where("in_weight > 0 AND out_weight > 0").select("vertex_id"))
-    trimmed = triplets(arcs.frame, inner.frame.withColumn("inner", F.lit(True))).dropna()
+def _colours(trimmed: DataFrame, arc_count: int, inner: Snapshot) -> DataFrame:
+    """The ``colour`` of each inner vertex, from the stored arcs among them.
+
+    A component that is settled has its least number as colour. A negative colour names a piece
+    that is still to be split; should two pieces hash alike, they are merely split together.
+    """
     changed = F.expr("count_if(ancestor + descendant < before)")
     alone = inner.frame.select(["vertex_id"] * 3).toDF("src", "ancestor", "descendant")
 
-    with _colouring(trimmed, 2 * arcs.rows + inner.rows, inner) as colour:
+    with _colouring(trimmed, 2 * arc_count + inner.rows, inner) as colour:
         stretch = partial(colour, times=STEPS_PER_SNAPSHOT)
         state = advance(alone, [stretch], changed=changed)
         while state.metrics["changed"]:
             state = advance(state, [_jump, stretch], changed=changed)
     inner.discard()
-    return state.frame.selectExpr("src AS vertex_id", "ancestor", "descendant")
+    piece = "-1 - shiftrightunsigned(xxhash64(ancestor, descendant), 1)"
+    colour = f"IF(ancestor = descendant, ancestor, {piece}) AS colour"
+    return state.frame.selectExpr("src AS vertex_id", colour)
+
+
+def _colour_again(arcs: DataFrame) -> DataFrame:
+    """Trim the rest of a graph to the vertices that still have arcs both ways, and colour it."""
+    degrees = weighted_degrees(arcs.withColumn("weight", F.lit(1)))
+    inner = snapshot(degrees.where("in_weight > 0 AND out_weight > 0").select("vertex_id"))
+    marked = triplets(arcs, inner.frame.withColumn("inner", F.lit(True)))
+    trimmed = snapshot(marked.dropna().select("src", "dst"))
+    colours = _colours(trimmed.frame, trimmed.rows, inner)
+    trimmed.discard()
+    return colours
+
+
+def _settled(colours: DataFrame) -> DataFrame:
+    return colours.where("colour >= 0").selectExpr("vertex_id", "colour AS community")
+
+
+def _condensed(arcs: DataFrame, colours: DataFrame) -> Snapshot:
+    """All that is still needed of the arcs, both to split the pieces and to tell the traps.
+
+    A settled component shrinks to one vertex, and the arcs from a vertex to other colours to one
+    arc. Those between the vertices of an unsettled colour stay, and only they have a ``piece``.
+    """
+    dst = "IF(dst_colour >= 0, dst_colour, dst)"
+    return snapshot(
+        triplets(arcs, colours)
+        .selectExpr(
+            "IF(src_colour >= 0, src_colour, src) AS src",
+            f"IF(src = dst OR src_colour = dst_colour, {dst}, {_OUTSIDE}) AS dst",
+            "IF(src != dst AND src_colour = dst_colour AND src_colour < 0, src_colour, NULL) piece",
+        )
+        .distinct()
+    )
 
 
 def _depth_first(onward: dict[int, list[int]], roots: Iterable[int]) -> Iterator[tuple[int, int]]:
@@ -153,21 +195,12 @@ def _finish_pieces(arcs: pa.Table) -> pa.Table:
     return pa.table({"vertex_id": vertices, "community": roots})
 
 
-def _representatives(arcs: Snapshot) -> Iterator[DataFrame]:
-    """Stored labels that name one vertex of each component. A vertex without one is alone."""
-    spark = arcs.frame.sparkSession
-    while arcs.rows:
-        colours = _colours(arcs)
-        yield colours.where("ancestor = descendant").selectExpr("vertex_id", "ancestor community")
-
-        within = snapshot(
-            triplets(arcs.frame, colours.where("ancestor != descendant"))
-            .where("src_ancestor = dst_ancestor AND src_descendant = dst_descendant")
-            .selectExpr("src", "dst", "xxhash64(src_ancestor, src_descendant) AS piece")
-        )
-        arcs.discard()
+def _representatives(condensed: Snapshot) -> Iterator[DataFrame]:
+    """Stored labels that name one vertex of each component in the pieces. The rest are alone."""
+    spark, within = condensed.frame.sparkSession, condensed
+    while within.rows:
         is_large = F.expr(f"count(1) > {hot_key_rows(spark)} AS is_large")
-        sized = with_group_totals(within.frame, "piece", is_large)
+        sized = with_group_totals(within.frame.where("piece IS NOT NULL"), "piece", is_large)
         bundles = max(shuffle_partitions(spark), math.ceil(within.rows / hot_key_rows(spark)))
         yield snapshot(
             sized.where("NOT is_large")
@@ -176,7 +209,19 @@ def _representatives(arcs: Snapshot) -> Iterator[DataFrame]:
             .applyInArrow(_finish_pieces, _LABELS)
         ).frame
         arcs = snapshot(sized.where("is_large").select("src", "dst"))
-        within.discard()
+        if within is not condensed:
+            within.discard()
+        if not arcs.rows:
+            return
+
+        colours = _colour_again(arcs.frame)
+        yield _settled(colours)
+        within = snapshot(
+            triplets(arcs.frame, colours.where("colour < 0"))
+            .where("src_colour = dst_colour")
+            .selectExpr("src", "dst", "src_colour AS piece")
+        )
+        arcs.discard()
 
 
 def strong_components(edges: DataFrame) -> DataFrame:
@@ -186,12 +231,19 @@ def strong_components(edges: DataFrame) -> DataFrame:
         Each ``vertex_id``, its ``component`` named by the smallest id in it, that component's
         ``members``, and whether it is a ``trap``: it has edges, loops included, and none leaves it.
     """
-    pairs = snapshot(edges.selectExpr("src", "dst", "1 AS weight").distinct())
-    numbers = _best_linked_first(pairs.frame)
-    arcs = snapshot(numbers.encode(pairs.frame).drop("weight"))
+    pairs = snapshot(edges.select("src", "dst").distinct())
+    weighted = pairs.frame.withColumn("weight", F.expr("int(src != dst)"))
+    numbers, inner = _best_linked_first(weighted)
+    is_inner = F.expr(f"src != dst AND src < {inner.rows} AND dst < {inner.rows}")
+    arcs = snapshot(numbers.encode(weighted).drop("weight"), inner=F.count_if(is_inner))
     pairs.discard()
-    found = _representatives(snapshot(arcs.frame.where("src != dst")))
-    labels = reduce(DataFrame.union, found, literal_table(edges.sparkSession, [], _LABELS))
+
+    colours = _colours(arcs.frame.where(is_inner), arcs.metrics["inner"], inner)
+    condensed = _condensed(arcs.frame.dropna(), colours)
+    arcs.discard()
+    found = _representatives(condensed)
+    in_pieces = reduce(DataFrame.union, found, literal_table(edges.sparkSession, [], _LABELS))
+    labels = _settled(colours).union(in_pieces)
 
     members = snapshot(
         numbers.table.join(labels.toDF("position", "community"), "position", "left").selectExpr(
@@ -199,7 +251,7 @@ def strong_components(edges: DataFrame) -> DataFrame:
         )
     ).frame
     traps = (
-        between_communities(arcs.frame, labels)
+        between_communities(condensed.frame, in_pieces)
         .groupBy(F.expr("src AS community"))
         .agg(F.expr("bool_and(src = dst) AS trap"))
     )
@@ -209,5 +261,5 @@ def strong_components(edges: DataFrame) -> DataFrame:
         .join(traps, "community", "left")
         .fillna({"trap": False})
     ).frame
-    arcs.discard()
+    condensed.discard()
     return lookup_join(members, described, "community").drop("community")

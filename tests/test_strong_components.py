@@ -5,7 +5,7 @@ import random
 import pytest
 
 from linkloom.operators.graph.strong_components import strong_components
-from linkloom.operators.joins import HOT_KEY_ROWS
+from linkloom.operators.joins import HOT_KEY_ROWS, HotKeys
 from tests import brute_force
 from tests.support import edge_table, rows_of, session_settings
 
@@ -45,3 +45,28 @@ def test_pieces_too_large_for_a_task_are_coloured_again(spark):
 @pytest.mark.parametrize("arcs", [[(1, 1)], [(1, 2), (1, 2), (2, 2), (1, 3)]])
 def test_a_loop_alone_is_a_trap_but_a_dead_end_is_not(spark, arcs):
     assert_equals_tarjan(spark, arcs)
+
+
+def test_all_arcs_are_joined_only_to_their_numbers_and_their_colours(spark, shuffled, monkeypatch):
+    arcs = [(a, b) for a in range(12) for b in range(12) if a != b] + [(0, 20), *ring(20, 2)]
+    sizes, find = [], HotKeys.find
+
+    def counted(rows, key):
+        sizes.append(rows.count())
+        return find(rows, key)
+
+    monkeypatch.setattr(HotKeys, "find", counted)
+    assert_equals_tarjan(spark, arcs)
+    assert sizes.count(len(arcs)) == 4
+
+
+def test_an_edge_with_a_null_end_neither_closes_a_cycle_nor_opens_a_trap(spark):
+    arcs = [(1, 2), (2, 1), (2, 1), (2, None), (3, None), (None, 3), (None, None)]
+    arcs += [(4, 4), (4, None)]
+    assert set(rows_of(strong_components(edge_table(spark, arcs)))) == {
+        (1, 1, 2, True),
+        (2, 1, 2, True),
+        (3, 3, 1, False),
+        (4, 4, 1, True),
+        (None, None, 1, False),
+    }
