quality_rules: shuffle only the words that can be common ones

Symptom: Building the language profiles shuffled 329 MB for 0.51 GB of documents, in step with the input.
Evidence: One stage wrote 17.4 million partial counts of 4.5 million distinct words, to pick 16 words per language.
Fix: Total hashed word buckets in the scan that counts characters, then count only the words of heavy buckets; any other bucket that could hold a common word is counted too, so profiles stay exact.
Effect: at 0.6 GB of input CPU 944 -> 807 s, shuffle 0.26 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.87 -> 1.81 GB, longest task 36 -> 35 s, peak JVM execution memory of a task 168 -> 101 MB; at 6 GB of input CPU 6014 -> 5836 s, shuffle 1.83 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 18.33 -> 18.09 GB, longest task 92 -> 91 s, peak JVM execution memory of a task 235 -> 101 MB; with hot keys, at 0.6 GB of input CPU 400 -> 555 s, shuffle 0.11 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.53 GB, longest task 19 -> 21 s, peak JVM execution memory of a task 168 -> 101 MB.

@@ -12,18 +12,24 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkloom.llm.corpus import packed_row, releasing_shuffles, whole_text
 from linkloom.llm.expressions import array_sum, bind, window_hashes
-from linkloom.operators.joins import lookup_join
+from linkloom.operators.joins import fits_broadcast, lookup_join
 from linkloom.operators.ranking import top_per_group
-from linkloom.sources.scratch import snapshot
+from linkloom.sources.scratch import Snapshot, snapshot
 
 _WORD = r"[^\x20\x09-\x0D]+"
 _SYMBOLS = "#*$%&|<>"
 
+# Only a whole word of at most forty letters can be one of a language's common words.
+_SPELLED_WORD = r"(?<![^\x20\x09-\x0D])[\p{L}\p{M}]{1,40}+(?![^\x20\x09-\x0D])"
+
+# Words are hashed into enough buckets that the rare ones of a bucket weigh less than a common one.
+_WORD_BUCKETS = 4096
+
 # Small and caseless letters, spaces, capitals, digits, prose punctuation and markup symbols. One
 # more class takes the rest.
 _CHARACTER_CLASSES = (
@@ -131,6 +137,78 @@ def jensen_shannon_distance(first: Column, second: Column) -> Column:
     return F.sqrt(F.abs(array_sum(terms)))
 
 
+def _bucket() -> Column:
+    return F.pmod(F.xxhash64("word"), F.lit(_WORD_BUCKETS)).alias("bucket")
+
+
+def _bucket_totals(texts: DataFrame) -> DataFrame:
+    """The ``count`` of words in each ``bucket`` of a language, and a part of its ``class_counts``.
+
+    The characters of a text are counted along with its first word, so one scan gives both.
+    """
+    classed = texts.select("*", F.explode(F.array(_class_counts(F.col("text")))).alias("classes"))
+    words = classed.select(
+        "lang", "classes", F.posexplode_outer(_words(F.col("text"))).alias("position", "word")
+    )
+    once_per_text = F.expr("IF(position > 0, NULL, classes)")
+    return words.groupBy("lang", _bucket()).agg(
+        F.count("word").alias("count"), _summed_classes(once_per_text)
+    )
+
+
+def _summed_classes(counts: Column) -> Column:
+    sums = [F.sum(counts[i]) for i in range(len(_CHARACTER_CLASSES) + 1)]
+    return F.array(*sums).alias("class_counts")
+
+
+def _ranked(counts: DataFrame, limit: int) -> DataFrame:
+    return top_per_group(counts, ["lang"], [F.desc("count"), "word"], limit)
+
+
+def _commonest_in(texts: DataFrame, buckets: DataFrame, limit: int) -> DataFrame:
+    """The commonest words of some stored buckets, or of all if those are too many to broadcast."""
+    spelled = F.explode(F.regexp_extract_all("text", F.lit(_SPELLED_WORD), 0)).alias("word")
+    if fits_broadcast(buckets):
+        words = (
+            texts.join(F.broadcast(buckets), "lang", "left_semi")
+            .select("lang", spelled)
+            .select("*", _bucket())
+            .join(F.broadcast(buckets), ["lang", "bucket"], "left_semi")
+        )
+    else:
+        words = texts.select("lang", spelled)
+    return _ranked(words.groupBy("lang", "word").count(), limit)
+
+
+def _commonest_words(texts: DataFrame, totals: DataFrame, limit: int) -> Snapshot:
+    """Exactly the ``limit`` commonest words of each language, without shuffling its vocabulary.
+
+    No word is more frequent than its bucket, so the words of the heavy buckets are counted first.
+    Another bucket is counted only if its total reaches the count of the last word found.
+    """
+    by_weight = Window.partitionBy("lang").orderBy(F.desc("count"))
+    whole = by_weight.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # The margin leaves room for buckets that are heavy with numbers or punctuation.
+    cut = F.nth_value("count", limit + 1).over(whole) / 4
+    marked = totals.withColumn("is_heavy", F.col("count") >= F.nvl(cut, F.lit(0)))
+    heavy = snapshot(marked.where("is_heavy").select("lang", "bucket"))
+    found = snapshot(_commonest_in(texts, heavy.frame, limit))
+    heavy.discard()
+
+    last = found.frame.where(F.col("place") == limit).selectExpr("lang", "count AS least")
+    doubtful = snapshot(
+        marked.join(last, "lang", "left")
+        .where("NOT is_heavy AND count >= nvl(least, 1)")
+        .select("lang", "bucket")
+    )
+    if doubtful.rows:
+        first, further = found, _commonest_in(texts, doubtful.frame, limit)
+        found = snapshot(_ranked(first.frame.union(further).drop("place").distinct(), limit))
+        first.discard()
+    doubtful.discard()
+    return found
+
+
 def language_profiles(docs: DataFrame, common_words: int = 16) -> DataFrame:
     """Count the histograms of every ``lang`` over all of ``docs``, and store them.
 
@@ -139,34 +217,25 @@ def language_profiles(docs: DataFrame, common_words: int = 16) -> DataFrame:
     """
     texts = docs.select(_language(), whole_text().alias("text"))
     with releasing_shuffles(docs.sparkSession):
-        frequencies = snapshot(
-            texts.select("lang", F.explode(_words(F.col("text"))).alias("word"))
-            .groupBy("lang", "word")
-            .count()
-        )
-    spelled = frequencies.frame.where(F.col("word").rlike(r"\A[\p{L}\p{M}]{1,40}\z"))
-    top = (
-        top_per_group(spelled, ["lang"], [F.desc("count"), "word"], common_words)
-        .groupBy("lang")
-        .agg(F.expr("sort_array(collect_list(struct(place, word, count))) AS top"))
+        buckets = snapshot(_bucket_totals(texts))
+        commonest = _commonest_words(texts, buckets.frame, common_words)
+    top = commonest.frame.groupBy("lang").agg(
+        F.expr("sort_array(collect_list(struct(place, word, count))) AS top")
     )
-    totals = frequencies.frame.groupBy("lang").agg(F.sum("count").alias("total"))
-    class_sums = [F.sum(F.col("counts")[i]) for i in range(len(_CHARACTER_CLASSES) + 1)]
-    classes = (
-        texts.select("lang", F.explode(F.array(_class_counts(F.col("text")))).alias("counts"))
-        .groupBy("lang")
-        .agg(F.array(*class_sums).alias("class_counts"))
+    totals = buckets.frame.groupBy("lang").agg(
+        F.sum("count").alias("total"), _summed_classes(F.col("class_counts"))
     )
     others = F.col("total") - array_sum(F.col("top.count")).cast("bigint")
     profiles = snapshot(
-        classes.join(top.join(totals, "lang"), "lang", "left").select(
+        totals.join(top, "lang", "left").select(
             "lang",
             "class_counts",
             F.col("top.word").alias("common_words"),
             F.array_append("top.count", others).alias("word_counts"),
         )
     )
-    frequencies.discard()
+    buckets.discard()
+    commonest.discard()
     return profiles.frame
 
 

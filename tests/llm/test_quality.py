@@ -4,6 +4,7 @@ import math
 import re
 import unicodedata
 from collections import Counter
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from linkloom.llm.quality import (
     language_profiles,
 )
 from tests.llm.support import ODD_ROWS, bag, documents, jumbled_rows, stored_rows, windows
+from tests.support import AS_IF_LARGE, counted_jobs, session_settings
 
 pytestmark = pytest.mark.usefixtures("jvm_only")
 
@@ -75,6 +77,57 @@ def plain_verdicts(texts):
         yield n, (not failed, approx(by_class), approx(by_word))
 
 
+def plain_profile(texts):
+    classes = Counter(map(character_class, "".join(texts)))
+    counts = Counter(word for text in texts for word in WORD.findall(text))
+    spelled = (w for w in counts if len(w) <= 40 and all(is_letter(each) for each in w))
+    common = sorted(spelled, key=lambda word: (-counts[word], word))[:16]
+    each = [counts[word] for word in common]
+    histogram = [*each, counts.total() - sum(each)] if common else None
+    return [classes[n] for n in range(7)], common or None, histogram
+
+
+def is_letter(character):
+    return unicodedata.category(character)[0] in "LM"
+
+
+def made_up_words(length):
+    return list(map("".join, product("abcdefghij", repeat=length)))
+
+
+@pytest.mark.parametrize("settings", [{}, AS_IF_LARGE])
+def test_profiles_are_exact_for_ties_odd_rows_and_words_rarer_than_numbers(spark, settings):
+    # All texts and languages are made up for the test.
+    numbers = " ".join(map(str, range(40))) + " "
+    rows = [
+        *((*row, None) for row in ODD_ROWS[:-1]),
+        (20, numbers * 50 + " ".join(made_up_words(3) + made_up_words(1) * 2), "tables"),
+        (21, " ".join(made_up_words(4)), "ties"),
+        (22, numbers, "no letters"),
+        (23, None, "no text"),
+        (24, f"{'a' * 40} {'b' * 41} {'𝐀' * 40} {'𝐁' * 41} 😀c d😀 e1 1f g-h\x0bi", "edges"),
+    ]
+    with session_settings(spark, settings):
+        profiles = language_profiles(documents(spark, rows)).collect()
+
+    assert {row.lang: row[1:] for row in profiles} == {
+        own or "": plain_profile([text or "" for _, text, lang in rows if lang == own])
+        for own in {lang for *_, lang in rows}
+    }
+
+
+def test_rare_words_are_not_shuffled(spark):
+    rare, common = made_up_words(5), made_up_words(2)[:20]
+    texts = [" ".join(rare[n::100] + common * 10) for n in range(100)]
+    with counted_jobs(spark) as jobs:
+        profiles = language_profiles(documents(spark, list(enumerate(texts))))
+
+    tracker, store = spark.sparkContext.statusTracker(), spark._jsc.sc().statusStore()
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    assert sum(store.lastStageAttempt(n).shuffleWriteRecords() for n in stages) < len(rare) / 3
+    assert profiles.first()[1:] == plain_profile(texts)
+
+
 def test_the_query_judges_as_plain_histograms_do(spark, sample):
     rows, expected = stored_rows(sample, "documents", "doc_id", "text", "lang"), {}
     for language in {lang for *_, lang in rows}:
