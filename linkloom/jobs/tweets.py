tweet_schema_inference: infer the schema of a feed in one pass

Symptom: A feed of 100,000 lines cost 300,002 rows read; its text files were scanned and parsed twice.
Evidence: The second inference was the slowest stage (19 of 31 task seconds), yet it can only change a type for numbers over 38 digits or fields that spell the same path.
Fix: Note long numbers during the first inference, find shared paths in its schema, and retype only when there is one or the other.
Effect: at 1 GB of input CPU 629 -> 350 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.16 -> 1.66 GB, longest task 27 -> 19 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 2310 -> 1084 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 19.03 -> 10.02 GB, longest task 26 -> 26 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 560 -> 319 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.16 -> 1.66 GB, longest task 23 -> 18 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -31,9 +31,9 @@ def discover_schema(spark: SparkSession, source: TextFiles, output: str) -> Data
     """Infer and store the schema of JSON Lines; returns each leaf's ``path`` and ``data_type``."""
     require_absent(spark, output)
     lines = source.read(spark)
-    schema = json_lines.infer_schema(lines)
+    schema, has_long_numbers = json_lines.infer_noting_long_numbers(lines)
     json_lines.save_schema(spark, schema, output)
-    leaves = list(json_lines.leaf_paths(json_lines.written_types(lines, schema)))
+    leaves = list(json_lines.leaf_paths(json_lines.written_types(lines, schema, has_long_numbers)))
     return literal_table(spark, leaves, "path STRING, data_type STRING")
 
 

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import heapq
 import json
+import uuid
 from collections import defaultdict
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,6 +23,9 @@ _EMPTY_STAND_IN = '"_empty_string_"'
 # A string, or else the first 38 of a longer run of digits. Spark takes more for a double.
 _STRING_OR_LONG_NUMBER = r'("(?:[^"\\]++|\\.)*+")|([0-9]{38})[0-9]++'
 
+# Text with such a run. Skipping what comes before it is cheaper than trying each position.
+_HAS_LONG_DIGIT_RUN = r"\A(?:\D+|\d{1,38}+(?!\d))*+\d"
+
 # Spark infers a decimal only for whole numbers beyond 64 bits.
 _TYPE_NAMES = {
     T.BooleanType: "boolean",
@@ -59,6 +63,33 @@ def infer_schema(lines: DataFrame, drop_all_null: bool = False) -> T.StructType:
     return T.StructType.fromJson(json.loads(inferred.json().replace(_EMPTY_STAND_IN, '""')))
 
 
+def _with_short_numbers(line: Column) -> Column:
+    shortened = F.regexp_replace(line, _STRING_OR_LONG_NUMBER, "$1$2")
+    return F.when(line.rlike(_HAS_LONG_DIGIT_RUN), shortened).otherwise(line)
+
+
+def infer_noting_long_numbers(lines: DataFrame) -> tuple[T.StructType, bool]:
+    """Do :func:`infer_schema`, and tell from the same pass whether a number has over 38 digits.
+
+    Inference reports nothing but a schema, so such a line adds a record with a telltale field.
+    """
+    line, telltale = F.col("line"), uuid.uuid4().hex
+    noted = F.array(line, F.lit(json.dumps({telltale: True})))
+    records = F.when(_with_short_numbers(line) != line, noted).otherwise(F.array(line))
+    inferred = infer_schema(lines.select(F.explode_outer(records).alias("line")))
+    schema = T.StructType([field for field in inferred if field.name != telltale])
+    return schema, telltale in inferred.names
+
+
+def _paths(path: str, data_type: T.DataType) -> Iterator[str]:
+    """The path of a field, and those of everything within it."""
+    yield path
+    if isinstance(data_type, T.ArrayType):
+        yield from _paths(f"{path}[]", data_type.elementType)
+    for field in getattr(data_type, "fields", ()):
+        yield from _paths(f"{path}.{field.name}", field.dataType)
+
+
 def _with_leaves_of(shape: T.DataType, typed: T.DataType) -> T.DataType:
     """Give a schema the leaf types of another, and the null type where that has none."""
     if isinstance(shape, T.ArrayType):
@@ -71,14 +102,20 @@ def _with_leaves_of(shape: T.DataType, typed: T.DataType) -> T.DataType:
     return T.StructType(fields)
 
 
-def written_types(lines: DataFrame, schema: T.StructType) -> T.StructType:
+def written_types(
+    lines: DataFrame, schema: T.StructType, has_long_numbers: bool = True
+) -> T.StructType:
     """Retype an inferred schema by how the values are written, not by what can hold them.
 
-    Integers of any length stay integers, and fields that are always null get the null type.
+    Integers of any length stay integers, and fields that are always null get the null type, so
+    that they yield to others of the same path. Without long numbers or such shared paths, this
+    would change none of the :func:`leaf_paths`; the schema then stays, and no line is read.
     """
-    shortened = F.regexp_replace("line", _STRING_OR_LONG_NUMBER, "$1$2")
-    line = F.when(F.col("line").rlike("[0-9]{39}"), shortened).otherwise(F.col("line"))
-    return _with_leaves_of(schema, infer_schema(lines.withColumn("line", line), drop_all_null=True))
+    paths = [path for field in schema for path in _paths(field.name, field.dataType)]
+    if not has_long_numbers and len(set(paths)) == len(paths):
+        return schema
+    shortened = lines.withColumn("line", _with_short_numbers(F.col("line")))
+    return _with_leaves_of(schema, infer_schema(shortened, drop_all_null=True))
 
 
 def leaf_paths(schema: T.StructType) -> Iterator[tuple[str, str]]:

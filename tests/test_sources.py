@@ -108,6 +108,38 @@ def test_long_integers_stay_integers_and_equal_paths_are_merged(spark, tmp_path)
     }
 
 
+def test_an_ordinary_feed_is_read_once_for_its_schema(spark, tmp_path):
+    # The records, the broken one included, are made up for the test.
+    records = ["", "null", '{"cut": ', *['{"id": 1, "at": [0.5], "none": null, "a.b": []}'] * 2]
+    records += [f'{{"id": {"9" * 38}, "text": "{"1" * 40}", "user": {{"url": null}}}}']
+    source = text_file(tmp_path, "\n".join(records))
+    with counted_jobs(spark) as jobs:
+        leaves = discover_schema(spark, source, f"{tmp_path}/schema")
+
+    assert len(jobs) == 2, "one job infers the schema, and one stores it"
+    assert sorted(rows_of(leaves)) == sorted(brute_force.json_leaves(records))
+
+
+@pytest.mark.parametrize(
+    "records, expected",
+    [
+        ([], {}),
+        ([f'{{"n": 12, "long": [{"1" * 39}]}}'], {"n": "integer", "long[]": "integer"}),
+        ([f'{{"cut": {"1" * 39}', '{"n": 0.5}'], {"n": "double"}),
+        (['{"a.b": null, "a": {"b": 1}}'], {"a.b": "integer"}),
+        (['{"a[]": true, "a": [null]}'], {"a[]": "boolean"}),
+    ],
+)
+def test_retyping_changes_the_leaves_but_not_the_stored_schema(spark, tmp_path, records, expected):
+    # The records, the broken one included, are made up for the test.
+    source = text_file(tmp_path, "\n".join(records))
+    leaves = discover_schema(spark, source, f"{tmp_path}/schema")
+
+    assert as_dict(leaves) == expected
+    stored = json_lines.load_schema(spark, f"{tmp_path}/schema")
+    assert stored == json_lines.infer_schema(source.read(spark))
+
+
 def test_a_replayed_byte_order_mark_leaves_no_trace_in_other_lines(spark, tmp_path):
     lines = ["junk", "\N{BYTE ORDER MARK}junk"]
     table = literal_table(spark, list(enumerate(lines)), "line_id BIGINT, line STRING")
